@@ -1,0 +1,31 @@
+"""Small frames and lists whose size is set by the calendar, not by the amount of data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from duewatch.functions.clock import day_of
+from duewatch.functions.columns import ColumnLike
+
+
+def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
+    """One row for each day from `first` through `last`."""
+    offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+
+
+def distinct_days(rows: DataFrame, moment: ColumnLike) -> list[date]:
+    """The days that a date or timestamp column touches, in order: at most 366 for each year."""
+    return sorted(day for (day,) in rows.select(day_of(moment).alias("day")).dropna().distinct().collect())
+
+
+def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
+    """A few rows as a frame that is part of the plan, so that reading it starts no Python worker."""
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
