@@ -36,7 +36,7 @@ def cluster_cadences(deliveries: DataFrame, through: date, clusters: int = 8, mi
         .where(F.col("delivery_days") >= min_days)
     )
     profiled = partners.withColumn("profile", F.transform("weekday_days", lambda days: days / F.col("delivery_days")))
-    centres = [] if partners.isEmpty() else _learn_centres(profiled, clusters)
+    centres = _learn_centres(profiled, clusters)
     return profiled.select(*partners.columns, _nearest(F.col("profile"), centres).alias("cluster_id"))
 
 
@@ -47,8 +47,11 @@ def _learn_centres(profiled: DataFrame, clusters: int) -> list[list[float]]:
     features = array_to_vector(F.array(*mean_shares)).alias("features")
     cells = profiled.groupBy(cell).agg(features, F.count("*").alias("partners"))
     with cached(cells.repartition(_LEARNING_PARTITIONS, "cell").sortWithinPartitions("cell")) as points:
-        model = KMeans(k=clusters, weightCol="partners", maxIter=_MAX_ITERATIONS, tol=0.005, seed=0).fit(points)
-    return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
+        centres = [point.features.toArray() for point in points.take(clusters + 1)]
+        if len(centres) > clusters:
+            k_means = KMeans(k=clusters, weightCol="partners", maxIter=_MAX_ITERATIONS, tol=0.005, seed=0)
+            centres = k_means.fit(points).clusterCenters()
+    return sorted(centre.round(9).tolist() for centre in centres)
 
 
 def _nearest(profile: Column, centres: list[list[float]]) -> Column:

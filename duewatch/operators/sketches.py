@@ -82,21 +82,18 @@ def flooded_mailboxes(queue: DataFrame, share: float) -> DataFrame:
     """
     notices = distinct_notices(queue, "to_addr", "cc_addr")
     copies = notices.select(F.explode(recipients("to_addr", "cc_addr")).alias("address"))
-    # A sketch that tracks n items is off by less than 3/n of the total: here, a tenth of the share.
-    tracked, reported = F.lit(ceil(30 / share)), F.lit(ceil(2 / share))
-    partial = (
+    # A sketch that tracks n items overcounts by less than 3/n of its rows, and an item outside its top k
+    # has at most 1/k of them. Each of the two errors is thus held to a tenth of the share.
+    top = F.call_function("approx_top_k", F.col("address"), F.lit(ceil(10 / share)), F.lit(ceil(30 / share)))
+    groups = (
         copies.withColumn("group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
         .groupBy("group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("address"), tracked).alias("sketch"),
-            F.count("*").alias("copies"),
-        )
+        .agg(top.alias("top"), F.count("*").alias("copies"))
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("copies").alias("copies"),
-    )
-    top = merged.select("copies", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)))
-    return top.where(F.col("count") >= F.col("copies") * (0.75 * share)).select(
-        F.col("item").alias("address"), F.col("count").alias("notice_estimate")
+    estimates = (
+        groups.select(F.inline("top"))
+        .groupBy(F.col("item").alias("address"))
+        .agg(F.sum("count").alias("notice_estimate"))
     )
+    all_copies = groups.agg(F.sum("copies")).scalar()
+    return estimates.where(F.col("notice_estimate") >= all_copies * (0.75 * share))

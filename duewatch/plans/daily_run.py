@@ -45,7 +45,7 @@ def daily_sla_run(
         raise ValueError(f"a run that is not simulated needs an endpoint: set {URL_VARIABLE}")
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
 
-    checked = _store_check(_check(tables, params, use_skip_list), folder, params)
+    checked = _check_once(tables, folder, params, use_skip_list)
     composed = _notice_files(spark, folder).save(_compose(checked, params), params.run_id, replace=False)
     log = _dispatch(composed, folder, params, endpoint)
     record = _audit_record(checked, tables.exemptions, composed, log, params)
@@ -89,11 +89,11 @@ def _check(tables: Tables, params: RunParams, use_skip_list: bool) -> DataFrame:
     return lateness.check_units(tables.registry, branches, tables.exemptions, params, skips)
 
 
-def _store_check(units: DataFrame, folder: str, params: RunParams) -> DataFrame:
+def _check_once(tables: Tables, folder: str, params: RunParams, use_skip_list: bool) -> DataFrame:
     """Store the verdicts, which fixes them for the later steps, under a label that records the settings."""
-    units = units.withColumn("run_id", F.lit(params.run_id))
+    units = _check(tables, params, use_skip_list).withColumn("run_id", F.lit(params.run_id))
     checks = BatchTable(units.sparkSession, f"{folder}/checks", units.schema)
-    label = f"{params.run_id}.{params.fingerprint}"
+    label = f"{params.run_id}.{params.fingerprint}" + (".with_skip_list" if use_skip_list else "")
     if any(other.startswith(f"{params.run_id}.") for other in checks.labels() - {label}):
         raise ValueError(f"run {params.run_id} began with other settings; give this one a run_name of its own")
     return checks.write_once(units, label)

@@ -35,7 +35,10 @@ def notice_json_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def dispatch_outbox(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Put each sendable notice in the outbox as the JSON message for the mail sender, and return the outbox."""
+    """Put each sendable notice in the outbox as the JSON message for the mail sender, and return the outbox.
+
+    The schedule is not consulted. To leave out the notices of simulated runs, use `production_dispatch_run`.
+    """
     outbox = Outbox(spark, work_folder(spark, work_dir))
     outbox.queue(Tables(spark, data_dir).notices)
     return outbox.queued.read().where(F.col("prior_attempts") == 0).drop("prior_attempts")

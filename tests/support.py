@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime, time
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from duewatch.jobs import Job, equivalent_sql
@@ -22,13 +27,14 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def add_rows(folder: Path, name: str, rows: Sequence[Mapping] | pa.Table) -> None:
+def add_rows(folder: Path, name: str, rows: Sequence[Mapping]) -> None:
     """Add one file to a table. Columns that a row leaves out are null."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    if not isinstance(rows, pa.Table):
-        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
-    pq.write_table(rows, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    # A running stream ignores the file until it is complete and has its final name.
+    draft = table / "_draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name])), draft)
+    draft.rename(table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
@@ -39,6 +45,45 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def delivery(partner_id: str | None, file_date: date, **columns: object) -> dict:
+    """A delivery row that was loaded at noon of its file date."""
+    row = {"partner_id": partner_id, "file_date": file_date, "loaded_at": datetime.combine(file_date, time(12))}
+    return {**row, **columns}
+
+
+def registry_of(*partner_ids: str, **columns: object) -> list[dict]:
+    """Registry rows for the ids, in this order."""
+    return [{"registry_pos": place, "partner_id": id_, **columns} for place, id_ in enumerate(partner_ids, 1)]
+
+
+def stored_rows(table: Path, file_format: str = "parquet") -> list[dict]:
+    """Every row in the finished commits of a stored table, superseded or not, read without the library."""
+    files = [str(file) for mark in table.glob("*/_SUCCESS") for file in mark.parent.rglob(f"*.{file_format}")]
+    return duckdb.sql(f"FROM read_{file_format}({files})").to_arrow_table().to_pylist() if files else []
+
+
+@contextmanager
+def stop_while_writing(table_name: str, finish_first: bool = False) -> Iterator[None]:
+    """Make the enclosed job die once it has written this table's files: just before they count, or just after."""
+    save = DataFrameWriter.save
+
+    def save_or_die(writer: DataFrameWriter, path: str) -> None:
+        if f"/{table_name}/commit=" not in path:
+            return save(writer, path)
+        save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish_first), path)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(DataFrameWriter, "save", save_or_die), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table."""
     connection = duckdb.connect()
