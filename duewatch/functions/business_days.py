@@ -50,11 +50,6 @@ def subtract_weekdays(day: ColumnLike, count: Column | int) -> Column:
     return _weekday_following(_weekdays_before(day) - count)
 
 
-def weekdays_in(first: ColumnLike, last: ColumnLike) -> Column:
-    """Weekdays from `first` through `last`, both included. Not positive if `last` is the earlier."""
-    return _weekdays_through(last) - _weekdays_before(first)
-
-
 def weekdays_after(day: ColumnLike, last: ColumnLike) -> Column:
     """Weekdays after `day` through `last`."""
     return _weekdays_through(last) - _weekdays_through(day)
@@ -65,11 +60,16 @@ def weekdays_between(earlier: ColumnLike, later: ColumnLike) -> Column:
     return _weekdays_before(later) - _weekdays_through(earlier)
 
 
-def days_late(last_file_date: ColumnLike, run_date: ColumnLike, holidays: Sequence[date] = ()) -> Column:
-    """Business days from the last file through the run date, minus 1; null without a last file."""
-    first, last = as_column(last_file_date), as_column(run_date)
-    days = weekdays_in(first, last)
+def business_days_in(first: ColumnLike, last: ColumnLike, holidays: Sequence[date] = ()) -> Column:
+    """Weekdays that are not holidays from `first` through `last`; 0 if `last` is the earlier."""
+    first, last = as_column(first), as_column(last)
+    days = _weekdays_through(last) - _weekdays_before(first)
     days_off = sorted({day for day in holidays if day.weekday() < 5})
     if days_off:
         days -= F.size(F.filter(F.lit(days_off), lambda day: day.between(first, last)))
-    return F.when(first > last, 0).otherwise(days) - 1
+    return F.when(first > last, 0).otherwise(days)
+
+
+def days_late(last_file_date: ColumnLike, run_date: ColumnLike, holidays: Sequence[date] = ()) -> Column:
+    """Business days from the last file through the run date, minus 1; null without a last file."""
+    return business_days_in(last_file_date, run_date, holidays) - 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.clock import start_of
 from duewatch.functions.columns import or_zero
+from duewatch.scale.joins import heavy_keys, with_one_shuffle
 from duewatch.sources.workspace import materialize
 
 HORIZON_DAYS = 14
@@ -37,11 +38,9 @@ def forecast_file_sizes(deliveries: DataFrame, as_of: date) -> DataFrame:
     usable = deliveries.dropna(subset=["partner_id", "file_date"]).where(F.col("line_count") > 0)
     last_day = as_of + timedelta(days=HORIZON_DAYS - 1)
     in_history = F.col("file_date").between(as_of - timedelta(days=HISTORY_DAYS), as_of - timedelta(days=1))
-    known = usable.where(in_history & (F.col("loaded_at") < start_of(as_of))).distinct()
-    days = known.groupBy("partner_id", "file_date").agg(_exact_mean(F.log("line_count")).alias("log_size"))
-    # The median runs over a partner's days in the history, so over a few dozen values.
-    typical = F.median("log_size").over(Window.partitionBy("partner_id"))
-    days = materialize(days.withColumns({"weekday": F.weekday("file_date"), "typical": typical}))
+    known = usable.where(in_history & (F.col("loaded_at") < start_of(as_of)))
+    heavy = heavy_keys("partner_id", deliveries)
+    days = materialize(with_one_shuffle(known, "partner_id", heavy, _daily_sizes))
 
     shared = _shared_weekday_effects(days)
     forecast_date = F.explode(F.sequence(F.lit(as_of), F.lit(last_day)))
@@ -50,8 +49,17 @@ def forecast_file_sizes(deliveries: DataFrame, as_of: date) -> DataFrame:
     forecast = _partner_parts(days, shared, as_of).withColumn("forecast_date", forecast_date).select(
         "partner_id", "forecast_date", F.round(F.exp(log_size), 3).alias("expected_lines")
     )
-    arrived = usable.where(F.col("file_date").between(as_of, last_day)).distinct()
-    return forecast.join(_median_sizes(arrived), ["partner_id", "forecast_date"], "left")
+    arrived = usable.where(F.col("file_date").between(as_of, last_day))
+    actual = with_one_shuffle(arrived, "partner_id", heavy, _median_sizes)
+    return forecast.join(actual, ["partner_id", "forecast_date"], "left")
+
+
+def _daily_sizes(files: DataFrame) -> DataFrame:
+    """Each partner's mean `log_size` by day, and its `typical` one: the median over those few dozen days."""
+    days = files.distinct().groupBy("partner_id", "file_date")
+    typical = F.median("log_size").over(Window.partitionBy("partner_id"))
+    sizes = days.agg(_exact_mean(F.log("line_count")).alias("log_size"))
+    return sizes.withColumns({"weekday": F.weekday("file_date"), "typical": typical})
 
 
 def _exact_sum(value: Column) -> Column:
@@ -106,7 +114,8 @@ def _median_sizes(files: DataFrame) -> DataFrame:
     """
     day = Window.partitionBy("partner_id", "forecast_date")
     sizes = (
-        files.groupBy("partner_id", F.col("file_date").alias("forecast_date"), "line_count")
+        files.distinct()
+        .groupBy("partner_id", F.col("file_date").alias("forecast_date"), "line_count")
         .count()
         .withColumns(
             {"through": F.sum("count").over(day.orderBy("line_count")), "half": F.sum("count").over(day) / 2}

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.business_days import add_weekdays, is_business_day, subtract_weekdays, weekdays_in
+from duewatch.functions.business_days import add_weekdays, business_days_in, is_business_day, subtract_weekdays
 from duewatch.functions.clock import day_of, hours_between
 from duewatch.functions.columns import first_label, is_true
 from duewatch.functions.text import mailbox, normal_address
@@ -79,7 +79,7 @@ def fulfilment(queue: DataFrame, deliveries: DataFrame) -> DataFrame:
         "notice_id",
         "partner_id",
         *period,
-        weekdays_in("period_start", "period_end").alias("days_requested"),
+        business_days_in("period_start", "period_end").alias("days_requested"),
         F.size(recovered).alias("days_recovered"),
     )
     outcomes = {"complete": F.col("days_recovered") == F.col("days_requested"), "none": F.col("days_recovered") == 0}

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.business_days import (
     add_weekdays,
+    business_days_in,
     is_business_day,
     subtract_weekdays,
     weekdays_after,
     weekdays_between,
-    weekdays_in,
 )
-from duewatch.functions.columns import first_label, or_zero
+from duewatch.functions.columns import first_label, is_true, or_zero
 from duewatch.operators.lateness import is_overdue
 from duewatch.operators.partners import only_listed, only_monitored
 from duewatch.params import RunParams, cutoff_date
-from duewatch.scale.day_sets import distinct_key_days
+from duewatch.scale.day_sets import Period, distinct_key_days
 from duewatch.sources.days import calendar
 
 
@@ -109,29 +109,25 @@ def uncovered_days(
     A partner owes the days from its first file, but not before `since`, until the day before the run.
     `gap_start` is the first missing day of the same unbroken series.
     """
-    before_start, after_end = F.lit(since - timedelta(days=1)), F.lit(run_date)
-    dated = deliveries.where(F.col("file_date") < after_end)
-    first_files = dated.groupBy("partner_id").agg(F.min("file_date").alias("first_file_date"))
-    owing = only_monitored(first_files, registry, exemptions)
-
-    # Gaps lie between covered days. The run date counts as covered for everyone, to close the last gap.
-    mentioned = deliveries.select("partner_id", F.explode(F.array("file_date", "invoice_date")).alias("day"))
-    covered = mentioned.where((F.col("day") > before_start) & (F.col("day") < after_end))
-    borders = covered.where(is_business_day("day", holidays)).union(dated.select("partner_id", after_end))
-    by_day = Window.partitionBy("partner_id").orderBy("day")
-    gaps = (
-        distinct_key_days(borders, "partner_id", "day")
-        .withColumn("previous", F.coalesce(F.lag("day").over(by_day), before_start))
-        .where(weekdays_between("previous", "day") > 0)
-        .join(owing, "partner_id")
+    last_day = run_date - timedelta(days=1)
+    period = Period(since, last_day)
+    partners = deliveries.groupBy("partner_id").agg(
+        F.greatest(F.min("file_date"), F.lit(since)).alias("first_day"),
+        F.count("file_date").alias("dated_files"),
+        period.collect(["file_date", "invoice_date"]).alias("covered"),
     )
-
-    first_day, last_day = F.greatest(F.date_add("previous", 1), "first_file_date"), F.date_sub("day", 1)
-    missing = F.filter(F.sequence(first_day, last_day), lambda day: is_business_day(day, holidays))
-    listed = gaps.where(weekdays_in(first_day, last_day) > 0).select("partner_id", missing.alias("missing"))
-    return listed.withColumn("gap_start", F.get("missing", 0)).select(
-        "partner_id", F.explode("missing").alias("missing_date"), "gap_start"
+    owing = partners.where((F.col("dated_files") > 0) & (F.col("first_day") <= F.lit(last_day)))
+    missing = (
+        only_monitored(owing, registry, exemptions)
+        .withColumn("missing_date", F.explode(F.sequence("first_day", F.lit(last_day))))
+        .where(~period.contains("covered", "missing_date") & is_business_day("missing_date", holidays))
+        .select("partner_id", "missing_date")
     )
+    by_day = Window.partitionBy("partner_id").orderBy("missing_date")
+    follows_on = business_days_in("previous", "missing_date", holidays) == 2
+    gap_start = F.max(F.when(~is_true(follows_on), F.col("missing_date"))).over(by_day)
+    with_previous = missing.withColumn("previous", F.lag("missing_date").over(by_day))
+    return with_previous.select(*missing.columns, gap_start.alias("gap_start"))
 
 
 def proposed_limits(

@@ -64,13 +64,16 @@ def changed_by(state: DataFrame, batch_id: str) -> DataFrame:
 def newest_versions(files: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per partner and file name: the version that is greatest by `order`, then by its values."""
     version = F.max(F.struct(*order, *_FILE_VALUES)).alias("version")
-    newest = files.dropna(subset=FILE_KEYS).groupBy(*FILE_KEYS).agg(version)
+    # This aggregate sorts by its keys. Ids and names share long prefixes, so a hash in front speeds it up.
+    newest = files.dropna(subset=FILE_KEYS).groupBy(F.hash(*FILE_KEYS), *FILE_KEYS).agg(version)
     return newest.select(*FILE_KEYS, *(f"version.{name}" for name in _FILE_VALUES))
 
 
 def file_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming files that the table of current files lacks or holds with other values."""
     values = F.struct(*_FILE_VALUES)
-    compared = incoming.join(current.select(*FILE_KEYS, values.alias("old")), list(FILE_KEYS), "left")
+    # Unlike the outer join, the semi join can broadcast a small batch and leave the table unshuffled.
+    touched = current.join(incoming, list(FILE_KEYS), "left_semi").select(*FILE_KEYS, values.alias("old"))
+    compared = incoming.join(touched, list(FILE_KEYS), "left")
     action = F.when(F.col("old").isNull(), INSERTED).otherwise(UPDATED)
     return compared.where(~values.eqNullSafe(F.col("old"))).withColumn("merge_action", action).drop("old")

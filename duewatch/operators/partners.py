@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from duewatch.scale.joins import salted_join
 
 
+def distinct_keys(listing: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of the columns that have no null."""
+    # Grouping by a struct gives a following join a shuffle of its own. Spark splits a skewed join only
+    # if both sides come straight from one.
+    return listing.dropna(subset=columns).select(F.struct(*columns).alias("key")).distinct().select("key.*")
+
+
 def partner_ids(listing: DataFrame) -> DataFrame:
     """The distinct non-null ids in any table with a `partner_id`."""
-    return listing.select("partner_id").where(F.col("partner_id").isNotNull()).distinct()
+    return distinct_keys(listing, "partner_id")
 
 
 def only_listed(rows: DataFrame, listing: DataFrame, heavy: Sequence = ()) -> DataFrame:
@@ -39,7 +46,7 @@ def flag_listed(
     rows: DataFrame, listing: DataFrame, flag: str, on: Sequence[str] = ("partner_id",), heavy: Sequence = ()
 ) -> DataFrame:
     """Add the boolean column `flag`: whether the listing has a row that is equal `on` these columns."""
-    marks = listing.select(*on).distinct().withColumn(flag, F.lit(True))
+    marks = distinct_keys(listing, *on).withColumn(flag, F.lit(True))
     return salted_join(rows, marks, on, "left", heavy).withColumn(flag, F.col(flag).isNotNull())
 
 

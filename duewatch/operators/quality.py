@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +14,7 @@ from duewatch.functions.columns import all_labels, first_label, is_true, or_zero
 from duewatch.functions.text import is_tax_id, normal_tax_id, strip, tax_root
 from duewatch.operators.freshness import BRANCH_KEYS, branch_freshness
 from duewatch.operators.partners import first_registry_rows, flag_listed, only_listed, without_listed
-from duewatch.scale.joins import heavy_keys, salted_join
+from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
 from duewatch.sources.schemas import BIGINT, DELIVERIES, TEXT, struct_of
 from duewatch.sources.workspace import materialize
 
@@ -19,7 +22,7 @@ REPEATED_ROW = "repeated_row"
 QUARANTINED_DELIVERY = struct_of(DELIVERIES, broken_rules=T.ArrayType(TEXT), copies=BIGINT)
 
 
-def _row_rules() -> dict:
+def _row_rules() -> dict[str, Column]:
     """What each rule's name stands for, on a delivery that carries the flag `is_registered`."""
     return {
         "no_partner": F.col("partner_id").isNull(),
@@ -37,8 +40,12 @@ def failing_deliveries(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
 
     The first of several equal rows is judged on its own; the others also break 'repeated_row'.
     """
-    distinct = deliveries.groupBy(*DELIVERIES.names).count()
-    flagged = flag_listed(distinct, registry, "is_registered", heavy=heavy_keys("partner_id", deliveries))
+
+    def distinct_rows(rows: DataFrame, heavy: Sequence = ()) -> DataFrame:
+        return flag_listed(rows.groupBy(*DELIVERIES.names).count(), registry, "is_registered", heavy=heavy)
+
+    heavy = heavy_keys("partner_id", deliveries)
+    flagged = with_one_shuffle(deliveries, "partner_id", heavy, distinct_rows, partial(distinct_rows, heavy=heavy))
     judged = flagged.withColumn("rules", all_labels(_row_rules()))
     first = F.struct(F.col("rules").alias("broken_rules"), F.lit(1).cast("long").alias("copies"))
     repeats = F.struct(

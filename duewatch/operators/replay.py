@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, Window
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.business_days import days_late, subtract_weekdays
 from duewatch.functions.clock import day_of, start_of
+from duewatch.functions.columns import is_true
 from duewatch.operators.freshness import BRANCH_KEYS
 from duewatch.operators.lateness import is_overdue, run_cutoff
 from duewatch.operators.notices import with_partner_id
-from duewatch.operators.partners import flag_listed, only_monitored
+from duewatch.operators.partners import flag_listed, partner_ids, without_listed
+from duewatch.scale.joins import heavy_keys, salted_join
 from duewatch.sources.days import literal_frame
 from duewatch.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
 
@@ -22,7 +24,7 @@ from duewatch.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
 CHECKS_PER_PASS = 10_000
 
 _CHECK = struct_of(run_id=BIGINT, run_date=DATE, seen_until=TIMESTAMP, cutoff=DATE)
-_LOAD_PERIOD = struct_of(load_day=DATE, after=TIMESTAMP, until=TIMESTAMP, first_check=INT)
+_LOAD_PERIOD = struct_of(load_day=DATE, after=TIMESTAMP, until=TIMESTAMP, first_check=INT, strictest=DATE)
 
 
 def replayable_runs(runs: DataFrame) -> DataFrame:
@@ -81,15 +83,20 @@ def late_at_checks(
     Deliveries are not paired with checks. Each is assigned to the first check that saw it, and a running
     maximum then gives the last file date for the whole stretch of checks until the next load.
     """
+    # A partner has at most one skip for each day of the calendar.
+    skipped_days = skips.groupBy("partner_id").agg(F.collect_set("run_date").alias("skipped_days"))
+    monitored = without_listed(partner_ids(registry), exemptions).join(skipped_days, "partner_id", "left")
+    is_late = is_overdue("cutoff") & ~is_true(F.array_contains("skipped_days", F.col("run_date")))
+    heavy = heavy_keys("partner_id", deliveries) if "tax_id" in keys else ()
+
     passes = []
     for schedule in _schedules(checks, checks_per_pass):
-        stretches = only_monitored(_stretches(deliveries, keys, schedule), registry, exemptions)
+        stretches = salted_join(_late_stretches(deliveries, keys, schedule), monitored, "partner_id", "inner", heavy)
         numbered = [(*check, number) for number, check in enumerate(schedule)]
         lookup = literal_frame(checks.sparkSession, numbered, struct_of(_CHECK, check=INT))
         each_check = stretches.withColumn("check", F.explode(F.sequence("first_check", "last_check")))
-        passes.append(each_check.join(F.broadcast(lookup), "check").where(is_overdue("cutoff")))
-    late = reduce(DataFrame.union, passes).select(*keys, "run_id", "run_date", "last_file_date")
-    return late.join(skips.select("partner_id", "run_date").distinct(), ["partner_id", "run_date"], "left_anti")
+        passes.append(each_check.join(F.broadcast(lookup), "check").where(is_late))
+    return reduce(DataFrame.union, passes).select(*keys, "run_id", "run_date", "last_file_date")
 
 
 def _schedules(checks: DataFrame, size: int) -> Iterator[list[Row]]:
@@ -103,8 +110,11 @@ def _schedules(checks: DataFrame, size: int) -> Iterator[list[Row]]:
         remaining = remaining.where(F.col("run_id") > group[-1].run_id)
 
 
-def _stretches(deliveries: DataFrame, keys: Sequence[str], schedule: Sequence[Row]) -> DataFrame:
-    """For each key, the ranges of check numbers over which its `last_file_date` stays the same."""
+def _late_stretches(deliveries: DataFrame, keys: Sequence[str], schedule: Sequence[Row]) -> DataFrame:
+    """The ranges of check numbers over which a key's `last_file_date` stays the same and may be overdue.
+
+    Most ranges end before any check has had a cutoff later than their date, and are dropped here.
+    """
     periods = literal_frame(deliveries.sparkSession, list(_load_periods(schedule)), _LOAD_PERIOD)
     first_day = schedule[0].seen_until.date() if schedule else None
     loaded_at = F.col("loaded_at")
@@ -114,23 +124,29 @@ def _stretches(deliveries: DataFrame, keys: Sequence[str], schedule: Sequence[Ro
         .join(F.broadcast(periods), "load_day")
         .where((F.col("after").isNull() | (loaded_at > F.col("after"))) & (loaded_at <= F.col("until")))
     )
-    newest = seen.groupBy(*keys, "first_check").agg(F.max("file_date").alias("file_date"))
+    newest = seen.groupBy(*keys, "first_check", "strictest").agg(F.max("file_date").alias("file_date"))
     in_order = Window.partitionBy(*keys).orderBy("first_check")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return newest.select(
+    strictest_of_all = max((check.cutoff for check in schedule), default=None)
+    stretches = newest.select(
         *keys,
         "first_check",
         (F.lead("first_check", 1, len(schedule)).over(in_order) - 1).alias("last_check"),
         F.max("file_date").over(so_far).alias("last_file_date"),
+        F.coalesce(F.lead("strictest").over(in_order), F.lit(strictest_of_all)).alias("strictest_by_end"),
     )
+    return stretches.where(is_overdue("strictest_by_end")).drop("strictest_by_end")
 
 
 def _load_periods(schedule: Sequence[Row]) -> Iterator[tuple]:
-    """The time between each check and the one before, listed under every day that it touches."""
-    after: datetime | None = None
+    """The time between each check and the one before, listed under every day that it touches.
+
+    A period comes with the number of the check that ends it, and the latest cutoff of the checks before.
+    """
+    after = strictest = None
     for number, check in enumerate(schedule):
         until = check.seen_until
         first_day = (after or until).date()
         for offset in range((until.date() - first_day).days + 1):
-            yield first_day + timedelta(days=offset), after, until, number
-        after = until
+            yield first_day + timedelta(days=offset), after, until, number, strictest
+        after, strictest = until, max(strictest or check.cutoff, check.cutoff)

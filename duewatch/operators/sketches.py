@@ -62,12 +62,13 @@ def monthly_quantiles(deliveries: DataFrame) -> DataFrame:
     fractions = [percentile / 100 for percentile in _PERCENTILES]
     summaries = (
         F.struct(
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, fractions, _QUANTILE_ACCURACY).alias("quantiles"),
+            F.count(name).alias("value_count"),
+            F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias("quantiles"),
         ).alias(name)
-        for name, value in measures.items()
+        for name in measures
     )
-    months = deliveries.groupBy(month_of("loaded_at").alias("month_start")).agg(*summaries)
+    measured = deliveries.withColumns({"month_start": month_of("loaded_at"), **measures})
+    months = measured.groupBy("month_start").agg(*summaries)
     rows = months.unpivot("month_start", list(measures), "measure_name", "summary")
     quantiles = (F.col("summary.quantiles")[at].alias(f"p{percentile}") for at, percentile in enumerate(_PERCENTILES))
     return rows.where(F.col("summary.value_count") > 0).select(

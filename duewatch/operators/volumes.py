@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.functions.business_days import is_business_day, weekdays_after, weekdays_in
+from duewatch.functions.business_days import business_days_in, is_business_day, weekdays_after
 from duewatch.functions.clock import month_of
 from duewatch.functions.columns import first_label, or_zero
 from duewatch.functions.text import normal_name
 from duewatch.operators.partners import first_registry_rows, only_listed
 from duewatch.params import RunParams
 from duewatch.scale.day_sets import single_bit
-from duewatch.scale.joins import heavy_keys, salted_join
+from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
 from duewatch.scale.ranking import with_rank
 
 
@@ -28,17 +29,9 @@ def partner_months(deliveries: DataFrame, registry: DataFrame, run_date: date) -
     `coverage` is the share of the month's weekdays so far that have a file, and `lines_ratio` compares
     the lines with those of the calendar month before.
     """
-    files = deliveries.where(F.col("file_date") <= F.lit(run_date)).distinct()
-    weekday_bit = F.when(is_business_day("file_date"), single_bit(F.dayofmonth("file_date"))).otherwise(0)
-    months = files.groupBy("partner_id", month_of("file_date").alias("month_start")).agg(
-        F.count("*").alias("file_count"),
-        F.bit_count(F.bit_or(weekday_bit)).alias("delivery_days"),
-        _sum_of_valid_lines().alias("total_lines"),
-    )
-    by_month = Window.partitionBy("partner_id").orderBy("month_start")
-    follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
-    previous_lines = F.when(follows_on, F.lag("total_lines").over(by_month))
-    weekdays = weekdays_in("month_start", F.least(F.last_day("month_start"), F.lit(run_date)))
+    files = deliveries.where(F.col("partner_id").isNotNull() & (F.col("file_date") <= F.lit(run_date)))
+    months = with_one_shuffle(files, "partner_id", heavy_keys("partner_id", deliveries), _monthly_totals)
+    weekdays = business_days_in("month_start", F.least(F.last_day("month_start"), F.lit(run_date)))
     return only_listed(months, registry).select(
         "partner_id",
         "month_start",
@@ -46,10 +39,26 @@ def partner_months(deliveries: DataFrame, registry: DataFrame, run_date: date) -
         "delivery_days",
         F.try_divide("delivery_days", weekdays).alias("coverage"),
         "total_lines",
-        F.try_divide("total_lines", previous_lines).alias("lines_ratio"),
+        F.try_divide("total_lines", "previous_lines").alias("lines_ratio"),
     )
 
 
+def _monthly_totals(files: DataFrame) -> DataFrame:
+    weekday_bit = F.when(is_business_day("file_date"), single_bit(F.dayofmonth("file_date"))).otherwise(0)
+    months = (
+        files.distinct()
+        .groupBy("partner_id", month_of("file_date").alias("month_start"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.bit_count(F.bit_or(weekday_bit)).alias("delivery_days"),
+            _sum_of_valid_lines().alias("total_lines"),
+        )
+    )
+    by_month = Window.partitionBy("partner_id").orderBy("month_start")
+    follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    return months.withColumn("previous_lines", F.when(follows_on, F.lag("total_lines").over(by_month)))
+
+
 def owner_month_rollup(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
     """Rows, partners and lines of registered partners by owner and month, by each alone and in total."""
     months = deliveries.groupBy("partner_id", month_of("file_date").alias("month_start")).agg(
@@ -78,32 +87,28 @@ def unusual_days(deliveries: DataFrame, history: int = 20, min_history: int = 10
     The baseline is the exact median of its last `history` weekdays with files, and needs `min_history`.
     """
     usable = F.col("partner_id").isNotNull() & is_business_day("file_date") & (F.col("line_count") >= 0)
-    days = deliveries.where(usable).distinct().groupBy("partner_id", "file_date").agg(
-        F.sum("line_count").alias("day_lines")
-    )
-    # A partner's series has one entry for each day of the calendar at most. Slicing it is several times
-    # faster than a sliding window, which Spark rebuilds for every row.
-    series = days.groupBy("partner_id").agg(
-        F.sort_array(F.collect_list(F.struct("file_date", "day_lines"))).alias("series")
-    )
-    unrolled = series.withColumn("lines", F.col("series.day_lines")).select(
-        "partner_id", "lines", F.posexplode("series").alias("earlier_days", "day")
-    )
-    size = F.least("earlier_days", F.lit(history))
-    recent = F.slice("lines", F.col("earlier_days") - size + 1, size)
-    day_lines = F.col("day.day_lines")
+    heavy = heavy_keys("partner_id", deliveries)
+    days = with_one_shuffle(deliveries.where(usable), "partner_id", heavy, partial(_days_with_history, history))
+    lines, baseline = F.col("day_lines"), F.col("baseline")
     # The median lies between the extremes, so most days are cleared without sorting anything.
-    may_be_unusual = (day_lines * factor < F.array_max(recent)) | (day_lines > F.array_min(recent) * factor)
-    judged = unrolled.where((size >= min_history) & may_be_unusual).select(
-        "partner_id", "day.*", _median_of_sorted(F.sort_array(recent), size).alias("baseline")
+    may_be_unusual = (lines * factor < F.array_max("recent")) | (lines > F.array_min("recent") * factor)
+    judged = days.where((F.size("recent") >= min_history) & may_be_unusual).select(
+        "partner_id", "file_date", "day_lines", _median(F.col("recent")).alias("baseline")
     )
-    baseline = F.col("baseline")
-    directions = {"low": F.col("day_lines") * factor < baseline, "high": F.col("day_lines") > baseline * factor}
-    return judged.where(baseline > 0).withColumn("direction", first_label(directions)).dropna(subset=["direction"])
+    direction = first_label({"low": lines * factor < baseline, "high": lines > baseline * factor})
+    return judged.withColumn("direction", direction).where(F.col("direction").isNotNull() & (baseline > 0))
+
+
+def _days_with_history(history: int, files: DataFrame) -> DataFrame:
+    """Each partner's lines by day, and in `recent` those of its `history` closest earlier days."""
+    days = files.distinct().groupBy("partner_id", "file_date").agg(F.sum("line_count").alias("day_lines"))
+    earlier = Window.partitionBy("partner_id").orderBy("file_date").rowsBetween(-history, -1)
+    return days.withColumn("recent", F.collect_list("day_lines").over(earlier))
 
 
-def _median_of_sorted(values: Column, size: Column) -> Column:
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+def _median(values: Column) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
 def missing_lines(deliveries: DataFrame, late: DataFrame, params: RunParams, weeks: int = 4) -> DataFrame:

@@ -1,7 +1,11 @@
-"""The distinct days of each key, shuffled as bit masks."""
+"""Sets of days as bit masks, which Spark aggregates and shuffles far more cheaply than the days themselves."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +17,10 @@ def single_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
+def _block_and_bit(day_number: Column) -> tuple[Column, Column]:
+    return F.floor(day_number / _DAYS_PER_MASK).cast("int"), F.pmod(day_number, _DAYS_PER_MASK)
+
+
 def distinct_key_days(rows: DataFrame, key: str, day: str) -> DataFrame:
     """The distinct non-null pairs of `key` and `day`, partitioned by the key.
 
@@ -20,13 +28,39 @@ def distinct_key_days(rows: DataFrame, key: str, day: str) -> DataFrame:
     calendar however many rows a key had. Days travel as masks of 64, so the shuffle that brings a key's
     days together moves a small fraction of the rows that it would move after a plain `distinct`.
     """
-    number = F.unix_date(day)
+    block, bit = _block_and_bit(F.unix_date(day))
     masks = (
         rows.dropna(subset=[key, day])
-        .groupBy(key, F.floor(number / _DAYS_PER_MASK).cast("int").alias("_block"))
-        .agg(F.bit_or(single_bit(F.pmod(number, _DAYS_PER_MASK))).alias("_mask"))
+        .groupBy(key, block.alias("_block"))
+        .agg(F.bit_or(single_bit(bit)).alias("_mask"))
         .repartition(key)
     )
     bits = masks.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
     unpacked = F.date_from_unix_date(F.col("_block") * _DAYS_PER_MASK + F.col("_bit"))
     return bits.where(F.bit_get("_mask", "_bit") == 1).select(key, unpacked.alias(day))
+
+
+class Period:
+    """A fixed run of days, any set of which is an array of masks with one bit for each day."""
+
+    def __init__(self, first: date, last: date) -> None:
+        self._first = first
+        self._blocks = max((last - first).days, 0) // _DAYS_PER_MASK + 1
+
+    def collect(self, day_columns: Sequence[str]) -> Column:
+        """The aggregate set of the days that occur in any of the columns."""
+        places = [self._place(column) for column in day_columns]
+
+        def mask(number: int) -> Column:
+            bits = (F.when(block == number, single_bit(bit)).otherwise(0) for block, bit in places)
+            return F.bit_or(reduce(Column.bitwiseOR, bits))
+
+        return F.array(*map(mask, range(self._blocks)))
+
+    def contains(self, day_set: str, day: str) -> Column:
+        """Whether a collected set holds a day of the period."""
+        block, bit = self._place(day)
+        return F.bit_get(F.get(day_set, block), bit) == 1
+
+    def _place(self, day: str) -> tuple[Column, Column]:
+        return _block_and_bit(F.datediff(day, F.lit(self._first)))

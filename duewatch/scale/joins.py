@@ -1,8 +1,8 @@
-"""Joins that spread a heavy key over many tasks, and joins on keys that may be null."""
+"""Finding heavy keys, and joins and groupings that do not leave such a key to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,8 @@ MAX_HEAVY_KEYS = 1000
 _SAMPLED_ROWS_OF_HEAVY_KEY = 100
 _MIN_SALTS = 64
 
+Steps = Callable[[DataFrame], DataFrame]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -64,6 +66,21 @@ def salted_join(
     return dealt.join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_one_shuffle(
+    rows: DataFrame, key: str, heavy: Sequence, steps: Steps, heavy_steps: Steps | None = None
+) -> DataFrame:
+    """Apply `steps`, a chain of groupings and windows that all have `key` among their keys.
+
+    Left alone, Spark shuffles before each of them. Here ordinary keys are shuffled once, by the key. A
+    heavy key would swamp its task that way, so it takes the longer route, on which tasks aggregate their
+    own rows first; `heavy_steps` may replace `steps` for it.
+    """
+    if not heavy:
+        return steps(rows.repartition(key))
+    split = is_heavy(key, heavy)
+    return steps(rows.where(~split).repartition(key)).union((heavy_steps or steps)(rows.where(split)))
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {key: f"_other_{key}" for key in keys}

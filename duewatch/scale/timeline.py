@@ -95,17 +95,21 @@ def as_of(
     probe_time, event_time = times
     values = [run.value.alias(f"_event_{name}") for name, run in totals.items()]
     known = events.dropna(subset=[key, event_time]).select(key, F.col(event_time).alias("_time"), *values)
-    if heavy:
-        # Slices cannot part events of the same instant, so those are collapsed first.
-        split = is_heavy(key, heavy)
-        collapsed = [run.aggregate(F.col(f"_event_{name}")) for name, run in totals.items()]
-        known = known.where(~split).union(known.where(split).groupBy(key, "_time").agg(*collapsed))
-
     asking = probes.select(key, F.col(probe_time).alias("_time"), F.struct(*probes.columns).alias("_probe"))
-    is_probe = F.col("_probe").isNotNull()
-    timeline = known.unionByName(asking, allowMissingColumns=True).withColumn(
-        "_comes_last", is_probe if ties_are_earlier else ~is_probe
-    )
     over_events = {name: run._replace(value=F.col(f"_event_{name}")) for name, run in totals.items()}
-    answered = with_running(timeline, [key], ["_time", "_comes_last"], heavy, **over_events)
-    return answered.where(is_probe).select("_probe.*", *totals)
+    is_probe = F.col("_probe").isNotNull()
+
+    def answer(asking: DataFrame, known: DataFrame, heavy: Sequence) -> DataFrame:
+        timeline = known.unionByName(asking, allowMissingColumns=True)
+        timeline = timeline.withColumn("_comes_last", is_probe if ties_are_earlier else ~is_probe)
+        answered = with_running(timeline, [key], ["_time", "_comes_last"], heavy, **over_events)
+        return answered.where(is_probe).select("_probe.*", *totals)
+
+    if not heavy:
+        return answer(asking, known, ())
+    # Slices cannot part the events of one instant, so a heavy key's are collapsed first.
+    split = is_heavy(key, heavy)
+    per_instant = (run.aggregate(run.value).alias(f"_event_{name}") for name, run in over_events.items())
+    instants = known.where(split).groupBy(key, "_time").agg(*per_instant)
+    ordinary = answer(asking.where(~split), known.where(~split), ())
+    return ordinary.union(answer(asking.where(split), instants, heavy))

@@ -18,7 +18,7 @@ LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
 
 # The quantifiers are possessive, which keeps matching linear however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECEIVED_FILE) - 1}}}\z"
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _SPELLING = {DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", INT: r"\A-?[0-9]+\z"}
 
 PARSED_LINE = struct_of(TABLES["delivery_csv_lines"], RECEIVED_FILE, reject_reason=TEXT, outcome=TEXT)
@@ -32,10 +32,11 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     integer. Only 'loaded' lines have values; their empty fields are null and nothing is trimmed.
     """
     line = F.col("raw_line")
-    fields = F.when(line.contains('"'), _quoted_fields(line)).otherwise(F.split(line, ","))
-    split = _computed_once(lines, _fields=F.when(line.rlike(_RECORD), fields))
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    fields = F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), _quoted_fields(line))
+    split = _computed_once(lines, _fields=fields)
 
-    texts = {name: F.nullif(F.col("_fields")[at], F.lit("")) for at, name in enumerate(RECEIVED_FILE.names)}
+    texts = {name: F.nullif(F.get("_fields", at), F.lit("")) for at, name in enumerate(RECEIVED_FILE.names)}
     values = dict(texts)
     for field in RECEIVED_FILE:
         if field.dataType in _SPELLING:
@@ -48,7 +49,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
     skipped = line.isNull() | line.isin("", HEADER)
     faults = {
-        "shape": F.col("_fields").isNull(),
+        "shape": ~F.array_size("_fields").eqNullSafe(len(RECEIVED_FILE)),
         "date": unreadable("invoice_date") | unreadable("file_date"),
         "count": unreadable("line_count"),
     }

@@ -51,8 +51,12 @@ class SilenceAlerts:
 
     def absorb(self, deliveries: DataFrame, label: str) -> None:
         """Bring the alerts of the batch's senders up to date."""
-        stretches = deliveries.groupBy("partner_id", day_of("loaded_at").alias("last_day")).agg(
-            F.min("loaded_at").alias("began_at")
+        # Loads within so few calendar days of each other cannot have an alert between them.
+        block = F.floor(F.unix_date(day_of("loaded_at")) / (self._sla_days + 2)).alias("block")
+        stretches = (
+            deliveries.groupBy("partner_id", block)
+            .agg(day_of(F.max("loaded_at")).alias("last_day"), F.min("loaded_at").alias("began_at"))
+            .drop("block")
         )
         if self._table.commits():
             stretches = stretches.unionByName(self._stretches(only_listed(self._table.read(), deliveries)))

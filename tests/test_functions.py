@@ -49,7 +49,7 @@ def test_counting_weekdays_equals_walking_the_calendar(spark):
         business_days.days_late("a", "b"),
         business_days.days_late("a", "b", holidays),
         F.array(
-            business_days.weekdays_in("a", "b"),
+            business_days.business_days_in("a", "b"),
             business_days.weekdays_after("a", "b"),
             business_days.weekdays_between("a", "b"),
         ),
