@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date
 from typing import get_type_hints
@@ -24,6 +25,7 @@ _OPTION_FORMS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Mapping[str, str] | None: {"type": json.loads, "metavar": "JSON"},
 }
 
 

@@ -6,6 +6,8 @@ from daylight saving time cannot move a result.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ _MINUTES_PER_DAY = 24 * 60
 _ISO_WIDTH_WITH_FRACTION = len("2000-01-01T00:00:00.000000")
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A constant timestamp without a zone; `F.lit` would read it in this machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(timestamp: ColumnLike) -> Column:
     """The calendar day of a timestamp."""
     return as_column(timestamp).cast("date")

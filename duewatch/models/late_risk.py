@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.business_days import weekdays_between
 from duewatch.functions.clock import day_of
-from duewatch.functions.columns import or_zero
 from duewatch.params import cutoff_date
 from duewatch.scale.day_sets import single_bit
 from duewatch.sources.workspace import materialize
@@ -122,4 +121,4 @@ def _fit(examples: DataFrame, features: list[str]) -> Column:
     regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY, tol=0.01)
     model = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(labelled))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return or_zero(sum(terms, F.lit(model.intercept)))
+    return sum(terms, F.lit(model.intercept))

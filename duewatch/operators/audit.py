@@ -55,21 +55,24 @@ def _documents(runs: DataFrame, log: DataFrame, *page_keys: str) -> DataFrame:
     return runs.join(bodies, "run_id", "left").fillna(0, COUNTERS).withColumns(heading)
 
 
-def report_lines(audit_logs: DataFrame) -> DataFrame:
-    """One line for each message of the archived documents, flagged 'ERRO' if its status reports an error."""
+def archived_entries(audit_logs: DataFrame) -> DataFrame:
+    """The entries of the archived documents as log rows, numbered from 1 within each document."""
     entries = audit_logs.select("log_id", "run_mode", F.posexplode("details").alias("place", "entry"))
-    status = F.col("entry.status")
-    return entries.select(
-        "log_id",
-        (F.col("place") + 1).alias("entry_pos"),
-        "run_mode",
-        "entry.partner_id",
-        "entry.to_addr",
-        F.nullif("entry.cc_addr", F.lit("")).alias("cc_addr"),
-        "entry.subject",
-        "entry.status",
+    return entries.select("log_id", (F.col("place") + 1).alias("entry_pos"), "run_mode", "entry.*")
+
+
+def report_lines(log: DataFrame, *leading: str) -> DataFrame:
+    """Log rows as the dispatch report shows them, flagged 'ERRO' if their status reports an error."""
+    status = F.col("status")
+    return log.select(
+        *leading,
+        "partner_id",
+        "to_addr",
+        F.nullif("cc_addr", F.lit("")).alias("cc_addr"),
+        "subject",
+        "status",
         first_label({"ERRO": status.contains(ERROR_WORD), "OK": status.isNotNull()}).alias("flag"),
-        iso_time("entry.logged_at").alias("logged_text"),
+        iso_time("logged_at").alias("logged_text"),
     )
 
 

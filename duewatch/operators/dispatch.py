@@ -144,6 +144,18 @@ def never_got_through(queue: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def sent_repeatedly(queue: DataFrame, responses: DataFrame) -> DataFrame:
+    """The notices that the endpoint accepted more than once."""
+    successes = responses.where(succeeded()).select("response_id", "notice_id", "responded_at").distinct()
+    sends = successes.groupBy("notice_id").agg(
+        F.count("*").cast("int").alias("sends"),
+        F.min("responded_at").alias("first_sent_at"),
+        F.max("responded_at").alias("last_sent_at"),
+    )
+    notices = distinct_notices(queue, "run_id", "partner_id", "to_addr")
+    return notices.join(sends.where(F.col("sends") > 1), "notice_id")
+
+
 def next_actions(queue: DataFrame, responses: DataFrame, runs: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What to do with each notice that should have been sent and was not.
 

@@ -16,7 +16,7 @@ from duewatch.operators.freshness import last_loads
 from duewatch.operators.notices import partner_notices, with_partner_id
 from duewatch.operators.partners import first_registry_rows, flag_listed
 from duewatch.params import TEST_MODE
-from duewatch.scale.joins import heavy_keys, salted_join
+from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
 from duewatch.scale.timeline import as_of, greatest_before, least_after
 
 
@@ -62,14 +62,8 @@ def fulfilment(queue: DataFrame, deliveries: DataFrame) -> DataFrame:
     period = {"period_start": F.date_add("last_file_date", 1), "period_end": day_of("created_at")}
     requests = notices.withColumns(period).where(F.col("period_start") <= F.col("period_end"))
 
-    # One entry for each invoice day, so the calendar limits a partner's list.
-    invoice_days = (
-        deliveries.where(is_business_day("invoice_date"))
-        .groupBy("partner_id", "invoice_date")
-        .agg(F.max("loaded_at").alias("loaded_at"))
-        .groupBy("partner_id")
-        .agg(F.collect_list(F.struct("invoice_date", "loaded_at")).alias("invoice_days"))
-    )
+    invoiced = deliveries.where(is_business_day("invoice_date")).dropna(subset=["partner_id"])
+    invoice_days = with_one_shuffle(invoiced, "partner_id", heavy, _invoice_days)
     recovered = F.filter(
         F.coalesce("invoice_days", F.array()),
         lambda day: day["invoice_date"].between(F.col("period_start"), F.col("period_end"))
@@ -86,6 +80,13 @@ def fulfilment(queue: DataFrame, deliveries: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", first_label(outcomes, "partial"))
 
 
+def _invoice_days(deliveries: DataFrame) -> DataFrame:
+    """Each partner's invoice dates with their last load: one entry for each day of the calendar at most."""
+    days = deliveries.groupBy("partner_id", "invoice_date").agg(F.max("loaded_at").alias("loaded_at"))
+    entries = F.collect_list(F.struct("invoice_date", "loaded_at"))
+    return days.groupBy("partner_id").agg(entries.alias("invoice_days"))
+
+
 def undeserved(
     queue: DataFrame, deliveries: DataFrame, exemptions: DataFrame, skips: DataFrame, sla_days: int
 ) -> DataFrame:

@@ -65,6 +65,31 @@ def check_units(
     return units.withColumns({"cutoff": F.lit(cutoff), "is_late": is_late, "days_late": age}).drop("is_excused")
 
 
+def summarize(units: DataFrame, params: RunParams) -> DataFrame:
+    """One row that counts the checked units, and shows how many are on time only for want of a verdict."""
+    counts = units.agg(
+        F.count("*").alias("monitored"),
+        F.count_if(~F.col("is_late")).alias("on_time"),
+        F.count_if("is_late").alias("late_count"),
+        F.count_if(is_overdue("cutoff") & ~F.col("is_late")).alias("excused_past_cutoff"),
+        F.count_if(F.col("last_file_date").isNull()).alias("without_dated_file"),
+    )
+    return counts.select(F.lit(params.run_date).alias("run_date"), F.lit(params.cutoff).alias("cutoff"), "*")
+
+
+def dormant_branches(late_units: DataFrame, freshness: DataFrame, params: RunParams) -> DataFrame:
+    """The late units whose partner is on time under another tax id, with the freshest such branch."""
+    on_time = freshness.where(F.col("last_file_date") >= F.lit(params.cutoff))
+    freshest = on_time.groupBy("partner_id").agg(F.max(F.struct("last_file_date", "tax_id")).alias("active"))
+    return late_units.join(freshest, "partner_id").select(
+        "registry_pos",
+        *BRANCH_KEYS,
+        "last_file_date",
+        F.col("active.tax_id").alias("active_tax_id"),
+        F.col("active.last_file_date").alias("active_file_date"),
+    )
+
+
 def late_today(deliveries: DataFrame, registry: DataFrame, exemptions: DataFrame, params: RunParams) -> DataFrame:
     """The monitored partners whose newest file, over all their tax ids, is older than the cutoff."""
     overdue = partner_freshness(deliveries).where(is_overdue(params.cutoff))

@@ -1,16 +1,19 @@
-"""The rows that an upsert has to write, for the freshness state and for the table of current files."""
+"""Upserts into the stored freshness state and into the table of current files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duewatch.functions.clock import wall_clock
 from duewatch.functions.columns import or_zero
 from duewatch.operators.freshness import BRANCH_KEYS, branch_freshness
 from duewatch.scale.joins import null_safe_join
 from duewatch.sources.schemas import BIGINT, DATE, INT, TEXT, struct_of
+from duewatch.sources.store import KeyedTable
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -39,7 +42,45 @@ CURRENT_FILE = struct_of(
 _FILE_VALUES = ("line_count", "file_date", "invoice_date", "tax_id")
 
 
-def freshness_changes(state: DataFrame, batch: DataFrame, batch_id: str) -> DataFrame:
+class FreshnessState:
+    """The stored result of `branch_freshness`, kept up to date by batches of newly loaded rows.
+
+    A batch is named after the moment up to which it takes rows. That name is committed together with
+    its changes, and the next batch starts from there, so no row is counted twice.
+    """
+
+    _BATCH_NAME = "until_%Y%m%dT%H%M%S.%f"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, FRESHNESS_STATE, BRANCH_KEYS)
+
+    def applied_batches(self) -> list[str]:
+        """The names of the batches that are in the state, oldest first."""
+        return [commit.label for commit in self._table.commits()]
+
+    def merge(self, deliveries: DataFrame, until: date | None = None) -> None:
+        """Apply the rows loaded after the last batch and before `until`, or all of them without it."""
+        applied, loaded_at = self.applied_batches(), F.col("loaded_at")
+        start = datetime.strptime(applied[-1], self._BATCH_NAME) if applied else datetime.min
+        new = deliveries.where(loaded_at >= wall_clock(start))
+        if until:
+            end = datetime.combine(until, time.min)
+        else:
+            (last_load,) = new.agg(F.max(loaded_at)).first()
+            end = last_load + timedelta.resolution if last_load else start
+        if end > start:
+            name = end.strftime(self._BATCH_NAME)
+            batch = new.where(loaded_at < wall_clock(end))
+            self._table.apply(_freshness_changes(self._table.read(), batch, name), name)
+
+    def read(self) -> DataFrame:
+        """The state, with `last_change` saying what the last batch did to each row."""
+        in_last_batch = F.col("last_batch").isin(self.applied_batches()[-1:])
+        change = F.when(in_last_batch, F.col("last_change")).otherwise(UNCHANGED)
+        return self._table.read().withColumn("last_change", change).drop("last_batch")
+
+
+def _freshness_changes(state: DataFrame, batch: DataFrame, batch_id: str) -> DataFrame:
     """The new state rows of the branches that a batch of deliveries touches. Dates never move back."""
     figures = ("last_invoice_date", "last_file_date", "total_lines", "row_count")
     stored = state.select(*BRANCH_KEYS, F.struct(*figures).alias("old"))
@@ -55,12 +96,6 @@ def freshness_changes(state: DataFrame, batch: DataFrame, batch_id: str) -> Data
     )
 
 
-def changed_by(state: DataFrame, batch_id: str) -> DataFrame:
-    """The state, with `last_change` saying what this batch, the last one applied, did to each row."""
-    change = F.when(F.col("last_batch") == batch_id, F.col("last_change")).otherwise(UNCHANGED)
-    return state.withColumn("last_change", change).drop("last_batch")
-
-
 def newest_versions(files: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per partner and file name: the version that is greatest by `order`, then by its values."""
     version = F.max(F.struct(*order, *_FILE_VALUES)).alias("version")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from duewatch.operators.freshness import BRANCH_KEYS
 from duewatch.operators.lateness import is_overdue, run_cutoff
 from duewatch.operators.notices import with_partner_id
 from duewatch.operators.partners import flag_listed, partner_ids, without_listed
-from duewatch.scale.joins import heavy_keys, salted_join
+from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
 from duewatch.sources.days import literal_frame
 from duewatch.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
 
@@ -87,15 +87,20 @@ def late_at_checks(
     skipped_days = skips.groupBy("partner_id").agg(F.collect_set("run_date").alias("skipped_days"))
     monitored = without_listed(partner_ids(registry), exemptions).join(skipped_days, "partner_id", "left")
     is_late = is_overdue("cutoff") & ~is_true(F.array_contains("skipped_days", F.col("run_date")))
-    heavy = heavy_keys("partner_id", deliveries) if "tax_id" in keys else ()
+    heavy = heavy_keys("partner_id", deliveries)
 
     passes = []
     for schedule in _schedules(checks, checks_per_pass):
-        stretches = salted_join(_late_stretches(deliveries, keys, schedule), monitored, "partner_id", "inner", heavy)
+        seen = _with_first_check(deliveries, schedule)
+        stretches = with_one_shuffle(seen, "partner_id", heavy, partial(_late_stretches, keys, schedule))
         numbered = [(*check, number) for number, check in enumerate(schedule)]
         lookup = literal_frame(checks.sparkSession, numbered, struct_of(_CHECK, check=INT))
-        each_check = stretches.withColumn("check", F.explode(F.sequence("first_check", "last_check")))
-        passes.append(each_check.join(F.broadcast(lookup), "check").where(is_late))
+        passes.append(
+            salted_join(stretches, monitored, "partner_id", "inner", heavy)
+            .withColumn("check", F.explode(F.sequence("first_check", "last_check")))
+            .join(F.broadcast(lookup), "check")
+            .where(is_late)
+        )
     return reduce(DataFrame.union, passes).select(*keys, "run_id", "run_date", "last_file_date")
 
 
@@ -110,20 +115,24 @@ def _schedules(checks: DataFrame, size: int) -> Iterator[list[Row]]:
         remaining = remaining.where(F.col("run_id") > group[-1].run_id)
 
 
-def _late_stretches(deliveries: DataFrame, keys: Sequence[str], schedule: Sequence[Row]) -> DataFrame:
-    """The ranges of check numbers over which a key's `last_file_date` stays the same and may be overdue.
-
-    Most ranges end before any check has had a cutoff later than their date, and are dropped here.
-    """
+def _with_first_check(deliveries: DataFrame, schedule: Sequence[Row]) -> DataFrame:
+    """The dated deliveries that some check saw, each with the load period that it falls in."""
     periods = literal_frame(deliveries.sparkSession, list(_load_periods(schedule)), _LOAD_PERIOD)
     first_day = schedule[0].seen_until.date() if schedule else None
     loaded_at = F.col("loaded_at")
-    seen = (
+    return (
         deliveries.dropna(subset=["partner_id", "file_date"])
         .withColumn("load_day", F.greatest(day_of(loaded_at), F.lit(first_day)))
         .join(F.broadcast(periods), "load_day")
         .where((F.col("after").isNull() | (loaded_at > F.col("after"))) & (loaded_at <= F.col("until")))
     )
+
+
+def _late_stretches(keys: Sequence[str], schedule: Sequence[Row], seen: DataFrame) -> DataFrame:
+    """The ranges of check numbers over which a key's `last_file_date` stays the same and may be overdue.
+
+    Most ranges end before any check has had a cutoff later than their date, and are dropped here.
+    """
     newest = seen.groupBy(*keys, "first_check", "strictest").agg(F.max("file_date").alias("file_date"))
     in_order = Window.partitionBy(*keys).orderBy("first_check")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -40,6 +40,21 @@ def holiday_aware_late_partners(spark: SparkSession, data_dir: str, params: RunP
     return units.where("is_late").select(*_UNIT_KEYS, "last_file_date", "cutoff", "days_late")
 
 
+def sla_summary(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Count the check's verdicts without writing anything, including the delays that "on time" hides."""
+    tables = Tables(spark, data_dir)
+    branches = branch_freshness(tables.deliveries)
+    return lateness.summarize(lateness.check_units(tables.registry, branches, tables.exemptions, params), params)
+
+
+def dormant_branch_notices(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
+    """List the notices due for an old or mistyped tax id while the partner delivers under another."""
+    tables = Tables(spark, data_dir)
+    branches = branch_freshness(tables.deliveries)
+    units = lateness.check_units(tables.registry, branches, tables.exemptions, params)
+    return lateness.dormant_branches(units.where("is_late"), branches, params)
+
+
 def latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the newest dates and total lines of each registered branch, numbered from the stalest on."""
     tables = Tables(spark, data_dir)

@@ -11,7 +11,7 @@ from duewatch.functions.columns import first_label
 from duewatch.operators import audit, dispatch, notices
 from duewatch.operators.outbox import Outbox, Sender, messages
 from duewatch.params import SIMULATED_RUN
-from duewatch.sources.json_files import AuditFiles, NoticeFiles, read_payloads
+from duewatch.sources.json_files import AuditFiles, NoticeFiles, unpack_payloads
 from duewatch.sources.schemas import TABLES
 from duewatch.sources.store import BatchTable, KeyedTable, by_run
 from duewatch.sources.tables import Tables
@@ -86,7 +86,7 @@ def simulated_dispatch_run(spark: SparkSession, data_dir: str, work_dir: str | N
         "no_recipient_or_subject": F.col("payload_pos").isNotNull() & ~dispatch.is_sendable(),
     }
     verdicts = {"status": F.when(dispatch.is_sendable(), dispatch.SIMULATED), "reason": first_label(faults)}
-    with cached(read_payloads(Tables(spark, data_dir).payload_files).withColumns(verdicts)) as payloads:
+    with cached(unpack_payloads(Tables(spark, data_dir).payload_files).withColumns(verdicts)) as payloads:
         rejects = payloads.dropna(subset=["reason"]).select(*place, *message, "unread_text", "reason")
         store("trial_quarantine", rejects, *place)
 
@@ -137,6 +137,18 @@ def failed_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.never_got_through(tables.notices, tables.responses)
 
 
+def duplicate_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the notices that reached their recipient more than once."""
+    tables = Tables(spark, data_dir)
+    return dispatch.sent_repeatedly(tables.notices, tables.responses)
+
+
+def dispatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one report line, flagged OK or ERRO, for each queued notice that is no longer pending."""
+    settled = _queue_log(Tables(spark, data_dir)).where(F.col("status") != dispatch.PENDING)
+    return audit.report_lines(settled.withColumnRenamed("last_response_at", "logged_at"), "notice_id", "run_id")
+
+
 def dispatch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each scheduled run's notices as sent, failed or pending."""
     tables = Tables(spark, data_dir)
@@ -169,7 +181,8 @@ def audit_record_pages(
 
 def audit_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold the archived audit documents into one report line for each message, flagged OK or ERRO."""
-    return audit.report_lines(Tables(spark, data_dir).audit_logs)
+    entries = audit.archived_entries(Tables(spark, data_dir).audit_logs)
+    return audit.report_lines(entries, "log_id", "entry_pos", "run_mode")
 
 
 def audit_counter_check(spark: SparkSession, data_dir: str) -> DataFrame:

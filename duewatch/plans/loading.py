@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.functions.clock import start_of
 from duewatch.operators import lateness, merges
-from duewatch.operators.freshness import BRANCH_KEYS
 from duewatch.params import DEFAULT_RUN, RunParams
 from duewatch.sources import export_lines
 from duewatch.sources.catalog import DeliveryCatalogTable
@@ -56,15 +55,23 @@ def delivery_table_reload(
     return in_table.union(in_csv)
 
 
-def registry_load(spark: SparkSession, data_dir: str, sheet: str | None = None, separator: str = ",") -> DataFrame:
+def registry_load(
+    spark: SparkSession,
+    data_dir: str,
+    sheet: str | None = None,
+    separator: str = ",",
+    headings: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Load the partner sheet from delimited files, with all cells as text and missing values as nulls.
 
-    Without a `sheet`, the registry table is exported as one and loaded from that export.
+    Args:
+        sheet: the file or folder to load. Without it, the registry table is exported and loaded back.
+        headings: the registry's column name for each heading that the sheet words differently.
     """
     if sheet is None:
         sheet = f"{work_folder(spark)}/partner_sheet"
         Tables(spark, data_dir).registry.write.options(**CSV.options).csv(sheet, sep=separator)
-    return read_registry_sheet(spark, sheet, separator)
+    return read_registry_sheet(spark, sheet, separator, headings)
 
 
 def delivery_csv_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -100,40 +107,22 @@ def freshness_state_merge(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    since: date = date(2026, 7, 1),
+    history_until: date = date(2026, 7, 1),
     until: date | None = None,
 ) -> DataFrame:
-    """Merge the rows loaded from `since` up to, not including, `until` into the stored freshness of each branch.
+    """Merge the rows loaded since the last call into the stored freshness of each branch, as one batch.
 
-    The first call builds the state from all earlier rows. After that only a batch's own rows are read,
-    and a batch that was applied before is skipped. The state can stand in for `branch_freshness` in the
-    daily check.
+    The result can stand in for `branch_freshness` in the daily check. Its `last_change` says what the
+    last batch did to each row.
 
-    Raises:
-        ValueError: if a new batch does not start where the last one ended, which would count rows twice
-            or miss some. A batch without `until` takes all rows there are, so none can follow it.
+    Args:
+        history_until: the first call builds the state from the rows loaded before this day.
+        until: leave the rows loaded from this day on to a later call, for instance because that day's
+            loading has not finished.
     """
     deliveries = Tables(spark, data_dir).deliveries
-    path = f"{work_folder(spark, work_dir)}/freshness_state"
-    state = KeyedTable(spark, path, merges.FRESHNESS_STATE, BRANCH_KEYS)
-    if not state.commits():
-        _merge_loads(state, deliveries, None, since)
-    _merge_loads(state, deliveries, since, until)
-    return merges.changed_by(state.read(), state.commits()[-1].label)
-
-
-def _merge_loads(state: KeyedTable, deliveries: DataFrame, since: date | None, until: date | None) -> None:
-    """Apply one period of loads. Its label, such as 2026-07-01_2026-07-02, is the record that it was."""
-    batch_id = f"{since or 'start'}_{until or 'end'}"
-    applied = [commit.label for commit in state.commits()]
-    if batch_id in applied:
-        return
-    if applied and not applied[-1].endswith(f"_{since}"):
-        raise ValueError(f"the batch {batch_id} does not follow on from the last one, {applied[-1]}")
-    if since and until and until <= since:
-        raise ValueError(f"the batch {batch_id} ends before it starts")
-    if since:
-        deliveries = deliveries.where(F.col("loaded_at") >= start_of(since))
-    if until:
-        deliveries = deliveries.where(F.col("loaded_at") < start_of(until))
-    state.apply(merges.freshness_changes(state.read(), deliveries, batch_id), batch_id)
+    state = merges.FreshnessState(spark, f"{work_folder(spark, work_dir)}/freshness_state")
+    if not state.applied_batches():
+        state.merge(deliveries, until=history_until)
+    state.merge(deliveries, until)
+    return state.read()

@@ -15,6 +15,7 @@ checked AS (
     FROM limits LEFT JOIN last_files USING (partner_id)
 )
 SELECT partner_id, agreed_days, cutoff, last_file_date, coalesce(last_file_date < cutoff, false) AS breached,
-    CASE WHEN breached THEN len([d FOR d IN generate_series(last_file_date, run_date, INTERVAL 1 DAY) IF isodow(d) < 6]) - 1
+    CASE WHEN breached
+        THEN len([d FOR d IN generate_series(last_file_date, run_date, INTERVAL 1 DAY) IF isodow(d) < 6]) - 1
     END::INT AS days_late
 FROM checked

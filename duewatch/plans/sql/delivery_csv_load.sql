@@ -1,6 +1,7 @@
 -- Each export line as a typed row, or with the reason why it is rejected.
 WITH records AS (
-    SELECT *, coalesce(raw_line, '') IN ('', 'partner_id,tax_id,invoice_date,file_date,line_count,file_name') AS skipped,
+    SELECT *,
+        coalesce(raw_line, '') IN ('', 'partner_id,tax_id,invoice_date,file_date,line_count,file_name') AS skipped,
         regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",\r\n]*),){6}') AS well_formed,
         [
             nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
@@ -18,7 +19,8 @@ lines AS (
                 try_cast(f AS DATE) IS NULL OR f < '0001' OR NOT regexp_full_match(f, '\d{4}-\d\d-\d\d')
                 FOR f IN fields[3:4] IF f IS NOT NULL
             ]) THEN 'date'
-            WHEN fields[5] IS NOT NULL AND (line_count IS NULL OR NOT regexp_full_match(fields[5], '-?\d+')) THEN 'count'
+            WHEN fields[5] IS NOT NULL AND (line_count IS NULL OR NOT regexp_full_match(fields[5], '-?\d+'))
+                THEN 'count'
         END AS reject_reason
     FROM records
 )

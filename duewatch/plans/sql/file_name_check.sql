@@ -3,7 +3,8 @@ WITH first_rows AS (
     SELECT * FROM partner_registry QUALIFY row_number() OVER (PARTITION BY partner_id ORDER BY registry_pos) = 1
 ),
 checked AS (
-    SELECT partner_id, file_date, file_name, base_code || '_' || strftime(file_date, '%Y%m%d') || '.csv' AS expected_name
+    SELECT partner_id, file_date, file_name,
+        base_code || '_' || strftime(file_date, '%Y%m%d') || '.csv' AS expected_name
     FROM deliveries JOIN first_rows USING (partner_id)
 )
 SELECT *

@@ -9,7 +9,8 @@ late AS (
     SELECT partner_id,
         CASE WHEN contains(email_internal, '@')
             THEN lower(regexp_replace(email_internal, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) END AS contact,
-        (len([d FOR d IN generate_series(last_file_date, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT AS days_late
+        (len([d FOR d IN generate_series(last_file_date, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT
+            AS days_late
     FROM first_rows JOIN last_files USING (partner_id)
     WHERE last_file_date < DATE '2026-07-10'
         AND partner_id NOT IN (SELECT partner_id FROM sla_exemptions WHERE partner_id IS NOT NULL)

@@ -5,7 +5,8 @@ WITH spans AS (
     WHERE file_date <= DATE '2026-07-15' AND partner_id IN (SELECT partner_id FROM partner_registry)
 ),
 span_days AS (
-    SELECT *, unnest(generate_series(file_date, coalesce(next_date - 1, DATE '2026-07-15'), INTERVAL 1 DAY))::DATE AS day
+    SELECT *,
+        unnest(generate_series(file_date, coalesce(next_date - 1, DATE '2026-07-15'), INTERVAL 1 DAY))::DATE AS day
     FROM spans
 )
 SELECT partner_id, file_date AS last_file_date, min(day) AS first_late_day, max(day) AS last_late_day,

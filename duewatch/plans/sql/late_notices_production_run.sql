@@ -19,7 +19,8 @@ routed AS (
 )
 SELECT registry_pos, partner_id, tax_id, real_to AS to_addr, real_cc AS cc_addr,
     'Dados Pendentes - ' || name AS subject, last_file_date + 1 AS period_start, DATE '2026-07-15' AS period_end,
-    (len([d FOR d IN generate_series(last_file_date, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT AS days_late
+    (len([d FOR d IN generate_series(last_file_date, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT
+        AS days_late
 FROM routed
 JOIN branches USING (partner_id)
 ANTI JOIN (SELECT * FROM run_skips WHERE run_date = DATE '2026-07-15') USING (partner_id)

@@ -30,7 +30,8 @@ SELECT registry_pos, partner_id, tax_id, 'analista.teste@empresa.com' AS to_addr
         'Atenciosamente,' || chr(10) || 'Equipe de Inteligencia de Vendas'
     ) AS body,
     'high' AS importance, real_to AS original_to, real_cc AS original_cc, 'Teste' AS send_mode,
-    (len([d FOR d IN generate_series(last_file_date, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT AS days_late
+    (len([d FOR d IN generate_series(last_file_date, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT
+        AS days_late
 FROM routed JOIN branches USING (partner_id)
 WHERE last_file_date < DATE '2026-07-10'
     AND partner_id NOT IN (SELECT partner_id FROM sla_exemptions WHERE partner_id IS NOT NULL)

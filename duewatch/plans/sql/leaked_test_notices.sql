@@ -1,6 +1,7 @@
 -- Notices of runs outside production mode with recipients other than the test address.
 WITH pieces AS (
-    SELECT notice_id, run_id, send_mode, test_email, unnest(string_split(concat_ws(';', to_addr, cc_addr), ';')) AS piece
+    SELECT notice_id, run_id, send_mode, test_email,
+        unnest(string_split(concat_ws(';', to_addr, cc_addr), ';')) AS piece
     FROM notice_queue JOIN sla_runs USING (run_id)
     WHERE send_mode IS DISTINCT FROM 'Producao'
 ),

@@ -7,7 +7,8 @@ last_files AS (
 ),
 late AS (
     SELECT partner_id, last_file_date,
-        coalesce(sum(line_count) FILTER (line_count >= 0 AND file_date > last_file_date - 28), 0)::BIGINT AS recent_lines,
+        coalesce(sum(line_count) FILTER (line_count >= 0 AND file_date > last_file_date - 28), 0)::BIGINT
+            AS recent_lines,
         len([d FOR d IN generate_series(last_file_date + 1, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6])::INT
             AS missed_days
     FROM (SELECT DISTINCT * FROM deliveries) JOIN last_files USING (partner_id) JOIN monitored USING (partner_id)

@@ -6,9 +6,11 @@ last_files AS (
     SELECT partner_id, max(file_date) AS last_file_date FROM deliveries GROUP BY ALL
 ),
 partners AS (
-    SELECT nullif(upper(regexp_replace(owner_name, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')), '') AS owner_name, last_file_date,
+    SELECT nullif(upper(regexp_replace(owner_name, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')), '')
+        AS owner_name, last_file_date,
         EXISTS (FROM sla_exemptions e WHERE e.partner_id = first_rows.partner_id) AS is_exempt,
-        (len([d FOR d IN generate_series(last_file_date, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT AS age
+        (len([d FOR d IN generate_series(last_file_date, DATE '2026-07-15', INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT
+            AS age
     FROM first_rows LEFT JOIN last_files USING (partner_id)
 ),
 owners AS (

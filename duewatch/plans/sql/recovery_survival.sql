@@ -10,7 +10,8 @@ silences AS (
     FROM (SELECT *, coalesce(next_date, DATE '2026-07-15') AS last_day FROM spans)
 ),
 steps AS (
-    SELECT silent_days, (SELECT count(*) FROM silences other WHERE other.silent_days >= lengths.silent_days) AS at_risk, ended
+    SELECT silent_days,
+        (SELECT count(*) FROM silences other WHERE other.silent_days >= lengths.silent_days) AS at_risk, ended
     FROM (SELECT silent_days, count(*) AS ended FROM silences WHERE has_ended AND silent_days > 0 GROUP BY ALL) lengths
 )
 SELECT *, product(1 - ended / at_risk) OVER (ORDER BY silent_days) AS still_silent FROM steps

@@ -12,7 +12,8 @@ requests AS (
 ),
 counted AS (
     SELECT notice_id, partner_id, period_start, period_end,
-        len([d FOR d IN generate_series(period_start, period_end, INTERVAL 1 DAY) IF isodow(d) < 6])::INT AS days_requested,
+        len([d FOR d IN generate_series(period_start, period_end, INTERVAL 1 DAY) IF isodow(d) < 6])::INT
+            AS days_requested,
         (
             SELECT count(DISTINCT invoice_date) FROM deliveries d
             WHERE d.partner_id = r.partner_id AND loaded_at > created_at

@@ -4,7 +4,8 @@ WITH runs AS (
         CASE
             WHEN sla_days = 0 THEN run_date + if(isodow(run_date) < 6, 0, 8 - isodow(run_date))::INT
             WHEN sla_days BETWEEN 1 AND 260 THEN
-                [d::DATE FOR d IN generate_series(run_date - 1, run_date - 370, -INTERVAL 1 DAY) IF isodow(d) < 6][sla_days]
+                [d::DATE FOR d IN generate_series(run_date - 1, run_date - 370, -INTERVAL 1 DAY)
+                    IF isodow(d) < 6][sla_days]
         END AS cutoff
     FROM sla_runs
 )

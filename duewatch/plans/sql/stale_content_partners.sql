@@ -9,7 +9,8 @@ newest AS (
     GROUP BY ALL
 )
 SELECT * FROM (
-    SELECT *, len([d FOR d IN generate_series(last_invoice_date + 1, last_file_date, INTERVAL 1 DAY) IF isodow(d) < 6])::INT
+    SELECT *,
+        len([d FOR d IN generate_series(last_invoice_date + 1, last_file_date, INTERVAL 1 DAY) IF isodow(d) < 6])::INT
         AS lag_days
     FROM newest
 )

@@ -2,7 +2,11 @@
 WITH branches AS (
     SELECT *, regexp_replace(tax_id, '[^0-9]', '', 'g') AS digits,
         CASE WHEN length(digits) BETWEEN 1 AND 14 THEN lpad(digits, 14, '0') END AS normal
-    FROM (SELECT partner_id, tax_id, count(*) AS row_count, max(file_date) AS last_file_date FROM deliveries GROUP BY ALL)
+    FROM (
+        SELECT partner_id, tax_id, count(*) AS row_count, max(file_date) AS last_file_date
+        FROM deliveries
+        GROUP BY ALL
+    )
 ),
 known AS (
     SELECT partner_id, registry_tax_id, regexp_replace(registry_tax_id, '[^0-9]', '', 'g') AS digits,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with about this many rows or more is not left to a single task.
@@ -21,11 +21,6 @@ _MIN_SALTS = 64
 Steps = Callable[[DataFrame], DataFrame]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def heavy_keys(key: str, *frames: DataFrame) -> list:
     """The values of `key` that have too many rows in the frames for one task; None stands for null.
 
@@ -57,7 +52,7 @@ def salted_join(
     keys = [on] if isinstance(on, str) else list(on)
     if not heavy:
         return rows.join(lookup, keys, how)
-    salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
+    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
     split = is_heavy(keys[0], heavy)
     # The partition id parts exact copies, and unlike a random number it is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)

@@ -1,4 +1,4 @@
-"""CSV files with a header: the partner sheet and full loads of the delivery table."""
+"""CSV files with a header: the partner sheet and plain copies of the other tables."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from duewatch.sources.schemas import BIGINT, RECEIVED_FILE, REGISTRY, TEXT, struct_of
+from duewatch.sources.schemas import BIGINT, REGISTRY, TEXT, struct_of
 from duewatch.sources.store import FileFormat
 
 # RFC 4180 with every character kept: quotes are doubled, nothing is trimmed, fields may span lines.
@@ -28,14 +29,16 @@ CSV = FileFormat(
 # The cell texts by which the partner sheet marks a missing value.
 MISSING_MARKERS = ("", "nan", "NaN", "N/A", "n/a", "NA", "NULL", "null", "None")
 
+_POSITION = "registry_pos"
 
-def read_delivery_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed delivery CSV files, whose six columns stand in the delivery table's order.
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read well-formed CSV files whose columns stand in the schema's order.
 
     The header's wording doesn't matter. A malformed line stops the job; exports that may hold such
     lines go through `export_lines` instead.
     """
-    return spark.read.options(**CSV.options).schema(RECEIVED_FILE).csv(path)
+    return spark.read.options(**CSV.options).schema(schema).csv(path)
 
 
 def read_registry_sheet(
@@ -44,7 +47,8 @@ def read_registry_sheet(
     """Read the partner sheet from delimited files, keeping every cell as text.
 
     Columns are found by the header, in any order, and further columns are ignored. Missing-value
-    markers become null everywhere but in the partner's id.
+    markers become null everywhere but in the partner's id. A sheet that is a single file needs no
+    `registry_pos` column: its rows are then numbered as they stand.
 
     Args:
         headings: the registry's column name for each heading that the sheet words differently.
@@ -53,18 +57,24 @@ def read_registry_sheet(
         ValueError: if the header lacks a column of the registry, or has one twice.
     """
     options = {**CSV.options, "sep": separator}
-    first_line = spark.read.options(**options).csv(path, header=False).first() or ()
-    header = [(headings or {}).get(heading, heading) for heading in first_line]
+    lines = spark.read.options(**options).csv(path, header=False)
+    header = [(headings or {}).get(heading, heading) for heading in lines.first() or ()]
+    needs_numbers = _POSITION not in header and len(lines.inputFiles()) == 1
+    _check_header([*header, _POSITION] if needs_numbers else header, path)
+
+    names = [name if name in REGISTRY.names else f"_unused_{place}" for place, name in enumerate(header)]
+    schema = struct_of(**{name: BIGINT if name == _POSITION else TEXT for name in names})
+    cells = {name: F.when(~F.col(name).isin(*MISSING_MARKERS), F.col(name)) for name in REGISTRY.names}
+    cells["partner_id"] = F.coalesce("partner_id", F.lit(""))
+    cells[_POSITION] = F.monotonically_increasing_id() + 1 if needs_numbers else F.col(_POSITION)
+    sheet = spark.read.options(**options).schema(schema).csv(path)
+    return sheet.select(*(cell.alias(name) for name, cell in cells.items()))
+
+
+def _check_header(header: list[str], path: str) -> None:
     missing = [name for name in REGISTRY.names if name not in header]
     if missing:
         raise ValueError(f"the partner sheet at {path} lacks the required columns: {', '.join(missing)}")
     repeated = [name for name in REGISTRY.names if header.count(name) > 1]
     if repeated:
         raise ValueError(f"the partner sheet at {path} repeats the columns: {', '.join(repeated)}")
-
-    names = [name if name in REGISTRY.names else f"_unused_{place}" for place, name in enumerate(header)]
-    schema = struct_of(**{name: BIGINT if name == "registry_pos" else TEXT for name in names})
-    cells = {name: F.when(~F.col(name).isin(*MISSING_MARKERS), F.col(name)) for name in REGISTRY.names}
-    cells.update(registry_pos=F.col("registry_pos"), partner_id=F.coalesce("partner_id", F.lit("")))
-    sheet = spark.read.options(**options).schema(schema).csv(path)
-    return sheet.select(*(cell.alias(name) for name, cell in cells.items()))

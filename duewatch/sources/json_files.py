@@ -95,7 +95,16 @@ class AuditFiles:
         return _renamed(self._table.read(), self._file_schema, self._schema)
 
 
-def read_payloads(files: DataFrame) -> DataFrame:
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of saved notice files as the table `payload_files`; a file's id is a hash of its name and text."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_name", "value").alias("file_id"),
+        F.lit(None).cast("long").alias("run_id"),
+        F.col("value").alias("file_text"),
+    )
+
+
+def unpack_payloads(files: DataFrame) -> DataFrame:
     """Unpack saved notice files, each a JSON array in `file_text`, into one row per element.
 
     A file is `readable` only if it is one complete array of objects. A file without elements gives one

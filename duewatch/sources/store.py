@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duewatch.scale.joins import null_safe_join, shuffle_partitions
+from duewatch.scale.joins import null_safe_join
 from duewatch.sources.schemas import TEXT, struct_of
 from duewatch.sources.workspace import matching_paths
 
@@ -103,7 +103,7 @@ class _CommittedTable:
         commit = Commit(number, label, f"{number:010d}-{attempt}-{label}")
         rows = rows.select(*self._schema.names)
         if self._cluster_by:
-            rows = rows.repartitionByRange(shuffle_partitions(self._spark), *self._cluster_by)
+            rows = rows.repartitionByRange(*self._cluster_by)
         (
             rows.write.format(self._format.name)
             .options(**self._format.options)

@@ -1,12 +1,15 @@
-"""Access to the input tables, in a folder of Parquet tables or in a catalog schema."""
+"""Access to the input tables: as Parquet, in the catalog, or as plain CSV and JSON files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from duewatch.sources.schemas import TABLES
+from duewatch.sources.csv_files import read_csv, read_registry_sheet
+from duewatch.sources.json_files import read_payload_files
+from duewatch.sources.schemas import RECEIVED_FILE, TABLES
 
-CATALOG_PREFIX = "catalog:"
+CATALOG, TEXT_FILES = "catalog:", "text:"
 
 # Keeps a stream's backlog from becoming one batch that has to start over after a stop.
 FILES_PER_BATCH = 10_000
@@ -19,8 +22,14 @@ def _table(name: str) -> property:
 class Tables:
     """The input tables at one location.
 
-    The location is a folder that holds `<table>.parquet` (a file or a folder) for each table, or
-    `catalog:<schema>` for the tables of that name in the session's catalog.
+    The location is one of:
+
+    - `FOLDER`, which holds `<table>.parquet` (a file or a folder) for each table;
+    - `catalog:SCHEMA`, for the tables of those names in the session's catalog;
+    - `text:FOLDER`, which holds `<table>.csv` with a header for each flat table, and the saved notice
+      files in `payload_files/`. Deliveries have no `loaded_at` there, which the daily run does not need.
+
+    Only the tables that a job reads have to exist.
     """
 
     registry = _table("partner_registry")
@@ -38,19 +47,36 @@ class Tables:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._in_catalog = str(location).startswith(CATALOG_PREFIX)
-        self._location = str(location).removeprefix(CATALOG_PREFIX).rstrip("/")
+        self._kind = next((kind for kind in (CATALOG, TEXT_FILES) if str(location).startswith(kind)), "")
+        self._location = str(location).removeprefix(self._kind).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
-        if self._in_catalog:
-            return self._spark.read.table(f"{self._location}.{name}").to(TABLES[name])
+        if self._kind == CATALOG:
+            return _as_declared(self._spark.read.table(f"{self._location}.{name}"), name)
+        if self._kind == TEXT_FILES:
+            return self._read_text(name)
         return self._spark.read.schema(TABLES[name]).parquet(f"{self._location}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that are added to it, with its declared schema."""
+        if self._kind == TEXT_FILES:
+            raise ValueError("a stream needs Parquet or catalog tables")
         reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        if self._in_catalog:
-            return reader.table(f"{self._location}.{name}").to(TABLES[name])
+        if self._kind == CATALOG:
+            return _as_declared(reader.table(f"{self._location}.{name}"), name)
         # The file source takes a plain path only if it is a folder; a pattern also matches a single file.
         return reader.schema(TABLES[name]).parquet(f"{self._location}/{{{name}.parquet}}")
+
+    def _read_text(self, name: str) -> DataFrame:
+        path = f"{self._location}/{name}"
+        if name == "payload_files":
+            return read_payload_files(self._spark, path)
+        if name == "partner_registry":
+            return read_registry_sheet(self._spark, f"{path}.csv")
+        return read_csv(self._spark, f"{path}.csv", RECEIVED_FILE if name == "deliveries" else TABLES[name])
+
+
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    """The table in its declared types. A column that it lacks stays absent, so a job that needs it fails."""
+    return table.to(T.StructType([field for field in TABLES[name] if field.name in table.columns]))

@@ -20,7 +20,10 @@ CONTACTS = [
     *(None, "0", " 0 ", "nan", "NaN", "None", "N/A", "", "\t\xa0", "no-at", "@", "a@@b", "a b@c", "a@b;"),
     *("A@x.example", "\u2003a@x.example\n", "a@x.example; B@y.example", "qa@test.example", "é@ü.example"),
 ]
-TEXTS = [None, "", " ", "NA", "null", " nan ", 'a "b", c', "a\r\nb\rc\n", "back\\slash\\", "Ação/\U0001f600", "\x01\x1f"]
+TEXTS = [
+    *(None, "", " ", "NA", "null", " nan "),
+    *('a "b", c', "a\r\nb\rc\n", "back\\slash\\", "Ação/\U0001f600", "\x01\x1f"),
+]
 TIMES = [time(0), time(8), time(8, 0, 0, 1), time(8, 0, 59, 500000), time(9), time(23, 30), time(23, 59, 59, 999999)]
 COUNTS = [None, 0, -1, 2**31 - 1, 1, 25, 400, 401, 5000]
 

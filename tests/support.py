@@ -84,6 +84,19 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plans of the frames that the enclosed code writes."""
+    plans, initialize = [], DataFrameWriter.__init__
+
+    def note_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        initialize(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", note_plan):
+        yield plans
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table."""
     connection = duckdb.connect()

@@ -1,9 +1,11 @@
 """Every job with an exact result gives the rows of its DuckDB SQL."""
 
+import re
+
 import pytest
 
 from duewatch.jobs import JOBS, equivalent_sql
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, plan_of, sample_dir, written_plans
 
 each_exact_job = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in JOBS.items() if equivalent_sql(job)]
@@ -18,7 +20,10 @@ def test_on_sample_tables(spark, job):
 
 @each_exact_job
 def test_on_awkward_tables_with_plans_for_large_data(strained_spark, awkward_dir, job):
-    assert_matches_sql(job(strained_spark, awkward_dir), job, awkward_dir)
+    with written_plans() as plans:
+        result = job(strained_spark, awkward_dir)
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", "".join([*plans, plan_of(result)]))
+    assert_matches_sql(result, job, awkward_dir)
 
 
 @each_exact_job

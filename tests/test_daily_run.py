@@ -25,7 +25,7 @@ def two_late(tmp_path):
         partner_registry=registry_of(*"ABCDE", partner_name="AÇÚCAR {X}", **contacts),
         deliveries=[delivery(partner, date(2026, 7, day)) for partner, day in zip("ABCD", (3, 9, 10, 1))],
         sla_exemptions=[{"partner_id": "D"}, {"partner_id": None}],
-        run_skips=[{"run_date": date(2026, 7, 15), "partner_id": "B"}, {"run_date": date(2026, 7, 14), "partner_id": "A"}],
+        run_skips=[{"run_date": date(2026, 7, day), "partner_id": partner} for partner, day in zip("AB", (14, 15))],
     )
 
 
@@ -64,7 +64,7 @@ def test_routing(spark, tmp_path):
         (("N/A", "0", "NaN"), ("N/A", "0;NaN", False, True)),
     ]
     fields = ("email_partner", "email_internal", "email_extra")
-    registry = [{"registry_pos": at, "partner_id": "A", **dict(zip(fields, cells))} for at, (cells, _) in enumerate(cases)]
+    registry = [row | dict(zip(fields, cells)) for row, (cells, _) in zip(registry_of(*"ABCDEF"), cases)]
     routed = recipient_routing(spark, write_tables(tmp_path, partner_registry=registry))
     assert [row[2:] for row in sorted(routed.collect())] == [expected for _, expected in cases]
 

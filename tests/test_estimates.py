@@ -112,7 +112,8 @@ def test_late_risk_lists_the_active_partners_with_what_happened(case):
 def test_late_risk_ranks_well_and_never_sees_the_future(spark, tmp_path):
     scored = estimates.late_risk_model(spark, sample_dir("sf0.01")).toPandas()
     late = scored.became_late.sum()
-    area_under_curve = (scored.risk.rank()[scored.became_late].sum() - late * (late + 1) / 2) / late / (len(scored) - late)
+    pairs_in_order = scored.risk.rank()[scored.became_late].sum() - late * (late + 1) / 2
+    area_under_curve = pairs_in_order / (late * (len(scored) - late))
     assert area_under_curve >= 0.72
 
     past = [row for row in rows_of(sample_dir("sf0.01")) if row["loaded_at"] < datetime(2026, 6, 15)]
@@ -169,7 +170,8 @@ def test_cadence_clusters_are_tight_and_the_same_under_other_plans(spark, strain
 
 
 def test_models_cope_with_partners_that_are_all_alike(spark, tmp_path):
-    files = [delivery(partner, date(2026, 7, 15) - back * DAY, line_count=50) for partner in "AB" for back in range(150)]
+    days = [date(2026, 7, 15) - back * DAY for back in range(150)]
+    files = [delivery(partner, day, line_count=50) for partner in "AB" for day in days]
     data_dir = write_tables(tmp_path, deliveries=files)
     assert {row.cluster_id for row in estimates.delivery_cadence_clusters(spark, data_dir).collect()} == {0}
     assert [row.risk < 0.1 for row in estimates.late_risk_model(spark, data_dir).collect()] == [True, True]

@@ -6,8 +6,8 @@ import pytest
 
 from duewatch.operators.lateness import check_units
 from duewatch.params import DEFAULT_RUN
-from duewatch.plans import daily_check, data_quality, loading, trends
-from duewatch.sources.csv_files import read_delivery_csv, read_registry_sheet
+from duewatch.plans import daily_check, daily_run, data_quality, dispatching, loading, trends
+from duewatch.sources.csv_files import read_csv, read_registry_sheet
 from duewatch.sources.export_lines import HEADER, ExportStore
 from duewatch.sources.schemas import RECEIVED_FILE, REGISTRY
 from duewatch.sources.store import RunTable
@@ -36,7 +36,8 @@ def test_setup_documents_the_table_and_can_be_repeated(spark, awkward_dir, tmp_p
     assert dates == sorted(dates)
     assert len(dates) == Tables(spark, awkward_dir).deliveries.count()
     assert spark.catalog.getTable("setup.files").description
-    assert [column.name for column in spark.catalog.listColumns("setup.files") if column.description] == RECEIVED_FILE.names
+    commented = [column.name for column in spark.catalog.listColumns("setup.files") if column.description]
+    assert commented == RECEIVED_FILE.names
     assert spark.sql("SHOW TBLPROPERTIES setup.files ('quality')").first().value == "silver"
 
 
@@ -48,7 +49,8 @@ def test_reload_replaces_both_copies_and_keeps_every_character(spark, awkward_di
     assert [row.row_count for row in counts.collect()] == [3, 3]
     expected = Tables(spark, data_dir).deliveries.drop("loaded_at")
     assert_same_rows(spark.table("reload.files"), expected)
-    assert_same_rows(read_delivery_csv(spark, str(max(tmp_path.glob("work/received_files_csv/*")))), expected)
+    newest_csv = max(tmp_path.glob("work/received_files_csv/*"))
+    assert_same_rows(read_csv(spark, str(newest_csv), RECEIVED_FILE), expected)
 
 
 def test_a_managed_table_is_never_replaced(spark, empty_dir, tmp_path):
@@ -68,9 +70,11 @@ def test_jobs_read_catalog_tables(spark, awkward_dir, tmp_path):
 
 
 def test_sheet_columns_are_found_by_their_headings(spark, tmp_path):
-    cells = dict.fromkeys(reversed(REGISTRY.names), "N/A") | {"registry_pos": "4", "registry_tax_id": "0012", "notes": "x"}
+    cells = dict.fromkeys(reversed(REGISTRY.names), "N/A")
+    cells.update(registry_pos="4", registry_tax_id="0012", notes="x")
+    header, row = ";".join(cells).replace("partner_id", "ID"), ";".join(cells.values())
     sheet = tmp_path / "sheet.csv"
-    sheet.write_text(";".join(cells).replace("partner_id", "ID") + "\r\n" + ";".join(cells.values()) + "\r\n", "utf-8-sig")
+    sheet.write_text(f"{header}\r\n{row}\r\n", encoding="utf-8-sig")
     registry = read_registry_sheet(spark, str(sheet), ";", headings={"ID": "partner_id"})
     assert registry.collect() == [(4, None, "N/A", None, "0012", *[None] * 6)]
     with pytest.raises(ValueError, match="lacks the required columns: partner_id$"):
@@ -92,7 +96,9 @@ def test_export_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "tables",
         deliveries=[delivery("A", JULY_1, file_name=name, line_count=1) for name in ("same", "fixed")],
-        delivery_csv_lines=export_lines("A,,,2026-07-01,1,same", "A,,,2026-07-01,2,fixed", "A,,,,3,new", ",,,,4,f", "bad"),
+        delivery_csv_lines=export_lines(
+            "A,,,2026-07-01,1,same", "A,,,2026-07-01,2,fixed", "A,,,,3,new", ",,,,4,keyless", "bad"
+        ),
     )
     work = tmp_path / "work"
     with stop_while_writing("current_files"):
@@ -103,25 +109,28 @@ def test_export_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
     assert sorted(row["reason"] for row in stored_rows(work / "merge_quarantine")) == ["no_key", "shape"]
 
 
-def test_freshness_state_takes_each_batch_once_and_without_the_history(spark, tmp_path):
-    work, july_8, july_15 = tmp_path / "work", date(2026, 7, 8), date(2026, 7, 15)
-    history = [delivery("A", date(2026, 6, 30), line_count=1), delivery("A", date(2026, 7, 2), line_count=2)]
+def test_freshness_state_takes_each_row_once_and_without_the_history(spark, tmp_path):
+    work, july_2 = tmp_path / "work", date(2026, 7, 2)
+    history = [delivery("A", date(2026, 6, 30), line_count=1), delivery("A", july_2, line_count=2)]
     history_dir = write_tables(tmp_path / "history", deliveries=[*history, delivery("B", JULY_1)])
     straggler = delivery("A", date(2026, 6, 1), line_count=4, loaded_at=datetime(2026, 7, 8))
-    batch_dir = write_tables(tmp_path / "batch", deliveries=[straggler], partner_registry=registry_of("A"))
+    recent_dir = write_tables(
+        tmp_path / "recent", deliveries=[history[1], straggler], partner_registry=registry_of("A")
+    )
 
-    loading.freshness_state_merge(spark, history_dir, work, JULY_1, july_8)
+    before = loading.freshness_state_merge(spark, history_dir, work)
+    held_back = loading.freshness_state_merge(spark, recent_dir, work, until=date(2026, 7, 8))
+    assert_same_rows(held_back.drop("last_change"), before.drop("last_change"))
     with stop_while_writing("freshness_state"):
-        loading.freshness_state_merge(spark, batch_dir, work, july_8, july_15)
+        loading.freshness_state_merge(spark, recent_dir, work)
     for _ in range(2):
-        state = loading.freshness_state_merge(spark, batch_dir, work, july_8, july_15)
-    assert_same_rows(
-        state, [("A", None, None, date(2026, 7, 2), 7, 3, "updated"), ("B", None, None, JULY_1, None, 1, "unchanged")]
-    )
-    with pytest.raises(ValueError, match="does not follow on"):
-        loading.freshness_state_merge(spark, batch_dir, work, july_8, date(2026, 7, 16))
+        state = loading.freshness_state_merge(spark, recent_dir, work)
+        assert sorted(state.collect()) == [
+            ("A", None, None, july_2, 7, 3, "updated"),
+            ("B", None, None, JULY_1, None, 1, "unchanged"),
+        ]
 
-    tables = Tables(spark, batch_dir)
+    tables = Tables(spark, recent_dir)
     assert check_units(tables.registry, state, tables.exemptions, DEFAULT_RUN).first().days_late == 9
 
 
@@ -163,3 +172,22 @@ def test_replaying_a_run_replaces_only_its_own_list_even_by_an_empty_one(spark,
     replayed = trends.run_replay(spark, data_dir, tmp_path, run_ids=[14])
     stored = RunTable(spark, f"{tmp_path}/late_lists", replayed.schema, ["partner_id"])
     assert stored.read().collect() == [(13, "A", None, JULY_1, 8)]
+
+
+def test_the_daily_run_and_the_trial_dispatch_work_from_plain_files(spark, tmp_path):
+    names = REGISTRY.names[1:]
+    sheet = [names, *([partner if name == "partner_id" else "nan" for name in names] for partner in "AB")]
+    files = {
+        "partner_registry.csv": "\n".join(map(",".join, sheet)),
+        "deliveries.csv": "id,cnpj,nota,arquivo,linhas,nome\nB,007,,2026-07-01,5,b.csv\n",
+        "sla_exemptions.csv": "partner_id,agreed_days,reason\n",
+        "payload_files/today.json": '[\n  {"to": "p@firm.example", "subject": "olá"}\n]',
+    }
+    (tmp_path / "payload_files").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+
+    location = f"text:{tmp_path}"
+    assert daily_check.late_partners(spark, location).collect() == [(2, "B", "007", None, JULY_1, 10)]
+    assert daily_run.daily_sla_run(spark, location).first().sent_count == 1
+    assert [row.subject for row in dispatching.simulated_dispatch_run(spark, location).collect()] == ["olá"]

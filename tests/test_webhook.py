@@ -68,7 +68,8 @@ def test_failures_are_logged_and_only_they_are_posted_again(spark, queue_dir, ma
     assert all(call["timeout"] == 30 and "_metadata" not in call for call in mailer.calls())
 
     log = webhook_dispatch(spark, queue_dir, tmp_path / "work", mailer.endpoint(healthy=True))
-    assert sorted((row.status, row.attempts) for row in log.collect()) == [("enviado", 1), ("enviado", 2), ("enviado", 2)]
+    outcomes = sorted((row.status, row.attempts) for row in log.collect())
+    assert outcomes == [("enviado", 1), ("enviado", 2), ("enviado", 2)]
     assert len(mailer.calls()) == 5
     assert len({call["Idempotency-Key"] for call in mailer.calls()}) == 3
 
