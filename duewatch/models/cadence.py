@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,7 +21,16 @@ _WEEKDAYS = range(7)
 # fewer than a million such cells, however many partners there are.
 _GRID_STEPS = 20
 _LEARNING_PARTITIONS = 4
-_MAX_ITERATIONS = 10
+
+# K-means picks its starting centres without regard to weight, and so spends them on rare profiles. It is
+# therefore asked for several times too many clusters, which are then merged by weight.
+_FINE_CLUSTERS_EACH = 8
+_MAX_ITERATIONS = 5
+
+
+class _Cluster(NamedTuple):
+    centre: np.ndarray
+    partners: int
 
 
 def cluster_cadences(deliveries: DataFrame, through: date, clusters: int = 8, min_days: int = 10) -> DataFrame:
@@ -47,11 +59,32 @@ def _learn_centres(profiled: DataFrame, clusters: int) -> list[list[float]]:
     features = array_to_vector(F.array(*mean_shares)).alias("features")
     cells = profiled.groupBy(cell).agg(features, F.count("*").alias("partners"))
     with cached(cells.repartition(_LEARNING_PARTITIONS, "cell").sortWithinPartitions("cell")) as points:
-        centres = [point.features.toArray() for point in points.take(clusters + 1)]
-        if len(centres) > clusters:
-            k_means = KMeans(k=clusters, weightCol="partners", maxIter=_MAX_ITERATIONS, tol=0.005, seed=0)
-            centres = k_means.fit(points).clusterCenters()
-    return sorted(centre.round(9).tolist() for centre in centres)
+        fine = _k_means(points, clusters * _FINE_CLUSTERS_EACH)
+    return sorted(centre.round(9).tolist() for centre, _ in _merge_closest(fine, clusters))
+
+
+def _k_means(points: DataFrame, count: int) -> list[_Cluster]:
+    few = points.take(count + 1)
+    if len(few) <= count:
+        return [_Cluster(point.features.toArray(), point.partners) for point in few]
+    model = KMeans(k=count, weightCol="partners", maxIter=_MAX_ITERATIONS, seed=0).fit(points)
+    centres, sizes = model.clusterCenters(), model.transform(points).groupBy("prediction").sum("partners")
+    return [_Cluster(centres[number], partners) for number, partners in sorted(sizes.collect())]
+
+
+def _merge_closest(clusters: list[_Cluster], count: int) -> list[_Cluster]:
+    """Ward's method: join the two clusters whose union adds the least spread, until `count` are left."""
+
+    def added_spread(pair: tuple[_Cluster, _Cluster]) -> float:
+        a, b = pair
+        return np.sum((a.centre - b.centre) ** 2) / (1 / a.partners + 1 / b.partners)
+
+    while len(clusters) > count:
+        a, b = min(combinations(clusters, 2), key=added_spread)
+        centre = np.average([a.centre, b.centre], axis=0, weights=[a.partners, b.partners])
+        others = [cluster for cluster in clusters if cluster is not a and cluster is not b]
+        clusters = [*others, _Cluster(centre, a.partners + b.partners)]
+    return clusters
 
 
 def _nearest(profile: Column, centres: list[list[float]]) -> Column:

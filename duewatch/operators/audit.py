@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from duewatch.functions.clock import iso_time
 from duewatch.functions.columns import all_labels, first_label
-from duewatch.operators.dispatch import COUNTERS, ERROR_WORD, SENT, SIMULATED, log_counters, run_mode
+from duewatch.operators.dispatch import COUNTERS, ERROR_WORD, SENT, SIMULATED, log_counters
+from duewatch.operators.runs import run_mode
 from duewatch.sources.schemas import BIGINT, TEXT, struct_of
 
 DOCUMENT_ENTRY = struct_of(

@@ -9,7 +9,7 @@ from duewatch.functions.clock import minute_number, minute_start
 from duewatch.functions.columns import first_label, is_true, or_zero
 from duewatch.operators.freshness import last_loads
 from duewatch.operators.notices import distinct_notices, with_partner_id
-from duewatch.params import REAL_RUN, SIMULATED_RUN
+from duewatch.operators.runs import run_mode
 from duewatch.scale.joins import heavy_keys, salted_join
 from duewatch.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct_of
 
@@ -47,11 +47,6 @@ def is_sendable() -> Column:
     return F.col("to_addr").isNotNull() & F.col("subject").isNotNull()
 
 
-def run_mode() -> Column:
-    """The dispatch mode of a row of `sla_runs`, as audit records state it."""
-    return F.when(F.col("simulate"), SIMULATED_RUN).otherwise(REAL_RUN)
-
-
 def with_simulate_flag(queue: DataFrame, runs: DataFrame) -> DataFrame:
     """Add `simulate`: whether the notice's run is known and was set to send nothing."""
     flagged = queue.join(runs.select("run_id", "simulate"), "run_id", "left")

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.business_days import days_late, subtract_weekdays, weekdays_after, weekdays_between
-from duewatch.functions.clock import display_date, display_time
-from duewatch.functions.columns import ColumnLike, as_column, first_label, is_true, or_zero
+from duewatch.functions.columns import ColumnLike, as_column, first_label, or_zero
 from duewatch.operators.freshness import BRANCH_KEYS, partner_freshness, registry_freshness
 from duewatch.operators.partners import flag_listed, only_listed, only_monitored, skipped_on, without_listed
-from duewatch.params import MAX_SLA_DAYS, SEND_MODES, TEST_MODE, RunParams, cutoff_date
+from duewatch.params import MAX_SLA_DAYS, RunParams, cutoff_date
 
 CALENDAR_LIMIT_DAYS = 3
 ON_TIME, LATE, NEITHER = "on_time", "late", "neither"
@@ -193,26 +192,3 @@ def load_counts(deliveries: DataFrame, run_date: date) -> DataFrame:
         or_zero(F.sum("line_count")).alias("total_lines"),
         F.count_if(F.col("tax_id").startswith("0")).alias("zero_led_tax_ids"),
     )
-
-
-def run_cutoff() -> Column:
-    """The cutoff of a row of `sla_runs`; null if its limit is not valid."""
-    limit = F.col("sla_days")
-    return F.when(limit.between(0, MAX_SLA_DAYS), subtract_weekdays("run_date", limit))
-
-
-def check_run_settings(runs: DataFrame) -> DataFrame:
-    """For each scheduled run, the first thing wrong with its settings, its cutoff and its banner texts."""
-    faults = {
-        "bad_mode": ~is_true(F.col("send_mode").isin(*SEND_MODES)),
-        "bad_limit": F.col("cutoff").isNull(),
-        "no_test_address": (F.col("send_mode") == TEST_MODE) & F.col("test_email").isNull(),
-    }
-    return runs.withColumn("cutoff", run_cutoff()).select(
-        "run_id",
-        first_label(faults, "ok").alias("verdict"),
-        "cutoff",
-        display_date("cutoff").alias("cutoff_text"),
-        F.date_format("run_date", "EEEE").alias("weekday_name"),
-        display_time("started_at").alias("started_text"),
-    )

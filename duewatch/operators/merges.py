@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,9 +95,9 @@ def _freshness_changes(state: DataFrame, batch: DataFrame, batch_id: str) -> Dat
     )
 
 
-def newest_versions(files: DataFrame, order: Sequence[str]) -> DataFrame:
+def newest_versions(files: DataFrame, order: str) -> DataFrame:
     """One row per partner and file name: the version that is greatest by `order`, then by its values."""
-    version = F.max(F.struct(*order, *_FILE_VALUES)).alias("version")
+    version = F.max(F.struct(order, *_FILE_VALUES)).alias("version")
     # This aggregate sorts by its keys. Ids and names share long prefixes, so a hash in front speeds it up.
     newest = files.dropna(subset=FILE_KEYS).groupBy(F.hash(*FILE_KEYS), *FILE_KEYS).agg(version)
     return newest.select(*FILE_KEYS, *(f"version.{name}" for name in _FILE_VALUES))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duewatch.operators.dispatch import is_sendable, succeeded
+from duewatch.operators.dispatch import dispatch_log, is_sendable, succeeded, with_log_time
 from duewatch.sources.json_files import message_json
 from duewatch.sources.schemas import BIGINT, INT, TABLES, TEXT, struct_of
 from duewatch.sources.store import BatchTable
@@ -55,6 +55,14 @@ class Sender:
         types = {field.name: field.dataType for field in TABLES["dispatch_responses"]}
         self.responses = BatchTable(spark, path, struct_of(**{**types, "notice_id": notice_id_type}))
 
+    def send_and_log(self, notices: DataFrame, endpoint: Endpoint | None) -> DataFrame:
+        """`send` the sendable notices and return their log. Without an endpoint they are only simulated."""
+        if endpoint:
+            self.send(messages(notices), endpoint)
+        responses = self.responses.read() if endpoint else self.responses.read().limit(0)
+        entries = notices.where(is_sendable()).withColumn("simulate", F.lit(endpoint is None))
+        return with_log_time(dispatch_log(entries, responses))
+
     def send(self, outgoing: DataFrame, endpoint: Endpoint, messages_per_wave: int = MESSAGES_PER_WAVE) -> None:
         """Post, once each, the messages that have not got through in an earlier call.
 

@@ -138,16 +138,15 @@ def _candidates_by_tax_id(unknown: DataFrame, registry: DataFrame) -> DataFrame:
     common tax id are only counted; those of its other tax ids are listed, to count each of them once.
     """
     holders = registry.where(is_tax_id("registry_tax_id")).withColumnRenamed("registry_tax_id", "tax_id")
-    heavy = heavy_keys("tax_id", unknown)
-    matches = salted_join(unknown, _candidates(holders, "tax_id"), "tax_id", "inner", heavy)
+    heavy_tax_ids, heavy_senders = heavy_keys("tax_id", unknown), heavy_keys("sender_id", unknown)
+    matches = salted_join(unknown, _candidates(holders, "tax_id"), "tax_id", "inner", heavy_tax_ids)
     best = matches.groupBy("sender_id").agg(
         F.min_by("suggested_id", "first_pos").alias("suggested_id"),
         F.max(F.struct("candidates", "tax_id")).alias("commonest"),
     )
     pairs = holders.select("tax_id", "partner_id").distinct()
     further = (
-        matches.select("sender_id", "tax_id")
-        .join(best, "sender_id")
+        salted_join(matches.select("sender_id", "tax_id"), best, "sender_id", "inner", heavy_senders)
         .where(F.col("tax_id") != F.col("commonest.tax_id"))
         .join(pairs, "tax_id")
         .select("sender_id", "partner_id", "commonest.tax_id")

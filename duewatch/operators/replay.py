@@ -13,9 +13,10 @@ from duewatch.functions.business_days import days_late, subtract_weekdays
 from duewatch.functions.clock import day_of, start_of
 from duewatch.functions.columns import is_true
 from duewatch.operators.freshness import BRANCH_KEYS
-from duewatch.operators.lateness import is_overdue, run_cutoff
+from duewatch.operators.lateness import is_overdue
 from duewatch.operators.notices import with_partner_id
 from duewatch.operators.partners import flag_listed, partner_ids, without_listed
+from duewatch.operators.runs import run_cutoff
 from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
 from duewatch.sources.days import literal_frame
 from duewatch.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of

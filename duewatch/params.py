@@ -81,8 +81,8 @@ class RunParams:
 
     @property
     def run_id(self) -> str:
-        """The name under which the run's outputs are stored. A trial never shares it with a real run."""
-        parts = (f"{self.run_date:%Y%m%d}", self.send_mode, self.run_mode, self.run_name)
+        """The name under which the run's outputs are stored; test and production mode never share one."""
+        parts = (f"{self.run_date:%Y%m%d}", self.send_mode, self.run_name)
         return "-".join(part for part in parts if part)
 
     @property

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.functions.columns import or_zero
-from duewatch.operators import freshness, lateness, partners
+from duewatch.operators import freshness, lateness, partners, runs
 from duewatch.operators.freshness import branch_freshness
 from duewatch.params import DEFAULT_RUN, RunParams
 from duewatch.scale.joins import heavy_keys
@@ -130,4 +130,4 @@ def sla_sensitivity(
 
 def run_parameter_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the settings of every scheduled run, and give its cutoff and the texts of its banner."""
-    return lateness.check_run_settings(Tables(spark, data_dir).runs)
+    return runs.check_run_settings(Tables(spark, data_dir).runs)

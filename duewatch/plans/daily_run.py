@@ -29,35 +29,39 @@ def daily_sla_run(
 ) -> DataFrame:
     """Check, compose, dispatch and audit one date, and return the run's summary.
 
-    The steps store the tables `checks`, `notices`, `run_log` and `run_audit` under the run's id, beside
-    those of other runs. Each step reads what the one before has stored and is skipped if its own output
-    is there, so calling the job again finishes a stopped run and changes nothing in a finished one.
+    Calling the job again with the same `work_dir` finishes a stopped run and changes nothing in a
+    finished one. After a simulated call, a real one sends exactly the notices that were rehearsed.
 
     Args:
         use_skip_list: also leave alone the partners that the table `run_skips` lists for the date.
         endpoint: where to post unless the run is simulated; by default the one in `WEBHOOK_URL`.
 
     Raises:
-        ValueError: before any write, if a real run has no endpoint or the run began with other settings.
+        ValueError: before any write, if a real run lacks an endpoint or a `work_dir`, or if the run
+            began with other settings.
     """
     endpoint = None if params.simulate else endpoint or Endpoint.from_environment()
     if not params.simulate and endpoint is None:
         raise ValueError(f"a run that is not simulated needs an endpoint: set {URL_VARIABLE}")
-    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
+    if not params.simulate and work_dir is None:
+        raise ValueError("a run that is not simulated needs a work_dir, or a retry would send everything again")
 
-    checked = _check_once(tables, folder, params, use_skip_list)
-    composed = _notice_files(spark, folder).save(_compose(checked, params), params.run_id, replace=False)
-    log = _dispatch(composed, folder, params, endpoint)
-    record = _audit_record(checked, tables.exemptions, composed, log, params)
-    audit = BatchTable(spark, f"{folder}/run_audit", record.schema, file_format=JSON_LINES)
-    return audit.write_once(record, params.run_id).drop("run_id", "executed_at")
+    run = _Run(spark, data_dir, params, work_dir)
+    units = run.check(use_skip_list)
+    composed = run.compose(units)
+    log = run.dispatch(composed, endpoint)
+    return run.audit(units, composed, log).drop("run_id", "executed_at")
 
 
 def late_notices_run(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN, work_dir: str | None = None
 ) -> DataFrame:
-    """Check and compose only: save a notice for each late unit, by default redirected to the test address."""
-    saved = _check_and_save(spark, data_dir, params, work_dir, use_skip_list=False)
+    """Check and compose only: save a notice for each late unit, by default redirected to the test address.
+
+    `daily_sla_run` with the same settings and `work_dir` goes on to dispatch these notices.
+    """
+    run = _Run(spark, data_dir, params, work_dir)
+    saved = run.compose(run.check(use_skip_list=False))
     message = ("to_addr", "cc_addr", "subject", "body", "importance")
     meta = ("meta.original_to", "meta.original_cc", "meta.send_mode", "meta.days_late")
     return saved.select("registry_pos", "meta.partner_id", "tax_id", *message, *meta)
@@ -66,75 +70,77 @@ def late_notices_run(
 def late_notices_production_run(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_PRODUCTION_RUN, work_dir: str | None = None
 ) -> DataFrame:
-    """Check and compose for the real contacts, honouring the day's skip list, and save the notices."""
-    saved = _check_and_save(spark, data_dir, params, work_dir, use_skip_list=True)
+    """Check and compose for the real contacts, honouring the day's skip list, and save the notices.
+
+    `daily_sla_run` with the same settings, `work_dir` and `use_skip_list` goes on to dispatch them.
+    """
+    run = _Run(spark, data_dir, params, work_dir)
+    saved = run.compose(run.check(use_skip_list=True))
     request = ("to_addr", "cc_addr", "subject", "period_start", "period_end", "meta.days_late")
     return saved.select("registry_pos", "meta.partner_id", "tax_id", *request)
 
 
-def _check_and_save(
-    spark: SparkSession, data_dir: str, params: RunParams, work_dir: str | None, use_skip_list: bool
-) -> DataFrame:
-    """Drafts are kept apart from the notices of full runs, since a new draft replaces the run's last."""
-    drafts = _compose(_check(Tables(spark, data_dir), params, use_skip_list), params)
-    return _notice_files(spark, work_folder(spark, work_dir), "draft_notices").save(drafts, params.run_id)
-
-
-def _notice_files(spark: SparkSession, folder: str, name: str = "notices") -> NoticeFiles:
-    return NoticeFiles(spark, f"{folder}/{name}", notices.COMPOSED_NOTICE)
-
-
-def _check(tables: Tables, params: RunParams, use_skip_list: bool) -> DataFrame:
-    branches, skips = branch_freshness(tables.deliveries), tables.skips if use_skip_list else None
-    return lateness.check_units(tables.registry, branches, tables.exemptions, params, skips)
-
-
-def _check_once(tables: Tables, folder: str, params: RunParams, use_skip_list: bool) -> DataFrame:
-    """Store the verdicts, which fixes them for the later steps, under a label that records the settings."""
-    units = _check(tables, params, use_skip_list).withColumn("run_id", F.lit(params.run_id))
-    checks = BatchTable(units.sparkSession, f"{folder}/checks", units.schema)
-    label = f"{params.run_id}.{params.fingerprint}" + (".with_skip_list" if use_skip_list else "")
-    if any(other.startswith(f"{params.run_id}.") for other in checks.labels() - {label}):
-        raise ValueError(f"run {params.run_id} began with other settings; give this one a run_name of its own")
-    return checks.write_once(units, label)
-
-
-def _compose(units: DataFrame, params: RunParams) -> DataFrame:
-    return notices.compose(units.where("is_late").sortWithinPartitions("registry_pos", "tax_id"), params)
-
-
-def _dispatch(composed: DataFrame, folder: str, params: RunParams, endpoint: Endpoint | None) -> DataFrame:
-    """Post the notices if there is an endpoint, and store and return the run's log."""
-    spark = composed.sparkSession
-    logs = BatchTable(spark, f"{folder}/run_log", dispatch.RUN_LOG)
-    if params.run_id in logs.labels():
-        return logs.read(params.run_id)
-    sender = outbox.Sender(spark, f"{folder}/run_responses/{params.run_id}", notice_id_type=TEXT)
-    if endpoint:
-        sender.send(outbox.messages(composed), endpoint)
-    log = dispatch.dispatch_log(composed.withColumn("simulate", F.lit(params.simulate)), sender.responses.read())
-    return logs.write(dispatch.with_log_time(log), params.run_id)
+class _Run:
+    """The steps of one run.
 
+    Each stores its output under the run's id, beside that of other runs, and returns it as read back. A
+    step whose output is already there is not done again.
+    """
 
-def _audit_record(
-    checked: DataFrame, exemptions: DataFrame, composed: DataFrame, log: DataFrame, params: RunParams
-) -> DataFrame:
-    """One row that counts what each step has stored; it exists also if all of them are empty."""
-    steps = (checked.select("is_late"), partner_ids(exemptions), composed.select("notice_id"), log.select("status"))
-    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), steps).agg(
-        F.count("is_late").alias("monitored"),
-        F.count_if(~F.col("is_late")).alias("on_time"),
-        F.count_if("is_late").alias("late_count"),
-        F.count("partner_id").alias("exemptions"),
-        F.count("notice_id").alias("notices"),
-        *dispatch.log_counters(),
-    )
-    return counts.drop("total_payloads", "pending_count").select(
-        F.lit(params.run_id).alias("run_id"),
-        F.localtimestamp().alias("executed_at"),
-        F.lit(params.run_date).alias("run_date"),
-        F.lit(params.cutoff).alias("cutoff"),
-        "*",
-        F.lit(params.send_mode).alias("send_mode"),
-        F.lit(params.run_mode).alias("run_mode"),
-    )
+    def __init__(self, spark: SparkSession, data_dir: str, params: RunParams, work_dir: str | None) -> None:
+        self._spark = spark
+        self._tables = Tables(spark, data_dir)
+        self._params = params
+        self._folder = work_folder(spark, work_dir)
+        self._dispatch_id = f"{params.run_id}.{params.run_mode}"
+
+    def check(self, use_skip_list: bool) -> DataFrame:
+        """Judge every unit. The verdicts are stored under a label that also records the settings."""
+        tables, params = self._tables, self._params
+        branches, skips = branch_freshness(tables.deliveries), tables.skips if use_skip_list else None
+        units = lateness.check_units(tables.registry, branches, tables.exemptions, params, skips)
+        units = units.withColumn("run_id", F.lit(params.run_id))
+
+        checks = BatchTable(self._spark, f"{self._folder}/checks", units.schema)
+        label = f"{params.run_id}.{params.fingerprint}" + (".with_skip_list" if use_skip_list else "")
+        if any(other.startswith(f"{params.run_id}.") for other in checks.labels() - {label}):
+            raise ValueError(f"run {params.run_id} began with other settings; give this one a run_name of its own")
+        return checks.write_once(units, label)
+
+    def compose(self, units: DataFrame) -> DataFrame:
+        """Address and word a notice for each late unit."""
+        late = units.where("is_late").sortWithinPartitions("registry_pos", "tax_id")
+        files = NoticeFiles(self._spark, f"{self._folder}/notices", notices.COMPOSED_NOTICE)
+        return files.save(notices.compose(late, self._params), self._params.run_id, replace=False)
+
+    def dispatch(self, composed: DataFrame, endpoint: Endpoint | None) -> DataFrame:
+        """Post the notices if there is an endpoint, and log each one."""
+        logs = BatchTable(self._spark, f"{self._folder}/run_log", dispatch.RUN_LOG)
+        if self._dispatch_id in logs.labels():
+            return logs.read(self._dispatch_id)
+        sender = outbox.Sender(self._spark, f"{self._folder}/run_responses/{self._params.run_id}", TEXT)
+        return logs.write(sender.send_and_log(composed, endpoint), self._dispatch_id)
+
+    def audit(self, units: DataFrame, composed: DataFrame, log: DataFrame) -> DataFrame:
+        """Count what the steps have stored. The record exists also if all of them are empty."""
+        params, exempt = self._params, partner_ids(self._tables.exemptions)
+        counted = (units.select("is_late"), exempt, composed.select("notice_id"), log.select("status"))
+        counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted).agg(
+            F.count("is_late").alias("monitored"),
+            F.count_if(~F.col("is_late")).alias("on_time"),
+            F.count_if("is_late").alias("late_count"),
+            F.count("partner_id").alias("exemptions"),
+            F.count("notice_id").alias("notices"),
+            *dispatch.log_counters(),
+        )
+        record = counts.drop("total_payloads", "pending_count").select(
+            F.lit(params.run_id).alias("run_id"),
+            F.localtimestamp().alias("executed_at"),
+            F.lit(params.run_date).alias("run_date"),
+            F.lit(params.cutoff).alias("cutoff"),
+            "*",
+            F.lit(params.send_mode).alias("send_mode"),
+            F.lit(params.run_mode).alias("run_mode"),
+        )
+        records = BatchTable(self._spark, f"{self._folder}/run_audit", record.schema, file_format=JSON_LINES)
+        return records.write_once(record, self._dispatch_id)

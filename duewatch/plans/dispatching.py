@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.columns import first_label
 from duewatch.operators import audit, dispatch, notices
-from duewatch.operators.outbox import Outbox, Sender, messages
+from duewatch.operators.outbox import Outbox, Sender
+from duewatch.operators.runs import of_runs
 from duewatch.params import SIMULATED_RUN
 from duewatch.sources.json_files import AuditFiles, NoticeFiles, unpack_payloads
 from duewatch.sources.schemas import TABLES
@@ -45,25 +47,28 @@ def dispatch_outbox(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def webhook_dispatch(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, endpoint: Endpoint | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    endpoint: Endpoint | None = None,
+    run_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Post the queue's messages to the mail endpoint, and store and return the log of how each one fared.
 
-    The endpoint is by default the one in `WEBHOOK_URL`. A failed call is logged and does not stop the
-    others; calling the job again with the same `work_dir` posts only what has not got through. Without
-    an endpoint nothing is posted, and the log says 'simulado'.
+    A failed call is logged and does not stop the others. Calling the job again with the same `work_dir`
+    posts only what has not got through. It knows nothing of the schedule or of what others have sent.
+
+    Args:
+        endpoint: by default the one in `WEBHOOK_URL`. Without any, nothing is posted and the log says
+            'simulado'.
+        run_ids: the runs whose notices to post; by default all.
     """
     endpoint = endpoint or Endpoint.from_environment()
-    folder = work_folder(spark, work_dir)
-    sendable = Tables(spark, data_dir).notices.where(dispatch.is_sendable())
-    sender = Sender(spark, f"{folder}/webhook_responses")
-    if endpoint:
-        sender.send(messages(sendable), endpoint)
-    else:
+    if endpoint is None:
         _logger.warning("%s is not set, so no message is posted", URL_VARIABLE)
-    log = dispatch.dispatch_log(sendable.withColumn("simulate", F.lit(not endpoint)), sender.responses.read())
-    log = dispatch.with_log_time(log)
-    return BatchTable(spark, f"{folder}/webhook_log", log.schema).write(log, "posted" if endpoint else "simulated")
+    queue, folder = of_runs(Tables(spark, data_dir).notices, run_ids), work_folder(spark, work_dir)
+    log = Sender(spark, f"{folder}/webhook_responses").send_and_log(queue, endpoint)
+    return BatchTable(spark, f"{folder}/webhook_log", log.schema).write(log)
 
 
 def simulated_dispatch_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -90,8 +90,9 @@ def delivery_export_merge(spark: SparkSession, data_dir: str, work_dir: str | No
     """
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
     current = KeyedTable(spark, f"{folder}/current_files", merges.CURRENT_FILE, merges.FILE_KEYS)
-    delivered = merges.newest_versions(tables.deliveries, ["loaded_at"])
-    current.apply(delivered.withColumn("merge_action", F.lit(merges.UNCHANGED)), "deliveries")
+    if not current.commits():
+        delivered = merges.newest_versions(tables.deliveries, "loaded_at")
+        current.apply(delivered.withColumn("merge_action", F.lit(merges.UNCHANGED)))
 
     with cached(export_lines.parse_export_lines(tables.export_lines)) as lines:
         has_key = F.col("partner_id").isNotNull() & F.col("file_name").isNotNull()
@@ -99,7 +100,7 @@ def delivery_export_merge(spark: SparkSession, data_dir: str, work_dir: str | No
         unusable = lines.where((F.col("outcome") != export_lines.SKIPPED) & ~has_key)
         rejects = unusable.select("line_id", "export_file", "raw_line", reason)
         BatchTable(spark, f"{folder}/merge_quarantine", rejects.schema).append_new(rejects, ["line_id"])
-        current.apply(merges.file_changes(current.read(), merges.newest_versions(lines, ["line_id"])))
+        current.apply(merges.file_changes(current.read(), merges.newest_versions(lines, "line_id")))
     return current.read()
 
 

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duewatch.operators import history, replay
 from duewatch.operators.freshness import BRANCH_KEYS
+from duewatch.operators.runs import of_runs
 from duewatch.params import DEFAULT_RUN, HISTORY_START, RunParams
 from duewatch.sources.days import distinct_days
 from duewatch.sources.store import RunTable
@@ -25,7 +25,7 @@ def run_replay(
     All runs with a valid limit are replayed unless `run_ids` names some. Other runs' lists stay.
     """
     tables = Tables(spark, data_dir)
-    runs = tables.runs.where(F.col("run_id").isin(list(run_ids))) if run_ids else tables.runs
+    runs = of_runs(tables.runs, run_ids)
     checks = replay.replayable_runs(runs)
     late = replay.late_lists(checks, tables.deliveries, tables.registry, tables.exemptions, tables.skips)
     stored = RunTable(spark, f"{work_folder(spark, work_dir)}/late_lists", late.schema, BRANCH_KEYS)

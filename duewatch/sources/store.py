@@ -11,6 +11,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -53,7 +54,7 @@ class Commit(NamedTuple):
     name: str
 
 
-class _CommittedTable:
+class _CommittedTable(ABC):
     """The commits of a table and their layout.
 
     Args:
@@ -92,6 +93,14 @@ class _CommittedTable:
         """The labels of all finished writes."""
         return {commit.label for commit in self.commits()}
 
+    def superseded_folders(self) -> list[str]:
+        """The commits that later ones have replaced. They may be removed once no query is reading them."""
+        return [self._folder(commit) for commit in sorted(set(self.commits()) - set(self._live_commits()))]
+
+    @abstractmethod
+    def _live_commits(self) -> list[Commit]:
+        """The commits that hold the table's current rows, oldest first."""
+
     def _next_number(self) -> int:
         return max((commit.number for commit in self.commits()), default=0) + 1
 
@@ -135,8 +144,7 @@ class BatchTable(_CommittedTable):
 
     def read(self, label: str | None = None) -> DataFrame:
         """All batches, or the one with this label. A table that was never written has no rows."""
-        newest = {commit.label: commit for commit in self.commits() if label in (None, commit.label)}
-        return self._rows(list(newest.values()))
+        return self._rows([commit for commit in self._live_commits() if label in (None, commit.label)])
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store a batch, in place of an earlier one with the same label, and read it back."""
@@ -152,6 +160,9 @@ class BatchTable(_CommittedTable):
             rows = null_safe_join(rows, self.read().select(*keys), keys, "left_anti")
         return self.write(rows)
 
+    def _live_commits(self) -> list[Commit]:
+        return sorted({commit.label: commit for commit in self.commits()}.values())
+
 
 class _LayeredTable(_CommittedTable):
     """A table whose commits hold changes that are combined on reading.
@@ -164,8 +175,8 @@ class _LayeredTable(_CommittedTable):
 
     def read(self) -> DataFrame:
         """The table with all changes applied."""
-        layers = [self._rows([commit]) for commit in self._live_commits()]
-        return self._combine(layers) if len(layers) > 1 else layers[0] if layers else self._rows([])
+        live = self._live_commits()
+        return self._combine([self._rows([commit]) for commit in live]) if len(live) > 1 else self._rows(live)
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Store a batch of changes with one row per key, unless its label was applied before."""
@@ -192,8 +203,9 @@ class _LayeredTable(_CommittedTable):
             number -= self._span(number)
         return live
 
+    @abstractmethod
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
-        raise NotImplementedError
+        """One row per key from two or more layers of changes, given oldest first."""
 
 
 class KeyedTable(_LayeredTable):
@@ -250,5 +262,9 @@ class RunTable(_CommittedTable):
     def read(self) -> DataFrame:
         """The current rows of all runs."""
         current = self._index.read().withColumnRenamed("stored_in", _COMMIT)
-        rows = self._scan(self.commits()).join(current, ["run_id", _COMMIT], "left_semi")
+        rows = self._scan(self._live_commits()).join(current, ["run_id", _COMMIT], "left_semi")
         return rows.select(*self._schema.names)
+
+    def _live_commits(self) -> list[Commit]:
+        in_use = {name for (name,) in self._index.read().select("stored_in").distinct().collect()}
+        return [commit for commit in self.commits() if commit.name in in_use]

@@ -10,6 +10,7 @@ from duewatch.params import DEFAULT_PRODUCTION_RUN, DEFAULT_RUN, RunParams
 from duewatch.plans.daily_check import late_partners
 from duewatch.plans.daily_run import daily_sla_run, late_notices_production_run, late_notices_run
 from duewatch.plans.data_quality import recipient_routing
+from duewatch.sources.webhook import Endpoint
 from tests.support import add_rows, delivery, registry_of, stop_while_writing, stored_rows, write_tables
 
 # The age in calendar days of the last file of the partners D01 to D15.
@@ -91,8 +92,8 @@ def test_saved_notice_has_the_exact_wording_and_metadata(spark, two_late, tmp_pa
             "modo": "Teste",
             "dias_atraso": 8,
         },
-        "notice_id": "20260715-Teste-SIMULACAO/1",
-        "run_id": "20260715-Teste-SIMULACAO",
+        "notice_id": "20260715-Teste/1",
+        "run_id": "20260715-Teste",
         "registry_pos": 1,
         "tax_id": None,
         "period_start": "2026-07-04",
@@ -100,12 +101,12 @@ def test_saved_notice_has_the_exact_wording_and_metadata(spark, two_late, tmp_pa
     }
 
 
-def test_production_drafts_use_real_contacts_and_keep_other_runs(spark, two_late, tmp_path):
+def test_production_notices_use_real_contacts_and_keep_other_runs(spark, two_late, tmp_path):
     work = tmp_path / "work"
     late_notices_run(spark, two_late, work_dir=work)
-    drafts = late_notices_production_run(spark, two_late, work_dir=work).collect()
-    assert [(row.partner_id, row.to_addr) for row in drafts] == [("A", "p@firm.example")]
-    saved_runs = sorted(row["run_id"] for row in stored_rows(work / "draft_notices", "json"))
+    saved = late_notices_production_run(spark, two_late, work_dir=work).collect()
+    assert [(row.partner_id, row.to_addr) for row in saved] == [("A", "p@firm.example")]
+    saved_runs = sorted(row["run_id"] for row in stored_rows(work / "notices", "json"))
     assert saved_runs == [DEFAULT_PRODUCTION_RUN.run_id, DEFAULT_RUN.run_id, DEFAULT_RUN.run_id]
 
 
@@ -146,7 +147,16 @@ def test_a_run_cannot_be_resumed_under_other_settings(spark, two_late, tmp_path)
     assert daily_sla_run(spark, two_late, replace(lenient, run_name="second"), work).first().late_count == 1
 
 
-def test_a_real_run_without_an_endpoint_writes_nothing(spark, two_late, tmp_path):
+def test_the_run_dispatches_the_notices_that_were_composed_beforehand(spark, two_late, tmp_path):
+    assert late_notices_run(spark, two_late, work_dir=tmp_path / "work").count() == 2
+    add_rows(two_late, "partner_registry", [{"registry_pos": 9, "partner_id": "A"}])
+    assert daily_sla_run(spark, two_late, work_dir=tmp_path / "work").first().sent_count == 2
+
+
+def test_a_real_run_without_an_endpoint_or_a_work_folder_is_refused(spark, two_late, tmp_path):
+    for_real = replace(DEFAULT_RUN, simulate=False)
     with pytest.raises(ValueError, match="WEBHOOK_URL"):
-        daily_sla_run(spark, two_late, replace(DEFAULT_RUN, simulate=False), tmp_path / "work")
+        daily_sla_run(spark, two_late, for_real, tmp_path / "work")
     assert not (tmp_path / "work").exists()
+    with pytest.raises(ValueError, match="work_dir"):
+        daily_sla_run(spark, two_late, for_real, endpoint=Endpoint("https://mail.invalid/"))

@@ -27,6 +27,7 @@ def test_batches_are_replaced_or_kept_by_label(spark, tmp_path, rows):
         table.append_new(rows(("a", 4), (None, 5)), ["key"])
     assert_same_rows(table.read(), [("a", 2), (None, 5)])
     assert before.collect() == [("a", 1)]
+    assert spark.read.parquet(*table.superseded_folders()).collect() == [("a", 1)]
 
 
 def test_a_stopped_write_leaves_the_old_table(spark, tmp_path, rows):
@@ -52,6 +53,7 @@ def test_folding_commits_together_changes_no_result(spark, tmp_path, rows):
     assert_same_rows(keyed.read(), [("a", 2), ("b", 3), (None, 4), ("c", 6)])
     assert_same_rows(totals.read(), [("a", 2), ("b", 3), (None, 5), ("c", 11)])
     assert len({path.split("/")[-2] for path in keyed.read().inputFiles()}) == 3
+    assert len(keyed.superseded_folders()) == 4
 
 
 def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path, rows):

@@ -78,6 +78,11 @@ def test_without_an_endpoint_the_dispatch_is_simulated(spark, queue_dir):
     assert [row.status for row in webhook_dispatch(spark, queue_dir).collect()] == ["simulado"] * 3
 
 
+def test_only_the_named_runs_are_posted(spark, queue_dir, mailer):
+    assert webhook_dispatch(spark, queue_dir, endpoint=mailer.endpoint(), run_ids=[2]).isEmpty()
+    assert not mailer.calls()
+
+
 def test_waves_post_every_message_once(spark, mailer, tmp_path):
     message = F.to_json(F.struct(F.col("id").alias("subject"))).alias("message")
     outgoing = spark.range(25).select(F.col("id").alias("notice_id"), F.lit(1).alias("run_id"), message)
