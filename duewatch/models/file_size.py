@@ -87,7 +87,8 @@ def _partner_parts(days: DataFrame, shared: Column, as_of: date) -> DataFrame:
     residual = _clipped(F.col("log_size") - F.col("typical") - shared[F.col("weekday")], _ADJUSTED_CLIP)
     age = F.datediff(F.lit(as_of), "file_date")
     weight = F.pow(0.5, age / _HALF_LIFE_DAYS)
-    weekdays = days.groupBy("partner_id", "typical", "weekday").agg(
+    by_weekday = days.repartition("partner_id").groupBy("partner_id", "typical", "weekday")
+    weekdays = by_weekday.agg(
         F.count("*").alias("days"),
         F.min(age).alias("age"),
         _exact_sum(residual).alias("residuals"),

@@ -10,7 +10,7 @@ from duewatch.functions.columns import first_label, is_true, or_zero
 from duewatch.operators.freshness import last_loads
 from duewatch.operators.notices import distinct_notices, with_partner_id
 from duewatch.operators.runs import run_mode
-from duewatch.scale.joins import heavy_keys, salted_join
+from duewatch.scale.joins import heavy_keys, lookup_join, salted_join
 from duewatch.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct_of
 
 # The statuses of the dispatch log. A failure is the prefix followed by what went wrong.
@@ -49,7 +49,7 @@ def is_sendable() -> Column:
 
 def with_simulate_flag(queue: DataFrame, runs: DataFrame) -> DataFrame:
     """Add `simulate`: whether the notice's run is known and was set to send nothing."""
-    flagged = queue.join(runs.select("run_id", "simulate"), "run_id", "left")
+    flagged = lookup_join(queue, runs.select("run_id", "simulate"), "run_id", "left")
     return flagged.withColumn("simulate", is_true("simulate"))
 
 
@@ -188,20 +188,20 @@ def outages(
 ) -> DataFrame:
     """Unbroken series of time slots in which at least `failed_percent` of the responses failed."""
     slot = F.floor(minute_number("responded_at") / slot_minutes).alias("slot")
-    attempts = responses.select("response_id", "notice_id", slot, (~succeeded()).alias("failed")).distinct()
+    attempts = responses.select("response_id", slot, (~succeeded()).alias("failed")).distinct()
     slots = attempts.groupBy("slot").agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))
     bad_slots = slots.where(F.col("failures") * 100 >= F.col("responses") * failed_percent)
-    # The clock, not the traffic, limits the number of slots, so one window can number them all.
-    series = bad_slots.select("slot", (F.col("slot") - F.row_number().over(Window.orderBy("slot"))).alias("series"))
-    found = (
-        attempts.join(series, "slot")
-        .groupBy("series")
-        .agg(
-            minute_start(F.min("slot") * slot_minutes).alias("outage_start"),
-            minute_start((F.max("slot") + 1) * slot_minutes).alias("outage_end"),
-            F.count("*").alias("responses"),
-            F.count_if("failed").alias("failures"),
-            F.count_distinct(F.when(F.col("failed"), F.col("notice_id"))).alias("notices_hit"),
-        )
-    )
-    return found.where(F.col("failures") >= min_failures).drop("series")
+
+    # The clock, not the traffic, limits the slots: a year has 52,560 of ten minutes. So one task can
+    # number them all, and they can be broadcast.
+    numbered = bad_slots.withColumn("series", F.col("slot") - F.row_number().over(Window.orderBy("slot")))
+    series = Window.partitionBy("series")
+    outage = {
+        "outage_start": minute_start(F.min("slot").over(series) * slot_minutes),
+        "outage_end": minute_start((F.max("slot").over(series) + 1) * slot_minutes),
+        "responses": F.sum("responses").over(series),
+        "failures": F.sum("failures").over(series),
+    }
+    outage_slots = numbered.withColumns(outage).where(F.col("failures") >= min_failures)
+    hit = responses.where(~succeeded()).select("notice_id", slot).join(F.broadcast(outage_slots), "slot")
+    return hit.groupBy(*outage).agg(F.count_distinct("notice_id").alias("notices_hit"))

@@ -17,6 +17,7 @@ from duewatch.functions.text import (
     recipients,
 )
 from duewatch.params import PRODUCTION_MODE, RunParams
+from duewatch.scale.joins import lookup_join
 from duewatch.sources.schemas import BIGINT, DATE, NOTICE_CONTENT, TEXT, struct_of
 
 # The wording of a notice.
@@ -115,15 +116,14 @@ def with_partner_id(queue: DataFrame) -> DataFrame:
 def distinct_notices(queue: DataFrame, *columns: str) -> DataFrame:
     """Each notice once, with its `notice_id` and the named columns, which may include `partner_id`.
 
-    Rows with the same id are copies. Naming the columns first keeps long bodies out of the shuffle.
+    Rows with the same id are copies. The result is partitioned by the id, ready for a join on it.
     """
-    return with_partner_id(queue).select("notice_id", *columns).distinct()
+    return with_partner_id(queue).select("notice_id", *columns).dropDuplicates(["notice_id"])
 
 
 def partner_notices(queue: DataFrame, *columns: str) -> DataFrame:
     """The distinct notices that name a partner, with `partner_id`, `created_at` and the named columns."""
-    notices = distinct_notices(queue, "partner_id", "created_at", *columns)
-    return notices.where(F.col("partner_id").isNotNull())
+    return distinct_notices(queue.where(F.col("meta.partner_id").isNotNull()), "partner_id", "created_at", *columns)
 
 
 def first_of_each_run(queue: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def leaked_from_tests(queue: DataFrame, runs: DataFrame) -> DataFrame:
     """Notices of runs outside production mode that have recipients other than the run's test address."""
     trial_runs = runs.where(~F.col("send_mode").eqNullSafe(PRODUCTION_MODE))
     others = F.array_except(recipients("to_addr", "cc_addr"), F.array(normal_address("test_email")))
-    notices = queue.join(trial_runs, "run_id").select(
+    notices = lookup_join(queue, trial_runs, "run_id", "inner").select(
         "notice_id", "run_id", "send_mode", F.sort_array(others).alias("leaked_to")
     )
     return notices.where(F.size("leaked_to") > 0).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duewatch.operators.dispatch import dispatch_log, is_sendable, succeeded, with_log_time
+from duewatch.operators.notices import distinct_notices
 from duewatch.sources.json_files import message_json
 from duewatch.sources.schemas import BIGINT, INT, TABLES, TEXT, struct_of
 from duewatch.sources.store import BatchTable
@@ -20,8 +21,8 @@ MESSAGES_PER_WAVE = 10_000
 
 def messages(notices: DataFrame, *columns: str) -> DataFrame:
     """Each sendable notice once, as the JSON `message` for the mail sender, with the named columns."""
-    sendable = notices.where(is_sendable())
-    return sendable.select("notice_id", "run_id", message_json().alias("message"), *columns).distinct()
+    sendable = notices.where(is_sendable()).withColumn("message", message_json())
+    return distinct_notices(sendable, "run_id", "message", *columns)
 
 
 class Outbox:

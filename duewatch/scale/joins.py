@@ -15,6 +15,8 @@ DEFAULT_HEAVY_ROWS = 100_000
 # Only so many keys are split. Any other holds less than a thousandth of the rows.
 MAX_HEAVY_KEYS = 1000
 
+MAX_BROADCAST_ROWS = 100_000
+
 _SAMPLED_ROWS_OF_HEAVY_KEY = 100
 _MIN_SALTS = 64
 
@@ -61,6 +63,18 @@ def salted_join(
     return dealt.join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join with a narrow table that is expected to be small, but whose few keys would make a poor shuffle.
+
+    The lookup is broadcast if it is seen to have at most `max_rows` rows. Otherwise the join is salted.
+    """
+    if len(lookup.select(key).take(max_rows + 1)) <= max_rows:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how, heavy_keys(key, rows))
+
+
 def with_one_shuffle(
     rows: DataFrame, key: str, heavy: Sequence, steps: Steps, heavy_steps: Steps | None = None
 ) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from duewatch.operators import replay
 from duewatch.scale.components import connected_components
-from duewatch.scale.joins import heavy_keys, salted_join
+from duewatch.scale.joins import heavy_keys, lookup_join, salted_join, with_one_shuffle
 from duewatch.scale.ranking import with_rank
 from duewatch.scale.timeline import as_of, greatest_before, least_after, sum_before
 from duewatch.sources.days import literal_frame
 from duewatch.sources.schemas import BIGINT, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.tables import Tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 START = datetime(2026, 7, 1, 23, 55)
 
@@ -45,6 +45,22 @@ def test_salted_join_spreads_even_exact_copies(strained_spark):
     assert largest_task_share(salted_join(copies, lookup, "key", "inner", [0])) < 0.5
 
 
+def test_a_lookup_is_broadcast_only_up_to_its_limit(strained_spark):
+    rows = strained_spark.range(100).select((F.col("id") % 7).alias("key"))
+    lookup = strained_spark.range(5).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    within, beyond = (lookup_join(rows, lookup, "key", "left", max_rows) for max_rows in (5, 4))
+    assert "Broadcast" in plan_of(within) and "Broadcast" not in plan_of(beyond)
+    assert_same_rows(within, beyond)
+
+
+def test_one_shuffle_keeps_a_heavy_key_out_of_a_single_task(strained_spark):
+    key = F.when(F.col("id") < 900, 0).otherwise(F.col("id")).alias("key")
+    rows = strained_spark.range(1000).select(key, (F.col("id") % 300).alias("day"))
+    counted = with_one_shuffle(rows, "key", [0], lambda part: part.groupBy("key", "day").count())
+    assert_same_rows(counted, rows.groupBy("key", "day").count())
+    assert largest_task_share(counted) < 0.5
+
+
 @pytest.mark.parametrize("heavy", [[], ["hot"]], ids=["whole", "sliced"])
 @pytest.mark.parametrize("ties_are_earlier", [True, False])
 def test_as_of_equals_a_search_of_all_events(strained_spark, heavy, ties_are_earlier):
