@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.clock import start_of
 from duewatch.functions.columns import or_zero
-from duewatch.scale.joins import heavy_keys, with_one_shuffle
+from duewatch.scale.skew import heavy_keys, with_one_shuffle
 from duewatch.sources.workspace import materialize
 
 HORIZON_DAYS = 14

@@ -1,4 +1,4 @@
-"""The business logic, as functions from DataFrames to DataFrames.
+"""The business logic: functions from DataFrames to DataFrames, and a few classes that store their results.
 
 Partner ids match exactly everywhere. Deliveries are aggregated before they meet the registry wherever
 the question allows it, which also takes the weight off a partner that sends a large share of them.

@@ -9,7 +9,8 @@ from duewatch.functions.columns import all_labels, first_label, is_true, or_zero
 from duewatch.functions.text import has_malformed_address, is_placeholder, is_tax_id, mailbox, strip, tax_root
 from duewatch.operators.partners import flag_listed, partner_ids
 from duewatch.scale.components import connected_components
-from duewatch.scale.joins import heavy_keys, salted_join
+from duewatch.scale.joins import salted_join
+from duewatch.scale.skew import heavy_keys
 from duewatch.scale.timeline import greatest_before, least_after, sum_before, with_running
 from duewatch.sources.schemas import CONTACT_FIELDS, REGISTRY
 from duewatch.sources.workspace import materialize

@@ -10,7 +10,8 @@ from duewatch.functions.columns import first_label, is_true, or_zero
 from duewatch.operators.freshness import last_loads
 from duewatch.operators.notices import distinct_notices, with_partner_id
 from duewatch.operators.runs import run_mode
-from duewatch.scale.joins import heavy_keys, lookup_join, salted_join
+from duewatch.scale.joins import lookup_join, salted_join
+from duewatch.scale.skew import heavy_keys
 from duewatch.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct_of
 
 # The statuses of the dispatch log. A failure is the prefix followed by what went wrong.

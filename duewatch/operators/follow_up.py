@@ -16,7 +16,8 @@ from duewatch.operators.freshness import last_loads
 from duewatch.operators.notices import partner_notices, with_partner_id
 from duewatch.operators.partners import first_registry_rows, flag_listed
 from duewatch.params import TEST_MODE
-from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
+from duewatch.scale.joins import salted_join
+from duewatch.scale.skew import heavy_keys, with_one_shuffle
 from duewatch.scale.timeline import as_of, greatest_before, least_after
 
 

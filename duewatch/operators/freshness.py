@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from duewatch.functions.clock import display_date
 from duewatch.functions.columns import or_zero
 from duewatch.operators.partners import only_listed
-from duewatch.scale.joins import heavy_keys, salted_join
+from duewatch.scale.joins import salted_join
 from duewatch.scale.ranking import with_rank
+from duewatch.scale.skew import heavy_keys
 
 BRANCH_KEYS = ("partner_id", "tax_id")
 

@@ -24,7 +24,7 @@ from duewatch.operators.lateness import is_overdue
 from duewatch.operators.partners import only_listed, only_monitored
 from duewatch.params import RunParams, cutoff_date
 from duewatch.scale.day_sets import Period, distinct_key_days
-from duewatch.sources.days import calendar
+from duewatch.sources.small_frames import calendar
 
 
 def delivery_days(deliveries: DataFrame, through: date) -> DataFrame:

@@ -11,6 +11,7 @@ from duewatch.functions.clock import wall_clock
 from duewatch.functions.columns import or_zero
 from duewatch.operators.freshness import BRANCH_KEYS, branch_freshness
 from duewatch.scale.joins import null_safe_join
+from duewatch.sources.export_lines import SKIPPED
 from duewatch.sources.schemas import BIGINT, DATE, INT, TEXT, struct_of
 from duewatch.sources.store import KeyedTable
 
@@ -103,6 +104,14 @@ def newest_versions(files: DataFrame, order: str) -> DataFrame:
     return newest.select(*FILE_KEYS, *(f"version.{name}" for name in _FILE_VALUES))
 
 
+def unmergeable_lines(parsed_lines: DataFrame) -> DataFrame:
+    """The export lines that are invalid or lack a partner or a file name, with their raw text and the reason."""
+    has_key = F.col("partner_id").isNotNull() & F.col("file_name").isNotNull()
+    reason = F.coalesce("reject_reason", F.lit("no_key")).alias("reason")
+    unusable = parsed_lines.where((F.col("outcome") != SKIPPED) & ~has_key)
+    return unusable.select("line_id", "export_file", "raw_line", reason)
+
+
 def file_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming files that the table of current files lacks or holds with other values."""
     values = F.struct(*_FILE_VALUES)

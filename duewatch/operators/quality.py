@@ -14,7 +14,8 @@ from duewatch.functions.columns import all_labels, first_label, is_true, or_zero
 from duewatch.functions.text import is_tax_id, normal_tax_id, strip, tax_root
 from duewatch.operators.freshness import BRANCH_KEYS, branch_freshness
 from duewatch.operators.partners import first_registry_rows, flag_listed, only_listed, without_listed
-from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
+from duewatch.scale.joins import salted_join
+from duewatch.scale.skew import heavy_keys, with_one_shuffle
 from duewatch.sources.schemas import BIGINT, DELIVERIES, TEXT, struct_of
 from duewatch.sources.workspace import materialize
 

@@ -17,9 +17,10 @@ from duewatch.operators.lateness import is_overdue
 from duewatch.operators.notices import with_partner_id
 from duewatch.operators.partners import flag_listed, partner_ids, without_listed
 from duewatch.operators.runs import run_cutoff
-from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
-from duewatch.sources.days import literal_frame
+from duewatch.scale.joins import salted_join
+from duewatch.scale.skew import heavy_keys, with_one_shuffle
 from duewatch.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
+from duewatch.sources.small_frames import literal_frame
 
 # Checks that one pass over the deliveries replays. It also bounds the schedule that the pass broadcasts.
 CHECKS_PER_PASS = 10_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.clock import month_of, whole_seconds_since
 from duewatch.functions.text import recipients
 from duewatch.operators.notices import distinct_notices
-from duewatch.sources.days import calendar
+from duewatch.sources.small_frames import calendar
 
 # A theta sketch of 2^14 entries is exact up to that many ids, with a standard error of 0.8% beyond.
 _THETA_LOG_ENTRIES = 14

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.notices import partner_notices, with_partner_id
-from duewatch.scale.joins import MAX_HEAVY_KEYS, heavy_keys, is_heavy, salted_join
+from duewatch.scale.joins import salted_join
+from duewatch.scale.skew import MAX_HEAVY_KEYS, heavy_keys, is_heavy
 from duewatch.scale.timeline import as_of, least_after
 from duewatch.sources.workspace import materialize
 

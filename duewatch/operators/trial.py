@@ -1,0 +1,35 @@
+"""The outputs of a trial dispatch, from the rows that `unpack_payloads` makes of saved notice files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duewatch.functions.columns import first_label
+from duewatch.operators.dispatch import SIMULATED, is_sendable, log_counters, with_log_defaults
+from duewatch.params import SIMULATED_RUN
+
+PAYLOAD_KEYS = ("file_id", "payload_pos")
+_ENTRY = ("file_id", "run_id", "payload_pos", "partner_id", "to_addr", "cc_addr", "subject")
+
+
+def quarantined(payloads: DataFrame) -> DataFrame:
+    """The unreadable files with their text, and the elements without recipient or subject."""
+    reasons = {
+        "unreadable_file": ~F.col("readable"),
+        "no_recipient_or_subject": F.col("payload_pos").isNotNull() & ~is_sendable(),
+    }
+    return payloads.select(*_ENTRY, "unread_text", first_label(reasons).alias("reason")).dropna(subset=["reason"])
+
+
+def log_entries(payloads: DataFrame) -> DataFrame:
+    """A log row with the present time for each element that could have been sent."""
+    entries = with_log_defaults(payloads.where(is_sendable()).select(*_ENTRY))
+    return entries.withColumns({"status": F.lit(SIMULATED), "logged_at": F.localtimestamp()})
+
+
+def audit_records(payloads: DataFrame) -> DataFrame:
+    """The counters of each readable file; all are 0 for an empty one."""
+    logged = payloads.where("readable").withColumn("status", F.when(is_sendable(), SIMULATED))
+    counters = logged.groupBy("file_id", "run_id").agg(*log_counters())
+    return counters.withColumns({"run_mode": F.lit(SIMULATED_RUN), "executed_at": F.localtimestamp()})

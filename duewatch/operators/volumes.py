@@ -15,8 +15,9 @@ from duewatch.functions.text import normal_name
 from duewatch.operators.partners import first_registry_rows, only_listed
 from duewatch.params import RunParams
 from duewatch.scale.day_sets import single_bit
-from duewatch.scale.joins import heavy_keys, salted_join, with_one_shuffle
+from duewatch.scale.joins import salted_join
 from duewatch.scale.ranking import with_rank
+from duewatch.scale.skew import heavy_keys, with_one_shuffle
 
 
 def _sum_of_valid_lines() -> Column:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.functions.columns import or_zero
 from duewatch.operators import freshness, lateness, partners, runs
 from duewatch.operators.freshness import branch_freshness
 from duewatch.params import DEFAULT_RUN, RunParams
-from duewatch.scale.joins import heavy_keys
-from duewatch.sources.days import distinct_days
+from duewatch.scale.skew import heavy_keys
 from duewatch.sources.export_lines import exported_deliveries
+from duewatch.sources.small_frames import distinct_days
 from duewatch.sources.tables import Tables
 
 _UNIT_KEYS = ("registry_pos", "partner_id", "tax_id")
@@ -18,8 +21,7 @@ _UNIT_KEYS = ("registry_pos", "partner_id", "tax_id")
 
 def late_partners(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """List the registry rows and branches that are late on the run date, with their delay in business days."""
-    tables = Tables(spark, data_dir)
-    units = lateness.check_units(tables.registry, branch_freshness(tables.deliveries), tables.exemptions, params)
+    units = _checked_units(Tables(spark, data_dir), params)
     return units.where("is_late").select(*_UNIT_KEYS, "partner_name", "last_file_date", "days_late")
 
 
@@ -34,25 +36,20 @@ def late_partners_from_csv(spark: SparkSession, data_dir: str, params: RunParams
 def holiday_aware_late_partners(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Run the daily check without counting holidays as business days."""
     tables = Tables(spark, data_dir)
-    holidays = distinct_days(tables.holidays, "holiday_date")
-    branches = branch_freshness(tables.deliveries)
-    units = lateness.check_units(tables.registry, branches, tables.exemptions, params, holidays=holidays)
+    units = _checked_units(tables, params, distinct_days(tables.holidays, "holiday_date"))
     return units.where("is_late").select(*_UNIT_KEYS, "last_file_date", "cutoff", "days_late")
 
 
 def sla_summary(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Count the check's verdicts without writing anything, including the delays that "on time" hides."""
-    tables = Tables(spark, data_dir)
-    branches = branch_freshness(tables.deliveries)
-    return lateness.summarize(lateness.check_units(tables.registry, branches, tables.exemptions, params), params)
+    return lateness.summarize(_checked_units(Tables(spark, data_dir), params), params)
 
 
 def dormant_branch_notices(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """List the notices due for an old or mistyped tax id while the partner delivers under another."""
     tables = Tables(spark, data_dir)
-    branches = branch_freshness(tables.deliveries)
-    units = lateness.check_units(tables.registry, branches, tables.exemptions, params)
-    return lateness.dormant_branches(units.where("is_late"), branches, params)
+    late = _checked_units(tables, params).where("is_late")
+    return lateness.dormant_branches(late, branch_freshness(tables.deliveries), params)
 
 
 def latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +128,8 @@ def sla_sensitivity(
 def run_parameter_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the settings of every scheduled run, and give its cutoff and the texts of its banner."""
     return runs.check_run_settings(Tables(spark, data_dir).runs)
+
+
+def _checked_units(tables: Tables, params: RunParams, holidays: Sequence[date] = ()) -> DataFrame:
+    branches = branch_freshness(tables.deliveries)
+    return lateness.check_units(tables.registry, branches, tables.exemptions, params, holidays=holidays)

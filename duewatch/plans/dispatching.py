@@ -8,11 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.functions.columns import first_label
-from duewatch.operators import audit, dispatch, notices
+from duewatch.operators import audit, dispatch, notices, trial
 from duewatch.operators.outbox import Outbox, Sender
 from duewatch.operators.runs import of_runs
-from duewatch.params import SIMULATED_RUN
 from duewatch.sources.json_files import AuditFiles, NoticeFiles, unpack_payloads
 from duewatch.sources.schemas import TABLES
 from duewatch.sources.store import BatchTable, KeyedTable, by_run
@@ -79,29 +77,16 @@ def simulated_dispatch_run(spark: SparkSession, data_dir: str, work_dir: str | N
     """
     folder = work_folder(spark, work_dir)
 
-    def store(name: str, rows: DataFrame, *keys: str) -> BatchTable:
+    def store(name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         table = BatchTable(spark, f"{folder}/{name}", rows.schema)
         table.append_new(rows, keys)
-        return table
-
-    place = ("file_id", "run_id", "payload_pos")
-    message = ("partner_id", "to_addr", "cc_addr", "subject")
-    faults = {
-        "unreadable_file": ~F.col("readable"),
-        "no_recipient_or_subject": F.col("payload_pos").isNotNull() & ~dispatch.is_sendable(),
-    }
-    verdicts = {"status": F.when(dispatch.is_sendable(), dispatch.SIMULATED), "reason": first_label(faults)}
-    with cached(unpack_payloads(Tables(spark, data_dir).payload_files).withColumns(verdicts)) as payloads:
-        rejects = payloads.dropna(subset=["reason"]).select(*place, *message, "unread_text", "reason")
-        store("trial_quarantine", rejects, *place)
-
-        entries = dispatch.with_log_defaults(payloads.dropna(subset=["status"]).select(*place, *message, "status"))
-        log = store("trial_log", entries.withColumn("logged_at", F.localtimestamp()), *place)
-
-        counters = payloads.where("readable").groupBy("file_id", "run_id").agg(*dispatch.log_counters())
-        heading = {"run_mode": F.lit(SIMULATED_RUN), "executed_at": F.localtimestamp()}
-        store("trial_audit", counters.withColumns(heading), "file_id")
-    return log.read().drop("logged_at")
+        return table.read()
+
+    with cached(unpack_payloads(Tables(spark, data_dir).payload_files)) as payloads:
+        store("trial_quarantine", trial.quarantined(payloads), trial.PAYLOAD_KEYS)
+        log = store("trial_log", trial.log_entries(payloads), trial.PAYLOAD_KEYS)
+        store("trial_audit", trial.audit_records(payloads), ["file_id"])
+    return log.drop("logged_at")
 
 
 def production_dispatch_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

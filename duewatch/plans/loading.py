@@ -95,10 +95,7 @@ def delivery_export_merge(spark: SparkSession, data_dir: str, work_dir: str | No
         current.apply(delivered.withColumn("merge_action", F.lit(merges.UNCHANGED)))
 
     with cached(export_lines.parse_export_lines(tables.export_lines)) as lines:
-        has_key = F.col("partner_id").isNotNull() & F.col("file_name").isNotNull()
-        reason = F.coalesce("reject_reason", F.lit("no_key")).alias("reason")
-        unusable = lines.where((F.col("outcome") != export_lines.SKIPPED) & ~has_key)
-        rejects = unusable.select("line_id", "export_file", "raw_line", reason)
+        rejects = merges.unmergeable_lines(lines)
         BatchTable(spark, f"{folder}/merge_quarantine", rejects.schema).append_new(rejects, ["line_id"])
         current.apply(merges.file_changes(current.read(), merges.newest_versions(lines, "line_id")))
     return current.read()

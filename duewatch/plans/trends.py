@@ -11,7 +11,7 @@ from duewatch.operators import history, replay
 from duewatch.operators.freshness import BRANCH_KEYS
 from duewatch.operators.runs import of_runs
 from duewatch.params import DEFAULT_RUN, HISTORY_START, RunParams
-from duewatch.sources.days import distinct_days
+from duewatch.sources.small_frames import distinct_days
 from duewatch.sources.store import RunTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import work_folder

@@ -1,46 +1,18 @@
-"""Finding heavy keys, and joins and groupings that do not leave such a key to one task."""
+"""Joins that do not leave a heavy key to one task, and joins on keys that may be null."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with about this many rows or more is not left to a single task.
-HEAVY_ROWS_SETTING = "spark.duewatch.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 100_000
-
-# Only so many keys are split. Any other holds less than a thousandth of the rows.
-MAX_HEAVY_KEYS = 1000
+from duewatch.scale.skew import heavy_keys, is_heavy
 
 MAX_BROADCAST_ROWS = 100_000
 
-_SAMPLED_ROWS_OF_HEAVY_KEY = 100
 _MIN_SALTS = 64
 
-Steps = Callable[[DataFrame], DataFrame]
-
-
-def heavy_keys(key: str, *frames: DataFrame) -> list:
-    """The values of `key` that have too many rows in the frames for one task; None stands for null.
-
-    This runs a job over a sample of the key column. The answer only decides how work is spread: every
-    function that takes it gives the same rows for any list of keys.
-    """
-    keys = reduce(DataFrame.union, (frame.select(key) for frame in frames))
-    heavy_rows = int(keys.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_HEAVY_KEY / heavy_rows)
-    counts = keys.sample(fraction, seed=0).groupBy(key).count().where(F.col("count") >= heavy_rows * fraction)
-    return [row[0] for row in counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()]
-
-
-def is_heavy(key: str, heavy: Sequence) -> Column:
-    """Whether the key column holds one of the heavy values; never null."""
-    listed = F.col(key).isin([value for value in heavy if value is not None])
-    return F.col(key).isNull() | listed if None in heavy else F.col(key).isNotNull() & listed
-
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, heavy: Sequence
@@ -75,21 +47,6 @@ def lookup_join(
     return salted_join(rows, lookup, key, how, heavy_keys(key, rows))
 
 
-def with_one_shuffle(
-    rows: DataFrame, key: str, heavy: Sequence, steps: Steps, heavy_steps: Steps | None = None
-) -> DataFrame:
-    """Apply `steps`, a chain of groupings and windows that all have `key` among their keys.
-
-    Left alone, Spark shuffles before each of them. Here ordinary keys are shuffled once, by the key. A
-    heavy key would swamp its task that way, so it takes the longer route, on which tasks aggregate their
-    own rows first; `heavy_steps` may replace `steps` for it.
-    """
-    if not heavy:
-        return steps(rows.repartition(key))
-    split = is_heavy(key, heavy)
-    return steps(rows.where(~split).repartition(key)).union((heavy_steps or steps)(rows.where(split)))
-
-
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {key: f"_other_{key}" for key in keys}

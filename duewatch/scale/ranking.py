@@ -7,8 +7,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from duewatch.sources.days import literal_frame
 from duewatch.sources.schemas import BIGINT, INT, struct_of
+from duewatch.sources.small_frames import literal_frame
 from duewatch.sources.workspace import materialize
 
 _OFFSETS = struct_of(_range=INT, _rows_before=BIGINT, _first_rank=BIGINT)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.clock import minute_number
 from duewatch.functions.columns import ColumnLike, as_column, or_zero
-from duewatch.scale.joins import is_heavy
+from duewatch.scale.skew import is_heavy
 
 
 class Running(NamedTuple):

@@ -86,7 +86,7 @@ class _CommittedTable(ABC):
         found = filter(None, map(_COMMIT_FOLDER.search, markers))
         commits = sorted(Commit(int(match["number"]), match["label"], match["name"]) for match in found)
         if len({commit.number for commit in commits}) < len(commits):
-            raise RuntimeError(f"two jobs wrote to {self._path} at the same time")
+            raise RuntimeError(f"two jobs wrote to {self._path} at once; keep only one commit of each number")
         return commits
 
     def labels(self) -> set[str]:

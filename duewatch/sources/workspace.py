@@ -34,7 +34,11 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
 
     A job sees the outputs of earlier calls only if it is given the same `work_dir` as they were.
     """
-    return str(work_dir).rstrip("/") if work_dir else f"{shared_folder(spark)}/duewatch/{uuid4().hex}"
+    if not work_dir:
+        return f"{shared_folder(spark)}/duewatch/{uuid4().hex}"
+    if re.search(r"[*?\[\]{}]", str(work_dir)):
+        raise ValueError(f"Spark would read the work folder {work_dir} as a pattern and miss what is stored there")
+    return str(work_dir).rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.columns import first_label
 from duewatch.operators.dispatch import succeeded
-from duewatch.scale.joins import heavy_keys, salted_join
-from duewatch.sources.days import distinct_days
+from duewatch.scale.joins import salted_join
+from duewatch.scale.skew import heavy_keys
 from duewatch.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, struct_of
+from duewatch.sources.small_frames import distinct_days
 from duewatch.sources.store import KeyedTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import work_folder

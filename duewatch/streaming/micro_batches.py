@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.functions.clock import day_of, month_of
 from duewatch.scale.joins import null_safe_join
-from duewatch.sources.days import distinct_days
 from duewatch.sources.schemas import DATE, struct_of
+from duewatch.sources.small_frames import distinct_days
 from duewatch.sources.store import BatchTable
 
 # Takes a batch's rows and a label that is the same whenever that batch is replayed.
@@ -25,6 +25,8 @@ def start(stream: DataFrame, folder: str, handle: BatchHandler, interval: str |
 
     With an `interval` such as "1 minute" the query runs until it is stopped. Without one it ends when it
     has worked through the files that were there at its start.
+
+    Labels are the checkpoint's batch numbers. To start over, take a new folder for the tables as well.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

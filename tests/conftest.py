@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from duewatch.scale.joins import HEAVY_ROWS_SETTING
+from duewatch.scale.skew import HEAVY_ROWS_SETTING
 from duewatch.session import build_session
 from duewatch.sources.webhook import URL_VARIABLE
 from tests.awkward_tables import awkward_tables

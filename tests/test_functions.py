@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from duewatch.functions import business_days, clock, text
 from duewatch.params import RunParams, cutoff_date
-from duewatch.sources.days import literal_frame
 from duewatch.sources.schemas import DATE, INT, TEXT, TIMESTAMP, struct_of
+from duewatch.sources.small_frames import literal_frame
 
 DAY = timedelta(days=1)
 DAYS = [start + offset * DAY for start in (date(1969, 12, 20), date(2026, 7, 1)) for offset in range(21)]

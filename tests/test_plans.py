@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duewatch.jobs import JOBS
 from duewatch.operators.freshness import branch_freshness
 from duewatch.operators.partners import only_listed
-from duewatch.scale.joins import HEAVY_ROWS_SETTING
+from duewatch.scale.skew import HEAVY_ROWS_SETTING
 from tests.support import plan_of
 
 

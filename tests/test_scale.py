@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from duewatch.operators import replay
 from duewatch.scale.components import connected_components
-from duewatch.scale.joins import heavy_keys, lookup_join, salted_join, with_one_shuffle
+from duewatch.scale.joins import lookup_join, salted_join
 from duewatch.scale.ranking import with_rank
+from duewatch.scale.skew import heavy_keys, with_one_shuffle
 from duewatch.scale.timeline import as_of, greatest_before, least_after, sum_before
-from duewatch.sources.days import literal_frame
 from duewatch.sources.schemas import BIGINT, TEXT, TIMESTAMP, struct_of
+from duewatch.sources.small_frames import literal_frame
 from duewatch.sources.tables import Tables
 from tests.support import assert_same_rows, plan_of
 

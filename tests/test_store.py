@@ -3,10 +3,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.sources.days import literal_frame
 from duewatch.sources.schemas import BIGINT, TEXT, struct_of
+from duewatch.sources.small_frames import literal_frame
 from duewatch.sources.store import BatchTable, KeyedTable, TotalsTable
-from duewatch.sources.workspace import materialize, shared_folder
+from duewatch.sources.workspace import materialize, shared_folder, work_folder
 from tests.support import assert_same_rows, stop_while_writing
 
 SCHEMA = struct_of(key=TEXT, value=BIGINT)
@@ -66,6 +66,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_work_folder_that_reads_as_a_pattern_is_refused(spark):
+    with pytest.raises(ValueError, match="pattern"):
+        work_folder(spark, "/data/run[1]")
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
