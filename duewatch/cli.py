@@ -6,12 +6,13 @@ import argparse
 import inspect
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import fields, replace
+from dataclasses import fields
 from datetime import date
 from typing import get_type_hints
 
 from duewatch.jobs import JOBS, Job, purpose
 from duewatch.params import SEND_MODES, RunParams
+from duewatch.plans import daily_run
 from duewatch.session import build_session
 from duewatch.sources.webhook import URL_VARIABLE
 
@@ -52,32 +53,35 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     types = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if types[name] is RunParams:
-            _add_run_options(command, parameter.default)
+            _add_run_options(command, job, parameter.default)
         elif types[name] in _OPTION_FORMS:
             hint = f"default: {parameter.default}" if parameter.default else None
             form = _OPTION_FORMS[types[name]]
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=hint, **form)
 
 
-def _add_run_options(command: argparse.ArgumentParser, defaults: RunParams) -> None:
+def _add_run_options(command: argparse.ArgumentParser, job: Job, defaults: RunParams) -> None:
+    """Only the jobs that compose notices get the settings that concern notices."""
     run = command.add_argument_group("settings of the run")
     run.add_argument("--run-date", default=date.today(), help="default: today", **_OPTION_FORMS[date])
     run.add_argument("--sla-days", type=int, default=defaults.sla_days, help="default: %(default)s")
-    run.add_argument("--send-mode", choices=SEND_MODES, default=defaults.send_mode, help="default: %(default)s")
-    run.add_argument("--test-email", default=defaults.test_email, help="default: %(default)s")
-    run.add_argument("--send", dest="simulate", action="store_false", help=f"really post to {URL_VARIABLE}")
-    run.add_argument("--skip", dest="skip_ids", nargs="+", default=(), metavar="ID", help="partners to leave alone")
-    run.add_argument("--run-name", default="", help="names a deliberate second run of the same date")
+    if inspect.getmodule(job) is daily_run:
+        run.add_argument("--send-mode", choices=SEND_MODES, default=defaults.send_mode, help="default: %(default)s")
+        run.add_argument("--test-email", default=defaults.test_email, help="default: %(default)s")
+        run.add_argument("--skip", dest="skip_ids", nargs="+", default=(), metavar="ID", help="partners to leave alone")
+        run.add_argument("--run-name", default="", help="names a deliberate second run of the same date")
+    if job is daily_run.daily_sla_run:
+        run.add_argument("--send", dest="simulate", action="store_false", help=f"really post to {URL_VARIABLE}")
 
 
 def job_arguments(options: argparse.Namespace) -> dict:
     """The keyword arguments for the chosen job."""
-    given = vars(options)
+    given = {name: tuple(value) if isinstance(value, list) else value for name, value in vars(options).items()}
     parameters = inspect.signature(JOBS[options.job]).parameters
     arguments = {name: given[name] for name in parameters if name in given}
     if "params" in parameters:
-        settings = {field.name: given[field.name] for field in fields(RunParams)}
-        arguments["params"] = replace(RunParams(**settings), skip_ids=tuple(options.skip_ids))
+        settings = (field.name for field in fields(RunParams))
+        arguments["params"] = RunParams(**{name: given[name] for name in settings if name in given})
     return arguments
 
 

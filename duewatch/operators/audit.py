@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +14,10 @@ from duewatch.operators.dispatch import COUNTERS, ERROR_WORD, SENT, SIMULATED, l
 from duewatch.operators.runs import run_mode
 from duewatch.sources.schemas import BIGINT, TEXT, struct_of
 
+# A document is one row, and so many entries make it a few hundred megabytes.
+MAX_DOCUMENT_ENTRIES = 2_000_000
+IDS_PER_PAGE = 1000
+
 DOCUMENT_ENTRY = struct_of(
     notice_id=BIGINT, partner_id=TEXT, to_addr=TEXT, cc_addr=TEXT, subject=TEXT, status=TEXT
 )
@@ -27,12 +33,18 @@ DOCUMENT = struct_of(
 DOCUMENT_PAGE = struct_of(DOCUMENT, page_no=BIGINT)
 
 
-def documents(runs: DataFrame, log: DataFrame) -> DataFrame:
+def oversized_runs(queue: DataFrame, max_entries: int) -> list[int]:
+    """The runs with more notices than a document can hold; so there are few of them, whatever the volume."""
+    sizes = queue.groupBy("run_id").agg(F.count_distinct("notice_id").alias("notices"))
+    return [run.run_id for run in sizes.where(F.col("notices") > max_entries).collect()]
+
+
+def documents(runs: DataFrame, log: DataFrame, oversized: Sequence[int]) -> DataFrame:
     """One document for each scheduled run: its counters and its log entries in the order of their ids.
 
-    A document is a single row, so it must fit in a task's memory. `document_pages` has no such limit.
+    The `oversized` runs get their counters and null for their entries, which belong in `document_pages`.
     """
-    return _documents(runs, log).select(*DOCUMENT.names)
+    return _documents(runs, log, ~F.col("run_id").isin(list(oversized))).select(*DOCUMENT.names)
 
 
 def document_pages(runs: DataFrame, log: DataFrame, ids_per_page: int) -> DataFrame:
@@ -42,16 +54,16 @@ def document_pages(runs: DataFrame, log: DataFrame, ids_per_page: int) -> DataFr
     later changes only its own page. A run without notices has one empty page, whose number is null.
     """
     paged = log.withColumn("page_no", F.floor(F.col("notice_id").cast("decimal(20,0)") / ids_per_page).cast("long"))
-    return _documents(runs, paged, "page_no").select(*DOCUMENT_PAGE.names)
+    return _documents(runs, paged, F.lit(True), "page_no").select(*DOCUMENT_PAGE.names)
 
 
-def _documents(runs: DataFrame, log: DataFrame, *page_keys: str) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct(*DOCUMENT_ENTRY.names))).alias("details")
+def _documents(runs: DataFrame, log: DataFrame, lists_entries: Column, *page_keys: str) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.when(lists_entries, F.struct(*DOCUMENT_ENTRY.names)))).alias("details")
     bodies = log.groupBy("run_id", *page_keys).agg(*log_counters(), entries)
     heading = {
         "executed_at": iso_time("started_at"),
         "run_mode": run_mode(),
-        "details": F.coalesce("details", F.array()),
+        "details": F.when(lists_entries, F.coalesce("details", F.array())),
     }
     return runs.join(bodies, "run_id", "left").fillna(0, COUNTERS).withColumns(heading)
 

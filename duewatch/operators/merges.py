@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.clock import wall_clock
@@ -96,11 +96,19 @@ def _freshness_changes(state: DataFrame, batch: DataFrame, batch_id: str) -> Dat
     )
 
 
+def grouped_by_file(files: DataFrame) -> GroupedData:
+    """The rows grouped by partner and file name, and by a hash of both as a further, first key.
+
+    Picking a version makes Spark sort by the keys. Ids and names share long prefixes, so it is the hash
+    that settles most comparisons.
+    """
+    return files.groupBy(F.hash(*FILE_KEYS), *FILE_KEYS)
+
+
 def newest_versions(files: DataFrame, order: str) -> DataFrame:
     """One row per partner and file name: the version that is greatest by `order`, then by its values."""
     version = F.max(F.struct(order, *_FILE_VALUES)).alias("version")
-    # This aggregate sorts by its keys. Ids and names share long prefixes, so a hash in front speeds it up.
-    newest = files.dropna(subset=FILE_KEYS).groupBy(F.hash(*FILE_KEYS), *FILE_KEYS).agg(version)
+    newest = grouped_by_file(files.dropna(subset=FILE_KEYS)).agg(version)
     return newest.select(*FILE_KEYS, *(f"version.{name}" for name in _FILE_VALUES))
 
 

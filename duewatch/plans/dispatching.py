@@ -150,22 +150,36 @@ def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.outages(Tables(spark, data_dir).responses)
 
 
-def audit_record(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Save each run's counters and log entries as one nested JSON document, and return the saved documents."""
-    tables = Tables(spark, data_dir)
-    files = AuditFiles(spark, f"{work_folder(spark, work_dir)}/audit_documents", audit.DOCUMENT)
-    files.save(audit.documents(tables.runs, _queue_log(tables)))
+def audit_record(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_entries: int = audit.MAX_DOCUMENT_ENTRIES
+) -> DataFrame:
+    """Save each run's counters and log entries as one nested JSON document, and return the saved documents.
+
+    A run with more than `max_entries` notices does not fit in a row. Its entries are saved by
+    `audit_record_pages` instead, and its document has null in their place.
+    """
+    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
+    oversized = audit.oversized_runs(tables.notices, max_entries)
+    if oversized:
+        _logger.warning("the entries of the runs %s are saved as pages in %s", oversized, folder)
+        audit_record_pages(spark, data_dir, folder, run_ids=oversized)
+    files = AuditFiles(spark, f"{folder}/audit_documents", audit.DOCUMENT)
+    files.save(audit.documents(tables.runs, _queue_log(tables), oversized))
     return files.read()
 
 
 def audit_record_pages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, ids_per_page: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    ids_per_page: int = audit.IDS_PER_PAGE,
+    run_ids: Sequence[int] = (),
 ) -> DataFrame:
-    """Save each run's audit document in pages of a bounded size, for runs too large for one document."""
+    """Save the audit documents of all runs, or of those in `run_ids`, in pages of a bounded size."""
     tables = Tables(spark, data_dir)
-    path = f"{work_folder(spark, work_dir)}/audit_pages"
+    path = f"{work_folder(spark, work_dir)}/audit_pages_of_{ids_per_page}"
     files = AuditFiles(spark, path, audit.DOCUMENT_PAGE, "page_no")
-    files.save(audit.document_pages(tables.runs, _queue_log(tables), ids_per_page))
+    files.save(audit.document_pages(of_runs(tables.runs, run_ids), _queue_log(tables), ids_per_page))
     return files.read()
 
 

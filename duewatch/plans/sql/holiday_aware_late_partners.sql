@@ -4,7 +4,9 @@ WITH branches AS (
 ),
 business_days AS (
     SELECT day::DATE AS day
-    FROM generate_series(DATE '1900-01-01', DATE '2026-07-15', INTERVAL 1 DAY) AS days(day)
+    FROM generate_series(
+        (SELECT least(min(file_date), DATE '2020-01-01') FROM deliveries), DATE '2026-07-15', INTERVAL 1 DAY
+    ) AS days(day)
     WHERE isodow(day) < 6 AND day NOT IN (SELECT holiday_date FROM holiday_calendar)
 ),
 limit_day AS (

@@ -46,9 +46,13 @@ def with_one_shuffle(
 
     Left alone, Spark shuffles before each of them. Here ordinary keys are shuffled once, by the key. A
     heavy key would swamp its task that way, so it takes the longer route, on which tasks aggregate their
-    own rows first; `heavy_steps` may replace `steps` for it.
+    own rows first; `heavy_steps` may replace `steps` for it. If the list of heavy keys is full, there
+    may be more of them, and all rows take that route.
     """
     if not heavy:
         return steps(rows.repartition(key))
+    heavy_steps = heavy_steps or steps
+    if len(heavy) >= MAX_HEAVY_KEYS:
+        return heavy_steps(rows)
     split = is_heavy(key, heavy)
-    return steps(rows.where(~split).repartition(key)).union((heavy_steps or steps)(rows.where(split)))
+    return steps(rows.where(~split).repartition(key)).union(heavy_steps(rows.where(split)))

@@ -268,3 +268,13 @@ class RunTable(_CommittedTable):
     def _live_commits(self) -> list[Commit]:
         in_use = {name for (name,) in self._index.read().select("stored_in").distinct().collect()}
         return [commit for commit in self.commits() if commit.name in in_use]
+
+
+def read_stored(
+    spark: SparkSession, path: str, keys: Sequence[str] = (), file_format: FileFormat = PARQUET
+) -> DataFrame:
+    """The current rows of a `BatchTable`, or of a `KeyedTable` with these keys, in the schema of its files."""
+    schema = spark.read.format(file_format.name).options(**file_format.options).load(path).drop(_COMMIT).schema
+    if keys:
+        return KeyedTable(spark, path, schema, keys, file_format=file_format).read()
+    return BatchTable(spark, path, schema, file_format=file_format).read()

@@ -11,7 +11,7 @@ from duewatch.sources.schemas import BIGINT, DATE, TEXT, struct_of
 from duewatch.sources.store import TotalsTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import work_folder
-from duewatch.streaming.micro_batches import follow
+from duewatch.streaming.micro_batches import LiveTable
 
 _OUTCOMES = (LOADED, REJECTED, SKIPPED)
 _ACCOUNT = struct_of(
@@ -23,15 +23,28 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Append arriving export lines to a typed table or a quarantine, and count each file's lines by outcome."""
-    folder = f"{work_folder(spark, work_dir)}/live_exports"
-    store = ExportStore(spark, f"{folder}/lines")
-    accounts = TotalsTable(spark, f"{folder}/accounts", _ACCOUNT, _add_up)
+    live = LiveExports(spark, work_folder(spark, work_dir))
+    live.follow(Tables(spark, data_dir), interval)
+    return live.read()
 
-    def load(lines: DataFrame, label: str) -> None:
-        accounts.apply(_account_for(store.load_batch(lines, label)), label)
 
-    follow(Tables(spark, data_dir).stream("delivery_csv_lines"), folder, load, interval)
-    return accounts.read()
+class LiveExports(LiveTable):
+    """The loaded and the rejected export `lines`, and the running account of each export file."""
+
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        super().__init__(f"{work_dir}/live_exports")
+        self.lines = ExportStore(spark, f"{self.folder}/lines")
+        self._accounts = TotalsTable(spark, f"{self.folder}/accounts", _ACCOUNT, _add_up)
+
+    def source(self, tables: Tables) -> DataFrame:
+        return tables.stream("delivery_csv_lines")
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        self._accounts.apply(_account_for(self.lines.load_batch(batch, label)), label)
+
+    def read(self) -> DataFrame:
+        """One row for each export file."""
+        return self._accounts.read()
 
 
 def _account_for(parsed_lines: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from duewatch.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.store import TotalsTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import work_folder
-from duewatch.streaming.micro_batches import SeenRows, follow
+from duewatch.streaming.micro_batches import LiveTable, SeenRows
 
+_SENDER_DAY = struct_of(file_date=DATE, partner_id=TEXT)
 _SUMS = ("row_count", "senders", "total_lines", "late_rows")
 _DAY = struct_of(file_date=DATE, **dict.fromkeys(_SUMS, BIGINT), last_loaded_at=TIMESTAMP)
 
@@ -20,17 +21,27 @@ _DAY = struct_of(file_date=DATE, **dict.fromkeys(_SUMS, BIGINT), last_loaded_at=
 def stream_daily_arrivals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Count the files, distinct senders, lines and late-loaded rows of each landing day as rows come in.
+    """Count the files, distinct senders, lines and late-loaded rows of each landing day as rows come in."""
+    live = LiveArrivals(spark, work_folder(spark, work_dir))
+    live.follow(Tables(spark, data_dir), interval)
+    return live.read()
 
-    A sender is added to a day's count by the first batch that has it for that day, so the count is exact.
-    """
-    folder = f"{work_folder(spark, work_dir)}/live_arrivals"
-    senders = SeenRows(spark, f"{folder}/senders", struct_of(file_date=DATE, partner_id=TEXT), "file_date")
-    days = TotalsTable(spark, f"{folder}/days", _DAY, _add_up)
 
-    def absorb(deliveries: DataFrame, label: str) -> None:
-        new_senders = senders.add(deliveries.dropna(subset=["partner_id"]), label)
-        files = deliveries.select(
+class LiveArrivals(LiveTable):
+    """The counts of each day. Only the first batch that has a sender for a day counts that sender."""
+
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        super().__init__(f"{work_dir}/live_arrivals")
+        self._senders = SeenRows(spark, f"{self.folder}/senders", _SENDER_DAY, "file_date")
+        self._days = TotalsTable(spark, f"{self.folder}/days", _DAY, _add_up)
+
+    def source(self, tables: Tables) -> DataFrame:
+        deliveries = tables.stream("deliveries").dropna(subset=["file_date"])
+        return deliveries.select("partner_id", "file_date", "line_count", "loaded_at")
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        new_senders = self._senders.add(batch.dropna(subset=["partner_id"]), label)
+        files = batch.select(
             "file_date",
             F.lit(1).alias("row_count"),
             F.col("line_count").alias("total_lines"),
@@ -38,10 +49,11 @@ def stream_daily_arrivals(
             F.col("loaded_at").alias("last_loaded_at"),
         )
         first_seen = new_senders.select("file_date", F.lit(1).alias("senders"))
-        days.apply(_add_up(files.unionByName(first_seen, allowMissingColumns=True)), label)
+        self._days.apply(_add_up(files.unionByName(first_seen, allowMissingColumns=True)), label)
 
-    follow(Tables(spark, data_dir).stream("deliveries").dropna(subset=["file_date"]), folder, absorb, interval)
-    return days.read()
+    def read(self) -> DataFrame:
+        """One row for each landing day."""
+        return self._days.read()
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

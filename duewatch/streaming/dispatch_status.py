@@ -17,7 +17,7 @@ from duewatch.sources.small_frames import distinct_days
 from duewatch.sources.store import KeyedTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import work_folder
-from duewatch.streaming.micro_batches import SeenRows, follow
+from duewatch.streaming.micro_batches import LiveTable, SeenRows
 
 # The writing of a notice, which has no `response_id`, or an answer to it.
 _EVENT = struct_of(notice_id=BIGINT, happened_at=TIMESTAMP, response_id=BIGINT, succeeded=BOOLEAN)
@@ -31,32 +31,47 @@ def stream_dispatch_status(
     interval: str | None = None,
     wait_minutes: int = 60,
 ) -> DataFrame:
-    """Keep for each notice whether the endpoint confirmed it, refused it or stayed silent within the hour.
+    """Keep for each notice whether the endpoint confirmed it, refused it or stayed silent within the hour."""
+    live = LiveOutcomes(spark, work_folder(spark, work_dir), wait_minutes)
+    live.follow(Tables(spark, data_dir), interval)
+    return live.read()
 
-    Either side may arrive first and at any time. A batch settles anew the notices that it touches, from
-    the stored events of the days around its own.
+
+class LiveOutcomes(LiveTable):
+    """The outcome of each notice.
+
+    A notice or its answer may arrive first, and at any time. A batch settles anew the notices that it
+    touches, from the stored events of the days around its own.
     """
-    tables = Tables(spark, data_dir)
-    folder = f"{work_folder(spark, work_dir)}/live_dispatch_{wait_minutes}_minutes"
-    events = SeenRows(spark, f"{folder}/events", _EVENT, "happened_at")
-    outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOME, ["notice_id"])
-    reach = [timedelta(days=days) for days in range(ceil(timedelta(minutes=wait_minutes) / timedelta(days=1)) + 1)]
-
-    def settle(batch: DataFrame, label: str) -> None:
-        new_events = events.add(batch, label)
+
+    def __init__(self, spark: SparkSession, work_dir: str, wait_minutes: int) -> None:
+        super().__init__(f"{work_dir}/live_dispatch_{wait_minutes}_minutes")
+        self._events = SeenRows(spark, f"{self.folder}/events", _EVENT, "happened_at")
+        self._outcomes = KeyedTable(spark, f"{self.folder}/outcomes", _OUTCOME, ["notice_id"])
+        self._wait_minutes = wait_minutes
+
+    def source(self, tables: Tables) -> DataFrame:
+        notices = tables.stream("notice_queue").select("notice_id", F.col("created_at").alias("happened_at"))
+        responses = tables.stream("dispatch_responses").select(
+            "notice_id", F.col("responded_at").alias("happened_at"), "response_id", succeeded().alias("succeeded")
+        )
+        return notices.unionByName(responses, allowMissingColumns=True)
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        new_events = self._events.add(batch, label)
+        days_waited = ceil(timedelta(minutes=self._wait_minutes) / timedelta(days=1))
+        reach = [timedelta(days=days) for days in range(days_waited + 1)]
         notice_days = {day - back for day in distinct_days(new_events, "happened_at") for back in reach}
         answer_days = {day + ahead for day in notice_days for ahead in reach}
-        written = events.on_days(notice_days).where(F.col("response_id").isNull())
+
+        written = self._events.on_days(notice_days).where(F.col("response_id").isNull())
         touched = written.join(new_events.select("notice_id").distinct(), "notice_id", "left_semi")
-        answers = events.on_days(answer_days).where(F.col("response_id").isNotNull())
-        outcomes.apply(_outcomes(touched, answers, wait_minutes), label)
+        answers = self._events.on_days(answer_days).where(F.col("response_id").isNotNull())
+        self._outcomes.apply(_outcomes(touched, answers, self._wait_minutes), label)
 
-    notices = tables.stream("notice_queue").select("notice_id", F.col("created_at").alias("happened_at"))
-    responses = tables.stream("dispatch_responses").select(
-        "notice_id", F.col("responded_at").alias("happened_at"), "response_id", succeeded().alias("succeeded")
-    )
-    follow(notices.unionByName(responses, allowMissingColumns=True), folder, settle, interval)
-    return outcomes.read()
+    def read(self) -> DataFrame:
+        """One row for each notice."""
+        return self._outcomes.read()
 
 
 def _outcomes(written: DataFrame, answers: DataFrame, wait_minutes: int) -> DataFrame:

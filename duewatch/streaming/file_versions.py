@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.operators.merges import FILE_KEYS
+from duewatch.operators.merges import FILE_KEYS, grouped_by_file
 from duewatch.sources.schemas import BIGINT, DELIVERIES, INT, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.store import TotalsTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import work_folder
-from duewatch.streaming.micro_batches import SeenRows, follow
+from duewatch.streaming.micro_batches import LiveTable, SeenRows
 
 _FILE = struct_of(
     partner_id=TEXT,
@@ -25,28 +25,40 @@ _FILE = struct_of(
 def stream_file_versions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep one row per partner and file name with its number of versions and the newest one's line count.
+    """Keep one row per partner and file name with its number of versions and the newest one's line count."""
+    live = LiveFiles(spark, work_folder(spark, work_dir))
+    live.follow(Tables(spark, data_dir), interval)
+    return live.read()
 
-    An exact repeat of a row is not a new version, however late it comes.
-    """
-    folder = f"{work_folder(spark, work_dir)}/live_files"
-    versions = SeenRows(spark, f"{folder}/versions", DELIVERIES, "loaded_at")
-    files = TotalsTable(spark, f"{folder}/files", _FILE, _add_up)
 
-    def absorb(deliveries: DataFrame, label: str) -> None:
-        files.apply(_per_file(versions.add(deliveries, label), F.lit(1), "loaded_at", "loaded_at"), label)
+class LiveFiles(LiveTable):
+    """The current row of each file. An exact repeat of a row is not a new version, however late it comes."""
 
-    follow(Tables(spark, data_dir).stream("deliveries").dropna(subset=FILE_KEYS), folder, absorb, interval)
-    return files.read()
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        super().__init__(f"{work_dir}/live_files")
+        self._versions = SeenRows(spark, f"{self.folder}/versions", DELIVERIES, "loaded_at")
+        self._files = TotalsTable(spark, f"{self.folder}/files", _FILE, _add_up)
+
+    def source(self, tables: Tables) -> DataFrame:
+        return tables.stream("deliveries").dropna(subset=FILE_KEYS)
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        new_versions = self._versions.add(batch, label)
+        self._files.apply(_per_file(new_versions, F.lit(1), "loaded_at", "loaded_at"), label)
+
+    def read(self) -> DataFrame:
+        """One row for each partner and file name."""
+        return self._files.read()
 
 
 def _per_file(rows: DataFrame, versions: Column, first_load: str, last_load: str) -> DataFrame:
-    return rows.groupBy(*FILE_KEYS).agg(
+    files = grouped_by_file(rows).agg(
         F.sum(versions).alias("versions"),
         F.min(first_load).alias("first_loaded_at"),
         F.max(last_load).alias("last_loaded_at"),
         F.max(F.struct(last_load, "line_count"))["line_count"].alias("line_count"),
     )
+    return files.select(*_FILE.names)
 
 
 def _add_up(files: DataFrame) -> DataFrame:

@@ -10,10 +10,13 @@ from duewatch.operators.freshness import BRANCH_KEYS
 from duewatch.operators.lateness import is_overdue
 from duewatch.operators.partners import flag_listed, only_listed
 from duewatch.params import DEFAULT_RUN, RunParams
+from duewatch.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.store import KeyedTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import cached, work_folder
-from duewatch.streaming.micro_batches import follow
+from duewatch.streaming.micro_batches import LiveTable
+
+_BRANCH = struct_of(partner_id=TEXT, tax_id=TEXT, last_file_date=DATE, last_loaded_at=TIMESTAMP, total_lines=BIGINT)
 
 
 def stream_freshness(
@@ -23,31 +26,37 @@ def stream_freshness(
     work_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each branch's newest file and total lines up to date, and flag the registered ones that are late.
-
-    The stream's state has one row per branch, and each batch upserts only the branches that it changed.
-    Registry, exemptions and cutoff are applied when the table is read: a partner falls late by sending
-    nothing, so no batch would ever set its flag.
-    """
-    tables, folder = Tables(spark, data_dir), f"{work_folder(spark, work_dir)}/live_freshness"
-    branches = (
-        tables.stream("deliveries")
-        .where(F.col("partner_id").isNotNull())
-        .groupBy(*BRANCH_KEYS)
-        .agg(
+    """Keep each branch's newest file and total lines up to date, and flag the registered ones that are late."""
+    tables, live = Tables(spark, data_dir), LiveFreshness(spark, work_folder(spark, work_dir))
+    live.follow(tables, interval)
+    return live.read(tables.registry, tables.exemptions, params)
+
+
+class LiveFreshness(LiveTable):
+    """The freshness of each branch. It is the stream's state, of which each batch upserts what it changed."""
+
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        super().__init__(f"{work_dir}/live_freshness")
+        self._branches = KeyedTable(spark, f"{self.folder}/branches", _BRANCH, BRANCH_KEYS)
+
+    def source(self, tables: Tables) -> DataFrame:
+        deliveries = tables.stream("deliveries").where(F.col("partner_id").isNotNull())
+        return deliveries.groupBy(*BRANCH_KEYS).agg(
             F.max("file_date").alias("last_file_date"),
             F.max("loaded_at").alias("last_loaded_at"),
             or_zero(F.sum("line_count")).alias("total_lines"),
         )
-    )
-    stored = KeyedTable(spark, f"{folder}/branches", branches.schema, BRANCH_KEYS)
 
-    def upsert(changed: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, label: str) -> None:
         # The state moves on only if the batch is computed in full, also when its upsert is then skipped.
-        with cached(changed):
-            changed.count()
-            stored.apply(changed, label)
+        with cached(batch):
+            batch.count()
+            self._branches.apply(batch, label)
+
+    def read(self, registry: DataFrame, exemptions: DataFrame, params: RunParams) -> DataFrame:
+        """The registered branches with their flag `is_late`.
 
-    follow(branches, folder, upsert, interval)
-    registered = flag_listed(only_listed(stored.read(), tables.registry), tables.exemptions, "is_exempt")
-    return registered.select(*branches.columns, (is_overdue(params.cutoff) & ~F.col("is_exempt")).alias("is_late"))
+        The flag is worked out on reading: a partner falls late by sending nothing, so no batch would set it.
+        """
+        registered = flag_listed(only_listed(self._branches.read(), registry), exemptions, "is_exempt")
+        return registered.select(*_BRANCH.names, (is_overdue(params.cutoff) & ~F.col("is_exempt")).alias("is_late"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,36 +16,50 @@ from duewatch.scale.joins import null_safe_join
 from duewatch.sources.schemas import DATE, struct_of
 from duewatch.sources.small_frames import distinct_days
 from duewatch.sources.store import BatchTable
+from duewatch.sources.tables import Tables
 
-# Takes a batch's rows and a label that is the same whenever that batch is replayed.
-BatchHandler = Callable[[DataFrame, str], None]
 
+class LiveTable(ABC):
+    """A stored result that a stream keeps up to date. Others may read it while the stream runs.
 
-def start(stream: DataFrame, folder: str, handle: BatchHandler, interval: str | None = None) -> StreamingQuery:
-    """Feed the stream's new and changed rows to `handle`, resuming from the checkpoint in `folder`.
-
-    With an `interval` such as "1 minute" the query runs until it is stopped. Without one it ends when it
-    has worked through the files that were there at its start.
-
-    Labels are the checkpoint's batch numbers. To start over, take a new folder for the tables as well.
+    Its tables share a folder with the stream's checkpoint, whose batch numbers label their commits. To
+    start over, take a new folder for both.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda rows, batch_id: handle(rows, f"batch_{batch_id}"))
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def follow(stream: DataFrame, folder: str, handle: BatchHandler, interval: str | None = None) -> None:
-    """`start` the stream and wait for it to end."""
-    query = start(stream, folder, handle, interval)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+
+    @abstractmethod
+    def source(self, tables: Tables) -> DataFrame:
+        """The stream whose new and changed rows make up the batches."""
+
+    @abstractmethod
+    def absorb(self, batch: DataFrame, label: str) -> None:
+        """Store what a batch changes. A batch that is replayed after a stop comes with the same label."""
+
+    def start(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped.
+
+        With an `interval` such as "1 minute" it runs until it is stopped. Without one it ends when it has
+        worked through the files that were there at its start.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            self.source(tables)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(lambda batch, batch_id: self.absorb(batch, f"batch_{batch_id}"))
+            .trigger(**trigger)
+            .start()
+        )
+
+    def follow(self, tables: Tables, interval: str | None = None) -> None:
+        """`start` the stream and wait for it to end."""
+        query = self.start(tables, interval)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 class SeenRows:

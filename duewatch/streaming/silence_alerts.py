@@ -16,7 +16,7 @@ from duewatch.sources.schemas import DATE, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.store import KeyedTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import work_folder
-from duewatch.streaming.micro_batches import follow
+from duewatch.streaming.micro_batches import LiveTable
 
 _ALERT = struct_of(last_load_date=DATE, alert_date=DATE, closed_at=TIMESTAMP)
 _PARTNER = struct_of(partner_id=TEXT, first_loaded_at=TIMESTAMP, alerts=T.ArrayType(_ALERT))
@@ -30,14 +30,12 @@ def stream_silence_alerts(
     interval: str | None = None,
 ) -> DataFrame:
     """Raise an alert for each time a monitored partner goes past the limit without a load; a load closes it."""
-    tables = Tables(spark, data_dir)
-    folder = f"{work_folder(spark, work_dir)}/live_alerts_{params.sla_days}_days"
-    alerts = SilenceAlerts(spark, f"{folder}/alerts", params.sla_days)
-    follow(tables.stream("deliveries").dropna(subset=["partner_id"]), folder, alerts.absorb, interval)
-    return only_monitored(alerts.raised_by(params.run_date), tables.registry, tables.exemptions)
+    tables, live = Tables(spark, data_dir), LiveAlerts(spark, work_folder(spark, work_dir), params.sla_days)
+    live.follow(tables, interval)
+    return only_monitored(live.raised_by(params.run_date), tables.registry, tables.exemptions)
 
 
-class SilenceAlerts:
+class LiveAlerts(LiveTable):
     """The stored alerts of each sender, the last of which is open and may not be due yet.
 
     Between two alerts lies a stretch of loads without a long gap, and no further load can change what
@@ -45,21 +43,24 @@ class SilenceAlerts:
     merged with the stretches, which moves, splits or withdraws the alerts that they fall into.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sla_days: int) -> None:
-        self._table = KeyedTable(spark, path, _PARTNER, ["partner_id"])
+    def __init__(self, spark: SparkSession, work_dir: str, sla_days: int) -> None:
+        super().__init__(f"{work_dir}/live_alerts_{sla_days}_days")
+        self._table = KeyedTable(spark, f"{self.folder}/alerts", _PARTNER, ["partner_id"])
         self._sla_days = sla_days
 
-    def absorb(self, deliveries: DataFrame, label: str) -> None:
-        """Bring the alerts of the batch's senders up to date."""
+    def source(self, tables: Tables) -> DataFrame:
+        return tables.stream("deliveries").dropna(subset=["partner_id"]).select("partner_id", "loaded_at")
+
+    def absorb(self, batch: DataFrame, label: str) -> None:
         # Loads within so few calendar days of each other cannot have an alert between them.
         block = F.floor(F.unix_date(day_of("loaded_at")) / (self._sla_days + 2)).alias("block")
         stretches = (
-            deliveries.groupBy("partner_id", block)
+            batch.groupBy("partner_id", block)
             .agg(day_of(F.max("loaded_at")).alias("last_day"), F.min("loaded_at").alias("began_at"))
             .drop("block")
         )
         if self._table.commits():
-            stretches = stretches.unionByName(self._stretches(only_listed(self._table.read(), deliveries)))
+            stretches = stretches.unionByName(self._stretches(only_listed(self._table.read(), batch)))
         self._table.apply(self._alerts_between(stretches), label)
 
     def raised_by(self, day: date) -> DataFrame:

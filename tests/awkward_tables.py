@@ -36,10 +36,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 class _Maker(Random):
     def tables(self) -> dict[str, list[dict]]:
         deliveries = self.with_repeats([self.delivery() for _ in range(2500)])
+        all_null = dict.fromkeys(deliveries[0]) | {"loaded_at": datetime(2026, 7, 1)}
         notices = [self.notice(number) for number in range(-3, 600)]
         return {
             "partner_registry": [self.registry_row(3 * place) for place in self.sample(range(100), 90)],
-            "deliveries": deliveries + deliveries[:1] * 100 + [{"loaded_at": datetime(2026, 7, 1)}] * 2,
+            "deliveries": deliveries + deliveries[:1] * 100 + [all_null] * 2,
             "delivery_csv_lines": [self.export_line(number, self.choice(deliveries)) for number in range(500)],
             "sla_exemptions": self.with_repeats([self.exemption() for _ in range(16)]),
             "run_skips": self.with_repeats([self.skip() for _ in range(150)]),

@@ -101,6 +101,13 @@ def test_audit_documents_are_one_file_per_run_and_other_runs_stay(spark, data_di
     }
 
 
+def test_a_run_too_large_for_one_document_keeps_its_counters_and_is_paged(spark, data_dir, work):
+    documents = sorted(dispatching.audit_record(spark, data_dir, work, max_entries=3).collect())
+    assert [(row.total_payloads, row.details is None) for row in documents] == [(4, True), (1, False), (0, False)]
+    (page,) = stored_rows(work / "audit_pages_of_1000", "json")
+    assert [entry["notice_id"] for entry in page["detalhes"]] == [1, 2, 3, 4]
+
+
 def test_audit_pages_are_bounded(spark, data_dir):
     pages = dispatching.audit_record_pages(spark, data_dir, ids_per_page=2).where("run_id = 1")
     assert sorted([entry.notice_id for entry in page.details] for page in pages.collect()) == [[1], [2, 3], [4]]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duewatch.sources.schemas import BIGINT, TEXT, struct_of
 from duewatch.sources.small_frames import literal_frame
-from duewatch.sources.store import BatchTable, KeyedTable, TotalsTable
+from duewatch.sources.store import BatchTable, KeyedTable, TotalsTable, read_stored
 from duewatch.sources.workspace import materialize, shared_folder, work_folder
 from tests.support import assert_same_rows, stop_while_writing
 
@@ -26,6 +26,7 @@ def test_batches_are_replaced_or_kept_by_label(spark, tmp_path, rows):
     for _ in range(2):
         table.append_new(rows(("a", 4), (None, 5)), ["key"])
     assert_same_rows(table.read(), [("a", 2), (None, 5)])
+    assert_same_rows(read_stored(spark, str(tmp_path)), table.read())
     assert before.collect() == [("a", 1)]
     assert spark.read.parquet(*table.superseded_folders()).collect() == [("a", 1)]
 
@@ -39,6 +40,7 @@ def test_a_stopped_write_leaves_the_old_table(spark, tmp_path, rows):
     table.apply(rows(("a", 2), ("c", 2)), "second")
     table.apply(rows(("a", 1), ("b", 1)), "first")
     assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 2)])
+    assert_same_rows(read_stored(spark, f"{tmp_path}/state", ["key"]), table.read())
 
 
 def test_folding_commits_together_changes_no_result(spark, tmp_path, rows):

@@ -5,11 +5,9 @@ from datetime import date, datetime
 import pytest
 
 from duewatch.jobs import JOBS
-from duewatch.sources.export_lines import ExportStore
 from duewatch.sources.tables import Tables
-from duewatch.streaming.csv_ingest import stream_csv_ingest
-from duewatch.streaming.micro_batches import start
-from duewatch.streaming.silence_alerts import SilenceAlerts
+from duewatch.streaming.csv_ingest import LiveExports, stream_csv_ingest
+from duewatch.streaming.silence_alerts import LiveAlerts
 from tests.awkward_tables import awkward_tables
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, delivery, stop_while_writing, write_tables
 
@@ -60,9 +58,8 @@ def test_late_rows_move_split_and_withdraw_alerts_in_a_running_stream(spark, tmp
         query.processAllAvailable()
         return alerts.raised_by(june(30)).drop("partner_id")
 
-    alerts = SilenceAlerts(spark, f"{tmp_path}/alerts", sla_days=3)
-    stream = Tables(spark, write_tables(tmp_path)).stream("deliveries")
-    query = start(stream, str(tmp_path), alerts.absorb, interval="100 milliseconds")
+    alerts = LiveAlerts(spark, str(tmp_path), sla_days=3)
+    query = alerts.start(Tables(spark, write_tables(tmp_path)), interval="100 milliseconds")
     still_open = (june(19), june(25), None)
     try:
         assert_same_rows(alerts_after(1, 19), [(june(1), june(5), noon(19)), still_open])
@@ -74,5 +71,5 @@ def test_late_rows_move_split_and_withdraw_alerts_in_a_running_stream(spark, tmp
 
 def test_ingest_stores_the_lines_that_it_counts(spark, awkward_dir, tmp_path):
     counted = stream_csv_ingest(spark, awkward_dir, tmp_path).groupBy().sum("loaded", "rejected").first()
-    store = ExportStore(spark, f"{tmp_path}/live_exports/lines")
+    store = LiveExports(spark, str(tmp_path)).lines
     assert (store.deliveries().count(), store.quarantine().dropna().count()) == counted
