@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.operators.history import delivery_days
+from duewatch.operators.history import delivery_spans
 from duewatch.sources.workspace import cached, materialize
 
 _WEEKDAYS = range(7)
@@ -42,7 +42,7 @@ def cluster_cadences(deliveries: DataFrame, through: date, clusters: int = 8, mi
     weekday = F.weekday("file_date")
     counts = F.array(*(F.count_if(weekday == day).cast("int") for day in _WEEKDAYS))
     partners = materialize(
-        delivery_days(deliveries, through)
+        delivery_spans(deliveries, through)
         .groupBy("partner_id")
         .agg(F.count("*").cast("int").alias("delivery_days"), counts.alias("weekday_days"))
         .where(F.col("delivery_days") >= min_days)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.business_days import weekdays_between
 from duewatch.functions.clock import day_of
 from duewatch.params import cutoff_date
-from duewatch.scale.day_sets import single_bit
+from duewatch.scale.day_sets import lowest_bit, single_bit
 from duewatch.sources.workspace import materialize
 
 HORIZON_DAYS = 16
@@ -95,7 +95,7 @@ def _features(history: Column) -> dict[str, Column]:
     silent = (single_bit(weekdays_known) - 1).bitwiseXOR(history)
     silent_two = silent.bitwiseAND(F.shiftright(silent, 1))
     silent_three = silent_two.bitwiseAND(F.shiftright(silent, 2))
-    silent_now = F.bit_count(history.bitwiseXOR(history - 1)) - 1
+    silent_now = lowest_bit(history)
 
     def per_file_day(stretches: Column) -> Column:
         starts = stretches.bitwiseAND(F.bitwise_not(F.shiftright(stretches, 1)))

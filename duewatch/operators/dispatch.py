@@ -111,10 +111,9 @@ def log_counters() -> list[Column]:
     return [count.alias(name) for name, count in zip(COUNTERS, counts)]
 
 
-def run_totals(runs: DataFrame, log: DataFrame, keep_unscheduled: bool = False) -> DataFrame:
-    """The counters of every scheduled run, all 0 if it has no notices, and on request of unknown runs too."""
-    counters = log.groupBy("run_id").agg(*log_counters())
-    counted = runs.join(counters, "run_id", "full" if keep_unscheduled else "left").fillna(0, COUNTERS)
+def run_totals(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """The counters of each of the runs; all are 0 for a run without notices."""
+    counted = runs.join(log.groupBy("run_id").agg(*log_counters()), "run_id", "left").fillna(0, COUNTERS)
     return counted.select("run_id", "run_date", run_mode().alias("run_mode"), *COUNTERS)
 
 

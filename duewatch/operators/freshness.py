@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +51,17 @@ def oldest_first(freshness: DataFrame, registry: DataFrame) -> DataFrame:
     return with_rank(branches, "sort_pos", by=["last_file_date", *BRANCH_KEYS])
 
 
-def registry_freshness(registry: DataFrame, freshness: DataFrame) -> DataFrame:
-    """Each registry row with each of its partner's branches, or alone if the partner never delivered."""
-    return registry.join(freshness, "partner_id", "left")
+def registry_freshness(registry: DataFrame, freshness: DataFrame, heavy: Sequence) -> DataFrame:
+    """Each registry row with each of its partner's rows of `freshness`, or alone if there is none.
+
+    `heavy` lists the ids that stand on very many registry rows.
+    """
+    return salted_join(registry, freshness, "partner_id", "left", heavy)
 
 
-def for_display(units: DataFrame) -> DataFrame:
+def for_display(registry: DataFrame, freshness: DataFrame) -> DataFrame:
     """The rows of `registry_freshness` as the team reads them: dates as text, and 0 for no lines."""
-    return units.select(
+    return registry_freshness(registry, freshness, heavy_keys("partner_id", registry)).select(
         "registry_pos",
         "partner_id",
         "tax_id",
@@ -69,8 +74,7 @@ def for_display(units: DataFrame) -> DataFrame:
 
 def without_dated_file(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The registry rows whose partner has no delivery with a file date, and why."""
-    heavy = heavy_keys("partner_id", registry)
-    partners = salted_join(registry, partner_freshness(deliveries), "partner_id", "left", heavy)
+    partners = registry_freshness(registry, partner_freshness(deliveries), heavy_keys("partner_id", registry))
     return partners.where(F.col("last_file_date").isNull()).select(
         "registry_pos",
         "partner_id",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.business_days import (
@@ -23,19 +23,14 @@ from duewatch.functions.columns import first_label, is_true, or_zero
 from duewatch.operators.lateness import is_overdue
 from duewatch.operators.partners import only_listed, only_monitored
 from duewatch.params import RunParams, cutoff_date
-from duewatch.scale.day_sets import Period, distinct_key_days
+from duewatch.scale.day_sets import Period, day_spans
 from duewatch.sources.small_frames import calendar
 
 
-def delivery_days(deliveries: DataFrame, through: date) -> DataFrame:
-    """Each partner's distinct file dates up to a day, partitioned by partner."""
-    return distinct_key_days(deliveries.where(F.col("file_date") <= F.lit(through)), "partner_id", "file_date")
-
-
 def delivery_spans(deliveries: DataFrame, through: date) -> DataFrame:
-    """Each of the `delivery_days` with the partner's `next_file_date`, which is null for the last."""
-    by_date = Window.partitionBy("partner_id").orderBy("file_date")
-    return delivery_days(deliveries, through).withColumn("next_file_date", F.lead("file_date").over(by_date))
+    """Each partner's distinct file dates up to a day, with its `next_file_date`, which is null for the last."""
+    landed = deliveries.where(F.col("file_date") <= F.lit(through))
+    return day_spans(landed, "partner_id", "file_date", "next_file_date")
 
 
 def episodes(deliveries: DataFrame, registry: DataFrame, params: RunParams) -> DataFrame:
@@ -138,21 +133,28 @@ def proposed_limits(
     A gap is the weekdays between two consecutive file dates, and the usual gap their exact `percentile`.
     """
     spans = only_listed(delivery_spans(deliveries, params.run_date), registry)
-    # A partner has at most one gap for each day of the calendar, so its list is short.
-    gaps = F.sort_array(F.collect_list(weekdays_between("file_date", "next_file_date"))).alias("gaps")
-    habits = spans.groupBy("partner_id").agg(gaps).where(F.size("gaps") >= max(min_gaps, 1))
-    place = F.ceil(F.size("gaps") * percentile / 100).cast("int")
-    proposals = habits.withColumn("usual_gap", F.element_at("gaps", place)).withColumn(
-        "proposed_days", F.greatest(F.col("usual_gap") + 1, F.lit(params.sla_days))
+    length = weekdays_between("file_date", "next_file_date").alias("gap")
+    gaps = spans.dropna(subset=["next_file_date"]).groupBy("partner_id", length).count()
+
+    partner = Window.partitionBy("partner_id")
+    is_reached = F.sum("count").over(partner.orderBy("gap")) * 100 >= F.sum("count").over(partner) * percentile
+    proposals = (
+        gaps.withColumn("is_reached", is_reached)
+        .withColumn("usual_gap", F.min(F.when(F.col("is_reached"), F.col("gap"))).over(partner))
+        .withColumn("proposed_days", F.greatest(F.col("usual_gap") + 1, F.lit(params.sla_days)))
     )
-    return proposals.select(
-        "partner_id",
-        F.size("gaps").alias("gap_count"),
-        "usual_gap",
-        "proposed_days",
-        F.size(F.filter("gaps", lambda gap: gap >= params.sla_days)).alias("over_standard"),
-        F.size(F.filter("gaps", lambda gap: gap >= F.col("proposed_days"))).alias("over_proposed"),
+
+    def gaps_of_at_least(days: Column | int) -> Column:
+        return F.sum(F.when(F.col("gap") >= days, F.col("count")).otherwise(0)).cast("int")
+
+    counted = proposals.groupBy("partner_id").agg(
+        gaps_of_at_least(0).alias("gap_count"),
+        F.max("usual_gap").alias("usual_gap"),
+        F.max("proposed_days").alias("proposed_days"),
+        gaps_of_at_least(params.sla_days).alias("over_standard"),
+        gaps_of_at_least(F.col("proposed_days")).alias("over_proposed"),
     )
+    return counted.where(F.col("gap_count") >= min_gaps)
 
 
 def silence_survival(deliveries: DataFrame, run_date: date) -> DataFrame:

@@ -17,6 +17,7 @@ from duewatch.functions.columns import ColumnLike, as_column, first_label, or_ze
 from duewatch.operators.freshness import BRANCH_KEYS, partner_freshness, registry_freshness
 from duewatch.operators.partners import flag_listed, only_listed, only_monitored, skipped_on, without_listed
 from duewatch.params import MAX_SLA_DAYS, RunParams, cutoff_date
+from duewatch.scale.skew import heavy_keys
 
 CALENDAR_LIMIT_DAYS = 3
 ON_TIME, LATE, NEITHER = "on_time", "late", "neither"
@@ -58,7 +59,8 @@ def check_units(
     excused = exemptions.select("partner_id")
     if skips is not None:
         excused = excused.union(skipped_on(skips, params.run_date).select("partner_id"))
-    units = flag_listed(registry_freshness(registry, freshness), excused, "is_excused")
+    heavy = heavy_keys("partner_id", registry)
+    units = flag_listed(registry_freshness(registry, freshness, heavy), excused, "is_excused", heavy=heavy)
     is_late = is_overdue(cutoff) & ~F.col("is_excused") & ~F.col("partner_id").isin(list(params.skip_ids))
     age = days_late("last_file_date", params.run_date, holidays)
     return units.withColumns({"cutoff": F.lit(cutoff), "is_late": is_late, "days_late": age}).drop("is_excused")

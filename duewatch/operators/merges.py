@@ -59,7 +59,10 @@ class FreshnessState:
         return [commit.label for commit in self._table.commits()]
 
     def merge(self, deliveries: DataFrame, until: date | None = None) -> None:
-        """Apply the rows loaded after the last batch and before `until`, or all of them without it."""
+        """Apply the rows loaded after the last batch and before `until`, or all of them without it.
+
+        No later batch looks back, so all rows loaded before `until` must be there by now.
+        """
         applied, loaded_at = self.applied_batches(), F.col("loaded_at")
         start = datetime.strptime(applied[-1], self._BATCH_NAME) if applied else datetime.min
         new = deliveries.where(loaded_at >= wall_clock(start))
@@ -74,8 +77,9 @@ class FreshnessState:
             self._table.apply(_freshness_changes(self._table.read(), batch, name), name)
 
     def read(self) -> DataFrame:
-        """The state, with `last_change` saying what the last batch did to each row."""
-        in_last_batch = F.col("last_batch").isin(self.applied_batches()[-1:])
+        """The state, with `last_change` saying what the last batch did to each row. Building it is no change."""
+        merged = [commit.label for commit in self._table.commits() if commit.number > 1]
+        in_last_batch = F.col("last_batch").isin(merged[-1:])
         change = F.when(in_last_batch, F.col("last_change")).otherwise(UNCHANGED)
         return self._table.read().withColumn("last_change", change).drop("last_batch")
 

@@ -19,10 +19,10 @@ from duewatch.sources.workspace import materialize
 MESSAGES_PER_WAVE = 10_000
 
 
-def messages(notices: DataFrame, *columns: str) -> DataFrame:
-    """Each sendable notice once, as the JSON `message` for the mail sender, with the named columns."""
+def messages(notices: DataFrame) -> DataFrame:
+    """Each sendable notice once, as the JSON `message` for the mail sender."""
     sendable = notices.where(is_sendable()).withColumn("message", message_json())
-    return distinct_notices(sendable, "run_id", "message", *columns)
+    return distinct_notices(sendable, "run_id", "message")
 
 
 class Outbox:
@@ -39,14 +39,14 @@ class Outbox:
 
     def queue(self, notices: DataFrame) -> None:
         """Queue notices for their first attempt, and set aside those without recipient or subject."""
-        self.queue_again(notices.withColumn("prior_attempts", F.lit(0)))
+        self.queued.append_new(messages(notices).withColumn("prior_attempts", F.lit(0)), ["notice_id"])
         reason = F.when(F.col("to_addr").isNull(), "no_recipient").otherwise("no_subject").alias("reason")
         unsendable = notices.where(~is_sendable()).select("notice_id", "run_id", reason).distinct()
         self.set_aside.append_new(unsendable, ["notice_id"])
 
-    def queue_again(self, notices: DataFrame) -> None:
-        """Queue notices that carry the number of their `prior_attempts`."""
-        self.queued.append_new(messages(notices, "prior_attempts"), ["notice_id", "prior_attempts"])
+    def queue_again(self, notices: DataFrame, attempts: DataFrame) -> None:
+        """Queue those of the notices for which `attempts` has a row with the number of `prior_attempts`."""
+        self.queued.append_new(messages(notices).join(attempts, "notice_id"), ["notice_id", "prior_attempts"])
 
 
 class Sender:

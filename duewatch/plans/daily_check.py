@@ -61,7 +61,7 @@ def latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidated_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every registry row with its branches' newest dates, including partners that never delivered."""
     tables = Tables(spark, data_dir)
-    return freshness.for_display(freshness.registry_freshness(tables.registry, branch_freshness(tables.deliveries)))
+    return freshness.for_display(tables.registry, branch_freshness(tables.deliveries))
 
 
 def never_delivered(spark: SparkSession, data_dir: str) -> DataFrame:

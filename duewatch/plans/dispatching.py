@@ -41,7 +41,7 @@ def dispatch_outbox(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     outbox = Outbox(spark, work_folder(spark, work_dir))
     outbox.queue(Tables(spark, data_dir).notices)
-    return outbox.queued.read().where(F.col("prior_attempts") == 0).drop("prior_attempts")
+    return outbox.queued.read().drop("prior_attempts")
 
 
 def webhook_dispatch(
@@ -103,7 +103,8 @@ def production_dispatch_run(spark: SparkSession, data_dir: str, work_dir: str |
     logs.merge(dispatch.dispatch_log(queue, tables.responses))
     log = logs.read()
 
-    totals = dispatch.run_totals(tables.runs, log, keep_unscheduled=True)
+    scheduled_or_queued = tables.runs.join(tables.notices.select("run_id").distinct(), "run_id", "full")
+    totals = dispatch.run_totals(scheduled_or_queued, log)
     KeyedTable(spark, f"{folder}/dispatch_audit", totals.schema, ["run_id"]).merge(totals)
     failures = dispatch.logged_failures(log)
     BatchTable(spark, f"{folder}/dispatch_failures", failures.schema).write(failures, "open")
@@ -117,7 +118,7 @@ def dispatch_resume(spark: SparkSession, data_dir: str, work_dir: str | None = N
     decisions = BatchTable(spark, f"{folder}/resume_decisions", decided.schema).write(decided, "latest")
     resend = decisions.where(F.col("next_action") == dispatch.RESEND)
     attempts = resend.select("notice_id", F.col("attempts").alias("prior_attempts"))
-    Outbox(spark, folder).queue_again(tables.notices.join(attempts, "notice_id"))
+    Outbox(spark, folder).queue_again(tables.notices, attempts)
     return decisions
 
 

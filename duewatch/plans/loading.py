@@ -16,7 +16,7 @@ from duewatch.sources.csv_files import CSV, read_registry_sheet
 from duewatch.sources.schemas import RECEIVED_FILE
 from duewatch.sources.store import BatchTable, KeyedTable
 from duewatch.sources.tables import Tables
-from duewatch.sources.workspace import cached, work_folder
+from duewatch.sources.workspace import materialize, work_folder
 
 DELIVERY_TABLE = "duewatch.received_files"
 
@@ -94,10 +94,11 @@ def delivery_export_merge(spark: SparkSession, data_dir: str, work_dir: str | No
         delivered = merges.newest_versions(tables.deliveries, "loaded_at")
         current.apply(delivered.withColumn("merge_action", F.lit(merges.UNCHANGED)))
 
-    with cached(export_lines.parse_export_lines(tables.export_lines)) as lines:
-        rejects = merges.unmergeable_lines(lines)
-        BatchTable(spark, f"{folder}/merge_quarantine", rejects.schema).append_new(rejects, ["line_id"])
-        current.apply(merges.file_changes(current.read(), merges.newest_versions(lines, "line_id")))
+    # Stored lines are parsed once and have a known size, by which Spark can broadcast a small export.
+    lines = materialize(export_lines.parse_export_lines(tables.export_lines))
+    rejects = merges.unmergeable_lines(lines)
+    BatchTable(spark, f"{folder}/merge_quarantine", rejects.schema).append_new(rejects, ["line_id"])
+    current.apply(merges.file_changes(current.read(), merges.newest_versions(lines, "line_id")))
     return current.read()
 
 

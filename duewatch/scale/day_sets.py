@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DAYS_PER_MASK = 64
+from duewatch.scale.skew import shuffle_partitions
+
+# The sign bit stays free, so that arithmetic on a mask cannot overflow.
+_DAYS_PER_MASK = 63
 
 
 def single_bit(position: Column) -> Column:
@@ -17,27 +20,39 @@ def single_bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
+def lowest_bit(mask: Column) -> Column:
+    """The position of the lowest bit that is set in a positive integer."""
+    return F.bit_count(mask.bitwiseXOR(mask - 1)) - 1
+
+
 def _block_and_bit(day_number: Column) -> tuple[Column, Column]:
     return F.floor(day_number / _DAYS_PER_MASK).cast("int"), F.pmod(day_number, _DAYS_PER_MASK)
 
 
-def distinct_key_days(rows: DataFrame, key: str, day: str) -> DataFrame:
-    """The distinct non-null pairs of `key` and `day`, partitioned by the key.
+def day_spans(rows: DataFrame, key: str, day: str, next_day: str) -> DataFrame:
+    """The distinct non-null pairs of `key` and `day`, each with the key's `next_day` (null for its last).
 
-    A window or aggregate by the key then needs no further shuffle, and its groups are limited by the
-    calendar however many rows a key had. Days travel as masks of 64, so the shuffle that brings a key's
-    days together moves a small fraction of the rows that it would move after a plain `distinct`.
+    Days are shuffled and sorted as masks, and unpacked only at the end. The result is partitioned by the
+    key, and the calendar limits a key's rows in it however many it had before.
     """
     block, bit = _block_and_bit(F.unix_date(day))
     masks = (
         rows.dropna(subset=[key, day])
-        .groupBy(key, block.alias("_block"))
+        .groupBy(key, F.date_from_unix_date(block * _DAYS_PER_MASK).alias("_start"))
         .agg(F.bit_or(single_bit(bit)).alias("_mask"))
-        .repartition(key)
+        # A fixed number, or Spark would judge the work ahead by the masks' few bytes and merge the tasks.
+        .repartition(shuffle_partitions(rows), key)
+    )
+    first_day = F.date_add("_start", lowest_bit(F.col("_mask")))
+    bits = (
+        masks.withColumn("_next_first_day", F.lead(first_day).over(Window.partitionBy(key).orderBy("_start")))
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+        .where(F.bit_get("_mask", "_bit") == 1)
     )
-    bits = masks.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
-    unpacked = F.date_from_unix_date(F.col("_block") * _DAYS_PER_MASK + F.col("_bit"))
-    return bits.where(F.bit_get("_mask", "_bit") == 1).select(key, unpacked.alias(day))
+    this_day = F.date_add("_start", F.col("_bit"))
+    later = F.call_function("shiftright", F.col("_mask"), F.col("_bit") + 1)
+    following = F.when(later == 0, F.col("_next_first_day")).otherwise(F.date_add(this_day, lowest_bit(later) + 1))
+    return bits.select(key, this_day.alias(day), following.alias(next_day))
 
 
 class Period:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.scale.skew import heavy_keys, is_heavy
+from duewatch.scale.skew import heavy_keys, is_heavy, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -26,7 +26,7 @@ def salted_join(
     keys = [on] if isinstance(on, str) else list(on)
     if not heavy:
         return rows.join(lookup, keys, how)
-    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    salts = max(shuffle_partitions(rows), _MIN_SALTS)
     split = is_heavy(keys[0], heavy)
     # The partition id parts exact copies, and unlike a random number it is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)

@@ -20,6 +20,11 @@ _SAMPLED_ROWS_OF_HEAVY_KEY = 100
 Steps = Callable[[DataFrame], DataFrame]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the frame's session gives a shuffle, before it merges small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def heavy_keys(key: str, *frames: DataFrame) -> list:
     """The values of `key` that have too many rows in the frames for one task; None stands for null.
 

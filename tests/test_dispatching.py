@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from duewatch.plans import dispatching
+from duewatch.sources.store import read_stored
 from tests.support import add_rows, assert_same_rows, stored_rows, write_tables
 
 MORNING = datetime(2026, 7, 1, 8)
@@ -75,6 +76,8 @@ def test_dispatch_log_takes_new_answers_and_keeps_earlier_runs(spark, data_dir,
     log = dispatching.production_dispatch_run(spark, next_day_dir, work)
     statuses = [row.status for row in sorted(log.collect())]
     assert statuses == ["enviado", "enviado", "pendente", "pendente", "simulado", "pendente"]
+    audit = read_stored(spark, f"{work}/dispatch_audit", ["run_id"]).select("run_id", "run_mode", "sent_count")
+    assert_same_rows(audit, [(1, "PRODUCAO", 2), (2, "SIMULACAO", 1), (3, "PRODUCAO", 0), (9, "PRODUCAO", 0)])
 
 
 def test_resume_queues_a_notice_again_only_after_a_further_failure(spark, data_dir, work):
@@ -85,6 +88,12 @@ def test_resume_queues_a_notice_again_only_after_a_further_failure(spark, data_d
     assert columns(work / "outbox", "notice_id", "prior_attempts") == [(1, 0), (2, 0), (2, 1), (3, 0)]
 
 
+def test_a_dispatch_after_a_resume_does_not_queue_the_resent_notices_again(spark, data_dir, work):
+    dispatching.dispatch_resume(spark, data_dir, work)
+    dispatching.production_dispatch_run(spark, data_dir, work)
+    assert columns(work / "outbox", "notice_id") == [(1,), (2,), (3,)]
+
+
 def test_audit_documents_are_one_file_per_run_and_other_runs_stay(spark, data_dir, next_day_dir, work):
     dispatching.audit_record(spark, data_dir, work)
     add_rows(next_day_dir, "sla_runs", [run(3)])

@@ -134,6 +134,11 @@ def test_freshness_state_takes_each_row_once_and_without_the_history(spark, tmp_
     assert check_units(tables.registry, state, tables.exemptions, DEFAULT_RUN).first().days_late == 9
 
 
+def test_freshness_state_is_unchanged_if_nothing_was_loaded_after_its_history(spark, tmp_path):
+    data_dir = write_tables(tmp_path, deliveries=[delivery("A", date(2026, 6, 30))])
+    assert [row.last_change for row in loading.freshness_state_merge(spark, data_dir).collect()] == ["unchanged"]
+
+
 def test_quarantine_names_the_rules_that_each_row_breaks(spark, tmp_path):
     sound = delivery("A", JULY_1, tax_id="0" * 14, line_count=0)
     rows = [sound, sound, sound, {**sound, "partner_id": "a", "line_count": -1}]

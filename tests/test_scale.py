@@ -1,6 +1,6 @@
 """The skew-proof building blocks against brute force, and that they do spread a heavy key."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 import pytest
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from duewatch.operators import replay
 from duewatch.scale.components import connected_components
+from duewatch.scale.day_sets import day_spans
 from duewatch.scale.joins import lookup_join, salted_join
 from duewatch.scale.ranking import with_rank
 from duewatch.scale.skew import heavy_keys, with_one_shuffle
 from duewatch.scale.timeline import as_of, greatest_before, least_after, sum_before
-from duewatch.sources.schemas import BIGINT, TEXT, TIMESTAMP, struct_of
+from duewatch.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.small_frames import literal_frame
 from duewatch.sources.tables import Tables
 from tests.support import assert_same_rows, plan_of
@@ -109,6 +110,15 @@ def test_ranks_hold_across_ranges_that_cut_through_a_tie(strained_spark, descend
     assert_same_rows(with_rank(rows, "rank", ["value"], descending, spread_by=["id"]), expected)
 
 
+def test_day_spans_link_days_within_and_across_masks(spark):
+    random, epoch = Random(3), date(1970, 1, 1)
+    offsets = {"dense": range(-70, 130), "sparse": random.sample(range(-900, 900), 25), "single": [62]}
+    days = {key: [epoch + timedelta(days=offset) for offset in sorted(own)] for key, own in offsets.items()}
+    pairs = [(key, day) for key, own in days.items() for day in own] * 2 + [(None, epoch), ("dense", None)]
+    spans = day_spans(literal_frame(spark, pairs, struct_of(key=TEXT, day=DATE)), "key", "day", "next_day")
+    assert_same_rows(spans, [(key, *span) for key, own in days.items() for span in zip(own, [*own[1:], None])])
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(strained_spark):
     chain, star = Random(2).sample(range(300), 300), range(1000, 1100)
     edges = [*zip(chain, chain[1:]), *((1050, leaf) for leaf in star), (2000, 2001), (2001, 2000), (3000, 3000)]

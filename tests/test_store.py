@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -73,11 +74,20 @@ def test_a_work_folder_that_reads_as_a_pattern_is_refused(spark):
         work_folder(spark, "/data/run[1]")
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    def session(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def stand_in_session(master, settings):
+    """Just enough of a session for `shared_folder`, with no checkpoint folder until one is set."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
 
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    assert shared_folder(stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
+        shared_folder(stand_in_session("yarn", {}))
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    session = stand_in_session("local[2]", {})
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session)
