@@ -16,6 +16,7 @@ DEFAULT_HEAVY_ROWS = 100_000
 MAX_HEAVY_KEYS = 1000
 
 _SAMPLED_ROWS_OF_HEAVY_KEY = 100
+_LEAST_BYTES_PER_KEY = 2
 
 Steps = Callable[[DataFrame], DataFrame]
 
@@ -28,16 +29,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def heavy_keys(key: str, *frames: DataFrame) -> list:
     """The values of `key` that have too many rows in the frames for one task; None stands for null.
 
-    This runs a job over a sample of the key column. The answer only decides how work is spread: every
-    function that takes it gives the same rows for any list of keys.
+    Unless the frames are too small to hold such a key, this runs a job over a sample of the key column.
+    The answer only decides how work is spread: every function that takes it gives the same rows for any
+    list of keys.
     """
     keys = reduce(DataFrame.union, (frame.select(key) for frame in frames))
     heavy_rows = int(keys.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    if _estimated_bytes(keys) < heavy_rows * _LEAST_BYTES_PER_KEY:
+        return []
     fraction = min(1.0, _SAMPLED_ROWS_OF_HEAVY_KEY / heavy_rows)
     counts = keys.sample(fraction, seed=0).groupBy(key).count().where(F.col("count") >= heavy_rows * fraction)
     return [row[0] for row in counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()]
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner derives from the frame's files, without reading them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_heavy(key: str, heavy: Sequence) -> Column:
     """Whether the key column holds one of the heavy values; never null."""
     listed = F.col(key).isin([value for value in heavy if value is not None])

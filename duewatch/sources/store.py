@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duewatch.scale.joins import null_safe_join
+from duewatch.scale.skew import shuffle_partitions
 from duewatch.sources.schemas import TEXT, struct_of
 from duewatch.sources.workspace import matching_paths
 
@@ -29,6 +30,10 @@ _COMMIT = "commit"
 _COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(?P<name>(?P<number>\d+)-[0-9a-f]+-(?P<label>[^/]+))/_SUCCESS$")
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
+# Spark merges the tasks of a small write, which leaves one task to open a file in every folder. Up to
+# this many tasks are kept apart; with more, small files would be the greater cost.
+_UNMERGED_WRITE_TASKS = 200
+
 
 class FileFormat(NamedTuple):
     """A Spark file format with the options for reading and writing it."""
@@ -110,11 +115,9 @@ class _CommittedTable(ABC):
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
         commit = Commit(number, label, f"{number:010d}-{attempt}-{label}")
-        rows = rows.select(*self._schema.names)
-        if self._cluster_by:
-            rows = rows.repartitionByRange(*self._cluster_by)
         (
-            rows.write.format(self._format.name)
+            self._clustered(rows.select(*self._schema.names))
+            .write.format(self._format.name)
             .options(**self._format.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self._partition_by)
@@ -122,6 +125,14 @@ class _CommittedTable(ABC):
         )
         return commit
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if not self._cluster_by:
+            return rows
+        tasks = shuffle_partitions(rows)
+        if tasks <= _UNMERGED_WRITE_TASKS:
+            return rows.repartitionByRange(tasks, *self._cluster_by)
+        return rows.repartitionByRange(*self._cluster_by)
+
     def _folder(self, commit: Commit) -> str:
         return f"{self._path}/{_COMMIT}={commit.name}"
 
