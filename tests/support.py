@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -21,6 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from duewatch.jobs import Job, equivalent_sql
 from duewatch.sources.schemas import TABLES
 
+_STDOUT_LOCK = Lock()
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
@@ -79,7 +82,7 @@ def stop_while_writing(table_name: str, finish_first: bool = False) -> Iterator[
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
 

@@ -1,31 +1,48 @@
-"""Every job with an exact result gives the rows of its DuckDB SQL."""
+"""Every job with an exact result gives the rows of its DuckDB SQL, by plans that can grow."""
 
+import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from duewatch.jobs import JOBS, equivalent_sql
 from tests.support import assert_matches_sql, plan_of, sample_dir, written_plans
 
-each_exact_job = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if equivalent_sql(job)]
-)
 
+@pytest.fixture(scope="module")
+def cases(spark, strained_spark, awkward_dir, empty_dir):
+    """The session and the tables of each case. The awkward tables get the plans that large data would."""
+    return {
+        "sample": (spark, sample_dir("sf0.01")),
+        "awkward": (strained_spark, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
-@each_exact_job
-def test_on_sample_tables(spark, job):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
 
+@pytest.fixture(scope="module", params=[name for name, job in JOBS.items() if equivalent_sql(job)])
+def comparisons(request, cases):
+    """One job's finished comparison for each case, and all its plans. The cases run side by side to save time."""
+    job = JOBS[request.param]
 
-@each_exact_job
-def test_on_awkward_tables_with_plans_for_large_data(strained_spark, awkward_dir, job):
-    with written_plans() as plans:
-        result = job(strained_spark, awkward_dir)
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", "".join([*plans, plan_of(result)]))
-    assert_matches_sql(result, job, awkward_dir)
+    def compare(case):
+        session, data_dir = cases[case]
+        own_table = {"table_name": f"{case}_case.files"} if "table_name" in inspect.signature(job).parameters else {}
+        result = job(session, data_dir, **own_table)
+        plans.append(plan_of(result))
+        assert_matches_sql(result, job, data_dir)
 
+    with written_plans() as plans, ThreadPoolExecutor() as pool:
+        return {case: pool.submit(compare, case) for case in cases}, plans
 
-@each_exact_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
+
+@pytest.mark.parametrize("case", ["sample", "awkward", "empty"])
+def test_rows_equal_those_of_the_sql(comparisons, case):
+    outcomes, _ = comparisons
+    outcomes[case].result()
+
+
+def test_no_plan_pairs_all_rows_or_runs_python(comparisons):
+    _, plans = comparisons
+    assert plans and all("Physical Plan" in plan for plan in plans)
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", "".join(plans))
