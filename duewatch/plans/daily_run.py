@@ -26,6 +26,7 @@ def daily_sla_run(
     work_dir: str | None = None,
     use_skip_list: bool = False,
     endpoint: Endpoint | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Check, compose, dispatch and audit one date, and return the run's summary.
 
@@ -35,6 +36,7 @@ def daily_sla_run(
     Args:
         use_skip_list: also leave alone the partners that the table `run_skips` lists for the date.
         endpoint: where to post unless the run is simulated; by default the one in `WEBHOOK_URL`.
+        retry_failed: post the failed notices of a finished run again, and renew its log and audit record.
 
     Raises:
         ValueError: before any write, if a real run lacks an endpoint or a `work_dir`, or if the run
@@ -49,8 +51,8 @@ def daily_sla_run(
     run = _Run(spark, data_dir, params, work_dir)
     units = run.check(use_skip_list)
     composed = run.compose(units)
-    log = run.dispatch(composed, endpoint)
-    return run.audit(units, composed, log).drop("run_id", "executed_at")
+    log = run.dispatch(composed, endpoint, redo=retry_failed)
+    return run.audit(units, composed, log, redo=retry_failed).drop("run_id", "executed_at")
 
 
 def late_notices_run(
@@ -84,7 +86,7 @@ class _Run:
     """The steps of one run.
 
     Each stores its output under the run's id, beside that of other runs, and returns it as read back. A
-    step whose output is already there is not done again.
+    step whose output is already there is not done again, unless it is told to `redo` it.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, params: RunParams, work_dir: str | None) -> None:
@@ -113,15 +115,15 @@ class _Run:
         files = NoticeFiles(self._spark, f"{self._folder}/notices", notices.COMPOSED_NOTICE)
         return files.save(notices.compose(late, self._params), self._params.run_id, replace=False)
 
-    def dispatch(self, composed: DataFrame, endpoint: Endpoint | None) -> DataFrame:
-        """Post the notices if there is an endpoint, and log each one."""
+    def dispatch(self, composed: DataFrame, endpoint: Endpoint | None, redo: bool) -> DataFrame:
+        """Post the notices that have not got through, if there is an endpoint, and log all of them."""
         logs = BatchTable(self._spark, f"{self._folder}/run_log", dispatch.RUN_LOG)
-        if self._dispatch_id in logs.labels():
+        if self._dispatch_id in logs.labels() and not redo:
             return logs.read(self._dispatch_id)
         sender = outbox.Sender(self._spark, f"{self._folder}/run_responses/{self._params.run_id}", TEXT)
         return logs.write(sender.send_and_log(composed, endpoint), self._dispatch_id)
 
-    def audit(self, units: DataFrame, composed: DataFrame, log: DataFrame) -> DataFrame:
+    def audit(self, units: DataFrame, composed: DataFrame, log: DataFrame, redo: bool) -> DataFrame:
         """Count what the steps have stored. The record exists also if all of them are empty."""
         params, exempt = self._params, partner_ids(self._tables.exemptions)
         counted = (units.select("is_late"), exempt, composed.select("notice_id"), log.select("status"))
@@ -143,4 +145,5 @@ class _Run:
             F.lit(params.run_mode).alias("run_mode"),
         )
         records = BatchTable(self._spark, f"{self._folder}/run_audit", record.schema, file_format=JSON_LINES)
-        return records.write_once(record, self._dispatch_id)
+        write = records.write if redo else records.write_once
+        return write(record, self._dispatch_id)

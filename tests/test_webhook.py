@@ -37,7 +37,7 @@ class FakeMailer:
             (folder / uuid4().hex).write_text(json.dumps({**message, **headers, "timeout": timeout}))
             if message["subject"] == "hang" and not healthy:
                 raise TimeoutError(f"no answer from {url}")
-            return 503 if message["subject"] == "refuse" and not healthy else 202
+            return 503 if str(message["subject"]).endswith("refuse") and not healthy else 202
 
         return Endpoint(URL, senders=2, transport=transport)
 
@@ -110,6 +110,24 @@ def test_a_real_daily_run_that_stops_after_sending_does_not_send_again(spark, ma
     assert sorted(row["status"] for row in stored_rows(work / "run_log")) == ["enviado", "simulado"]
 
 
+def test_a_finished_daily_run_retries_its_failures_only_on_request(spark, mailer, tmp_path):
+    names = [{"partner_name": "accept"}, {"partner_name": "refuse"}]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        partner_registry=[row | name for row, name in zip(registry_of("A", "B"), names)],
+        deliveries=[delivery(partner, date(2026, 7, 1)) for partner in "AB"],
+    )
+
+    def run(healthy, retry_failed):
+        for_real, endpoint = replace(DEFAULT_PRODUCTION_RUN, simulate=False), mailer.endpoint(healthy)
+        summary = daily_sla_run(spark, data_dir, for_real, tmp_path, endpoint=endpoint, retry_failed=retry_failed)
+        return *summary.select("sent_count", "error_count").first(), len(mailer.calls())
+
+    assert run(healthy=False, retry_failed=False) == (1, 1, 2)
+    assert run(healthy=True, retry_failed=False) == (1, 1, 2)
+    assert run(healthy=True, retry_failed=True) == (2, 0, 3)
+
+
 @pytest.mark.parametrize(
     ("status", "error"), [(202, None), (500, None), (302, "HTTP 302: the endpoint has moved")]
 )
