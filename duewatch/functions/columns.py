@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column
@@ -26,6 +26,12 @@ def is_true(condition: ColumnLike) -> Column:
     return as_column(condition).eqNullSafe(True)
 
 
+def one_of(name: str, numbers: Iterable[int]) -> Column:
+    """Whether the column holds one of the whole numbers. Unlike `isin`, this hands Spark a long list in one call."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     (label, condition), *rest = conditions.items()

@@ -29,3 +29,9 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.Struc
     """A few rows as a frame that is part of the plan, so that reading it starts no Python worker."""
     columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame, which the optimiser removes from any plan."""
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*blanks).limit(0)

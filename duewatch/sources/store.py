@@ -5,6 +5,9 @@ counts only once Spark has put `_SUCCESS` there. Nothing is overwritten or delet
 the table as it was before a write or as it is after it. Commits carry a label, such as a run id or
 the number of a stream's batch, by which a restarted job knows what it has already done.
 
+Commits are numbered without gaps and filed under their number, so a write finds the newest one without
+listing the others.
+
 A table takes one writer at a time.
 """
 
@@ -12,22 +15,27 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duewatch.functions.columns import one_of
 from duewatch.scale.joins import null_safe_join
 from duewatch.scale.skew import shuffle_partitions
-from duewatch.sources.schemas import TEXT, struct_of
+from duewatch.sources.schemas import INT, struct_of
+from duewatch.sources.small_frames import literal_frame, no_rows
 from duewatch.sources.workspace import matching_paths
 
-_COMMIT = "commit"
-_COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(?P<name>(?P<number>\d+)-[0-9a-f]+-(?P<label>[^/]+))/_SUCCESS$")
+_COMMIT, _ATTEMPT = "commit", "attempt"
+_COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(?P<number>\d+)/{_ATTEMPT}=(?P<name>[0-9a-f]+-(?P<label>[^/]+))/_SUCCESS$")
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 # Spark merges the tasks of a small write, which leaves one task to open a file in every folder. Up to
@@ -46,13 +54,8 @@ PARQUET = FileFormat("parquet", {})
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false", "mode": "FAILFAST"})
 
 
-def by_run(*row_keys: str) -> dict[str, list[str]]:
-    """The layout of a table with one folder for each run, whose rows `row_keys` tell apart."""
-    return {"partition_by": ["run_id"], "cluster_by": ["run_id", *row_keys]}
-
-
 class Commit(NamedTuple):
-    """One finished write. Names sort in the order of the numbers."""
+    """One finished write. Its name tells it from attempts at the same number that did not finish."""
 
     number: int
     label: str
@@ -86,13 +89,13 @@ class _CommittedTable(ABC):
         self._cluster_by = cluster_by
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        markers = matching_paths(self._spark, f"{self._path}/{_COMMIT}=*/_SUCCESS")
-        found = filter(None, map(_COMMIT_FOLDER.search, markers))
-        commits = sorted(Commit(int(match["number"]), match["label"], match["name"]) for match in found)
-        if len({commit.number for commit in commits}) < len(commits):
-            raise RuntimeError(f"two jobs wrote to {self._path} at once; keep only one commit of each number")
-        return commits
+        """All finished writes, oldest first."""
+        return self._find("*")
+
+    def newest_label(self) -> str | None:
+        """The label of the last finished write, if there is any."""
+        number = self._newest_number()
+        return self._numbered(number).label if number else None
 
     def labels(self) -> set[str]:
         """The labels of all finished writes."""
@@ -106,15 +109,35 @@ class _CommittedTable(ABC):
     def _live_commits(self) -> list[Commit]:
         """The commits that hold the table's current rows, oldest first."""
 
-    def _next_number(self) -> int:
-        return max((commit.number for commit in self.commits()), default=0) + 1
+    def _find(self, numbers: str) -> list[Commit]:
+        markers = matching_paths(self._spark, f"{self._path}/{_COMMIT}={numbers}/{_ATTEMPT}=*/_SUCCESS")
+        found = filter(None, map(_COMMIT_FOLDER.search, markers))
+        commits = sorted(Commit(int(match["number"]), match["label"], match["name"]) for match in found)
+        if len({commit.number for commit in commits}) < len(commits):
+            raise RuntimeError(f"two jobs wrote to {self._path} at once; keep only one commit of each number")
+        return commits
+
+    def _numbered(self, number: int) -> Commit | None:
+        return next(iter(self._find(f"{number:010d}")), None)
+
+    def _newest_number(self) -> int:
+        """Found by doubling and halving. A number's folder outlives the removal of its superseded commit."""
+
+        def is_unused(number: int) -> bool:
+            return not matching_paths(self._spark, f"{self._path}/{_COMMIT}={number:010d}")
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        last_begun = bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
+        return last_begun - 1 if last_begun and not self._numbered(last_begun) else last_begun
 
     def _commit(self, rows: DataFrame, label: str | None) -> Commit:
-        number, attempt = self._next_number(), uuid4().hex[:12]
+        number, attempt = self._newest_number() + 1, uuid4().hex[:12]
         label = label or attempt
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
-        commit = Commit(number, label, f"{number:010d}-{attempt}-{label}")
+        commit = Commit(number, label, f"{attempt}-{label}")
         (
             self._clustered(rows.select(*self._schema.names))
             .write.format(self._format.name)
@@ -134,20 +157,22 @@ class _CommittedTable(ABC):
         return rows.repartitionByRange(*self._cluster_by)
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self._path}/{_COMMIT}={commit.name}"
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of the commits, each with the name of its commit."""
-        schema = struct_of(self._schema, **{_COMMIT: TEXT})
-        if not commits:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self._spark.range(0).select(*blanks).limit(0)
+        return f"{self._path}/{_COMMIT}={commit.number:010d}/{_ATTEMPT}={commit.name}"
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
         reader = self._spark.read.format(self._format.name).options(**self._format.options)
-        rows = reader.schema(schema).load([self._folder(commit) for commit in commits], basePath=self._path)
-        return rows.select(*schema.names)
+        return reader.schema(self._schema).load(list(folders), basePath=self._path).select(*self._schema.names)
 
     def _rows(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan(commits).drop(_COMMIT)
+        return self._scan([self._folder(commit) for commit in commits])
+
+    def _partition_folders(self, commit: Commit, values: Iterable) -> list[str]:
+        """The commit's folders for these values of its first partition column."""
+        names = ",".join(map(str, values))
+        pattern = f"{self._folder(commit)}/{self._partition_by[0]}={{{names}}}"
+        return matching_paths(self._spark, pattern) if names else []
 
 
 class BatchTable(_CommittedTable):
@@ -165,10 +190,14 @@ class BatchTable(_CommittedTable):
         """Store a batch unless its label is already there, and read the stored batch back."""
         return self.read(label) if label in self.labels() else self.write(rows, label)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store the rows whose keys the table lacks, and read them back."""
-        if self.commits():
-            rows = null_safe_join(rows, self.read().select(*keys), keys, "left_anti")
+    def append_new(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
+        """Store the rows whose keys the table lacks, and read them back.
+
+        `among` is a condition that narrows down the stored rows which can have such keys.
+        """
+        if self.newest_label():
+            stored = self.read() if among is None else self.read().where(among)
+            rows = null_safe_join(rows, stored.select(*keys), keys, "left_anti")
         return self.write(rows)
 
     def _live_commits(self) -> list[Commit]:
@@ -191,10 +220,17 @@ class _LayeredTable(_CommittedTable):
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Store a batch of changes with one row per key, unless its label was applied before."""
-        if label in self.labels():
-            return
-        number = self._next_number()
-        absorbed = [commit for commit in self._live_commits() if commit.number > number - self._span(number)]
+        if label is None or label not in self.labels():
+            self._add_layer(changes, label)
+
+    def apply_in_turn(self, changes: DataFrame, label: str) -> None:
+        """`apply` for a stream, which can repeat only its last batch, so that no older label need be looked at."""
+        if label != self.newest_label():
+            self._add_layer(changes, label)
+
+    def _add_layer(self, changes: DataFrame, label: str | None) -> None:
+        number = self._newest_number() + 1
+        absorbed = self._layers(number - 1, after=number - self._span(number))
         if absorbed:
             changes = self._combine([*(self._rows([commit]) for commit in absorbed), changes])
         self._commit(changes, label)
@@ -207,12 +243,15 @@ class _LayeredTable(_CommittedTable):
         return span
 
     def _live_commits(self) -> list[Commit]:
-        by_number = {commit.number: commit for commit in self.commits()}
-        number, live = max(by_number, default=0), []
-        while number:
-            live.insert(0, by_number[number])
+        return self._layers(self._newest_number(), after=0)
+
+    def _layers(self, number: int, after: int) -> list[Commit]:
+        """The commits that stand for all those from `after` on, up to and including `number`; oldest first."""
+        layers = []
+        while number > after:
+            layers.insert(0, self._numbered(number))
             number -= self._span(number)
-        return live
+        return layers
 
     @abstractmethod
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
@@ -226,11 +265,6 @@ class KeyedTable(_LayeredTable):
         super().__init__(spark, path, schema, **layout)
         self._keys = keys
 
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert the rows, storing only those that differ from what the table holds."""
-        rows = rows.select(*self._schema.names)
-        self.apply(rows.subtract(self.read()) if self.commits() else rows)
-
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
         # The oldest layer is the largest. It only meets the keys of the changes, and stays out of the window.
         base, *changes = (layer.select(*self._schema.names) for layer in layers)
@@ -256,36 +290,107 @@ class TotalsTable(_LayeredTable):
         return self._add_up(reduce(DataFrame.unionByName, layers))
 
 
+class GrowingTable(_LayeredTable):
+    """A partitioned table to which rows are only added. Folding commits together leaves a partition few files."""
+
+    FAN_IN = 4
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._rows(self._live_commits())
+
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        """The rows with these values in the partition column. No other partition's files are listed."""
+        commits = self._live_commits()
+        return self._scan([folder for commit in commits for folder in self._partition_folders(commit, values)])
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the last write, among those of the earlier ones that it took in."""
+        return self._rows([self._numbered(self._newest_number())])
+
+    def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, layers).hint("rebalance", *self._partition_by)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._cluster_by)
+
+
 class RunTable(_CommittedTable):
-    """A table partitioned by `run_id`, in which any set of runs can be replaced in one step."""
+    """A table partitioned by `run_id`, in which any set of runs can be replaced in one step.
+
+    Args:
+        row_keys: columns by which to spread a large run over several tasks. Without any, rows are written by the
+            tasks that made them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, row_keys: Sequence[str]) -> None:
-        super().__init__(spark, f"{path}/rows", schema, **by_run(*row_keys))
-        index_schema = struct_of(run_id=schema["run_id"].dataType, stored_in=TEXT)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        row_keys: Sequence[str] = (),
+        file_format: FileFormat = PARQUET,
+    ) -> None:
+        layout = {"partition_by": ["run_id"], "cluster_by": ["run_id", *row_keys] if row_keys else ()}
+        super().__init__(spark, f"{path}/rows", schema, file_format=file_format, **layout)
+        index_schema = struct_of(run_id=schema["run_id"].dataType, stored_in=INT)
         self._index = KeyedTable(spark, f"{path}/runs", index_schema, ["run_id"])
 
     def replace(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of `runs` and read them back. A run without rows becomes empty."""
         commit = self._commit(rows, None)
-        self._index.apply(runs.select("run_id", F.lit(commit.name).alias("stored_in")))
+        self._index.apply(runs.select("run_id", F.lit(commit.number).alias("stored_in")))
         return self._rows([commit])
 
     def read(self) -> DataFrame:
-        """The current rows of all runs."""
-        current = self._index.read().withColumnRenamed("stored_in", _COMMIT)
-        rows = self._scan(self._live_commits()).join(current, ["run_id", _COMMIT], "left_semi")
-        return rows.select(*self._schema.names)
+        """The current rows of all runs. The folders of replaced runs are skipped, and nothing is shuffled."""
+        current = self._runs_by_commit().items()
+        parts = [self._rows([commit]).where(one_of("run_id", run_ids)) for commit, run_ids in current]
+        return reduce(DataFrame.union, parts) if parts else self._rows([])
+
+    def read_runs(self, run_ids: Sequence[int]) -> DataFrame:
+        """The current rows of these runs. No other run's files are listed."""
+        current = self._runs_by_commit(one_of("run_id", run_ids)).items()
+        return self._scan([folder for commit, ids in current for folder in self._partition_folders(commit, ids)])
 
     def _live_commits(self) -> list[Commit]:
-        in_use = {name for (name,) in self._index.read().select("stored_in").distinct().collect()}
-        return [commit for commit in self.commits() if commit.name in in_use]
+        return sorted(self._runs_by_commit())
+
+    def _runs_by_commit(self, wanted: Column | str = "true") -> dict[Commit, list[int]]:
+        """The index has one row for each run, and the schedule, not the amount of data, decides how many those are."""
+        if not self._index.newest_label():
+            return {}
+        runs = defaultdict(list)
+        for run_id, number in self._index.read().where(wanted).collect():
+            runs[number].append(run_id)
+        return {self._numbered(number): run_ids for number, run_ids in runs.items()}
+
+
+class ChangedRuns(NamedTuple):
+    """Some runs, as a list of their ids and as a frame with the column `run_id`."""
+
+    ids: list[int]
+    frame: DataFrame
+
+
+@contextmanager
+def changed_runs(digests: DataFrame, path: str) -> Iterator[ChangedRuns]:
+    """The runs whose `digest` is not the one recorded at `path`. It is recorded once the enclosed work is done."""
+    spark = digests.sparkSession
+    recorded = KeyedTable(spark, path, digests.schema, ["run_id"])
+    changed = digests.join(recorded.read(), digests.columns, "left_anti").collect()
+    frame = literal_frame(spark, changed, digests.schema).coalesce(1)
+    yield ChangedRuns([run.run_id for run in changed], frame)
+    if changed:
+        recorded.apply(frame)
 
 
 def read_stored(
     spark: SparkSession, path: str, keys: Sequence[str] = (), file_format: FileFormat = PARQUET
 ) -> DataFrame:
     """The current rows of a `BatchTable`, or of a `KeyedTable` with these keys, in the schema of its files."""
-    schema = spark.read.format(file_format.name).options(**file_format.options).load(path).drop(_COMMIT).schema
+    stored = spark.read.format(file_format.name).options(**file_format.options).load(path)
+    schema = stored.drop(_COMMIT, _ATTEMPT).schema
     if keys:
         return KeyedTable(spark, path, schema, keys, file_format=file_format).read()
     return BatchTable(spark, path, schema, file_format=file_format).read()

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that a frame reads, as paths that Spark's readers take."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that the session can read."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -40,7 +40,7 @@ class LiveExports(LiveTable):
         return tables.stream("delivery_csv_lines")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        self._accounts.apply(_account_for(self.lines.load_batch(batch, label)), label)
+        self._accounts.apply_in_turn(_account_for(self.lines.load_batch(batch, label)), label)
 
     def read(self) -> DataFrame:
         """One row for each export file."""

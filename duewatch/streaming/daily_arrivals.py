@@ -49,7 +49,7 @@ class LiveArrivals(LiveTable):
             F.col("loaded_at").alias("last_loaded_at"),
         )
         first_seen = new_senders.select("file_date", F.lit(1).alias("senders"))
-        self._days.apply(_add_up(files.unionByName(first_seen, allowMissingColumns=True)), label)
+        self._days.apply_in_turn(_add_up(files.unionByName(first_seen, allowMissingColumns=True)), label)
 
     def read(self) -> DataFrame:
         """One row for each landing day."""

@@ -67,7 +67,7 @@ class LiveOutcomes(LiveTable):
         written = self._events.on_days(notice_days).where(F.col("response_id").isNull())
         touched = written.join(new_events.select("notice_id").distinct(), "notice_id", "left_semi")
         answers = self._events.on_days(answer_days).where(F.col("response_id").isNotNull())
-        self._outcomes.apply(_outcomes(touched, answers, self._wait_minutes), label)
+        self._outcomes.apply_in_turn(_outcomes(touched, answers, self._wait_minutes), label)
 
     def read(self) -> DataFrame:
         """One row for each notice."""

@@ -44,7 +44,7 @@ class LiveFiles(LiveTable):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         new_versions = self._versions.add(batch, label)
-        self._files.apply(_per_file(new_versions, F.lit(1), "loaded_at", "loaded_at"), label)
+        self._files.apply_in_turn(_per_file(new_versions, F.lit(1), "loaded_at", "loaded_at"), label)
 
     def read(self) -> DataFrame:
         """One row for each partner and file name."""

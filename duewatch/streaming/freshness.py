@@ -13,7 +13,7 @@ from duewatch.params import DEFAULT_RUN, RunParams
 from duewatch.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.store import KeyedTable
 from duewatch.sources.tables import Tables
-from duewatch.sources.workspace import cached, work_folder
+from duewatch.sources.workspace import work_folder
 from duewatch.streaming.micro_batches import LiveTable
 
 _BRANCH = struct_of(partner_id=TEXT, tax_id=TEXT, last_file_date=DATE, last_loaded_at=TIMESTAMP, total_lines=BIGINT)
@@ -27,9 +27,9 @@ def stream_freshness(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each branch's newest file and total lines up to date, and flag the registered ones that are late."""
-    tables, live = Tables(spark, data_dir), LiveFreshness(spark, work_folder(spark, work_dir))
+    tables, live = Tables(spark, data_dir, params), LiveFreshness(spark, work_folder(spark, work_dir))
     live.follow(tables, interval)
-    return live.read(tables.registry, tables.exemptions, params)
+    return live.read(tables.registry, tables.excused, params)
 
 
 class LiveFreshness(LiveTable):
@@ -48,10 +48,10 @@ class LiveFreshness(LiveTable):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        # The state moves on only if the batch is computed in full, also when its upsert is then skipped.
-        with cached(batch):
+        if label == self._branches.newest_label():
+            # The upsert is stored already, but the state moves on only if the batch is computed in full.
             batch.count()
-            self._branches.apply(batch, label)
+        self._branches.apply_in_turn(batch, label)
 
     def read(self, registry: DataFrame, exemptions: DataFrame, params: RunParams) -> DataFrame:
         """The registered branches with their flag `is_late`.

@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duewatch.functions.clock import day_of, month_of
 from duewatch.scale.joins import null_safe_join
-from duewatch.sources.schemas import DATE, struct_of
+from duewatch.sources.schemas import DATE, TEXT, struct_of
 from duewatch.sources.small_frames import distinct_days
-from duewatch.sources.store import BatchTable
+from duewatch.sources.store import GrowingTable
 from duewatch.sources.tables import Tables
 
+_FILING_ORDER = ("filed_month", "filed_day")
+
 
 class LiveTable(ABC):
     """A stored result that a stream keeps up to date. Others may read it while the stream runs.
@@ -67,31 +69,30 @@ class SeenRows:
 
     Without a watermark, a streaming `dropDuplicates` would hold every row in the executors' state for
     good, and would send all copies of a row to one task. Here the rows rest in a table, copies are
-    collapsed before the shuffle, and a batch is compared only with the days that it touches.
+    collapsed before the shuffle, and a batch is compared only with the days that it touches. The table folds
+    its commits together as it grows, so a thousand times the batches add at most 15 folders to a lookup.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, time_column: str) -> None:
         self._columns = schema.names
         self._time_column = time_column
-        filed = struct_of(schema, filed_day=DATE, filed_month=DATE)
-        self._table = BatchTable(spark, path, filed, partition_by=["filed_month"])
+        filed = struct_of(schema, filed_by=TEXT, filed_day=DATE, filed_month=DATE)
+        self._table = GrowingTable(spark, path, filed, partition_by=["filed_month"], cluster_by=_FILING_ORDER)
 
     def add(self, batch: DataFrame, label: str) -> DataFrame:
         """Store and return the batch's rows that are new. A replayed batch gets the same answer again."""
-        labels = self._table.labels()
-        if label in labels:
-            return self._table.read(label).select(*self._columns)
-        new = batch.select(*self._columns).distinct()
-        if labels:
-            earlier = self.on_days(distinct_days(batch, self._time_column))
-            new = null_safe_join(new, earlier, self._columns, "left_anti")
-        filing = {"filed_month": month_of(self._time_column), "filed_day": day_of(self._time_column)}
-        stored = self._table.write(new.withColumns(filing).sortWithinPartitions(*filing), label)
-        return stored.select(*self._columns)
+        newest = self._table.newest_label()
+        if newest != label:
+            new = batch.select(*self._columns).distinct()
+            if newest:
+                earlier = self.on_days(distinct_days(batch, self._time_column))
+                new = null_safe_join(new, earlier, self._columns, "left_anti")
+            filing = {"filed_month": month_of(self._time_column), "filed_day": day_of(self._time_column)}
+            self._table.apply_in_turn(new.withColumns({"filed_by": F.lit(label), **filing}), label)
+        return self._table.read_newest().where(F.col("filed_by") == label).select(*self._columns)
 
     def on_days(self, days: Iterable[date]) -> DataFrame:
-        """The stored rows of these days. Other months' folders and other days' row groups are not read."""
+        """The stored rows of these days. Other months' folders are not listed, and other days' pages not read."""
         days = sorted(set(days))
-        months = sorted({day.replace(day=1) for day in days})
-        wanted = F.col("filed_month").isin(months) & F.col("filed_day").isin(days)
-        return self._table.read().where(wanted).select(*self._columns)
+        months = self._table.read_partitions(sorted({day.replace(day=1) for day in days}))
+        return months.where(F.col("filed_day").isin(days)).select(*self._columns)

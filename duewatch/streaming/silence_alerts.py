@@ -30,7 +30,7 @@ def stream_silence_alerts(
     interval: str | None = None,
 ) -> DataFrame:
     """Raise an alert for each time a monitored partner goes past the limit without a load; a load closes it."""
-    tables, live = Tables(spark, data_dir), LiveAlerts(spark, work_folder(spark, work_dir), params.sla_days)
+    tables, live = Tables(spark, data_dir, params), LiveAlerts(spark, work_folder(spark, work_dir), params.sla_days)
     live.follow(tables, interval)
     return only_monitored(live.raised_by(params.run_date), tables.registry, tables.exemptions)
 
@@ -59,9 +59,9 @@ class LiveAlerts(LiveTable):
             .agg(day_of(F.max("loaded_at")).alias("last_day"), F.min("loaded_at").alias("began_at"))
             .drop("block")
         )
-        if self._table.commits():
+        if self._table.newest_label():
             stretches = stretches.unionByName(self._stretches(only_listed(self._table.read(), batch)))
-        self._table.apply(self._alerts_between(stretches), label)
+        self._table.apply_in_turn(self._alerts_between(stretches), label)
 
     def raised_by(self, day: date) -> DataFrame:
         """One row for each alert that has fallen due by the day."""

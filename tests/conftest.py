@@ -1,15 +1,17 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from duewatch.jobs import JOBS
 from duewatch.scale.skew import HEAVY_ROWS_SETTING
 from duewatch.session import build_session
 from duewatch.sources.webhook import URL_VARIABLE
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import assert_same_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def expect(spark: SparkSession, tmp_path: Path) -> Callable[..., None]:
+    """Checks that the named job gives exactly these rows on tables that hold the given ones."""
+
+    def check(job: str, rows: list[tuple], **tables: list[dict]) -> None:
+        assert_same_rows(JOBS[job](spark, write_tables(tmp_path / job, **tables)), rows)
+
+    return check
+
+
 @pytest.fixture(autouse=True)
 def no_real_endpoint(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.delenv(URL_VARIABLE, raising=False)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from duewatch.jobs import Job, equivalent_sql
-from duewatch.sources.schemas import TABLES
+from duewatch.sources.schemas import NOTICE_META, TABLES
 
 _STDOUT_LOCK = Lock()
 
@@ -59,9 +59,36 @@ def registry_of(*partner_ids: str, **columns: object) -> list[dict]:
     return [{"registry_pos": place, "partner_id": id_, **columns} for place, id_ in enumerate(partner_ids, 1)]
 
 
+def july(day: int) -> date:
+    """A day of July 2026, whose 1st, 8th and 15th are Wednesdays."""
+    return date(2026, 7, day)
+
+
+def at(day: int, hour: int = 12, minute: int = 0, second: int = 0) -> datetime:
+    """A time in July 2026."""
+    return datetime(2026, 7, day, hour, minute, second)
+
+
+def notice_to(partner_id: str | None, notice_id: int, created_at: datetime, **columns: object) -> dict:
+    """A queued notice of run 1. Fields of its `meta` may be given like columns."""
+    meta = {name: columns.pop(name) for name in list(columns) if name in NOTICE_META.names}
+    row = {"notice_id": notice_id, "run_id": 1, "created_at": created_at, "meta": {"partner_id": partner_id, **meta}}
+    return {**row, **columns}
+
+
+def answers(*rows: tuple) -> list[dict]:
+    """Numbered responses from (notice_id, responded_at, http_status, error_text, elapsed_ms), or the start of that."""
+    return [dict(zip(TABLES["dispatch_responses"].names, (number, *row))) for number, row in enumerate(rows)]
+
+
+def scheduled(run_id: int, **columns: object) -> dict:
+    """A run that started at eight on the first of July."""
+    return {"run_id": run_id, "run_date": july(1), "started_at": at(1, 8), **columns}
+
+
 def stored_rows(table: Path, file_format: str = "parquet") -> list[dict]:
     """Every row in the finished commits of a stored table, superseded or not, read without the library."""
-    files = [str(file) for mark in table.glob("*/_SUCCESS") for file in mark.parent.rglob(f"*.{file_format}")]
+    files = [str(file) for mark in table.glob("commit=*/*/_SUCCESS") for file in mark.parent.rglob(f"*.{file_format}")]
     return duckdb.sql(f"FROM read_{file_format}({files})").to_arrow_table().to_pylist() if files else []
 
 

@@ -5,8 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from duewatch.jobs import JOBS
+from duewatch.sources import store
+from duewatch.sources.schemas import BIGINT, DATE, struct_of
+from duewatch.sources.small_frames import literal_frame
 from duewatch.sources.tables import Tables
 from duewatch.streaming.csv_ingest import LiveExports, stream_csv_ingest
+from duewatch.streaming.micro_batches import SeenRows
 from duewatch.streaming.silence_alerts import LiveAlerts
 from tests.awkward_tables import awkward_tables
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, delivery, stop_while_writing, write_tables
@@ -71,5 +75,22 @@ def test_late_rows_move_split_and_withdraw_alerts_in_a_running_stream(spark, tmp
 
 def test_ingest_stores_the_lines_that_it_counts(spark, awkward_dir, tmp_path):
     counted = stream_csv_ingest(spark, awkward_dir, tmp_path).groupBy().sum("loaded", "rejected").first()
-    store = LiveExports(spark, str(tmp_path)).lines
-    assert (store.deliveries().count(), store.quarantine().dropna().count()) == counted
+    lines = LiveExports(spark, str(tmp_path)).lines
+    assert (lines.deliveries().count(), lines.quarantine().dropna().count()) == counted
+
+
+def test_fifty_batches_leave_a_lookup_few_folders_and_no_long_listing(spark, tmp_path, monkeypatch):
+    day, schema = date(2026, 7, 1), struct_of(day=DATE, number=BIGINT)
+    seen, listings, matching_paths = SeenRows(spark, str(tmp_path), schema, "day"), [], store.matching_paths
+
+    def noted_paths(*arguments):
+        listings.append(matching_paths(*arguments))
+        return listings[-1]
+
+    monkeypatch.setattr(store, "matching_paths", noted_paths)
+    for number in range(50):
+        batch = literal_frame(spark, [(day, number), (day, number // 2)], schema).coalesce(1)
+        assert seen.add(batch, f"batch_{number}").collect() == [(day, number)]
+        assert len({path.rpartition("/")[0] for path in seen.on_days([day]).inputFiles()}) <= 8
+    assert max(map(len, listings)) == 1
+    assert seen.on_days([day]).count() == 50 and not seen.on_days([date(2026, 6, 30)]).inputFiles()
