@@ -30,11 +30,11 @@ _OPTION_FORMS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand for each job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="duewatch", description="Run one job and show or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name,
             help=purpose(job),
@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of the tables, or catalog:SCHEMA")
         command.add_argument("--output", help="new folder to save the whole result in, as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
+        command.set_defaults(function=job)
         _add_job_options(command, job)
     return parser
 
@@ -65,19 +66,22 @@ def _add_run_options(command: argparse.ArgumentParser, job: Job, defaults: RunPa
     run = command.add_argument_group("settings of the run")
     run.add_argument("--run-date", default=date.today(), help="default: today", **_OPTION_FORMS[date])
     run.add_argument("--sla-days", type=int, default=defaults.sla_days, help="default: %(default)s")
+    run.add_argument("--exempt", dest="exempt_ids", nargs="*", metavar="ID", help="default: the table sla_exemptions")
+    mapping = _OPTION_FORMS[Mapping[str, str] | None]
+    run.add_argument("--delivery-columns", help="our name for each differently named delivery column", **mapping)
     if inspect.getmodule(job) is daily_run:
         run.add_argument("--send-mode", choices=SEND_MODES, default=defaults.send_mode, help="default: %(default)s")
         run.add_argument("--test-email", default=defaults.test_email, help="default: %(default)s")
         run.add_argument("--skip", dest="skip_ids", nargs="+", default=(), metavar="ID", help="partners to leave alone")
         run.add_argument("--run-name", default="", help="names a deliberate second run of the same date")
-    if job is daily_run.daily_sla_run:
+    if job in (daily_run.daily_sla_run, daily_run.daily_run_report):
         run.add_argument("--send", dest="simulate", action="store_false", help=f"really post to {URL_VARIABLE}")
 
 
 def job_arguments(options: argparse.Namespace) -> dict:
     """The keyword arguments for the chosen job."""
     given = {name: tuple(value) if isinstance(value, list) else value for name, value in vars(options).items()}
-    parameters = inspect.signature(JOBS[options.job]).parameters
+    parameters = inspect.signature(options.function).parameters
     arguments = {name: given[name] for name in parameters if name in given}
     if "params" in parameters:
         settings = (field.name for field in fields(RunParams))
@@ -85,15 +89,15 @@ def job_arguments(options: argparse.Namespace) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
     try:
         arguments = job_arguments(options)
     except ValueError as problem:
         parser.error(str(problem))
-    result = JOBS[options.job](build_session(), **arguments)
+    result = options.function(build_session(), **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:

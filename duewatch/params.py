@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 import numpy as np
@@ -41,8 +41,10 @@ class RunParams:
         send_mode: 'Teste' redirects every notice to `test_email`; 'Producao' uses the real contacts.
         test_email: where notices go in test mode.
         simulate: log the notices without sending them.
-        skip_ids: partners that the daily check leaves alone in this run.
+        skip_ids: partners that the daily check and its reports leave alone on the run date, as if on `run_skips`.
         run_name: tells a deliberate second run of a date from a retry of the first.
+        exempt_ids: the exempt partners. If given, the table `sla_exemptions` is not read and need not exist.
+        delivery_columns: our name for each column that the deliveries name differently.
     """
 
     run_date: date
@@ -52,6 +54,8 @@ class RunParams:
     simulate: bool = True
     skip_ids: tuple[str, ...] = ()
     run_name: str = ""
+    exempt_ids: tuple[str, ...] | None = None
+    delivery_columns: Mapping[str, str] | None = field(default=None, hash=False)
 
     def __post_init__(self) -> None:
         if not isinstance(self.run_date, date) or isinstance(self.run_date, datetime):
@@ -64,8 +68,9 @@ class RunParams:
             raise ValueError("test mode needs a test_email")
         if not isinstance(self.simulate, bool):
             raise ValueError(f"simulate must be True or False, got {self.simulate!r}")
-        if isinstance(self.skip_ids, str) or not all(isinstance(item, str) for item in self.skip_ids):
-            raise ValueError(f"skip_ids must be a sequence of partner ids, got {self.skip_ids!r}")
+        for name, ids in (("skip_ids", self.skip_ids), ("exempt_ids", self.exempt_ids or ())):
+            if isinstance(ids, str) or not all(isinstance(item, str) for item in ids):
+                raise ValueError(f"{name} must be a sequence of partner ids, got {ids!r}")
         if not re.fullmatch(r"[A-Za-z0-9_]*", self.run_name):
             raise ValueError(f"run_name may hold only letters, digits and '_', got {self.run_name!r}")
 
@@ -88,7 +93,9 @@ class RunParams:
     @property
     def fingerprint(self) -> str:
         """A digest of the settings that shape the notices but are not part of `run_id`."""
-        settings = (self.sla_days, self.test_email, sorted(set(self.skip_ids)))
+        exempt = None if self.exempt_ids is None else sorted(set(self.exempt_ids))
+        columns = sorted((self.delivery_columns or {}).items())
+        settings = (self.sla_days, self.test_email, sorted(set(self.skip_ids)), exempt, columns)
         return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
 
 
@@ -96,4 +103,5 @@ class RunParams:
 # repeatable; the command line uses today's date instead.
 DEFAULT_RUN = RunParams(run_date=date(2026, 7, 15))
 DEFAULT_PRODUCTION_RUN = RunParams(run_date=DEFAULT_RUN.run_date, send_mode=PRODUCTION_MODE)
+DEFAULT_REPORTED_RUN = replace(DEFAULT_PRODUCTION_RUN, exempt_ids=("D07", "D08", "P00000042"))
 HISTORY_START = date(2025, 12, 1)

@@ -21,13 +21,13 @@ _UNIT_KEYS = ("registry_pos", "partner_id", "tax_id")
 
 def late_partners(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """List the registry rows and branches that are late on the run date, with their delay in business days."""
-    units = _checked_units(Tables(spark, data_dir), params)
+    units = _checked_units(Tables(spark, data_dir, params), params)
     return units.where("is_late").select(*_UNIT_KEYS, "partner_name", "last_file_date", "days_late")
 
 
 def late_partners_from_csv(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Run the daily check on the valid lines of the CSV exports, for when there is no delivery table."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     branches = branch_freshness(exported_deliveries(tables.export_lines))
     late = lateness.check_units(tables.registry, branches, tables.exemptions, params).where("is_late")
     return late.select(*_UNIT_KEYS, "last_file_date", or_zero("total_lines").alias("total_lines"), "days_late")
@@ -35,19 +35,19 @@ def late_partners_from_csv(spark: SparkSession, data_dir: str, params: RunParams
 
 def holiday_aware_late_partners(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Run the daily check without counting holidays as business days."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     units = _checked_units(tables, params, distinct_days(tables.holidays, "holiday_date"))
     return units.where("is_late").select(*_UNIT_KEYS, "last_file_date", "cutoff", "days_late")
 
 
 def sla_summary(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Count the check's verdicts without writing anything, including the delays that "on time" hides."""
-    return lateness.summarize(_checked_units(Tables(spark, data_dir), params), params)
+    return lateness.summarize(_checked_units(Tables(spark, data_dir, params), params), params)
 
 
 def dormant_branch_notices(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """List the notices due for an old or mistyped tax id while the partner delivers under another."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     late = _checked_units(tables, params).where("is_late")
     return lateness.dormant_branches(late, branch_freshness(tables.deliveries), params)
 
@@ -86,33 +86,33 @@ def unregistered_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exempt_past_cutoff(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """List the branches that would be late but for an exemption, with the reasons given for it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     branches = branch_freshness(tables.deliveries)
     return lateness.excused_past_cutoff(branches, tables.registry, tables.exemptions, params)
 
 
 def skipped_past_cutoff(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """List the branches that would get a notice but for the day's skip list, with the reasons given for it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     skips = partners.without_listed(partners.skipped_on(tables.skips, params.run_date), tables.exemptions)
     return lateness.excused_past_cutoff(branch_freshness(tables.deliveries), tables.registry, skips, params)
 
 
 def agreed_sla_breaches(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Check the exempt partners that have a limit of their own against that limit."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return lateness.check_agreed_limits(tables.exemptions, tables.registry, tables.deliveries, params.run_date)
 
 
 def stale_content_partners(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Find the partners that pass the check with new files whose invoices are old."""
-    tables = Tables(spark, data_dir)
-    return lateness.with_stale_content(tables.deliveries, tables.registry, tables.exemptions, params)
+    tables = Tables(spark, data_dir, params)
+    return lateness.with_stale_content(tables.deliveries, tables.registry, tables.excused, params)
 
 
 def lateness_rule_comparison(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Judge every registered branch by the business-day, calendar and setup rules, and mark agreement."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return lateness.compare_rules(branch_freshness(tables.deliveries), tables.registry, params)
 
 
@@ -120,9 +120,9 @@ def sla_sensitivity(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN, longest_limit: int = 15
 ) -> DataFrame:
     """Count the notices and late partners that the run would have under each other limit."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     branches = branch_freshness(tables.deliveries)
-    return lateness.count_by_limit(tables.registry, branches, tables.exemptions, params.run_date, longest_limit)
+    return lateness.count_by_limit(tables.registry, branches, tables.excused, params.run_date, longest_limit)
 
 
 def run_parameter_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,19 +11,19 @@ from duewatch.sources.tables import Tables
 
 def owner_scorecard(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Rank the account owners by how large a part of their partners is late."""
-    return scorecards.rank_owners(_standing(Tables(spark, data_dir), params))
+    return scorecards.rank_owners(_standing(Tables(spark, data_dir, params), params))
 
 
 def internal_contact_digest(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN, worst: int = 10
 ) -> DataFrame:
     """Sum up each analyst's late partners in one row, naming the worst of them."""
-    return scorecards.analyst_digests(_standing(Tables(spark, data_dir), params), worst)
+    return scorecards.analyst_digests(_standing(Tables(spark, data_dir, params), params), worst)
 
 
 def partner_monthly_scorecard(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Give each partner's files, covered weekdays and lines month by month."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return volumes.partner_months(tables.deliveries, tables.registry, params.run_date)
 
 
@@ -40,11 +40,11 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_volume_estimate(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Estimate the lines that each late partner owes, and rank the partners by that."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     deliveries = tables.deliveries
-    late = lateness.late_today(deliveries, tables.registry, tables.exemptions, params)
+    late = lateness.late_today(deliveries, tables.registry, tables.excused, params)
     return volumes.missing_lines(deliveries, late, params)
 
 
 def _standing(tables: Tables, params: RunParams) -> DataFrame:
-    return scorecards.partner_standing(tables.registry, tables.deliveries, tables.exemptions, params)
+    return scorecards.partner_standing(tables.registry, tables.deliveries, tables.excused, params)

@@ -36,7 +36,7 @@ def daily_compliance(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN, since: date = HISTORY_START
 ) -> DataFrame:
     """Count for each weekday the partners that were monitored, that delivered and that were late."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return history.compliance_by_day(tables.deliveries, tables.registry, tables.exemptions, params, since)
 
 
@@ -44,14 +44,14 @@ def late_status_changes(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN, days_back: int = 7
 ) -> DataFrame:
     """Compare the run date with a week before: who is newly late, who has recovered, who is still late."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     earlier = params.run_date - timedelta(days=days_back)
     return history.status_changes(tables.deliveries, tables.registry, tables.exemptions, params, earlier)
 
 
 def late_episodes(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """List every period in which a registered partner was late, and when it delivered again."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return history.episodes(tables.deliveries, tables.registry, params)
 
 
@@ -59,7 +59,7 @@ def missing_delivery_days(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN, since: date = HISTORY_START
 ) -> DataFrame:
     """List each working day that a partner has sent no data for, also where later files have come since."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     holidays = distinct_days(tables.holidays, "holiday_date")
     return history.uncovered_days(
         tables.deliveries, tables.registry, tables.exemptions, holidays, since, params.run_date
@@ -68,10 +68,10 @@ def missing_delivery_days(
 
 def adaptive_sla_proposal(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Suggest for each partner the limit that nine in ten of its gaps between files would keep."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return history.proposed_limits(tables.deliveries, tables.registry, params)
 
 
 def recovery_survival(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Estimate the share of silences that outlast each number of business days, to help choose the limit."""
-    return history.silence_survival(Tables(spark, data_dir).deliveries, params.run_date)
+    return history.silence_survival(Tables(spark, data_dir, params).deliveries, params.run_date)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duewatch.sources.schemas import BIGINT, REGISTRY, TEXT, struct_of
+from duewatch.sources.schemas import REGISTRY, TEXT, declared_names, struct_of
+from duewatch.sources.small_frames import no_rows
 from duewatch.sources.store import FileFormat
+from duewatch.sources.workspace import input_paths
 
 # RFC 4180 with every character kept: quotes are doubled, nothing is trimmed, fields may span lines.
 # Such a file has to be read by one task, so the writer keeps each file small.
@@ -32,49 +39,71 @@ MISSING_MARKERS = ("", "nan", "NaN", "N/A", "n/a", "NA", "NULL", "null", "None")
 _POSITION = "registry_pos"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read well-formed CSV files whose columns stand in the schema's order.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    headings: Mapping[str, str] | None = None,
+    separator: str = ",",
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Read well-formed CSV files, each by its own header. Columns may stand in any order, and further ones are ignored.
+
+    A malformed line stops the job; exports that may hold such lines go through `export_lines` instead.
 
-    The header's wording doesn't matter. A malformed line stops the job; exports that may hold such
-    lines go through `export_lines` instead.
+    Args:
+        headings: the schema's column name for each heading that the files word differently.
+        line_breaks: whether a quoted field may span lines. Only without that can many tasks share one file.
+
+    Raises:
+        ValueError: before any row is read, if a file's header lacks a column of the schema, or has one twice.
     """
-    return spark.read.options(**CSV.options).schema(schema).csv(path)
+    options = {**CSV.options, "sep": separator, "multiLine": line_breaks, "recursiveFileLookup": True}
+    parts = []
+    for header, files in _files_by_header(spark, path, separator).items():
+        names = declared_names(header, schema.names, headings, files[0])
+        unused = {at: T.StructField(f"_unused_{at}", TEXT) for at, name in enumerate(names) if name not in schema.names}
+        layout = T.StructType([unused.get(at) or schema[name] for at, name in enumerate(names)])
+        parts.append(spark.read.options(**options).schema(layout).csv(files).select(*schema.names))
+    return reduce(DataFrame.union, parts) if parts else no_rows(spark, schema)
 
 
 def read_registry_sheet(
     spark: SparkSession, path: str, separator: str = ",", headings: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read the partner sheet from delimited files, keeping every cell as text.
+    """Read the partner sheet as `read_csv` does, keeping every cell as text.
 
-    Columns are found by the header, in any order, and further columns are ignored. Missing-value
-    markers become null everywhere but in the partner's id. A sheet that is a single file needs no
+    Missing-value markers become null everywhere but in the partner's id. A sheet that is a single file needs no
     `registry_pos` column: its rows are then numbered as they stand.
-
-    Args:
-        headings: the registry's column name for each heading that the sheet words differently.
-
-    Raises:
-        ValueError: if the header lacks a column of the registry, or has one twice.
     """
-    options = {**CSV.options, "sep": separator}
-    lines = spark.read.options(**options).csv(path, header=False)
-    header = [(headings or {}).get(heading, heading) for heading in lines.first() or ()]
-    needs_numbers = _POSITION not in header and len(lines.inputFiles()) == 1
-    _check_header([*header, _POSITION] if needs_numbers else header, path)
-
-    names = [name if name in REGISTRY.names else f"_unused_{place}" for place, name in enumerate(header)]
-    schema = struct_of(**{name: BIGINT if name == _POSITION else TEXT for name in names})
+    headers = [header for header, files in _files_by_header(spark, path, separator).items() for _ in files]
+    if not headers:
+        raise ValueError(f"the partner sheet at {path} has no header")
+    needs_numbers = len(headers) == 1 and _POSITION not in declared_names(headers[0], (), headings, path)
+    schema = struct_of([field for field in REGISTRY if field.name != _POSITION or not needs_numbers])
     cells = {name: F.when(~F.col(name).isin(*MISSING_MARKERS), F.col(name)) for name in REGISTRY.names}
     cells["partner_id"] = F.coalesce("partner_id", F.lit(""))
     cells[_POSITION] = F.monotonically_increasing_id() + 1 if needs_numbers else F.col(_POSITION)
-    sheet = spark.read.options(**options).schema(schema).csv(path)
+    sheet = read_csv(spark, path, schema, headings, separator)
     return sheet.select(*(cell.alias(name) for name, cell in cells.items()))
 
 
-def _check_header(header: list[str], path: str) -> None:
-    missing = [name for name in REGISTRY.names if name not in header]
-    if missing:
-        raise ValueError(f"the partner sheet at {path} lacks the required columns: {', '.join(missing)}")
-    repeated = [name for name in REGISTRY.names if header.count(name) > 1]
-    if repeated:
-        raise ValueError(f"the partner sheet at {path} repeats the columns: {', '.join(repeated)}")
+def _files_by_header(spark: SparkSession, path: str, separator: str) -> dict[tuple[str, ...], list[str]]:
+    """The files at a path that are not empty, grouped by their headings. Only the start of each file is read."""
+    files, groups = input_paths(spark.read.text(path)), defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for file, header in zip(files, pool.map(partial(_header, spark, separator), files)):
+            if header:
+                groups[header].append(file)
+    return groups
+
+
+def _header(spark: SparkSession, separator: str, file: str) -> tuple[str, ...]:
+    java, hadoop, settings = spark._jvm.java.io, spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(file)
+    stream = path.getFileSystem(settings).open(path)
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    text = java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+    with closing(java.BufferedReader(text)) as reader:
+        lines = (line.removeprefix("\N{BYTE ORDER MARK}") + "\n" for line in iter(reader.readLine, None))
+        return tuple(next(filter(None, csv.reader(lines, delimiter=separator)), ()))

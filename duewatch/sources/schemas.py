@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -90,3 +92,21 @@ TABLES = {
     ),
     "holiday_calendar": struct_of(holiday_date=DATE, holiday_name=TEXT),
 }
+
+
+def declared_names(
+    found: Sequence[str], required: Sequence[str], mapping: Mapping[str, str] | None, source: str
+) -> list[str]:
+    """Our name for each column that a source has: the one in `mapping`, or else its own, in lower case.
+
+    Raises:
+        ValueError: if that leaves a required column missing, or gives it twice.
+    """
+    ours = {theirs.lower(): name for theirs, name in (mapping or {}).items()}
+    names = [ours.get(name.lower(), name.lower()) for name in found]
+    as_mapped = {name: f"{theirs} ({name})" for theirs, name in (mapping or {}).items()}
+    if missing := [as_mapped.get(name, name) for name in required if name not in names]:
+        raise ValueError(f"{source} lacks the required columns: {', '.join(missing)}")
+    if repeated := [name for name in required if names.count(name) > 1]:
+        raise ValueError(f"{source} repeats the columns: {', '.join(repeated)}")
+    return names

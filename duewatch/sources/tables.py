@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duewatch.params import DEFAULT_RUN, RunParams
 from duewatch.sources.csv_files import read_csv, read_registry_sheet
 from duewatch.sources.json_files import read_payload_files
-from duewatch.sources.schemas import RECEIVED_FILE, TABLES
+from duewatch.sources.schemas import DATE, RECEIVED_FILE, TABLES, declared_names
+from duewatch.sources.small_frames import literal_frame
 
 CATALOG, TEXT_FILES = "catalog:", "text:"
 
 # Keeps a stream's backlog from becoming one batch that has to start over after a stop.
 FILES_PER_BATCH = 10_000
 
+# Set to true if fields of `deliveries.csv` hold line breaks. Each file is then read by a single task.
+LINE_BREAKS_SETTING = "spark.duewatch.deliveryLineBreaks"
+
+_BY_SETTING = "setting of the run"
+
+# The daily run does not need to know when a delivery was loaded.
+_REQUIRED = {**TABLES, "deliveries": RECEIVED_FILE}
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables.read(name), doc=f"The table `{name}`.")
@@ -29,14 +43,13 @@ class Tables:
     - `text:FOLDER`, which holds `<table>.csv` with a header for each flat table, and the saved notice
       files in `payload_files/`. Deliveries have no `loaded_at` there, which the daily run does not need.
 
-    Only the tables that a job reads have to exist.
+    Only the tables that a job reads have to exist. Columns are found by name, and a table that lacks one is
+    refused. The run's settings may rename the deliveries' columns, replace the exemptions and add to the skips.
     """
 
     registry = _table("partner_registry")
     deliveries = _table("deliveries")
     export_lines = _table("delivery_csv_lines")
-    exemptions = _table("sla_exemptions")
-    skips = _table("run_skips")
     edits = _table("contact_edits")
     notices = _table("notice_queue")
     responses = _table("dispatch_responses")
@@ -45,18 +58,38 @@ class Tables:
     runs = _table("sla_runs")
     holidays = _table("holiday_calendar")
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, params: RunParams = DEFAULT_RUN) -> None:
         self._spark = spark
+        self._params = params
         self._kind = next((kind for kind in (CATALOG, TEXT_FILES) if str(location).startswith(kind)), "")
         self._location = str(location).removeprefix(self._kind).rstrip("/")
+        self._opened = {}
+
+    @property
+    def exemptions(self) -> DataFrame:
+        """The table `sla_exemptions`, or the run's `exempt_ids` in its place."""
+        if self._params.exempt_ids is None:
+            return self.read("sla_exemptions")
+        return self._literal("sla_exemptions", [(id_, None, _BY_SETTING) for id_ in self._params.exempt_ids])
+
+    @property
+    def skips(self) -> DataFrame:
+        """The table `run_skips`, with the run's `skip_ids` for its date."""
+        skipped = [(self._params.run_date, id_, _BY_SETTING) for id_ in self._params.skip_ids]
+        return self._extended(self.read("run_skips"), "run_skips", skipped)
+
+    @property
+    def excused(self) -> DataFrame:
+        """The `exemptions` with the run's `skip_ids`: who is not called late on the run date."""
+        skipped = [(id_, None, _BY_SETTING) for id_ in self._params.skip_ids]
+        return self._extended(self.exemptions, "sla_exemptions", skipped)
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared schema."""
-        if self._kind == CATALOG:
-            return _as_declared(self._spark.read.table(f"{self._location}.{name}"), name)
-        if self._kind == TEXT_FILES:
-            return self._read_text(name)
-        return self._spark.read.schema(TABLES[name]).parquet(f"{self._location}/{name}.parquet")
+        """The table with its declared schema. Its files are listed once, so all steps of a job see the same rows."""
+        if name not in self._opened:
+            is_text = self._kind == TEXT_FILES
+            self._opened[name] = self._read_text(name) if is_text else self._as_declared(self._stored(name), name)
+        return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that are added to it, with its declared schema."""
@@ -64,9 +97,22 @@ class Tables:
             raise ValueError("a stream needs Parquet or catalog tables")
         reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if self._kind == CATALOG:
-            return _as_declared(reader.table(f"{self._location}.{name}"), name)
+            return self._as_declared(reader.table(f"{self._location}.{name}"), name)
         # The file source takes a plain path only if it is a folder; a pattern also matches a single file.
-        return reader.schema(TABLES[name]).parquet(f"{self._location}/{{{name}.parquet}}")
+        files = reader.schema(self._stored(name).schema).parquet(f"{self._location}/{{{name}.parquet}}")
+        return self._as_declared(files, name)
+
+    def _stored(self, name: str) -> DataFrame:
+        if self._kind == CATALOG:
+            return self._spark.read.table(f"{self._location}.{name}")
+        path = f"{self._location}/{name}.parquet"
+        try:
+            return self._spark.read.parquet(path)
+        except AnalysisException as problem:
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # The folder has no files yet.
+            return self._spark.read.schema(TABLES[name]).parquet(path)
 
     def _read_text(self, name: str) -> DataFrame:
         path = f"{self._location}/{name}"
@@ -74,9 +120,23 @@ class Tables:
             return read_payload_files(self._spark, path)
         if name == "partner_registry":
             return read_registry_sheet(self._spark, f"{path}.csv")
-        return read_csv(self._spark, f"{path}.csv", RECEIVED_FILE if name == "deliveries" else TABLES[name])
-
-
-def _as_declared(table: DataFrame, name: str) -> DataFrame:
-    """The table in its declared types. A column that it lacks stays absent, so a job that needs it fails."""
-    return table.to(T.StructType([field for field in TABLES[name] if field.name in table.columns]))
+        line_breaks = name != "deliveries" or self._spark.conf.get(LINE_BREAKS_SETTING, "false").lower() == "true"
+        return read_csv(self._spark, f"{path}.csv", _REQUIRED[name], self._mapping(name), line_breaks=line_breaks)
+
+    def _as_declared(self, table: DataFrame, name: str) -> DataFrame:
+        if table.schema == TABLES[name] and not self._mapping(name):
+            return table
+        names = declared_names(table.columns, _REQUIRED[name].names, self._mapping(name), f"the table {name}")
+        fields = [field for field in TABLES[name] if field.name in names]
+        # Dates are often stored as text, which `to` refuses to convert.
+        dates = {field.name: F.col(field.name).cast(DATE) for field in fields if field.dataType == DATE}
+        return table.toDF(*names).withColumns(dates).to(T.StructType(fields))
+
+    def _mapping(self, name: str) -> Mapping[str, str] | None:
+        return self._params.delivery_columns if name == "deliveries" else None
+
+    def _literal(self, name: str, rows: list[tuple]) -> DataFrame:
+        return literal_frame(self._spark, rows, TABLES[name])
+
+    def _extended(self, table: DataFrame, name: str, rows: list[tuple]) -> DataFrame:
+        return table.union(self._literal(name, rows)) if rows else table
