@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.functions.clock import wall_clock
-from duewatch.functions.columns import or_zero
+from duewatch.functions.columns import first_label, or_zero
 from duewatch.operators.freshness import BRANCH_KEYS, branch_freshness
 from duewatch.scale.joins import null_safe_join
 from duewatch.sources.export_lines import SKIPPED
-from duewatch.sources.schemas import BIGINT, DATE, INT, TEXT, struct_of
+from duewatch.sources.new_files import BATCH_PREFIX, Batch, FileLedger
+from duewatch.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.store import KeyedTable
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -29,75 +29,104 @@ FRESHNESS_STATE = struct_of(
 )
 
 FILE_KEYS = ("partner_id", "file_name")
-CURRENT_FILE = struct_of(
-    partner_id=TEXT,
-    file_name=TEXT,
-    tax_id=TEXT,
-    invoice_date=DATE,
-    file_date=DATE,
-    line_count=INT,
-    merge_action=TEXT,
-)
 # In the order in which they break a tie between two versions of a file.
-_FILE_VALUES = ("line_count", "file_date", "invoice_date", "tax_id")
+_VALUES = struct_of(line_count=INT, file_date=DATE, invoice_date=DATE, tax_id=TEXT)
+_CURRENT_FILE = struct_of(
+    partner_id=TEXT, file_name=TEXT, delivered=struct_of(loaded_at=TIMESTAMP, values=_VALUES), exported=_VALUES
+)
 
 
 class FreshnessState:
-    """The stored result of `branch_freshness`, kept up to date by batches of newly loaded rows.
+    """The stored result of `branch_freshness`, kept up to date from the files that are added to the deliveries.
 
-    A batch is named after the moment up to which it takes rows. That name is committed together with
-    its changes, and the next batch starts from there, so no row is counted twice.
+    A batch's label is committed together with its changes, so no row is counted twice or left out.
     """
 
-    _BATCH_NAME = "until_%Y%m%dT%H%M%S.%f"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, FRESHNESS_STATE, BRANCH_KEYS)
+        self._ledger = FileLedger(spark, f"{path}_files")
 
     def applied_batches(self) -> list[str]:
         """The names of the batches that are in the state, oldest first."""
         return [commit.label for commit in self._table.commits()]
 
     def merge(self, deliveries: DataFrame, until: date | None = None) -> None:
-        """Apply the rows loaded after the last batch and before `until`, or all of them without it.
-
-        No later batch looks back, so all rows loaded before `until` must be there by now.
-        """
-        applied, loaded_at = self.applied_batches(), F.col("loaded_at")
-        start = datetime.strptime(applied[-1], self._BATCH_NAME) if applied else datetime.min
-        new = deliveries.where(loaded_at >= wall_clock(start))
-        if until:
-            end = datetime.combine(until, time.min)
-        else:
-            (last_load,) = new.agg(F.max(loaded_at)).first()
-            end = last_load + timedelta.resolution if last_load else start
-        if end > start:
-            name = end.strftime(self._BATCH_NAME)
-            batch = new.where(loaded_at < wall_clock(end))
-            self._table.apply(_freshness_changes(self._table.read(), batch, name), name)
+        """Apply, as one batch, the rows that the state lacks and that were loaded before `until`, if that is given."""
+        if batch := self._ledger.next_batch(deliveries, self._table.newest_label(), until):
+            self._table.apply_in_turn(_freshness_changes(self._branches(), batch), batch.label)
 
     def read(self) -> DataFrame:
         """The state, with `last_change` saying what the last batch did to each row. Building it is no change."""
-        merged = [commit.label for commit in self._table.commits() if commit.number > 1]
-        in_last_batch = F.col("last_batch").isin(merged[-1:])
+        in_last_batch = F.col("last_batch").isin(self.applied_batches()[1:][-1:])
         change = F.when(in_last_batch, F.col("last_change")).otherwise(UNCHANGED)
-        return self._table.read().withColumn("last_change", change).drop("last_batch")
+        return self._branches().withColumn("last_change", change).drop("last_batch")
+
+    def _branches(self) -> DataFrame:
+        return self._table.read().where(F.col("row_count").isNotNull())
 
 
-def _freshness_changes(state: DataFrame, batch: DataFrame, batch_id: str) -> DataFrame:
-    """The new state rows of the branches that a batch of deliveries touches. Dates never move back."""
-    figures = ("last_invoice_date", "last_file_date", "total_lines", "row_count")
-    stored = state.select(*BRANCH_KEYS, F.struct(*figures).alias("old"))
-    touched = branch_freshness(batch.where(F.col("partner_id").isNotNull()))
-    return null_safe_join(touched, stored, BRANCH_KEYS, "left").select(
+def _freshness_changes(state: DataFrame, batch: Batch) -> DataFrame:
+    """The new state rows of the branches that a batch touches. One that has lost all its rows gets no figures."""
+    figures = F.struct("last_invoice_date", "last_file_date", "total_lines", "row_count")
+    carried = F.when(F.lit(not batch.starts_over), figures).alias("old")
+    stored = state.select(*BRANCH_KEYS, carried, F.lit(UPDATED).alias("last_change"))
+    touched = branch_freshness(batch.rows.where(F.col("partner_id").isNotNull()))
+    changes = null_safe_join(touched, stored, BRANCH_KEYS, "left").select(
         *BRANCH_KEYS,
         F.greatest("last_invoice_date", "old.last_invoice_date").alias("last_invoice_date"),
         F.greatest("last_file_date", "old.last_file_date").alias("last_file_date"),
         F.coalesce(F.col("total_lines") + or_zero("old.total_lines"), "old.total_lines").alias("total_lines"),
         (F.col("row_count") + or_zero("old.row_count")).alias("row_count"),
-        F.when(F.col("old").isNull(), INSERTED).otherwise(UPDATED).alias("last_change"),
-        F.lit(batch_id).alias("last_batch"),
+        F.coalesce("last_change", F.lit(INSERTED)).alias("last_change"),
+        F.lit(batch.label).alias("last_batch"),
     )
+    if not batch.starts_over:
+        return changes
+    emptied = null_safe_join(state.select(*BRANCH_KEYS), touched.select(*BRANCH_KEYS), BRANCH_KEYS, "left_anti")
+    return changes.unionByName(emptied, allowMissingColumns=True)
+
+
+class CurrentFiles:
+    """One stored row for each partner and file name, with its newest delivery and its newest export line.
+
+    Both are kept, so the table does not depend on the order in which deliveries and exports were merged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, _CURRENT_FILE, FILE_KEYS)
+        self._ledger = FileLedger(spark, f"{path}_ledger")
+
+    def merge_deliveries(self, deliveries: DataFrame) -> None:
+        """Upsert the rows of the files that were added to the deliveries since the last call."""
+        applied = [commit.label for commit in self._table.commits() if commit.label.startswith(BATCH_PREFIX)]
+        batch = self._ledger.next_batch(deliveries, applied[-1] if applied else None)
+        if batch is None:
+            return
+        incoming = newest_versions(batch.rows, "loaded_at")
+        if batch.starts_over:
+            compared, newest = incoming.join(self._table.read(), list(FILE_KEYS), "full"), F.col("version")
+        else:
+            compared, newest = self._beside_stored(incoming), F.greatest("version", "delivered")
+        changed = compared.where(~newest.eqNullSafe(F.col("delivered")))
+        self._table.apply(changed.withColumn("delivered", newest), batch.label)
+
+    def merge_exports(self, parsed_lines: DataFrame) -> None:
+        """Upsert the last valid line of each file, where it differs from the stored one."""
+        compared, values = self._beside_stored(newest_versions(parsed_lines, "line_id")), F.col("version.values")
+        self._table.apply(compared.where(~values.eqNullSafe(F.col("exported"))).withColumn("exported", values))
+
+    def read(self) -> DataFrame:
+        """Each file's values, which are the export's if there is one, and in `merge_action` what the export did."""
+        exported, delivered = F.col("exported"), F.col("delivered.values")
+        action = first_label({INSERTED: delivered.isNull(), UPDATED: exported != delivered}, UNCHANGED)
+        values = F.coalesce(exported, delivered)
+        columns = (values[name].alias(name) for name in reversed(_VALUES.names))
+        return self._table.read().where(values.isNotNull()).select(*FILE_KEYS, *columns, action.alias("merge_action"))
+
+    def _beside_stored(self, incoming: DataFrame) -> DataFrame:
+        # Unlike the outer join, the semi join can broadcast a small batch and leave the table unshuffled.
+        touched = self._table.read().join(incoming, list(FILE_KEYS), "left_semi")
+        return incoming.join(touched, list(FILE_KEYS), "left")
 
 
 def grouped_by_file(files: DataFrame) -> GroupedData:
@@ -110,10 +139,9 @@ def grouped_by_file(files: DataFrame) -> GroupedData:
 
 
 def newest_versions(files: DataFrame, order: str) -> DataFrame:
-    """One row per partner and file name: the version that is greatest by `order`, then by its values."""
-    version = F.max(F.struct(order, *_FILE_VALUES)).alias("version")
-    newest = grouped_by_file(files.dropna(subset=FILE_KEYS)).agg(version)
-    return newest.select(*FILE_KEYS, *(f"version.{name}" for name in _FILE_VALUES))
+    """One row per partner and file name, with the `version` that is greatest by `order`, then by its `values`."""
+    version = F.max(F.struct(order, F.struct(*_VALUES.names).alias("values"))).alias("version")
+    return grouped_by_file(files.dropna(subset=FILE_KEYS)).agg(version).select(*FILE_KEYS, "version")
 
 
 def unmergeable_lines(parsed_lines: DataFrame) -> DataFrame:
@@ -122,13 +150,3 @@ def unmergeable_lines(parsed_lines: DataFrame) -> DataFrame:
     reason = F.coalesce("reject_reason", F.lit("no_key")).alias("reason")
     unusable = parsed_lines.where((F.col("outcome") != SKIPPED) & ~has_key)
     return unusable.select("line_id", "export_file", "raw_line", reason)
-
-
-def file_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming files that the table of current files lacks or holds with other values."""
-    values = F.struct(*_FILE_VALUES)
-    # Unlike the outer join, the semi join can broadcast a small batch and leave the table unshuffled.
-    touched = current.join(incoming, list(FILE_KEYS), "left_semi").select(*FILE_KEYS, values.alias("old"))
-    compared = incoming.join(touched, list(FILE_KEYS), "left")
-    action = F.when(F.col("old").isNull(), INSERTED).otherwise(UPDATED)
-    return compared.where(~values.eqNullSafe(F.col("old"))).withColumn("merge_action", action).drop("old")

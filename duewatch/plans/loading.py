@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,9 @@ from duewatch.operators import lateness, merges
 from duewatch.params import DEFAULT_RUN, RunParams
 from duewatch.sources import export_lines
 from duewatch.sources.catalog import DeliveryCatalogTable
-from duewatch.sources.csv_files import CSV, read_registry_sheet
+from duewatch.sources.csv_files import CSV, read_csv, read_registry_sheet
 from duewatch.sources.schemas import RECEIVED_FILE
-from duewatch.sources.store import BatchTable, KeyedTable
+from duewatch.sources.store import BatchTable
 from duewatch.sources.tables import Tables
 from duewatch.sources.workspace import materialize, work_folder
 
@@ -31,7 +33,7 @@ def delivery_table_setup(
     """Create the documented delivery table in the catalog, fill it, and show each row's calendar status."""
     table = DeliveryCatalogTable(spark, table_name, f"{work_folder(spark, work_dir)}/catalog")
     table.create_or_replace()
-    table.append(Tables(spark, data_dir).deliveries)
+    table.append(Tables(spark, data_dir, params).deliveries)
     return lateness.calendar_status(table.read(), params.run_date)
 
 
@@ -43,7 +45,7 @@ def delivery_table_reload(
     table_name: str = DELIVERY_TABLE,
 ) -> DataFrame:
     """Overwrite the catalog table and its CSV copy with a full load, and give control totals for both."""
-    deliveries, folder = Tables(spark, data_dir).deliveries, work_folder(spark, work_dir)
+    deliveries, folder = Tables(spark, data_dir, params).deliveries, work_folder(spark, work_dir)
     table = DeliveryCatalogTable(spark, table_name, f"{folder}/catalog")
     csv_copy = BatchTable(spark, f"{folder}/received_files_csv", RECEIVED_FILE, file_format=CSV)
     table.overwrite(deliveries)
@@ -74,6 +76,31 @@ def registry_load(
     return read_registry_sheet(spark, sheet, separator, headings)
 
 
+def import_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    csv_files: str | None = None,
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Take over a delivery table and CSV files that have their own column names, as one typed table.
+
+    The rows go to `imported_deliveries` with their `source_kind`, 'table' or 'csv', in place of an earlier import.
+    Nothing is written if the table or any file lacks a column.
+
+    Args:
+        csv_files: a file or folder to import beside the table `deliveries`. Each file is read by its own header.
+        columns: our name for each column that the sources name differently.
+    """
+    sources = {"table": Tables(spark, data_dir, replace(DEFAULT_RUN, delivery_columns=columns)).deliveries}
+    if csv_files:
+        sources["csv"] = read_csv(spark, csv_files, RECEIVED_FILE, columns)
+    parts = (rows.select(F.lit(kind).alias("source_kind"), *RECEIVED_FILE.names) for kind, rows in sources.items())
+    imported = reduce(DataFrame.union, parts)
+    table = BatchTable(spark, f"{work_folder(spark, work_dir)}/imported_deliveries", imported.schema)
+    return table.write(imported, "full_import")
+
+
 def delivery_csv_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the CSV export lines into a typed table and a quarantine, and return the lines of both."""
     store = export_lines.ExportStore(spark, f"{work_folder(spark, work_dir)}/loaded_exports")
@@ -85,20 +112,18 @@ def delivery_csv_load(spark: SparkSession, data_dir: str, work_dir: str | None =
 def delivery_export_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert the CSV exports into the table `current_files`, which has one row per partner and file name.
 
-    The table is first built from the newest version of each file in the deliveries. The merge then adds
-    only the rows that it changes. Invalid lines and lines without a key go to `merge_quarantine`.
+    Each call first takes in the deliveries that are new since the last one, then the exports, and stores only
+    the rows that this changes. Invalid lines and lines without a key go to `merge_quarantine`.
     """
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    current = KeyedTable(spark, f"{folder}/current_files", merges.CURRENT_FILE, merges.FILE_KEYS)
-    if not current.commits():
-        delivered = merges.newest_versions(tables.deliveries, "loaded_at")
-        current.apply(delivered.withColumn("merge_action", F.lit(merges.UNCHANGED)))
+    current = merges.CurrentFiles(spark, f"{folder}/current_files")
+    current.merge_deliveries(tables.deliveries)
 
     # Stored lines are parsed once and have a known size, by which Spark can broadcast a small export.
     lines = materialize(export_lines.parse_export_lines(tables.export_lines))
     rejects = merges.unmergeable_lines(lines)
     BatchTable(spark, f"{folder}/merge_quarantine", rejects.schema).append_new(rejects, ["line_id"])
-    current.apply(merges.file_changes(current.read(), merges.newest_versions(lines, "line_id")))
+    current.merge_exports(lines)
     return current.read()
 
 
@@ -109,15 +134,17 @@ def freshness_state_merge(
     history_until: date = date(2026, 7, 1),
     until: date | None = None,
 ) -> DataFrame:
-    """Merge the rows loaded since the last call into the stored freshness of each branch, as one batch.
+    """Merge the rows stored since the last call into the stored freshness of each branch, as one batch.
+
+    Only the table's new files are read, whatever times their rows carry. If a file that was merged has been
+    rewritten or removed, the state is built anew, so it always equals the figures over all rows.
 
     The result can stand in for `branch_freshness` in the daily check. Its `last_change` says what the
     last batch did to each row.
 
     Args:
         history_until: the first call builds the state from the rows loaded before this day.
-        until: leave the rows loaded from this day on to a later call, for instance because that day's
-            loading has not finished.
+        until: leave the rows loaded from this day on to a later call.
     """
     deliveries = Tables(spark, data_dir).deliveries
     state = merges.FreshnessState(spark, f"{work_folder(spark, work_dir)}/freshness_state")

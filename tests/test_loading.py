@@ -1,7 +1,10 @@
 """What the loading and merging jobs store. All rows, broken ones too, are made up for the tests."""
 
+import gzip
+import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from duewatch.operators.lateness import check_units
@@ -9,13 +12,15 @@ from duewatch.params import DEFAULT_RUN
 from duewatch.plans import daily_check, daily_run, data_quality, dispatching, loading, trends
 from duewatch.sources.csv_files import read_csv, read_registry_sheet
 from duewatch.sources.export_lines import HEADER, ExportStore
-from duewatch.sources.schemas import RECEIVED_FILE, REGISTRY
-from duewatch.sources.store import RunTable
+from duewatch.sources.schemas import DELIVERIES, RECEIVED_FILE, REGISTRY
+from duewatch.sources.store import RunTable, read_stored
 from duewatch.sources.tables import Tables
 from tests.support import (
     add_rows,
     assert_same_rows,
+    at,
     delivery,
+    july,
     registry_of,
     stop_while_writing,
     stored_rows,
@@ -26,7 +31,7 @@ JULY_1 = date(2026, 7, 1)
 
 
 def export_lines(*texts):
-    return [{"line_id": at, "export_file": "e.csv", "raw_line": text} for at, text in enumerate(texts)]
+    return [{"line_id": id_, "export_file": "e.csv", "raw_line": text} for id_, text in enumerate(texts)]
 
 
 def test_setup_documents_the_table_and_can_be_repeated(spark, awkward_dir, tmp_path):
@@ -49,7 +54,7 @@ def test_reload_replaces_both_copies_and_keeps_every_character(spark, awkward_di
     assert [row.row_count for row in counts.collect()] == [3, 3]
     expected = Tables(spark, data_dir).deliveries.drop("loaded_at")
     assert_same_rows(spark.table("reload.files"), expected)
-    newest_csv = max(tmp_path.glob("work/received_files_csv/*"))
+    newest_csv = max(tmp_path.glob("work/received_files_csv/*/*"))
     assert_same_rows(read_csv(spark, str(newest_csv), RECEIVED_FILE), expected)
 
 
@@ -81,6 +86,46 @@ def test_sheet_columns_are_found_by_their_headings(spark, tmp_path):
         read_registry_sheet(spark, str(sheet), ";")
 
 
+def test_every_file_of_a_sheet_is_read_by_its_own_header(spark, tmp_path):
+    def write(name, position, headings):
+        cells = [str(position) if heading == "registry_pos" else heading.split()[0] for heading in headings]
+        (tmp_path / name).write_text(",".join(f'"{heading}"' for heading in headings) + "\n" + ",".join(cells))
+
+    write("first.csv", 1, REGISTRY.names)
+    write("second.csv", 2, ["a heading\non two lines", *reversed(REGISTRY.names)])
+    assert_same_rows(read_registry_sheet(spark, str(tmp_path)), [(place, *REGISTRY.names[1:]) for place in (1, 2)])
+    write("third.csv", 3, [name.replace("email_partner", "phone") for name in REGISTRY.names])
+    with pytest.raises(ValueError, match="third.csv lacks the required columns: email_partner$"):
+        read_registry_sheet(spark, str(tmp_path))
+
+
+def test_one_large_delivery_file_is_read_by_name_and_by_many_tasks(spark, tmp_path):
+    header = "partner_id,tax_id,file_date,invoice_date,line_count,file_name\n"
+    (tmp_path / "deliveries.csv").write_text(header + "A,007,2026-07-02,2026-07-01,5,a.csv\n" * 3000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    deliveries = Tables(session, f"text:{tmp_path}").deliveries
+    assert deliveries.rdd.getNumPartitions() >= 10
+    assert deliveries.collect() == [("A", "007", july(1), july(2), 5, "a.csv")] * 3000
+
+
+def test_import_maps_names_doubles_nothing_and_refuses_an_incomplete_file(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", deliveries=[delivery("A", JULY_1, file_name="")] * 2)
+    files, work, columns = tmp_path / "files", tmp_path / "work", {"cnpj": "tax_id"}
+    files.mkdir()
+    text = 'file_name,extra,line_count,file_date,invoice_date,CNPJ,partner_id\n"b,\n""x""",?,3,,2026-07-01,007, B\n'
+    (files / "b.csv.gz").write_bytes(gzip.compress(text.encode()))
+    expected = [("table", "A", None, None, JULY_1, None, "")] * 2 + [("csv", " B", "007", JULY_1, None, 3, 'b,\n"x"')]
+    for _ in range(2):
+        loading.import_deliveries(spark, data_dir, work, str(files), columns)
+        assert_same_rows(read_stored(spark, f"{work}/imported_deliveries"), expected)
+
+    (files / "c.csv").write_text(text.replace("CNPJ", "phone"))
+    with pytest.raises(ValueError, match=r"c.csv lacks the required columns: cnpj \(tax_id\)$"):
+        loading.import_deliveries(spark, data_dir, tmp_path / "refused", str(files), columns)
+    assert not (tmp_path / "refused").exists()
+
+
 def test_csv_load_quarantines_bad_lines_and_loads_each_line_once(spark, tmp_path):
     texts = [HEADER, 'A,007,"",2026-07-01,-3,"a ""b"", c"', 'A,7,,,1,"open', "A,7,,2026-02-30,x,f", "A,7,,, 1,f", ""]
     data_dir, work = write_tables(tmp_path / "tables", delivery_csv_lines=export_lines(*texts)), tmp_path / "work"
@@ -89,7 +134,7 @@ def test_csv_load_quarantines_bad_lines_and_loads_each_line_once(spark, tmp_path
     store = ExportStore(spark, f"{work}/loaded_exports")
     assert store.deliveries().collect() == [(1, "A", "007", None, JULY_1, -3, 'a "b", c')]
     reasons = zip((2, 3, 4), ("shape", "date", "count"))
-    assert_same_rows(store.quarantine(), [(at, "e.csv", texts[at], reason) for at, reason in reasons])
+    assert_same_rows(store.quarantine(), [(id_, "e.csv", texts[id_], reason) for id_, reason in reasons])
 
 
 def test_export_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
@@ -112,28 +157,61 @@ def test_export_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
 def test_freshness_state_takes_each_row_once_and_without_the_history(spark, tmp_path):
     work, july_2 = tmp_path / "work", date(2026, 7, 2)
     history = [delivery("A", date(2026, 6, 30), line_count=1), delivery("A", july_2, line_count=2)]
-    history_dir = write_tables(tmp_path / "history", deliveries=[*history, delivery("B", JULY_1)])
-    straggler = delivery("A", date(2026, 6, 1), line_count=4, loaded_at=datetime(2026, 7, 8))
-    recent_dir = write_tables(
-        tmp_path / "recent", deliveries=[history[1], straggler], partner_registry=registry_of("A")
+    data_dir = write_tables(
+        tmp_path / "the tables", deliveries=[*history, delivery("B", JULY_1)], partner_registry=registry_of("A")
     )
-
-    before = loading.freshness_state_merge(spark, history_dir, work)
-    held_back = loading.freshness_state_merge(spark, recent_dir, work, until=date(2026, 7, 8))
+    before = loading.freshness_state_merge(spark, data_dir, work)
+
+    # Blanked on purpose, with its size and time unchanged: reading the history again would fail.
+    (merged,) = tmp_path.glob("the tables/deliveries.parquet/*")
+    state_before = merged.stat()
+    merged.write_bytes(bytes(state_before.st_size))
+    os.utime(merged, ns=(state_before.st_atime_ns, state_before.st_mtime_ns))
+    add_rows(data_dir, "deliveries", [delivery("A", date(2026, 6, 1), line_count=4, loaded_at=datetime(2026, 7, 8))])
+    location = "catalog:history"
+    spark.sql(f"CREATE SCHEMA history LOCATION '{tmp_path}/schema'")
+    spark.catalog.createTable("history.deliveries", str(merged.parent), schema=DELIVERIES)
+
+    held_back = loading.freshness_state_merge(spark, location, work, until=date(2026, 7, 8))
     assert_same_rows(held_back.drop("last_change"), before.drop("last_change"))
     with stop_while_writing("freshness_state"):
-        loading.freshness_state_merge(spark, recent_dir, work)
+        loading.freshness_state_merge(spark, location, work)
     for _ in range(2):
-        state = loading.freshness_state_merge(spark, recent_dir, work)
+        state = loading.freshness_state_merge(spark, location, work)
         assert sorted(state.collect()) == [
             ("A", None, None, july_2, 7, 3, "updated"),
             ("B", None, None, JULY_1, None, 1, "unchanged"),
         ]
 
-    tables = Tables(spark, recent_dir)
+    tables = Tables(spark, data_dir)
     assert check_units(tables.registry, state, tables.exemptions, DEFAULT_RUN).first().days_late == 9
 
 
+@pytest.mark.parametrize("job", [loading.freshness_state_merge, loading.delivery_export_merge])
+def test_a_merge_in_steps_equals_a_fresh_one(spark, tmp_path, job):
+    def file(name, day, line_count, loaded_at, partner="A"):
+        return delivery(partner, july(day), file_name=name, line_count=line_count, loaded_at=loaded_at)
+
+    def merged_again():
+        stepwise = job(spark, data_dir, tmp_path / "work").drop("last_change").collect()
+        assert_same_rows(stepwise, job(spark, data_dir).drop("last_change"))
+        return stepwise
+
+    exports = export_lines("A,,,2026-07-03,5,exported", "A,,,2026-07-03,6,both")
+    first = [file("a", 1, 1, at(10)), file("gone", 1, 1, at(1), "Z")]
+    data_dir = write_tables(tmp_path / "tables", deliveries=first, delivery_csv_lines=exports)
+    results = [merged_again()]
+    equal_time, earlier_time, corrected = file("b", 14, 10, at(10)), file("a", 2, 90, at(2)), file("a", 1, 7, at(11))
+    for rows in ([equal_time, earlier_time], [corrected, file("exported", 3, 4, at(3)), file("both", 3, 6, at(3))]):
+        add_rows(data_dir, "deliveries", rows)
+        results.append(merged_again())
+
+    oldest = min(tmp_path.glob("tables/deliveries.parquet/*"))
+    pq.write_table(pq.read_table(oldest)[:1], oldest)
+    results.append(merged_again())
+    assert len(set(map(frozenset, results))) == 4
+
+
 def test_freshness_state_is_unchanged_if_nothing_was_loaded_after_its_history(spark, tmp_path):
     data_dir = write_tables(tmp_path, deliveries=[delivery("A", date(2026, 6, 30))])
     assert [row.last_change for row in loading.freshness_state_merge(spark, data_dir).collect()] == ["unchanged"]
@@ -151,7 +229,7 @@ def test_quarantine_names_the_rules_that_each_row_breaks(spark, tmp_path):
 def test_contact_edits_change_nothing_when_applied_to_their_own_result(spark, tmp_path):
     edit = {"edited_at": datetime(2026, 7, 1), "new_value": "new@firm.example"}
     targets = [("A", "email_partner"), ("A", "phone"), ("Z", "email_extra")]
-    edits = [{**edit, "edit_id": at, "partner_id": who, "field_name": field} for at, (who, field) in enumerate(targets)]
+    edits = [{**edit, "edit_id": no, "partner_id": who, "field_name": field} for no, (who, field) in enumerate(targets)]
     registry = registry_of("A", partner_name="Firm", email_extra="kept@firm.example")
     changed = []
     for turn in ("first", "second"):
@@ -184,7 +262,7 @@ def test_the_daily_run_and_the_trial_dispatch_work_from_plain_files(spark, tmp_p
     sheet = [names, *([partner if name == "partner_id" else "nan" for name in names] for partner in "AB")]
     files = {
         "partner_registry.csv": "\n".join(map(",".join, sheet)),
-        "deliveries.csv": "id,cnpj,nota,arquivo,linhas,nome\nB,007,,2026-07-01,5,b.csv\n",
+        "deliveries.csv": f"{HEADER}\nB,007,,2026-07-01,5,b.csv\n",
         "sla_exemptions.csv": "partner_id,agreed_days,reason\n",
         "payload_files/today.json": '[\n  {"to": "p@firm.example", "subject": "olá"}\n]',
     }
