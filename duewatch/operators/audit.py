@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duewatch.functions.clock import iso_time
-from duewatch.functions.columns import all_labels, first_label
-from duewatch.operators.dispatch import COUNTERS, ERROR_WORD, SENT, SIMULATED, log_counters
+from duewatch.functions.columns import all_labels, first_label, or_zero
+from duewatch.operators.dispatch import ERROR_WORD, SENT, SIMULATED, log_counters
 from duewatch.operators.runs import run_mode
 from duewatch.sources.schemas import BIGINT, TEXT, struct_of
 
-# A document is one row, and so many entries make it a few hundred megabytes.
-MAX_DOCUMENT_ENTRIES = 2_000_000
 IDS_PER_PAGE = 1000
 
 DOCUMENT_ENTRY = struct_of(
@@ -32,40 +28,63 @@ DOCUMENT = struct_of(
 )
 DOCUMENT_PAGE = struct_of(DOCUMENT, page_no=BIGINT)
 
+# The document of a daily run, whose entries say when they were logged.
+RUN_ENTRY = struct_of(partner_id=TEXT, to_addr=TEXT, cc_addr=TEXT, subject=TEXT, status=TEXT, logged_text=TEXT)
+RUN_DOCUMENT = struct_of(DOCUMENT[1:-1], details=T.ArrayType(RUN_ENTRY))
 
-def oversized_runs(queue: DataFrame, max_entries: int) -> list[int]:
-    """The runs with more notices than a document can hold; so there are few of them, whatever the volume."""
-    sizes = queue.groupBy("run_id").agg(F.count_distinct("notice_id").alias("notices"))
-    return [run.run_id for run in sizes.where(F.col("notices") > max_entries).collect()]
+_COUNTERS = ("total_payloads", "sent_count", "error_count")
 
 
-def documents(runs: DataFrame, log: DataFrame, oversized: Sequence[int]) -> DataFrame:
-    """One document for each scheduled run: its counters and its log entries in the order of their ids.
+def documents(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """One document for each scheduled run: its counters and all its log entries in the order of their ids.
 
-    The `oversized` runs get their counters and null for their entries, which belong in `document_pages`.
+    Entries are sorted and counted in pages, and a run meets in one row only in the last step. A run beyond the
+    two gigabytes that Spark allows a row fails the job; `document_pages` has no such limit.
     """
-    return _documents(runs, log, ~F.col("run_id").isin(list(oversized))).select(*DOCUMENT.names)
+    pages = document_pages(runs, log, IDS_PER_PAGE)
+    return pages.groupBy("run_id", "executed_at", "run_mode").agg(*_bound_together())
 
 
 def document_pages(runs: DataFrame, log: DataFrame, ids_per_page: int) -> DataFrame:
     """Each run's document cut into pages of at most `ids_per_page` entries, each with its own counters.
 
-    A page covers a fixed range of notice ids. So it needs no sort of the run, and a notice that is added
-    later changes only its own page. A run without notices has one empty page, whose number is null.
+    A page covers a fixed range of notice ids, so it needs no sort of the run. A run without notices has one
+    empty page, whose number is null.
     """
-    paged = log.withColumn("page_no", F.floor(F.col("notice_id").cast("decimal(20,0)") / ids_per_page).cast("long"))
-    return _documents(runs, paged, F.lit(True), "page_no").select(*DOCUMENT_PAGE.names)
+    entries = F.sort_array(F.collect_list(F.struct(*DOCUMENT_ENTRY.names))).alias("details")
+    bodies = log.groupBy("run_id", _page_of("notice_id", ids_per_page)).agg(*log_counters(), entries)
+    heading = {"executed_at": iso_time("started_at"), "run_mode": run_mode()}
+    pages = runs.join(bodies, "run_id", "left").fillna(0, _COUNTERS).withColumns(heading)
+    return pages.withColumn("details", F.coalesce("details", F.array())).select(*DOCUMENT_PAGE.names)
+
+
+def run_document(log: DataFrame, mode: str) -> DataFrame:
+    """The one document of a daily run, also of an empty one, with the log's entries by their `registry_pos`."""
+    entry = F.struct("registry_pos", "notice_id", F.struct(*RUN_ENTRY.names).alias("entry"))
+    pages = (
+        log.withColumn("logged_text", iso_time("logged_at"))
+        .groupBy(_page_of("registry_pos", IDS_PER_PAGE))
+        .agg(*log_counters(), F.sort_array(F.collect_list(entry))["entry"].alias("details"))
+    )
+    heading = {"executed_at": iso_time(F.localtimestamp()), "run_mode": F.lit(mode)}
+    return pages.agg(*_bound_together()).withColumns(heading).select(*RUN_DOCUMENT.names)
+
+
+def run_report(document: DataFrame) -> DataFrame:
+    """The entries of a `run_document`, numbered from 1 and flagged, each with the document's mode and counters."""
+    entries = document.select("run_mode", *_COUNTERS, F.posexplode("details").alias("place", "entry"))
+    numbered = entries.select((F.col("place").cast("long") + 1).alias("entry_pos"), "entry.*", "run_mode", *_COUNTERS)
+    return numbered.select("entry_pos", *RUN_ENTRY.names[:-1], report_flag(), "run_mode", *_COUNTERS)
+
 
+def _page_of(number: str, per_page: int) -> Column:
+    return F.floor(F.col(number).cast("decimal(20,0)") / per_page).cast("long").alias("page_no")
 
-def _documents(runs: DataFrame, log: DataFrame, lists_entries: Column, *page_keys: str) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.when(lists_entries, F.struct(*DOCUMENT_ENTRY.names)))).alias("details")
-    bodies = log.groupBy("run_id", *page_keys).agg(*log_counters(), entries)
-    heading = {
-        "executed_at": iso_time("started_at"),
-        "run_mode": run_mode(),
-        "details": F.when(lists_entries, F.coalesce("details", F.array())),
-    }
-    return runs.join(bodies, "run_id", "left").fillna(0, COUNTERS).withColumns(heading)
+
+def _bound_together() -> list[Column]:
+    """The aggregates that make one document of pages."""
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "details")))
+    return [*(or_zero(F.sum(name)).alias(name) for name in _COUNTERS), F.flatten(in_order["details"]).alias("details")]
 
 
 def archived_entries(audit_logs: DataFrame) -> DataFrame:
@@ -74,9 +93,14 @@ def archived_entries(audit_logs: DataFrame) -> DataFrame:
     return entries.select("log_id", (F.col("place") + 1).alias("entry_pos"), "run_mode", "entry.*")
 
 
-def report_lines(log: DataFrame, *leading: str) -> DataFrame:
-    """Log rows as the dispatch report shows them, flagged 'ERRO' if their status reports an error."""
+def report_flag() -> Column:
+    """`flag`: 'ERRO' if the status reports an error, and 'OK' for any other status."""
     status = F.col("status")
+    return first_label({"ERRO": status.contains(ERROR_WORD), "OK": status.isNotNull()}).alias("flag")
+
+
+def report_lines(log: DataFrame, *leading: str) -> DataFrame:
+    """Log rows as the dispatch report shows them."""
     return log.select(
         *leading,
         "partner_id",
@@ -84,7 +108,7 @@ def report_lines(log: DataFrame, *leading: str) -> DataFrame:
         F.nullif("cc_addr", F.lit("")).alias("cc_addr"),
         "subject",
         "status",
-        first_label({"ERRO": status.contains(ERROR_WORD), "OK": status.isNotNull()}).alias("flag"),
+        report_flag(),
         iso_time("logged_at").alias("logged_text"),
     )
 

@@ -21,7 +21,7 @@ ERROR_PREFIX = f"{ERROR_WORD}: "
 NO_ANSWER = "sem resposta"
 UNKNOWN_PARTNER = "???"
 
-RESEND = "resend"
+RESEND, POST = "resend", "post"
 COUNTERS = ("total_payloads", "sent_count", "error_count", "pending_count")
 
 _LOG_FIELDS = struct_of(
@@ -72,15 +72,16 @@ def notice_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def outcome_status() -> Column:
+    """The status of a notice that has been joined to its row of `notice_outcomes`, if it has one."""
+    failure = F.when(F.col("attempts").isNotNull(), F.concat(F.lit(ERROR_PREFIX), "last_error"))
+    return F.when(F.col("got_through"), SENT).otherwise(failure.otherwise(PENDING))
+
+
 def dispatch_log(notices: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per notice with its recipients and status. The notices must carry a `simulate` flag."""
     entries = distinct_notices(notices, "run_id", "partner_id", "to_addr", "cc_addr", "subject", "simulate")
-    status = (
-        F.when(F.col("simulate"), SIMULATED)
-        .when(F.col("got_through"), SENT)
-        .when(F.col("attempts").isNotNull(), F.concat(F.lit(ERROR_PREFIX), "last_error"))
-        .otherwise(PENDING)
-    )
+    status = F.when(F.col("simulate"), SIMULATED).otherwise(outcome_status())
     return with_log_defaults(entries.join(notice_outcomes(responses), "notice_id", "left")).select(
         "notice_id",
         "run_id",
@@ -94,6 +95,28 @@ def dispatch_log(notices: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def run_digests(runs: DataFrame, queue: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each run that is scheduled or has notices, a `digest` of all that its log and its audit are made from.
+
+    Only ids and hashes are shuffled.
+    """
+    entry = F.xxhash64(F.to_json(F.struct("notice_id", "meta.partner_id", "to_addr", "cc_addr", "subject")))
+    answer = F.xxhash64("response_id", "responded_at", "http_status", "error_text").cast("decimal(20,0)")
+    answers = responses.groupBy("notice_id").agg(F.sum(answer).alias("answers"))
+    notices = queue.select("notice_id", "run_id", entry.alias("entry")).dropDuplicates(["notice_id"])
+    parts = notices.join(answers, "notice_id", "left").select("run_id", F.xxhash64("entry", "answers").alias("part"))
+    headings = runs.select("run_id", F.xxhash64("run_date", "started_at", "simulate"))
+    return parts.union(headings).groupBy("run_id").agg(F.bit_xor("part").alias("digest"))
+
+
+def with_handling(queue: DataFrame, runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each notice once, with its `handling`: 'post', or the first reason why it must not go to the endpoint."""
+    sent = responses.where(succeeded()).select("notice_id", F.lit(True).alias("was_sent")).distinct()
+    notices = with_simulate_flag(queue, runs).dropDuplicates(["notice_id"]).join(sent, "notice_id", "left")
+    reasons = {"simulated_run": F.col("simulate"), "already_sent": F.col("was_sent"), "unsendable": ~is_sendable()}
+    return notices.withColumn("handling", first_label(reasons, POST)).drop("simulate", "was_sent")
+
+
 def with_log_time(log: DataFrame) -> DataFrame:
     """Add `logged_at`: when the endpoint last answered for the notice, or now if it never did."""
     return log.withColumn("logged_at", F.coalesce("last_response_at", F.localtimestamp()))
@@ -183,6 +206,43 @@ def next_actions(queue: DataFrame, responses: DataFrame, runs: DataFrame, delive
     )
 
 
+def run_timings(
+    runs: DataFrame, queue: DataFrame, responses: DataFrame, promised_seconds: int, timeout_ms: int
+) -> DataFrame:
+    """For each run that was not simulated: how much of its mail was out in time, and how long the calls took."""
+    real_runs = runs.where(~is_true("simulate")).select("run_id", "started_at")
+    notices = lookup_join(distinct_notices(queue, "run_id"), real_runs, "run_id", "inner")
+    sends = responses.where(succeeded()).groupBy("notice_id").agg(F.min("responded_at").alias("sent_at"))
+    deadline = F.col("started_at") + F.make_dt_interval(secs=F.lit(promised_seconds))
+    punctuality = notices.join(sends, "notice_id", "left").groupBy("run_id").agg(
+        F.count("*").alias("notices"),
+        F.count_if(F.col("sent_at") <= deadline).alias("sent_in_time"),
+        F.max("sent_at").alias("last_sent_at"),
+    )
+
+    ms, count = F.col("ms"), F.col("count")
+    length = F.when(F.col("elapsed_ms") >= 0, F.col("elapsed_ms")).alias("ms")
+    calls = responses.select("response_id", "notice_id", length).distinct()
+    calls = salted_join(calls, notices, "notice_id", "inner", heavy_keys("notice_id", responses))
+    # The percentiles are read off the number of calls of each length, so the window does not grow with the calls.
+    run, timed = Window.partitionBy("run_id"), F.sum(F.when(ms.isNotNull(), count))
+    lengths = calls.groupBy("run_id", "ms").count()
+    lengths = lengths.withColumns({"so_far": timed.over(run.orderBy("ms")), "timed": timed.over(run)})
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("timed") * percent, ms))
+
+    speed = lengths.groupBy("run_id").agg(
+        F.sum(count).alias("calls"),
+        F.sum(ms * count).alias("total_ms"),
+        percentile(50).alias("median_ms"),
+        percentile(95).alias("p95_ms"),
+        F.sum(F.when(ms >= timeout_ms, count)).alias("timeouts"),
+    )
+    report = real_runs.select("run_id").join(punctuality, "run_id", "left").join(speed, "run_id", "left")
+    return report.fillna(0, ["notices", "sent_in_time", "calls", "total_ms", "timeouts"])
+
+
 def outages(
     responses: DataFrame, slot_minutes: int = 10, failed_percent: int = 80, min_failures: int = 3
 ) -> DataFrame:

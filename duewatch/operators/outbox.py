@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duewatch.functions.columns import one_of
 from duewatch.operators.dispatch import dispatch_log, is_sendable, succeeded, with_log_time
 from duewatch.operators.notices import distinct_notices
 from duewatch.sources.json_files import message_json
 from duewatch.sources.schemas import BIGINT, INT, TABLES, TEXT, struct_of
+from duewatch.sources.small_frames import no_rows
 from duewatch.sources.store import BatchTable
 from duewatch.sources.webhook import Endpoint, post_messages
-from duewatch.sources.workspace import materialize
+from duewatch.sources.workspace import matching_paths, materialize
 
-MESSAGES_PER_WAVE = 10_000
+MESSAGES_PER_TASK = 1000
+
+# With this, a task's file appears as soon as the task has finished, and stays if the job fails later.
+_KEEP_FINISHED_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def messages(notices: DataFrame) -> DataFrame:
@@ -37,45 +43,57 @@ class Outbox:
         self.queued = BatchTable(spark, f"{folder}/outbox", struct_of(notice, prior_attempts=INT, message=TEXT))
         self.set_aside = BatchTable(spark, f"{folder}/unsendable_notices", struct_of(notice, reason=TEXT))
 
-    def queue(self, notices: DataFrame) -> None:
-        """Queue notices for their first attempt, and set aside those without recipient or subject."""
-        self.queued.append_new(messages(notices).withColumn("prior_attempts", F.lit(0)), ["notice_id"])
+    def queue(self, notices: DataFrame, run_ids: Sequence[int] = ()) -> None:
+        """Queue notices for their first attempt, and set aside those without recipient or subject.
+
+        If `run_ids` lists the notices' runs, they are compared only with the stored rows of those.
+        """
+        among = one_of("run_id", run_ids) if run_ids else None
+        self.queued.append_new(messages(notices).withColumn("prior_attempts", F.lit(0)), ["notice_id"], among)
         reason = F.when(F.col("to_addr").isNull(), "no_recipient").otherwise("no_subject").alias("reason")
         unsendable = notices.where(~is_sendable()).select("notice_id", "run_id", reason).distinct()
-        self.set_aside.append_new(unsendable, ["notice_id"])
+        self.set_aside.append_new(unsendable, ["notice_id"], among)
 
     def queue_again(self, notices: DataFrame, attempts: DataFrame) -> None:
         """Queue those of the notices for which `attempts` has a row with the number of `prior_attempts`."""
         self.queued.append_new(messages(notices).join(attempts, "notice_id"), ["notice_id", "prior_attempts"])
 
+    def read(self) -> DataFrame:
+        """The message of each notice that was ever queued, once."""
+        queued, is_first = self.queued.read(), F.col("prior_attempts") == 0
+        firsts, repeats = (queued.where(kind).drop("prior_attempts") for kind in (is_first, ~is_first))
+        return firsts.unionByName(repeats.distinct().join(firsts.select("notice_id"), "notice_id", "left_anti"))
+
 
 class Sender:
-    """Posts messages to the mail endpoint and keeps a table of its answers."""
+    """Posts messages to the mail endpoint and keeps its answers in a Parquet folder."""
 
     def __init__(self, spark: SparkSession, path: str, notice_id_type: T.DataType = BIGINT) -> None:
         types = {field.name: field.dataType for field in TABLES["dispatch_responses"]}
-        self.responses = BatchTable(spark, path, struct_of(**{**types, "notice_id": notice_id_type}))
+        self._spark, self._path = spark, path
+        self._schema = struct_of(**{**types, "notice_id": notice_id_type})
+
+    def responses(self) -> DataFrame:
+        """All answers so far."""
+        if not matching_paths(self._spark, self._path):
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._path)
 
     def send_and_log(self, notices: DataFrame, endpoint: Endpoint | None) -> DataFrame:
         """`send` the sendable notices and return their log. Without an endpoint they are only simulated."""
         if endpoint:
             self.send(messages(notices), endpoint)
-        responses = self.responses.read() if endpoint else self.responses.read().limit(0)
+        responses = self.responses() if endpoint else no_rows(self._spark, self._schema)
         entries = notices.where(is_sendable()).withColumn("simulate", F.lit(endpoint is None))
         return with_log_time(dispatch_log(entries, responses))
 
-    def send(self, outgoing: DataFrame, endpoint: Endpoint, messages_per_wave: int = MESSAGES_PER_WAVE) -> None:
+    def send(self, outgoing: DataFrame, endpoint: Endpoint, messages_per_task: int = MESSAGES_PER_TASK) -> None:
         """Post, once each, the messages that have not got through in an earlier call.
 
-        They go out in waves, and each wave's answers are stored before the next wave starts. After a
-        stop, only the wave that was under way can be posted twice.
+        This is one pass of small tasks, each of which stores its answers as it ends. After a stop, only the
+        messages of the tasks that were under way can be posted twice.
         """
-        delivered = self.responses.read().where(succeeded())
-        pending = materialize(outgoing.join(delivered, "notice_id", "left_anti"))
-        waves = ceil(pending.count() / messages_per_wave)
-        pending = pending.withColumn("wave", F.pmod(F.xxhash64("notice_id"), max(waves, 1)))
-        if waves > 1:
-            # Sorted files let each wave skip the others' rows.
-            pending = materialize(pending.orderBy("wave"))
-        for wave in range(waves):
-            self.responses.write(post_messages(pending.where(F.col("wave") == wave), endpoint))
+        pending = materialize(outgoing.join(self.responses().where(succeeded()), "notice_id", "left_anti"))
+        if count := pending.count():
+            answers = post_messages(pending, endpoint, max(endpoint.senders, ceil(count / messages_per_task)))
+            answers.write.options(**_KEEP_FINISHED_TASKS).parquet(self._path, mode="append")

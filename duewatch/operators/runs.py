@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.business_days import subtract_weekdays
 from duewatch.functions.clock import display_date, display_time
-from duewatch.functions.columns import first_label, is_true
+from duewatch.functions.columns import first_label, is_true, one_of
 from duewatch.params import MAX_SLA_DAYS, REAL_RUN, SEND_MODES, SIMULATED_RUN, TEST_MODE
 
 
 def of_runs(rows: DataFrame, run_ids: Sequence[int]) -> DataFrame:
     """The rows of the named runs, or all rows if none is named."""
-    return rows.where(F.col("run_id").isin(list(run_ids))) if run_ids else rows
+    return rows.where(one_of("run_id", run_ids)) if run_ids else rows
 
 
 def run_mode() -> Column:

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.operators import audit, dispatch, notices, trial
+from duewatch.functions.columns import one_of
+from duewatch.operators import audit, dispatch, notices, saved_files
 from duewatch.operators.outbox import Outbox, Sender
 from duewatch.operators.runs import of_runs
-from duewatch.sources.json_files import AuditFiles, NoticeFiles, unpack_payloads
-from duewatch.sources.schemas import TABLES
-from duewatch.sources.store import BatchTable, KeyedTable, by_run
+from duewatch.params import REAL_RUN, SIMULATED_RUN
+from duewatch.scale.skew import shuffle_partitions
+from duewatch.sources.json_files import AuditFiles, JsonFiles, read_payload_files, unpack_payloads
+from duewatch.sources.schemas import TABLES, TEXT
+from duewatch.sources.store import BatchTable, ChangedRuns, KeyedTable, RunTable, changed_runs
 from duewatch.sources.tables import Tables
-from duewatch.sources.webhook import URL_VARIABLE, Endpoint
-from duewatch.sources.workspace import cached, work_folder
+from duewatch.sources.webhook import STAND_IN, Endpoint, real_endpoint
+from duewatch.sources.workspace import cached, input_paths, materialize, work_folder
 
-_logger = logging.getLogger(__name__)
+# A run's log is written by one task for every so many notice ids.
+_IDS_PER_LOG_FILE = 1_000_000
 
 
 def notice_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +32,7 @@ def notice_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notice_json_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export the queue as JSON notice files and return it as the dispatch step reads it from them."""
-    files = NoticeFiles(spark, f"{work_folder(spark, work_dir)}/queue_export", TABLES["notice_queue"])
+    files = JsonFiles(spark, f"{work_folder(spark, work_dir)}/queue_export", TABLES["notice_queue"])
     saved = files.save(Tables(spark, data_dir).notices.distinct(), "queue")
     message = ("to_addr", "cc_addr", "subject", "body", "importance")
     return saved.select("notice_id", "run_id", *message, F.col("meta").isNotNull().alias("has_meta"), "meta.*")
@@ -41,7 +45,7 @@ def dispatch_outbox(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     outbox = Outbox(spark, work_folder(spark, work_dir))
     outbox.queue(Tables(spark, data_dir).notices)
-    return outbox.queued.read().drop("prior_attempts")
+    return outbox.read()
 
 
 def webhook_dispatch(
@@ -50,30 +54,42 @@ def webhook_dispatch(
     work_dir: str | None = None,
     endpoint: Endpoint | None = None,
     run_ids: Sequence[int] = (),
+    send: bool = False,
 ) -> DataFrame:
-    """Post the queue's messages to the mail endpoint, and store and return the log of how each one fared.
+    """Post the queue's unsent messages to the mail endpoint, and store and return how every notice was handled.
 
-    A failed call is logged and does not stop the others. Calling the job again with the same `work_dir`
-    posts only what has not got through. It knows nothing of the schedule or of what others have sent.
+    Notices of simulated runs, those that got through before and those without recipient or subject are logged with
+    that reason and no status. A failed call is logged and does not stop the others. Calling the job again with
+    the same `work_dir` posts only what has not got through.
 
     Args:
-        endpoint: by default the one in `WEBHOOK_URL`. Without any, nothing is posted and the log says
-            'simulado'.
-        run_ids: the runs whose notices to post; by default all.
+        endpoint: by default the one in `WEBHOOK_URL`.
+        run_ids: the runs whose notices to handle; by default all.
+        send: really post, which needs an endpoint and a `work_dir`. Otherwise the status is 'simulado'.
     """
-    endpoint = endpoint or Endpoint.from_environment()
-    if endpoint is None:
-        _logger.warning("%s is not set, so no message is posted", URL_VARIABLE)
-    queue, folder = of_runs(Tables(spark, data_dir).notices, run_ids), work_folder(spark, work_dir)
-    log = Sender(spark, f"{folder}/webhook_responses").send_and_log(queue, endpoint)
-    return BatchTable(spark, f"{folder}/webhook_log", log.schema).write(log)
+    endpoint = real_endpoint(endpoint, work_dir) if send else None
+    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
+    handled = materialize(dispatch.with_handling(of_runs(tables.notices, run_ids), tables.runs, tables.responses))
+    goes_out = F.col("handling") == dispatch.POST
+    posted = Sender(spark, f"{folder}/webhook_responses").send_and_log(handled.where(goes_out), endpoint)
+
+    entry = ("notice_id", "run_id", "partner_id", "to_addr", "cc_addr", "subject", "handling")
+    held_back = dispatch.with_log_defaults(notices.with_partner_id(handled.where(~goes_out))).select(*entry)
+    log = held_back.unionByName(posted.withColumn("handling", F.lit(dispatch.POST)), allowMissingColumns=True)
+    stored = BatchTable(spark, f"{folder}/webhook_log", log.schema).write(dispatch.with_log_time(log))
+    return stored.select(*entry, "status")
 
 
-def simulated_dispatch_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def simulated_dispatch_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, saved_run: str | None = None
+) -> DataFrame:
     """Rehearse the dispatch of saved notice files: log and audit every notice, but call no endpoint.
 
     Unreadable files and elements without recipient or subject go to `trial_quarantine`, the others to
     `trial_log`. Each readable file gets a record in `trial_audit`, also if it is empty.
+
+    Args:
+        saved_run: take the notices that this run, such as 20260715-Teste, saved in `work_dir`, not `payload_files`.
     """
     folder = work_folder(spark, work_dir)
 
@@ -82,10 +98,45 @@ def simulated_dispatch_run(spark: SparkSession, data_dir: str, work_dir: str | N
         table.append_new(rows, keys)
         return table.read()
 
-    with cached(unpack_payloads(Tables(spark, data_dir).payload_files)) as payloads:
-        store("trial_quarantine", trial.quarantined(payloads), trial.PAYLOAD_KEYS)
-        log = store("trial_log", trial.log_entries(payloads), trial.PAYLOAD_KEYS)
-        store("trial_audit", trial.audit_records(payloads), ["file_id"])
+    with cached(_saved_payloads(spark, data_dir, folder, saved_run).drop("body", "message")) as payloads:
+        entries = saved_files.trial_log(payloads)
+        store("trial_quarantine", saved_files.quarantined(payloads), saved_files.PAYLOAD_KEYS)
+        log = store("trial_log", entries, saved_files.PAYLOAD_KEYS)
+        store("trial_audit", saved_files.audit_records(payloads, entries, SIMULATED_RUN), ["file_id"])
+    return log.drop("logged_at")
+
+
+def saved_notice_send(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    saved_run: str | None = None,
+    endpoint: Endpoint | None = None,
+    send: bool = False,
+) -> DataFrame:
+    """Post each message of the saved notice files as it was saved, less its metadata, and return the log.
+
+    Stores `quarantine`, `log` and, for each readable file, a record in `audit`. A failure stops nothing, and a
+    second call with the same `work_dir` posts only what has not got through.
+
+    Args:
+        saved_run: take the notices that this run, such as 20260715-Teste, saved in `work_dir`, not `payload_files`.
+        endpoint: by default the one in `WEBHOOK_URL`.
+        send: really post, and keep the tables in `saved_send`. Otherwise a stand-in without a network answers,
+            which refuses messages without a body, and the tables go to `saved_send_stand_in`.
+    """
+    endpoint = real_endpoint(endpoint, work_dir) if send else STAND_IN
+    folder = work_folder(spark, work_dir)
+    outputs = f"{folder}/saved_send" if send else f"{folder}/saved_send_stand_in"
+
+    def upsert(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        KeyedTable(spark, f"{outputs}/{name}", rows.schema, keys).apply(rows)
+
+    payloads = materialize(_saved_payloads(spark, data_dir, folder, saved_run))
+    upsert("quarantine", saved_files.quarantined(payloads), saved_files.PAYLOAD_KEYS)
+    log = materialize(saved_files.post_and_log(payloads, Sender(spark, f"{outputs}/responses", TEXT), endpoint))
+    upsert("log", log.drop("body"), saved_files.PAYLOAD_KEYS)
+    upsert("audit", saved_files.audit_records(payloads, log, REAL_RUN), ["file_id"])
     return log.drop("logged_at")
 
 
@@ -93,22 +144,16 @@ def production_dispatch_run(spark: SparkSession, data_dir: str, work_dir: str |
     """Queue the notices of real runs for the mail sender, and turn its answers into the log and the audit.
 
     Stores `outbox`, `dispatch_log` (partitioned by run), each run's counters in `dispatch_audit` and the
-    notices that have failed so far in `dispatch_failures`. Returns the stored log.
+    notices that have failed so far in `dispatch_failures`. Returns the stored log. A later call works only on
+    the runs that have new notices or answers.
     """
     tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    queue = dispatch.with_simulate_flag(tables.notices, tables.runs)
-    Outbox(spark, folder).queue(queue.where(~F.col("simulate")))
-
-    logs = KeyedTable(spark, f"{folder}/dispatch_log", dispatch.QUEUE_LOG, ["notice_id"], **by_run("notice_id"))
-    logs.merge(dispatch.dispatch_log(queue, tables.responses))
-    log = logs.read()
-
-    scheduled_or_queued = tables.runs.join(tables.notices.select("run_id").distinct(), "run_id", "full")
-    totals = dispatch.run_totals(scheduled_or_queued, log)
-    KeyedTable(spark, f"{folder}/dispatch_audit", totals.schema, ["run_id"]).merge(totals)
-    failures = dispatch.logged_failures(log)
-    BatchTable(spark, f"{folder}/dispatch_failures", failures.schema).write(failures, "open")
-    return log
+    logs = RunTable(spark, f"{folder}/dispatch_log", dispatch.QUEUE_LOG)
+    digests = dispatch.run_digests(tables.runs, tables.notices, tables.responses)
+    with changed_runs(digests, f"{folder}/dispatch_log/digests") as changed:
+        if changed.ids:
+            _dispatch_runs(spark, tables, changed, logs, folder)
+    return logs.read()
 
 
 def dispatch_resume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -151,22 +196,22 @@ def endpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.outages(Tables(spark, data_dir).responses)
 
 
-def audit_record(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_entries: int = audit.MAX_DOCUMENT_ENTRIES
+def run_timing_report(
+    spark: SparkSession, data_dir: str, promised_seconds: int = 300, timeout_ms: int = 30_000
 ) -> DataFrame:
-    """Save each run's counters and log entries as one nested JSON document, and return the saved documents.
+    """Show for each real run how much mail was out within five minutes, and how slow the endpoint was."""
+    tables = Tables(spark, data_dir)
+    return dispatch.run_timings(tables.runs, tables.notices, tables.responses, promised_seconds, timeout_ms)
+
+
+def audit_record(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Save each run's counters and all its log entries as one nested JSON document, and return the saved documents.
 
-    A run with more than `max_entries` notices does not fit in a row. Its entries are saved by
-    `audit_record_pages` instead, and its document has null in their place.
+    A later call builds only the documents of runs that have changed. A run too large for one row fails the job;
+    `audit_record_pages` takes runs of any size.
     """
-    tables, folder = Tables(spark, data_dir), work_folder(spark, work_dir)
-    oversized = audit.oversized_runs(tables.notices, max_entries)
-    if oversized:
-        _logger.warning("the entries of the runs %s are saved as pages in %s", oversized, folder)
-        audit_record_pages(spark, data_dir, folder, run_ids=oversized)
-    files = AuditFiles(spark, f"{folder}/audit_documents", audit.DOCUMENT)
-    files.save(audit.documents(tables.runs, _queue_log(tables), oversized))
-    return files.read()
+    path = f"{work_folder(spark, work_dir)}/audit_documents"
+    return _updated(AuditFiles(spark, path, audit.DOCUMENT), path, Tables(spark, data_dir), audit.documents)
 
 
 def audit_record_pages(
@@ -177,11 +222,10 @@ def audit_record_pages(
     run_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Save the audit documents of all runs, or of those in `run_ids`, in pages of a bounded size."""
-    tables = Tables(spark, data_dir)
     path = f"{work_folder(spark, work_dir)}/audit_pages_of_{ids_per_page}"
     files = AuditFiles(spark, path, audit.DOCUMENT_PAGE, "page_no")
-    files.save(audit.document_pages(of_runs(tables.runs, run_ids), _queue_log(tables), ids_per_page))
-    return files.read()
+    build = partial(audit.document_pages, ids_per_page=ids_per_page)
+    return _updated(files, path, Tables(spark, data_dir), build, run_ids)
 
 
 def audit_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,5 +239,47 @@ def audit_counter_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.wrong_counters(Tables(spark, data_dir).audit_logs)
 
 
-def _queue_log(tables: Tables) -> DataFrame:
-    return dispatch.dispatch_log(dispatch.with_simulate_flag(tables.notices, tables.runs), tables.responses)
+def _queue_log(tables: Tables, run_ids: Sequence[int] = ()) -> DataFrame:
+    queue = dispatch.with_simulate_flag(of_runs(tables.notices, run_ids), tables.runs)
+    return dispatch.dispatch_log(queue, tables.responses)
+
+
+def _saved_payloads(spark: SparkSession, data_dir: str, folder: str, saved_run: str | None) -> DataFrame:
+    if saved_run is None:
+        return unpack_payloads(Tables(spark, data_dir).payload_files)
+    paths = input_paths(JsonFiles(spark, f"{folder}/notices", notices.COMPOSED_NOTICE).read(saved_run))
+    if not paths:
+        raise ValueError(f"the run {saved_run} has saved no notices in {folder}")
+    return unpack_payloads(read_payload_files(spark, paths))
+
+
+def _dispatch_runs(spark: SparkSession, tables: Tables, runs: ChangedRuns, logs: RunTable, folder: str) -> None:
+    """Bring the outputs of these runs up to date. A logged notice that has left the queue stays in the log."""
+    queue = dispatch.with_simulate_flag(of_runs(tables.notices, runs.ids), tables.runs)
+    Outbox(spark, folder).queue(queue.where(~F.col("simulate")), runs.ids)
+
+    departed = logs.read_runs(runs.ids).join(queue.select("notice_id").distinct(), "notice_id", "left_anti")
+    entries = dispatch.dispatch_log(queue, tables.responses).unionByName(departed)
+    files = ("run_id", F.floor(F.col("notice_id") / _IDS_PER_LOG_FILE))
+    log = logs.replace(runs.frame, entries.repartition(shuffle_partitions(entries), *files))
+
+    totals = dispatch.run_totals(runs.frame.join(tables.runs, "run_id", "left"), log)
+    KeyedTable(spark, f"{folder}/dispatch_audit", totals.schema, ["run_id"]).apply(totals)
+    failed = dispatch.logged_failures(log)
+    failures = BatchTable(spark, f"{folder}/dispatch_failures", failed.schema)
+    failures.write(failures.read().where(~one_of("run_id", runs.ids)).union(failed), "open")
+
+
+def _updated(
+    files: AuditFiles,
+    path: str,
+    tables: Tables,
+    build: Callable[[DataFrame, DataFrame], DataFrame],
+    run_ids: Sequence[int] = (),
+) -> DataFrame:
+    """The saved documents, after those of the runs that have changed are built anew from their runs and their log."""
+    digests = of_runs(dispatch.run_digests(tables.runs, tables.notices, tables.responses), run_ids)
+    with changed_runs(digests.join(tables.runs, "run_id", "left_semi"), f"{path}/digests") as changed:
+        if changed.ids:
+            files.save(changed.frame, build(of_runs(tables.runs, changed.ids), _queue_log(tables, changed.ids)))
+    return files.read()

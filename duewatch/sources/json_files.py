@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duewatch.functions.columns import is_true
-from duewatch.sources.schemas import TEXT, struct_of
-from duewatch.sources.store import JSON_LINES, BatchTable, KeyedTable, by_run
+from duewatch.sources.schemas import NOTICE_CONTENT, TEXT, struct_of
+from duewatch.sources.store import JSON_LINES, BatchTable, FileFormat, RunTable
 
 # The JSON key of each column or nested field whose key differs from its name.
 JSON_KEYS = {
@@ -25,10 +27,14 @@ JSON_KEYS = {
     "sent_count": "enviados",
     "error_count": "erros",
     "details": "detalhes",
+    "logged_text": "timestamp",
 }
 
+# A dispatch reads a saved file as one row, so the files are kept small.
+_SMALL_JSON_FILES = FileFormat(JSON_LINES.name, {**JSON_LINES.options, "maxRecordsPerFile": "10000"})
+
 # The metadata is kept as raw JSON here, so that a wrong type in it cannot make a whole file unreadable.
-_PAYLOAD = struct_of(to=TEXT, cc=TEXT, subject=TEXT, _metadata=TEXT)
+_PAYLOAD = struct_of(to=TEXT, cc=TEXT, subject=TEXT, body=TEXT, _metadata=TEXT)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -54,53 +60,58 @@ def message_json() -> Column:
     return F.to_json(message, {"ignoreNullFields": "false"})
 
 
-class NoticeFiles:
-    """Notices as UTF-8 JSON lines with explicit nulls, the metadata nested under `_metadata`."""
+class JsonFiles:
+    """Labelled sets of notices or documents as UTF-8 JSON lines, with explicit nulls and the keys of `JSON_KEYS`."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
         self._schema = schema
         self._file_schema = _with_json_keys(schema)
-        self._table = BatchTable(spark, path, self._file_schema, file_format=JSON_LINES)
+        self._table = BatchTable(spark, path, self._file_schema, file_format=_SMALL_JSON_FILES)
 
-    def save(self, notices: DataFrame, label: str, replace: bool = True) -> DataFrame:
-        """Save a set of notices beside the other sets, and read it back.
+    def save(self, rows: DataFrame, label: str, replace: bool = True) -> DataFrame:
+        """Save a set beside the other sets, and read it back.
 
         If a set with this label is there already, `replace` says whether the new one takes its place.
         """
         write = self._table.write if replace else self._table.write_once
-        saved = write(_renamed(notices, self._schema, self._file_schema), label)
+        saved = write(_renamed(rows, self._schema, self._file_schema), label)
         return _renamed(saved, self._file_schema, self._schema)
 
     def read(self, label: str | None = None) -> DataFrame:
-        """The set of notices with this label, or all sets."""
+        """The set with this label, or all sets."""
         return _renamed(self._table.read(label), self._file_schema, self._schema)
 
 
 class AuditFiles:
-    """Nested audit documents as JSON, in one folder for each run."""
+    """Nested audit documents as JSON, in one folder for each run. Only documents with `page_keys` are shuffled."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, *page_keys: str) -> None:
         self._schema = schema
         self._file_schema = _with_json_keys(schema)
-        self._table = KeyedTable(
-            spark, path, self._file_schema, ["run_id", *page_keys], file_format=JSON_LINES, **by_run(*page_keys)
-        )
+        self._table = RunTable(spark, path, self._file_schema, page_keys, JSON_LINES)
 
-    def save(self, documents: DataFrame) -> None:
-        """Save new and changed documents; those of other runs stay."""
-        self._table.merge(_renamed(documents, self._schema, self._file_schema))
+    def save(self, runs: DataFrame, documents: DataFrame) -> None:
+        """Replace the documents of these runs; those of other runs stay."""
+        self._table.replace(runs, _renamed(documents, self._schema, self._file_schema))
 
     def read(self) -> DataFrame:
         """The current documents of all runs."""
         return _renamed(self._table.read(), self._file_schema, self._schema)
 
 
-def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of saved notice files as the table `payload_files`; a file's id is a hash of its name and text."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_name", "value").alias("file_id"),
+def read_payload_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Saved notice files as the table `payload_files`; a file's id is a hash of its name and text.
+
+    The JSON lines that the daily run saves become an array of their messages and metadata.
+    """
+    text = F.col("value")
+    is_own = text.startswith("{") & F.get_json_object(F.substring_index(text, "\n", 1), "$.notice_id").isNotNull()
+    listed = F.concat(F.lit("["), F.replace(F.btrim(text, F.lit("\n")), F.lit("\n"), F.lit(",")), F.lit("]"))
+    notices = F.from_json(listed, T.ArrayType(_with_json_keys(NOTICE_CONTENT)))
+    return spark.read.text(paths, wholetext=True).select(
+        F.xxhash64("_metadata.file_name", text).alias("file_id"),
         F.lit(None).cast("long").alias("run_id"),
-        F.col("value").alias("file_text"),
+        F.coalesce(F.when(is_own, F.to_json(notices, {"ignoreNullFields": "false"})), text).alias("file_text"),
     )
 
 
@@ -108,7 +119,8 @@ def unpack_payloads(files: DataFrame) -> DataFrame:
     """Unpack saved notice files, each a JSON array in `file_text`, into one row per element.
 
     A file is `readable` only if it is one complete array of objects. A file without elements gives one
-    row with a null `payload_pos`, and an unreadable one also keeps its text in `unread_text`.
+    row with a null `payload_pos`, and an unreadable one also keeps its text in `unread_text`. `message` is the
+    element as JSON with all its keys but `_metadata`.
     """
     # Spark's parser accepts a lone object for an array and ignores whatever follows the first value. So
     # the text is parsed inside an outer array, followed by an end mark that it cannot contain itself.
@@ -119,21 +131,30 @@ def unpack_payloads(files: DataFrame) -> DataFrame:
     elements = F.get("_parts", 0)
     is_complete = F.get(F.get("_parts", 1), 0)["to"] == end_mark
     judged = parsed.withColumn("readable", is_true(is_complete & F.forall(elements, F.isnotnull)))
+    with_texts = F.arrays_zip(elements.alias("payload"), F.from_json("file_text", "array<string>").alias("text"))
     unpacked = judged.select(
         "file_id",
         "run_id",
         "readable",
         F.when(~F.col("readable"), F.col("file_text")).alias("unread_text"),
-        F.when(F.col("readable"), elements).alias("_elements"),
-    ).select("*", F.posexplode_outer("_elements").alias("_place", "_payload"))
+        F.when(F.col("readable"), with_texts).alias("_elements"),
+    ).select("*", F.posexplode_outer("_elements").alias("_place", "_element"))
     return unpacked.select(
         "file_id",
         "run_id",
         "readable",
         "unread_text",
         (F.col("_place") + 1).alias("payload_pos"),
-        F.from_json("_payload._metadata", "distribuidor_id string")["distribuidor_id"].alias("partner_id"),
-        F.col("_payload.to").alias("to_addr"),
-        F.col("_payload.cc").alias("cc_addr"),
-        "_payload.subject",
+        F.from_json("_element.payload._metadata", "distribuidor_id string")["distribuidor_id"].alias("partner_id"),
+        F.col("_element.payload.to").alias("to_addr"),
+        F.col("_element.payload.cc").alias("cc_addr"),
+        "_element.payload.subject",
+        "_element.payload.body",
+        _without_metadata(F.col("_element.text")).alias("message"),
     )
+
+
+def _without_metadata(element: Column) -> Column:
+    # A variant keeps a value's JSON type, but cannot hold an object that has a key twice. Text can hold anything.
+    maps = (F.from_json(element, f"map<string, {kind}>") for kind in ("variant", "string"))
+    return F.coalesce(*(F.to_json(F.map_filter(keys, lambda key, _: key != JSON_KEYS["meta"])) for keys in maps))

@@ -1,17 +1,18 @@
 """Posting messages to the mail endpoint from Spark tasks.
 
-This is the only module whose Python code runs on executors. It is shipped with the tasks and imports
+This module's Python code runs on executors. It is shipped with the tasks and imports
 nothing else from the package, so executors need no installed copy.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -56,8 +57,9 @@ class Endpoint:
     Attributes:
         url: where to post. It often holds a secret, so it is kept out of logs and error texts.
         timeout_seconds: how long to wait for the connection and for the answer.
-        senders: Spark tasks that post at the same time.
-        calls_per_sender: calls that each of them keeps open.
+        senders: Spark tasks that share the messages, at least.
+        calls_per_sender: calls that each running task keeps open.
+        messages_per_second: the most that all tasks together post.
         transport: the function that makes one call.
     """
 
@@ -65,12 +67,15 @@ class Endpoint:
     timeout_seconds: float = 30.0
     senders: int = 8
     calls_per_sender: int = 4
+    messages_per_second: float = 100.0
     transport: Transport = http_post
 
     def __post_init__(self) -> None:
         parts = urlsplit(self.url)
         if parts.scheme not in ("http", "https") or not parts.hostname or len(self.url.split()) != 1:
             raise ValueError("the endpoint must be an http or https address without white space")
+        if not self.messages_per_second > 0:
+            raise ValueError("messages_per_second must be positive")
 
     @classmethod
     def from_environment(cls) -> Endpoint | None:
@@ -91,17 +96,43 @@ class Endpoint:
         return datetime.now(timezone.utc), status, error, int((time.monotonic() - started) * 1000)
 
 
-def post_messages(messages: DataFrame, endpoint: Endpoint) -> DataFrame:
+def real_endpoint(endpoint: Endpoint | None, work_dir: str | None) -> Endpoint:
+    """Where a job that was told to send will post: the given endpoint, or else the one in the environment."""
+    endpoint = endpoint or Endpoint.from_environment()
+    if endpoint is None:
+        raise ValueError(f"real sending needs an endpoint: set {URL_VARIABLE}")
+    if not work_dir:
+        raise ValueError("real sending needs a work_dir, or a retry would send everything again")
+    return endpoint
+
+
+def _accept_if_complete(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> int:
+    return 400 if json.loads(body).get("body") is None else 202
+
+
+# Opens no connection. It refuses a message without a body and accepts any other.
+STAND_IN = Endpoint("https://stand-in.invalid/", messages_per_second=float("inf"), transport=_accept_if_complete)
+
+
+def _paced(messages: Iterable[str], seconds_apart: float) -> Iterator[str]:
+    for message in messages:
+        time.sleep(seconds_apart)
+        yield message
+
+
+def post_messages(messages: DataFrame, endpoint: Endpoint, tasks: int) -> DataFrame:
     """One response for each `notice_id` and `message`, in the shape of the table `dispatch_responses`.
 
     Every action on the result posts again, so it should be written once and read back. A task that
     Spark retries posts again too; the Idempotency-Key header lets the endpoint drop such a repeat.
     """
+    side_by_side = min(tasks, messages.sparkSession.sparkContext.defaultParallelism)
+    seconds_apart = side_by_side / endpoint.messages_per_second
 
     def post_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(endpoint.calls_per_sender) as pool:
             for batch in batches:
-                answers = pool.map(endpoint.post, batch["message"], batch["idempotency_key"])
+                answers = pool.map(endpoint.post, _paced(batch["message"], seconds_apart), batch["idempotency_key"])
                 yield pd.DataFrame(answers, columns=list(_ANSWER_COLUMNS)).assign(
                     notice_id=batch["notice_id"].to_numpy()
                 )
@@ -110,7 +141,7 @@ def post_messages(messages: DataFrame, endpoint: Endpoint) -> DataFrame:
     columns = {"notice_id": messages.schema["notice_id"].dataType.simpleString(), **_ANSWER_COLUMNS}
     answers = (
         messages.select("notice_id", "message", key)
-        .repartition(endpoint.senders, "notice_id")
+        .repartition(tasks, "notice_id")
         .mapInPandas(post_partition, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
         .withColumn("responded_at", F.col("responded_at").cast("timestamp_ntz"))
     )

@@ -7,7 +7,7 @@ import pytest
 
 from duewatch.plans import dispatching
 from duewatch.sources.store import read_stored
-from tests.support import add_rows, assert_same_rows, stored_rows, write_tables
+from tests.support import add_rows, assert_same_rows, stop_while_writing, stored_rows, write_tables, written_plans
 
 MORNING = datetime(2026, 7, 1, 8)
 
@@ -64,7 +64,7 @@ def test_production_dispatch_stores_everything_once(spark, data_dir, work):
 
     assert columns(work / "outbox", "notice_id") == [(1,), (2,), (3,)]
     assert columns(work / "unsendable_notices", "notice_id", "reason") == [(4, "no_recipient")]
-    assert columns(work / "dispatch_log", "notice_id", "run_id") == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
+    assert columns(work / "dispatch_log" / "rows", "notice_id", "run_id") == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
     counters = columns(work / "dispatch_audit", "run_id", "total_payloads", "sent_count", "error_count")
     assert counters == [(1, 4, 1, 1), (2, 1, 1, 0), (3, 0, 0, 0)]
 
@@ -99,7 +99,7 @@ def test_audit_documents_are_one_file_per_run_and_other_runs_stay(spark, data_di
     add_rows(next_day_dir, "sla_runs", [run(3)])
     documents = dispatching.audit_record(spark, next_day_dir, work)
     assert {row.run_id: len(row.details) for row in documents.collect()} == {1: 4, 2: 1, 3: 0, 9: 1}
-    (file,) = work.glob("audit_documents/*/run_id=3/*.json")
+    (file,) = work.glob("audit_documents/rows/*/*/run_id=3/*.json")
     assert json.loads(file.read_text()) == {
         "data_execucao": "2026-07-01T08:00:00",
         "modo": "PRODUCAO",
@@ -110,11 +110,46 @@ def test_audit_documents_are_one_file_per_run_and_other_runs_stay(spark, data_di
     }
 
 
-def test_a_run_too_large_for_one_document_keeps_its_counters_and_is_paged(spark, data_dir, work):
-    documents = sorted(dispatching.audit_record(spark, data_dir, work, max_entries=3).collect())
-    assert [(row.total_payloads, row.details is None) for row in documents] == [(4, True), (1, False), (0, False)]
-    (page,) = stored_rows(work / "audit_pages_of_1000", "json")
-    assert [entry["notice_id"] for entry in page["detalhes"]] == [1, 2, 3, 4]
+def test_a_large_run_keeps_every_entry_in_order_and_its_document_is_never_shuffled(strained_spark, tmp_path, work):
+    ids = range(-5000, 85_000, 3)
+    queue = [notice(notice_id, 1) for notice_id in reversed(ids)]
+    data_dir = write_tables(tmp_path, sla_runs=[run(1)], notice_queue=queue)
+    with written_plans() as plans:
+        documents = dispatching.audit_record(strained_spark, data_dir, work)
+    assert documents.select("total_payloads", "details.notice_id").collect() == [(len(ids), list(ids))]
+    (plan,) = (plan for plan in plans if "collect_list" in plan)
+    assert plan.index("collect_list") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [("production_dispatch_run", "dispatch_log"), ("audit_record", "audit_documents")]
+)
+def test_a_later_call_rewrites_only_the_runs_that_changed(spark, data_dir, work, job, table):
+    def runs_written():
+        return sorted((path.parent.parent.name[-1], path.name) for path in work.glob(f"{table}/rows/*/*/run_id=*"))
+
+    dispatch = getattr(dispatching, job)
+    dispatch(spark, data_dir, work)
+    first = runs_written()
+    dispatch(spark, data_dir, work)
+    assert runs_written() == first
+
+    add_rows(data_dir, "dispatch_responses", [response(3, 2, 200)])
+    assert_same_rows(dispatch(spark, data_dir, work), dispatch(spark, data_dir))
+    assert runs_written() == [*first, ("2", "run_id=1")]
+
+    add_rows(data_dir, "notice_queue", [notice(6, 3)])
+    with stop_while_writing("runs"):
+        dispatch(spark, data_dir, work)
+    assert_same_rows(dispatch(spark, data_dir, work), dispatch(spark, data_dir))
+
+
+@pytest.mark.parametrize("resumed_first", [False, True])
+def test_the_outbox_lists_each_notice_once_after_a_resume(spark, data_dir, work, resumed_first):
+    if not resumed_first:
+        dispatching.dispatch_outbox(spark, data_dir, work)
+    dispatching.dispatch_resume(spark, data_dir, work)
+    assert sorted(row.notice_id for row in dispatching.dispatch_outbox(spark, data_dir, work).collect()) == [1, 2, 3, 5]
 
 
 def test_audit_pages_are_bounded(spark, data_dir):

@@ -3,24 +3,44 @@
 import io
 import json
 import urllib.request
+from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 from email.message import Message
 from urllib.response import addinfourl
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from duewatch.operators.outbox import Sender
-from duewatch.params import DEFAULT_PRODUCTION_RUN
-from duewatch.plans.daily_run import daily_sla_run
-from duewatch.plans.dispatching import webhook_dispatch
+from duewatch.params import DEFAULT_PRODUCTION_RUN, DEFAULT_RUN
+from duewatch.plans.daily_run import daily_run_report, daily_sla_run, late_notices_run
+from duewatch.plans.dispatching import saved_notice_send, simulated_dispatch_run, webhook_dispatch
+from duewatch.sources.store import read_stored
 from duewatch.sources.webhook import Endpoint
-from tests.support import delivery, registry_of, stop_while_writing, stored_rows, write_tables
+from tests.awkward_tables import awkward_tables
+from tests.support import (
+    answers,
+    assert_same_rows,
+    at,
+    delivery,
+    notice_to,
+    registry_of,
+    scheduled,
+    stop_while_writing,
+    stored_rows,
+    write_tables,
+    written_plans,
+)
 
 URL = "https://mail.invalid/hook?token=made-up"
 
+# What the fake mailer files beside each message.
+CALL_DETAILS = {"Content-Type", "Idempotency-Key", "timeout"}
+
 
 class FakeMailer:
     """An endpoint that files each call it gets, and fails messages whose subject asks for it."""
@@ -52,44 +72,142 @@ def mailer(tmp_path):
 
 @pytest.fixture
 def queue_dir(tmp_path):
-    notice = {"run_id": 1, "created_at": datetime(2026, 7, 1), "to_addr": "p@firm.example", "meta": {"partner_id": "A"}}
-    queue = [{**notice, "notice_id": at, "subject": text} for at, text in enumerate(["olá", "refuse", "hang", None])]
-    return write_tables(tmp_path / "tables", notice_queue=queue + queue[:1])
+    subjects = ["olá", "refuse", "hang", None, "sent before", "rehearsed"]
+    queue = [notice_to("A", id_, at(1), to_addr="p@firm.example", subject=text) for id_, text in enumerate(subjects)]
+    queue[-1]["run_id"] = 2
+    return write_tables(
+        tmp_path / "tables",
+        notice_queue=queue + queue[:1],
+        sla_runs=[scheduled(2, simulate=True)],
+        dispatch_responses=answers((0, at(1), 500), (4, at(1), 399), (5, at(1), 200)),
+    )
 
 
 def test_failures_are_logged_and_only_they_are_posted_again(spark, queue_dir, mailer, tmp_path):
-    log = webhook_dispatch(spark, queue_dir, tmp_path / "work", mailer.endpoint())
-    assert {row.subject: row.status for row in log.collect()} == {
-        "olá": "enviado",
-        "refuse": "erro: HTTP 503",
-        "hang": "erro: TimeoutError: no answer from <endpoint>",
-    }
-    assert log.count() == len(mailer.calls()) == 3
+    log = webhook_dispatch(spark, queue_dir, tmp_path / "work", mailer.endpoint(), send=True)
+    assert [row[-2:] for row in sorted(log.collect())] == [
+        ("post", "enviado"),
+        ("post", "erro: HTTP 503"),
+        ("post", "erro: TimeoutError: no answer from <endpoint>"),
+        ("unsendable", None),
+        ("already_sent", None),
+        ("simulated_run", None),
+    ]
+    assert len(mailer.calls()) == 3
     assert all(call["timeout"] == 30 and "_metadata" not in call for call in mailer.calls())
+    assert [bool(row["logged_at"]) for row in stored_rows(tmp_path / "work" / "webhook_log")] == [True] * 6
 
-    log = webhook_dispatch(spark, queue_dir, tmp_path / "work", mailer.endpoint(healthy=True))
-    outcomes = sorted((row.status, row.attempts) for row in log.collect())
-    assert outcomes == [("enviado", 1), ("enviado", 2), ("enviado", 2)]
+    log = webhook_dispatch(spark, queue_dir, tmp_path / "work", mailer.endpoint(healthy=True), send=True)
+    assert [row.status for row in sorted(log.collect())] == ["enviado"] * 3 + [None] * 3
     assert len(mailer.calls()) == 5
     assert len({call["Idempotency-Key"] for call in mailer.calls()}) == 3
 
 
-def test_without_an_endpoint_the_dispatch_is_simulated(spark, queue_dir):
-    assert [row.status for row in webhook_dispatch(spark, queue_dir).collect()] == ["simulado"] * 3
+def test_an_endpoint_alone_sends_nothing(spark, queue_dir, mailer, tmp_path, monkeypatch):
+    monkeypatch.setenv("WEBHOOK_URL", URL)
+    for endpoint in (None, mailer.endpoint()):
+        log = webhook_dispatch(spark, queue_dir, tmp_path / "work", endpoint)
+        assert [row.status for row in sorted(log.collect())] == ["simulado"] * 3 + [None] * 3
+    assert not mailer.calls()
+
+
+@pytest.mark.parametrize("job", [webhook_dispatch, saved_notice_send])
+def test_sending_needs_an_endpoint_and_a_work_folder(spark, queue_dir, mailer, tmp_path, job):
+    with pytest.raises(ValueError, match="WEBHOOK_URL"):
+        job(spark, queue_dir, tmp_path / "work", send=True)
+    with pytest.raises(ValueError, match="work_dir"):
+        job(spark, queue_dir, endpoint=mailer.endpoint(), send=True)
 
 
-def test_only_the_named_runs_are_posted(spark, queue_dir, mailer):
-    assert webhook_dispatch(spark, queue_dir, endpoint=mailer.endpoint(), run_ids=[2]).isEmpty()
+def test_only_the_named_runs_are_posted(spark, queue_dir, mailer, tmp_path):
+    assert webhook_dispatch(spark, queue_dir, tmp_path, mailer.endpoint(), run_ids=[3], send=True).isEmpty()
     assert not mailer.calls()
 
 
-def test_waves_post_every_message_once(spark, mailer, tmp_path):
+def numbered_messages(spark, count):
     message = F.to_json(F.struct(F.col("id").alias("subject"))).alias("message")
-    outgoing = spark.range(25).select(F.col("id").alias("notice_id"), F.lit(1).alias("run_id"), message)
-    sender = Sender(spark, str(tmp_path / "responses"))
-    sender.send(outgoing, mailer.endpoint(), messages_per_wave=10)
+    return spark.range(count).select(F.col("id").alias("notice_id"), F.lit(1).alias("run_id"), message)
+
+
+def test_one_pass_posts_every_message_once_at_the_set_rate(spark, mailer, tmp_path):
+    sender, endpoint = Sender(spark, str(tmp_path / "responses")), replace(mailer.endpoint(), messages_per_second=12)
+    with written_plans() as plans:
+        sender.send(numbered_messages(spark, 25), endpoint, messages_per_task=10)
     assert sorted(call["subject"] for call in mailer.calls()) == list(range(25))
-    assert len(sender.responses.commits()) == 3
+    assert sum("MapInPandas" in plan for plan in plans) == 1
+    times = [row.responded_at for row in sender.responses().collect()]
+    assert (max(times) - min(times)).total_seconds() >= 1.8
+
+
+def test_a_failed_job_keeps_the_answers_of_its_finished_tasks(spark, mailer, tmp_path):
+    post = mailer.endpoint().transport
+
+    def dies_in_the_last_task(*call):
+        if TaskContext.get().partitionId() == 11:
+            raise SystemExit
+        return post(*call)
+
+    sender, outgoing = Sender(spark, str(tmp_path / "responses")), numbered_messages(spark, 120)
+    with pytest.raises(Exception, match="SystemExit"):
+        sender.send(outgoing, replace(mailer.endpoint(), transport=dies_in_the_last_task), messages_per_task=10)
+    answered = {row.notice_id for row in sender.responses().collect()}
+    sender.send(outgoing, mailer.endpoint())
+    posts = Counter(call["subject"] for call in mailer.calls())
+    assert len(answered) > 40 and len(posts) == 120 and {posts[notice_id] for notice_id in answered} == {1}
+
+
+def test_saved_messages_are_posted_as_they_are_less_their_metadata(spark, mailer, tmp_path):
+    plain = {"to": "p@firm.example", "subject": "olá", "body": "b", "cc": None, "é": [1, "1", {"_metadata": 2.5}]}
+    elements = [plain | {"_metadata": {"distribuidor_id": "A"}}, {"subject": "s"}, {"to": "q", "subject": "refuse"}]
+    texts = [json.dumps(elements, indent=2), "[]", '[{"to": "cut off']
+    files = [{"file_id": number, "run_id": 1, "file_text": text} for number, text in enumerate(texts)]
+    data_dir, work = write_tables(tmp_path / "tables", payload_files=files), tmp_path / "work"
+
+    assert sorted(saved_notice_send(spark, data_dir, work, endpoint=mailer.endpoint()).collect()) == [
+        (0, 1, 1, "A", "p@firm.example", "", "olá", "b", ["body", "cc", "subject", "to", "é"], "enviado", "OK"),
+        (0, 1, 3, "???", "q", "", "refuse", None, ["subject", "to"], "erro: HTTP 400", "ERRO"),
+    ]
+    assert not mailer.calls()
+
+    for _ in range(2):
+        saved_notice_send(spark, data_dir, work, endpoint=mailer.endpoint(), send=True)
+    posted = [{key: call[key] for key in call if key not in CALL_DETAILS} for call in mailer.calls()]
+    assert sorted(posted, key=len) == [elements[2], elements[2], plain]
+    audit = read_stored(spark, f"{work}/saved_send/audit", ["file_id"])
+    counters = audit.select("file_id", "run_mode", "total_payloads", "sent_count", "error_count")
+    assert sorted(counters.collect()) == [(0, "PRODUCAO", 2, 1, 1), (1, "PRODUCAO", 0, 0, 0)]
+    quarantine = read_stored(spark, f"{work}/saved_send/quarantine", ["file_id", "payload_pos"])
+    assert sorted(row.reason for row in quarantine.collect()) == ["no_recipient_or_subject", "unreadable_file"]
+
+
+def test_saved_files_of_all_kinds_against_a_plain_json_reader(strained_spark, awkward_dir, empty_dir):
+    expected = []
+    for file in awkward_tables()["payload_files"]:
+        with suppress(TypeError, ValueError):
+            elements = json.loads(file["file_text"])
+            if isinstance(elements, list) and all(isinstance(element, dict) for element in elements):
+                expected += [
+                    (file["file_id"], place, element["subject"], sorted(element.keys() - {"_metadata"}))
+                    for place, element in enumerate(elements, 1)
+                    if None not in (element.get("to"), element.get("subject"))
+                ]
+    log = saved_notice_send(strained_spark, awkward_dir)
+    assert_same_rows(log.select("file_id", "payload_pos", "subject", "posted_keys"), expected)
+    assert saved_notice_send(strained_spark, empty_dir).isEmpty()
+
+
+def test_the_daily_checks_own_notices_can_be_rehearsed_and_sent(spark, mailer, tmp_path):
+    late = [delivery(partner, date(2026, 7, 1)) for partner in "AB"]
+    data_dir = write_tables(tmp_path / "tables", partner_registry=registry_of("A", "B"), deliveries=late)
+    work, run_id = tmp_path / "the work", DEFAULT_RUN.run_id
+    composed = late_notices_run(spark, data_dir, work_dir=work).select("partner_id", "to_addr", "subject")
+    assert_same_rows(simulated_dispatch_run(spark, data_dir, work, run_id).select(composed.columns), composed)
+    sent = saved_notice_send(spark, data_dir, work, run_id, mailer.endpoint(), send=True)
+    assert_same_rows(sent.where("flag = 'OK'").select(composed.columns), composed)
+    posted_keys = [call.keys() - CALL_DETAILS for call in mailer.calls()]
+    assert posted_keys == [{"to", "cc", "subject", "body", "importance"}] * 2
+    with pytest.raises(ValueError, match="has saved no notices"):
+        simulated_dispatch_run(spark, data_dir, work, "20260714-Teste")
 
 
 def test_a_real_daily_run_that_stops_after_sending_does_not_send_again(spark, mailer, tmp_path):
@@ -118,14 +236,22 @@ def test_a_finished_daily_run_retries_its_failures_only_on_request(spark, mailer
         deliveries=[delivery(partner, date(2026, 7, 1)) for partner in "AB"],
     )
 
+    for_real = replace(DEFAULT_PRODUCTION_RUN, simulate=False)
+
+    def report(part):
+        return daily_run_report(spark, data_dir, for_real, tmp_path, endpoint=mailer.endpoint(), part=part).collect()
+
     def run(healthy, retry_failed):
-        for_real, endpoint = replace(DEFAULT_PRODUCTION_RUN, simulate=False), mailer.endpoint(healthy)
+        endpoint = mailer.endpoint(healthy)
         summary = daily_sla_run(spark, data_dir, for_real, tmp_path, endpoint=endpoint, retry_failed=retry_failed)
         return *summary.select("sent_count", "error_count").first(), len(mailer.calls())
 
     assert run(healthy=False, retry_failed=False) == (1, 1, 2)
+    assert [row[-5:] for row in report("report")] == [(flag, "PRODUCAO", 2, 1, 1) for flag in ("OK", "ERRO")]
+    assert report("failures") == [("B", "Dados Pendentes - refuse", "HTTP 503")]
     assert run(healthy=True, retry_failed=False) == (1, 1, 2)
     assert run(healthy=True, retry_failed=True) == (2, 0, 3)
+    assert [row.flag for row in report("report")] == ["OK", "OK"] and not report("failures")
 
 
 @pytest.mark.parametrize(
