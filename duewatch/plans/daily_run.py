@@ -7,17 +7,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.operators import dispatch, lateness, notices, outbox
+from duewatch.operators import audit, dispatch, lateness, notices, outbox
 from duewatch.operators.freshness import branch_freshness
 from duewatch.operators.partners import partner_ids
-from duewatch.params import DEFAULT_PRODUCTION_RUN, DEFAULT_RUN, RunParams
-from duewatch.sources.json_files import NoticeFiles
+from duewatch.params import DEFAULT_PRODUCTION_RUN, DEFAULT_REPORTED_RUN, DEFAULT_RUN, RunParams
+from duewatch.sources.json_files import JsonFiles
 from duewatch.sources.schemas import TEXT
 from duewatch.sources.store import JSON_LINES, BatchTable
 from duewatch.sources.tables import Tables
-from duewatch.sources.webhook import URL_VARIABLE, Endpoint
+from duewatch.sources.webhook import Endpoint, real_endpoint
 from duewatch.sources.workspace import work_folder
 
+_MESSAGE = ("to_addr", "cc_addr", "subject", "body", "importance")
+
 
 def daily_sla_run(
     spark: SparkSession,
@@ -32,6 +34,7 @@ def daily_sla_run(
 
     Calling the job again with the same `work_dir` finishes a stopped run and changes nothing in a
     finished one. After a simulated call, a real one sends exactly the notices that were rehearsed.
+    `daily_run_report`, with the same settings, then gives the report, the failures and the full audit document.
 
     Args:
         use_skip_list: also leave alone the partners that the table `run_skips` lists for the date.
@@ -42,17 +45,36 @@ def daily_sla_run(
         ValueError: before any write, if a real run lacks an endpoint or a `work_dir`, or if the run
             began with other settings.
     """
-    endpoint = None if params.simulate else endpoint or Endpoint.from_environment()
-    if not params.simulate and endpoint is None:
-        raise ValueError(f"a run that is not simulated needs an endpoint: set {URL_VARIABLE}")
-    if not params.simulate and work_dir is None:
-        raise ValueError("a run that is not simulated needs a work_dir, or a retry would send everything again")
+    run = _Run(spark, data_dir, params, work_dir)
+    _, _, summary = run.finish(use_skip_list, endpoint, redo=retry_failed)
+    return summary.drop("run_id", "executed_at", "total_payloads")
+
+
+def daily_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    params: RunParams = DEFAULT_REPORTED_RUN,
+    work_dir: str | None = None,
+    use_skip_list: bool = False,
+    endpoint: Endpoint | None = None,
+    part: str = "report",
+) -> DataFrame:
+    """Do what `daily_sla_run` has not done yet, save the run's audit document with every entry, and report on it.
 
+    Args:
+        part: what to return. 'report' has a line for each notice, flagged OK or ERRO, as the saved document lists
+            them. 'failures' has the partner, subject and error of those that failed. 'preview' is the first message.
+    """
+    if part not in ("report", "failures", "preview"):
+        raise ValueError(f"part must be 'report', 'failures' or 'preview', got {part!r}")
     run = _Run(spark, data_dir, params, work_dir)
-    units = run.check(use_skip_list)
-    composed = run.compose(units)
-    log = run.dispatch(composed, endpoint, redo=retry_failed)
-    return run.audit(units, composed, log, redo=retry_failed).drop("run_id", "executed_at")
+    composed, log, _ = run.finish(use_skip_list, endpoint, redo=False)
+    document = run.document(composed, log, redo=False)
+    if part == "failures":
+        return dispatch.logged_failures(log).select("partner_id", "subject", "error_text")
+    if part == "preview":
+        return composed.orderBy("registry_pos", "notice_id").select(*_MESSAGE).limit(1)
+    return audit.run_report(document)
 
 
 def late_notices_run(
@@ -64,9 +86,8 @@ def late_notices_run(
     """
     run = _Run(spark, data_dir, params, work_dir)
     saved = run.compose(run.check(use_skip_list=False))
-    message = ("to_addr", "cc_addr", "subject", "body", "importance")
     meta = ("meta.original_to", "meta.original_cc", "meta.send_mode", "meta.days_late")
-    return saved.select("registry_pos", "meta.partner_id", "tax_id", *message, *meta)
+    return saved.select("registry_pos", "meta.partner_id", "tax_id", *_MESSAGE, *meta)
 
 
 def late_notices_production_run(
@@ -91,11 +112,22 @@ class _Run:
 
     def __init__(self, spark: SparkSession, data_dir: str, params: RunParams, work_dir: str | None) -> None:
         self._spark = spark
-        self._tables = Tables(spark, data_dir)
+        self._tables = Tables(spark, data_dir, params)
         self._params = params
-        self._folder = work_folder(spark, work_dir)
+        self._work_dir, self._folder = work_dir, work_folder(spark, work_dir)
+        self._documents = JsonFiles(spark, f"{self._folder}/run_documents", audit.RUN_DOCUMENT)
         self._dispatch_id = f"{params.run_id}.{params.run_mode}"
 
+    def finish(self, use_skip_list: bool, endpoint: Endpoint | None, redo: bool) -> tuple[DataFrame, ...]:
+        """Take all steps, and return the notices, the log and the audit record."""
+        endpoint = None if self._params.simulate else real_endpoint(endpoint, self._work_dir)
+        units = self.check(use_skip_list)
+        composed = self.compose(units)
+        log = self.dispatch(composed, endpoint, redo)
+        if redo and not self._documents.read(self._dispatch_id).isEmpty():
+            self.document(composed, log, redo)
+        return composed, log, self.audit(units, composed, log, redo)
+
     def check(self, use_skip_list: bool) -> DataFrame:
         """Judge every unit. The verdicts are stored under a label that also records the settings."""
         tables, params = self._tables, self._params
@@ -112,7 +144,7 @@ class _Run:
     def compose(self, units: DataFrame) -> DataFrame:
         """Address and word a notice for each late unit."""
         late = units.where("is_late").sortWithinPartitions("registry_pos", "tax_id")
-        files = NoticeFiles(self._spark, f"{self._folder}/notices", notices.COMPOSED_NOTICE)
+        files = JsonFiles(self._spark, f"{self._folder}/notices", notices.COMPOSED_NOTICE)
         return files.save(notices.compose(late, self._params), self._params.run_id, replace=False)
 
     def dispatch(self, composed: DataFrame, endpoint: Endpoint | None, redo: bool) -> DataFrame:
@@ -135,7 +167,7 @@ class _Run:
             F.count("notice_id").alias("notices"),
             *dispatch.log_counters(),
         )
-        record = counts.drop("total_payloads", "pending_count").select(
+        record = counts.drop("pending_count").select(
             F.lit(params.run_id).alias("run_id"),
             F.localtimestamp().alias("executed_at"),
             F.lit(params.run_date).alias("run_date"),
@@ -147,3 +179,8 @@ class _Run:
         records = BatchTable(self._spark, f"{self._folder}/run_audit", record.schema, file_format=JSON_LINES)
         write = records.write if redo else records.write_once
         return write(record, self._dispatch_id)
+
+    def document(self, composed: DataFrame, log: DataFrame, redo: bool) -> DataFrame:
+        """Save the counters and every log entry, in the registry's order, as one JSON document."""
+        placed = log.join(composed.select("notice_id", "registry_pos"), "notice_id")
+        return self._documents.save(audit.run_document(placed, self._params.run_mode), self._dispatch_id, replace=redo)

@@ -4,12 +4,15 @@ import json
 from dataclasses import replace
 from datetime import date, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from duewatch.params import DEFAULT_PRODUCTION_RUN, DEFAULT_RUN, RunParams
-from duewatch.plans.daily_check import late_partners
-from duewatch.plans.daily_run import daily_sla_run, late_notices_production_run, late_notices_run
+from duewatch.plans.daily_check import late_partners, skipped_past_cutoff, sla_sensitivity
+from duewatch.plans.daily_run import daily_run_report, daily_sla_run, late_notices_production_run, late_notices_run
 from duewatch.plans.data_quality import recipient_routing
+from duewatch.plans.reports import owner_scorecard
 from duewatch.sources.webhook import Endpoint
 from tests.support import add_rows, delivery, registry_of, stop_while_writing, stored_rows, write_tables
 
@@ -160,3 +163,42 @@ def test_a_real_run_without_an_endpoint_or_a_work_folder_is_refused(spark, two_l
     assert not (tmp_path / "work").exists()
     with pytest.raises(ValueError, match="work_dir"):
         daily_sla_run(spark, two_late, for_real, endpoint=Endpoint("https://mail.invalid/"))
+
+
+def test_the_report_needs_no_exemption_table_and_saves_every_entry(spark, tmp_path):
+    registry = registry_of("B", "D07", "A", partner_name="Firm", email_partner="p@firm.example", email_internal="")
+    add_rows(tmp_path, "partner_registry", registry)
+    add_rows(tmp_path, "deliveries", [delivery(partner, date(2026, 7, 9)) for partner in ("A", "B", "D07")])
+    line = ("p@firm.example", "", "Dados Pendentes - Firm", "simulado", "OK", "SIMULACAO", 2, 2, 0)
+    for _ in range(2):
+        assert daily_run_report(spark, tmp_path, work_dir=tmp_path).collect() == [(1, "B", *line), (2, "A", *line)]
+    assert [row[:3] for row in daily_run_report(spark, tmp_path, part="preview").collect()] == [line[:3]]
+    assert daily_run_report(spark, tmp_path, RunParams(date(2026, 7, 10), exempt_ids=()), tmp_path).isEmpty()
+
+    documents = (json.loads(line) for file in tmp_path.glob("run_documents/*/*/*.json") for line in file.open())
+    quiet, busy = sorted(documents, key=lambda document: document["total_payloads"])
+    assert list(quiet) == list(busy) == ["data_execucao", "modo", "total_payloads", "enviados", "erros", "detalhes"]
+    assert list(quiet.values())[1:] == ["SIMULACAO", 0, 0, 0, []]
+    assert list(busy["detalhes"][1]) == ["distribuidor_id", "to", "cc", "subject", "status", "timestamp"]
+
+
+def test_a_partner_skipped_by_the_settings_is_skipped_in_the_reports_too(spark, two_late):
+    params = replace(DEFAULT_RUN, skip_ids=("A",))
+    hidden = {row.partner_id: row.reasons for row in skipped_past_cutoff(spark, two_late, params).collect()}
+    assert hidden == {"A": ["setting of the run"], "B": []}
+    assert sla_sensitivity(spark, two_late, params).where("sla_days = 3").first().notices == 1
+    assert owner_scorecard(spark, two_late, params).first().late_count == 1
+
+
+def test_a_table_with_other_column_names_is_refused_until_they_are_mapped(spark, tmp_path):
+    theirs = {"Sender": "A", "cnpj": "007", "nota": "2026-06-01", "landed": "2026-06-02", "lines": 5, "name": "a.csv"}
+    pq.write_table(pa.Table.from_pylist([theirs]), tmp_path / "deliveries.parquet")
+    add_rows(tmp_path, "partner_registry", registry_of("A"))
+    params = replace(DEFAULT_RUN, exempt_ids=())
+    with pytest.raises(ValueError, match="deliveries lacks the required columns: partner_id, tax_id"):
+        daily_sla_run(spark, tmp_path, params, tmp_path / "work")
+    assert not (tmp_path / "work").exists()
+
+    ours = ("partner_id", "tax_id", "invoice_date", "file_date", "line_count", "file_name")
+    mapped = replace(params, delivery_columns=dict(zip(theirs, ours)))
+    assert daily_sla_run(spark, tmp_path, mapped).first().late_count == 1
