@@ -2,42 +2,32 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
-from itertools import combinations
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.history import delivery_spans
-from duewatch.sources.workspace import cached, materialize
+from duewatch.sources.workspace import materialize
 
 _WEEKDAYS = range(7)
 
-# Profiles are pooled on a grid of this many steps for learning. Seven shares that add up to 1 fall into
-# fewer than a million such cells, however many partners there are.
-_GRID_STEPS = 20
-_LEARNING_PARTITIONS = 4
-
-# K-means picks its starting centres without regard to weight, and so spends them on rare profiles. It is
-# therefore asked for several times too many clusters, which are then merged by weight.
-_FINE_CLUSTERS_EACH = 8
-_MAX_ITERATIONS = 5
+# Shares are whole millionths, so that no sum depends on the order of the rows and every run finds the same clusters.
+_WHOLE = 1_000_000
 
+# For learning, profiles are pooled on a grid of this many steps. Seven shares that add up to 1 fall into fewer
+# than a million such cells, however many partners there are.
+_GRID_STEPS = 20
 
-class _Cluster(NamedTuple):
-    centre: np.ndarray
-    partners: int
+_Centres = tuple[tuple[int, ...], ...]
 
 
 def cluster_cadences(deliveries: DataFrame, through: date, clusters: int = 8, min_days: int = 10) -> DataFrame:
     """Each partner with `min_days` file dates or more, its dates counted by weekday, and its `cluster_id`.
 
-    A partner's profile is the share of its dates on each weekday. K-means learns centres from the pooled
-    profiles, and each partner then goes to the centre nearest to its own profile.
+    A partner's profile is the share of its dates on each weekday. K-means runs on the pooled profiles of all
+    partners until its centres stop moving, and each partner then goes to the centre nearest to its own profile.
     """
     weekday = F.weekday("file_date")
     counts = F.array(*(F.count_if(weekday == day).cast("int") for day in _WEEKDAYS))
@@ -47,52 +37,54 @@ def cluster_cadences(deliveries: DataFrame, through: date, clusters: int = 8, mi
         .agg(F.count("*").cast("int").alias("delivery_days"), counts.alias("weekday_days"))
         .where(F.col("delivery_days") >= min_days)
     )
-    profiled = partners.withColumn("profile", F.transform("weekday_days", lambda days: days / F.col("delivery_days")))
-    centres = _learn_centres(profiled, clusters)
-    return profiled.select(*partners.columns, _nearest(F.col("profile"), centres).alias("cluster_id"))
-
-
-def _learn_centres(profiled: DataFrame, clusters: int) -> list[list[float]]:
-    """The centres in a fixed order. Integer sums and a fixed layout make them the same on every run."""
-    cell = F.transform("profile", lambda share: F.floor(share * _GRID_STEPS)).alias("cell")
-    mean_shares = (F.sum((F.col("profile")[day] * 1e6).cast("long")) / F.count("*") / 1e6 for day in _WEEKDAYS)
-    features = array_to_vector(F.array(*mean_shares)).alias("features")
-    cells = profiled.groupBy(cell).agg(features, F.count("*").alias("partners"))
-    with cached(cells.repartition(_LEARNING_PARTITIONS, "cell").sortWithinPartitions("cell")) as points:
-        fine = _k_means(points, clusters * _FINE_CLUSTERS_EACH)
-    return sorted(centre.round(9).tolist() for centre, _ in _merge_closest(fine, clusters))
-
-
-def _k_means(points: DataFrame, count: int) -> list[_Cluster]:
-    few = points.take(count + 1)
-    if len(few) <= count:
-        return [_Cluster(point.features.toArray(), point.partners) for point in few]
-    model = KMeans(k=count, weightCol="partners", maxIter=_MAX_ITERATIONS, seed=0).fit(points)
-    centres, sizes = model.clusterCenters(), model.transform(points).groupBy("prediction").sum("partners")
-    return [_Cluster(centres[number], partners) for number, partners in sorted(sizes.collect())]
+    profile = F.transform("weekday_days", lambda days: F.floor(days.cast("long") * _WHOLE / F.col("delivery_days")))
+    profiled = partners.withColumns({"profile": profile, "partners": F.lit(1)})
+    cell = F.transform("profile", lambda share: F.floor(share * _GRID_STEPS / _WHOLE))
+    cells = materialize(_pooled(profiled, cell))
+    centres = _settled(cells, _seeds(cells, clusters))
+    return profiled.select(*partners.columns, _nearest(centres).alias("cluster_id"))
+
+
+def _seeds(cells: DataFrame, clusters: int) -> _Centres:
+    """Starting centres: the fullest cell, then each time the one that adds most to the spread around the others."""
+    centres = ()
+    while len(centres) < clusters:
+        spread = F.col("partners").cast("double") * F.coalesce(F.array_min(_distances(centres)), F.lit(1))
+        worst = cells.where(spread > 0).orderBy(spread.desc(), "profile").first()
+        if worst is None:
+            break
+        centres = (*centres, tuple(worst.profile))
+    return centres
+
+
+def _settled(cells: DataFrame, centres: _Centres) -> _Centres:
+    """Move each centre to the mean of the profiles nearest to it, until that brings no new centres."""
+    seen = set()
+    while centres not in seen:
+        seen.add(centres)
+        centres = tuple(sorted(tuple(mean.profile) for mean in _pooled(cells, _nearest(centres)).collect()))
+    return centres
+
+
+def _pooled(profiles: DataFrame, group: Column) -> DataFrame:
+    """For each group, the number of `partners` and their mean `profile`."""
+    sums = (F.sum(F.col("profile")[day] * F.col("partners")) for day in _WEEKDAYS)
+    mean = F.array(*(F.floor(total / F.sum("partners")) for total in sums))
+    pooled = profiles.groupBy(group.alias("group")).agg(mean.alias("profile"), F.sum("partners").alias("partners"))
+    return pooled.drop("group")
+
+
+def _distances(centres: _Centres) -> Column:
+    """The squared distance from the profile to each centre."""
 
+    def squared_distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, typical: (own - typical) * (own - typical))
+        return F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
 
-def _merge_closest(clusters: list[_Cluster], count: int) -> list[_Cluster]:
-    """Ward's method: join the two clusters whose union adds the least spread, until `count` are left."""
-
-    def added_spread(pair: tuple[_Cluster, _Cluster]) -> float:
-        a, b = pair
-        return np.sum((a.centre - b.centre) ** 2) / (1 / a.partners + 1 / b.partners)
-
-    while len(clusters) > count:
-        a, b = min(combinations(clusters, 2), key=added_spread)
-        centre = np.average([a.centre, b.centre], axis=0, weights=[a.partners, b.partners])
-        others = [cluster for cluster in clusters if cluster is not a and cluster is not b]
-        clusters = [*others, _Cluster(centre, a.partners + b.partners)]
-    return clusters
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<long>>"), squared_distance)
 
 
-def _nearest(profile: Column, centres: list[list[float]]) -> Column:
+def _nearest(centres: _Centres) -> Column:
     """The number, from 0, of the centre that is nearest to the profile."""
-
-    def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with(profile, centre, lambda own, typical: (own - typical) * (own - typical))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    distances = F.transform(F.lit(centres).cast("array<array<double>>"), squared_distance)
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

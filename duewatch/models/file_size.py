@@ -19,7 +19,6 @@ from duewatch.sources.workspace import materialize
 
 HORIZON_DAYS = 14
 ACTIVE_DAYS = 30
-HISTORY_DAYS = 84
 
 # The weight of a day in the partner's level halves with every so many days of age.
 _HALF_LIFE_DAYS = 10
@@ -32,13 +31,12 @@ _RAW_CLIP, _ADJUSTED_CLIP = 1.5, 0.5
 def forecast_file_sizes(deliveries: DataFrame, as_of: date) -> DataFrame:
     """`expected_lines` for each recently active partner and each day of the horizon from `as_of` on.
 
-    The forecast uses only rows loaded before that day. `actual_lines` is the median size of the files
+    The forecast learns from all rows loaded before that day. `actual_lines` is the median size of the files
     that did come, for comparison.
     """
     usable = deliveries.dropna(subset=["partner_id", "file_date"]).where(F.col("line_count") > 0)
     last_day = as_of + timedelta(days=HORIZON_DAYS - 1)
-    in_history = F.col("file_date").between(as_of - timedelta(days=HISTORY_DAYS), as_of - timedelta(days=1))
-    known = usable.where(in_history & (F.col("loaded_at") < start_of(as_of)))
+    known = usable.where(F.col("loaded_at") < start_of(as_of))
     heavy = heavy_keys("partner_id", deliveries)
     days = materialize(with_one_shuffle(known, "partner_id", heavy, _daily_sizes))
 
@@ -55,7 +53,7 @@ def forecast_file_sizes(deliveries: DataFrame, as_of: date) -> DataFrame:
 
 
 def _daily_sizes(files: DataFrame) -> DataFrame:
-    """Each partner's mean `log_size` by day, and its `typical` one: the median over those few dozen days."""
+    """Each partner's mean `log_size` by day, and its `typical` one: the median over its days."""
     days = files.distinct().groupBy("partner_id", "file_date")
     typical = F.median("log_size").over(Window.partitionBy("partner_id"))
     sizes = days.agg(_exact_mean(F.log("line_count")).alias("log_size"))
@@ -85,8 +83,9 @@ def _shared_weekday_effects(days: DataFrame) -> Column:
 def _partner_parts(days: DataFrame, shared: Column, as_of: date) -> DataFrame:
     """The `level` and the map of `own_effects` by weekday of each recently active partner."""
     residual = _clipped(F.col("log_size") - F.col("typical") - shared[F.col("weekday")], _ADJUSTED_CLIP)
-    age = F.datediff(F.lit(as_of), "file_date")
-    weight = F.pow(0.5, age / _HALF_LIFE_DAYS)
+    # A file dated in the future tells of the partner's sizes, but not of how recent they are.
+    age = F.when(F.col("file_date") < F.lit(as_of), F.datediff(F.lit(as_of), "file_date"))
+    weight = or_zero(F.pow(0.5, age / _HALF_LIFE_DAYS))
     by_weekday = days.repartition("partner_id").groupBy("partner_id", "typical", "weekday")
     weekdays = by_weekday.agg(
         F.count("*").alias("days"),
@@ -98,7 +97,7 @@ def _partner_parts(days: DataFrame, shared: Column, as_of: date) -> DataFrame:
     partner = Window.partitionBy("partner_id")
     mean_residual = F.sum("residuals").over(partner) / F.sum("days").over(partner)
     own_effect = (F.col("residuals") - F.col("days") * mean_residual) / (F.col("days") + _PRIOR_DAYS)
-    drift = F.sum(F.col("weighted_residuals") - F.col("weights") * F.col("own_effect")) / F.sum("weights")
+    drift = F.try_divide(F.sum(F.col("weighted_residuals") - F.col("weights") * F.col("own_effect")), F.sum("weights"))
     partners = weekdays.withColumn("own_effect", own_effect).groupBy("partner_id").agg(
         (F.max("typical") + drift).alias("level"),
         F.map_from_entries(F.collect_list(F.struct("weekday", "own_effect"))).alias("own_effects"),

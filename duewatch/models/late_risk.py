@@ -1,14 +1,15 @@
 """The chance that an active partner breaks the limit in the coming days.
 
-The question is put at several earlier dates too, whose answers are known by now, and a logistic
-regression learns from those. What was known of a partner on each date is a bit mask of its recent
-days, so one aggregation over the deliveries yields the features and outcomes for all dates.
+The question is put for every earlier week too, as far as its answer is known by now, and a logistic
+regression learns from all of those. What was known of a partner on each date is a bit mask of its recent
+days, so one pass over the deliveries yields the features and outcomes for all dates.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 from functools import reduce
+from math import ceil
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -24,20 +25,22 @@ from duewatch.sources.workspace import materialize
 HORIZON_DAYS = 16
 ACTIVE_DAYS = 7
 
-# The earlier dates that are learned from. Their horizons have ended by the date of the scoring.
-TRAINING_WEEKS_BACK = (3, 5, 7, 9, 11, 13)
+# The latest date whose horizon has ended by the date of the scoring lies so many weeks before it.
+_FIRST_TRAINING_WEEK = ceil(HORIZON_DAYS / 7)
 
-_HISTORY_WEEKDAYS = 60
 _RIDGE_PENALTY = 0.01
 
 
-def score_late_risk(deliveries: DataFrame, as_of: date, sla_days: int) -> DataFrame:
+def score_late_risk(deliveries: DataFrame, as_of: date, sla_days: int, habit_weekdays: int) -> DataFrame:
     """For each partner with a file in the week before `as_of`, its `risk` and whether it `became_late`.
 
     A partner becomes late if the daily check would list it on any weekday of the horizon that starts on
-    `as_of`. The risk uses only rows loaded before that day; the outcome uses all rows.
+    `as_of`. The risk uses only rows loaded before that day; the outcome uses all rows. On each date, a
+    partner is described by its last `habit_weekdays` weekdays.
     """
-    cases = materialize(_cases(deliveries, as_of, sla_days))
+    if not 5 <= habit_weekdays <= 62:
+        raise ValueError(f"habit_weekdays must be from 5 to 62, got {habit_weekdays}")
+    cases = materialize(_cases(deliveries, as_of, sla_days, habit_weekdays))
     features = _features(F.col("history"))
     described = cases.withColumns(features)
     log_odds = _fit(described.where(F.col("weeks_back") > 0), list(features))
@@ -46,39 +49,35 @@ def score_late_risk(deliveries: DataFrame, as_of: date, sla_days: int) -> DataFr
     return described.where(F.col("weeks_back") == 0).select("partner_id", risk, "became_late")
 
 
-def _cases(deliveries: DataFrame, as_of: date, sla_days: int) -> DataFrame:
-    """One row for each partner and date on which it was active, with its `history` and the outcome.
+def _cases(deliveries: DataFrame, as_of: date, sla_days: int, habit_weekdays: int) -> DataFrame:
+    """One row for each partner and weekly date on which it was active, with its `history` and the outcome.
 
     Bit n of the history is set if a file was known for the weekday that lies n + 1 before that date.
     """
-    files = deliveries.dropna(subset=["partner_id", "file_date"]).select(
-        "partner_id",
-        F.datediff("file_date", F.lit(as_of)).alias("day"),
-        F.datediff(day_of("loaded_at"), F.lit(as_of)).alias("load_day"),
-        weekdays_between("file_date", as_of).alias("weekdays_ago"),
+    file_days = (
+        deliveries.dropna(subset=["partner_id", "file_date"])
+        .groupBy("partner_id", "file_date")
+        .agg(F.datediff(day_of(F.min("loaded_at")), F.lit(as_of)).alias("load_day"))
+        .withColumns({"day": F.datediff("file_date", F.lit(as_of)), "ago": weekdays_between("file_date", as_of)})
     )
-    dates = F.array(*(_masks(weeks_back) for weeks_back in (0, *TRAINING_WEEKS_BACK)))
-    cases = files.groupBy("partner_id").agg(dates.alias("dates")).select("partner_id", F.inline("dates"))
-    became_late = reduce(
-        Column.__or__, (F.col("around").bitwiseAND(days) == 0 for days in _excusing_days(as_of, sla_days))
-    )
-    return cases.where("is_active").select("partner_id", "weeks_back", "history", became_late.alias("became_late"))
-
+    # A file bears on the dates from the last that remembers it back to the first whose horizon reaches it.
+    weeks_back = F.col("weeks_back")
+    reach = F.floor((F.col("ago") - habit_weekdays) / 5), F.floor((HORIZON_DAYS - 1 - F.col("day")) / 7)
+    seen = file_days.withColumn("weeks_back", F.explode(F.sequence(*(week.cast("int") for week in reach))))
+    seen = seen.where((weeks_back == 0) | (weeks_back >= _FIRST_TRAINING_WEEK))
 
-def _masks(weeks_back: int) -> Column:
-    """The aggregates of a partner's files as seen from the date so many weeks before the scoring."""
-    day = F.col("day") + 7 * weeks_back
-    weekdays_ago = F.col("weekdays_ago") - 5 * weeks_back
+    day, weekdays_ago = F.col("day") + 7 * weeks_back, F.col("ago") - 5 * weeks_back
     was_known = (F.col("load_day") < -7 * weeks_back) & (day < 0)
-    decides = day.between(-ACTIVE_DAYS, HORIZON_DAYS - 1)
-    if weeks_back:
-        decides &= F.col("load_day") < 0
-    return F.struct(
-        F.lit(weeks_back).alias("weeks_back"),
+    decides = day.between(-ACTIVE_DAYS, HORIZON_DAYS - 1) & ((weeks_back == 0) | (F.col("load_day") < 0))
+    cases = seen.groupBy("partner_id", "weeks_back").agg(
         F.bool_or(was_known & (day >= -ACTIVE_DAYS)).alias("is_active"),
-        F.bit_or(F.when(was_known & (weekdays_ago < _HISTORY_WEEKDAYS), single_bit(weekdays_ago))).alias("history"),
+        F.bit_or(F.when(was_known & (weekdays_ago < habit_weekdays), single_bit(weekdays_ago))).alias("history"),
         F.bit_or(F.when(decides, single_bit(day + ACTIVE_DAYS))).alias("around"),
     )
+    became_late = reduce(
+        Column.__or__, (F.col("around").bitwiseAND(days) == 0 for days in _excusing_days(as_of, sla_days))
+    )
+    return cases.where("is_active").select("partner_id", "weeks_back", "history", became_late.alias("became_late"))
 
 
 def _excusing_days(as_of: date, sla_days: int) -> list[int]:

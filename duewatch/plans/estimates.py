@@ -18,7 +18,7 @@ def approx_active_partners(
     spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN, since: date = HISTORY_START
 ) -> DataFrame:
     """Estimate for each day the senders of that day, of the week and of the four weeks that end on it."""
-    return sketches.active_senders(Tables(spark, data_dir).deliveries, since, params.run_date)
+    return sketches.active_senders(Tables(spark, data_dir, params).deliveries, since, params.run_date)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +32,20 @@ def approx_top_recipients(spark: SparkSession, data_dir: str, share: float = 0.0
 
 
 def late_risk_model(
-    spark: SparkSession, data_dir: str, as_of: date = date(2026, 6, 15), sla_days: int = DEFAULT_RUN.sla_days
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = date(2026, 6, 15),
+    sla_days: int = DEFAULT_RUN.sla_days,
+    habit_weekdays: int = 60,
 ) -> DataFrame:
-    """Score each active partner's risk of falling late in the 16 days from `as_of`, beside what happened."""
-    return score_late_risk(Tables(spark, data_dir).deliveries, as_of, sla_days)
+    """Score each active partner's risk of falling late in the 16 days from `as_of`, beside what happened.
+
+    The model learns from every partner in every earlier week of the table.
+
+    Args:
+        habit_weekdays: how many weekdays, from 5 to 62, make up a partner's recent habits on each of those dates.
+    """
+    return score_late_risk(Tables(spark, data_dir).deliveries, as_of, sla_days, habit_weekdays)
 
 
 def line_count_forecast(spark: SparkSession, data_dir: str, as_of: date = date(2026, 7, 1)) -> DataFrame:
@@ -45,4 +55,4 @@ def line_count_forecast(spark: SparkSession, data_dir: str, as_of: date = date(2
 
 def delivery_cadence_clusters(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Cluster the partners by the weekdays on which they send, to see whom a daily limit does not suit."""
-    return cluster_cadences(Tables(spark, data_dir).deliveries, params.run_date)
+    return cluster_cadences(Tables(spark, data_dir, params).deliveries, params.run_date)
