@@ -5,20 +5,31 @@ A partner's tax ids are pooled here, and only notices that name a partner count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.functions.business_days import add_weekdays, business_days_in, is_business_day, subtract_weekdays
+from duewatch.functions.business_days import (
+    add_weekdays,
+    business_days_in,
+    days_late,
+    is_business_day,
+    subtract_weekdays,
+)
 from duewatch.functions.clock import day_of, hours_between
 from duewatch.functions.columns import first_label, is_true
-from duewatch.functions.text import mailbox, normal_address
+from duewatch.functions.text import mailbox, normal_address, recipients
+from duewatch.operators.dispatch import succeeded
 from duewatch.operators.freshness import last_loads
+from duewatch.operators.lateness import is_overdue
 from duewatch.operators.notices import partner_notices, with_partner_id
-from duewatch.operators.partners import first_registry_rows, flag_listed
+from duewatch.operators.partners import first_registry_rows, flag_listed, only_monitored
 from duewatch.params import TEST_MODE
 from duewatch.scale.joins import salted_join
 from duewatch.scale.skew import heavy_keys, with_one_shuffle
 from duewatch.scale.timeline import as_of, greatest_before, least_after
+from duewatch.sources.schemas import CONTACT_FIELDS
 
 
 def _heavy_partners(queue: DataFrame, *others: DataFrame) -> list:
@@ -162,3 +173,65 @@ def ignoring_partners(queue: DataFrame, deliveries: DataFrame, registry: DataFra
     )
     with_owner = partners.join(first_registry_rows(registry, "owner_name"), "partner_id", "left")
     return with_owner.select("partner_id", "owner_name", *partners.columns[1:])
+
+
+def accuracy(queue: DataFrame, deliveries: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each notice to a registered partner, the contacts that it left out and how far its claimed delay was off."""
+    heavy = _heavy_partners(queue, deliveries)
+    notices = as_of(
+        partner_notices(queue, "meta.original_to", "meta.original_cc", "meta.days_late"),
+        deliveries,
+        "partner_id",
+        ("created_at", "loaded_at"),
+        heavy,
+        last_file_date=greatest_before("file_date"),
+    )
+    contacts = first_registry_rows(registry, *CONTACT_FIELDS)
+    missing = F.array_except(recipients(*CONTACT_FIELDS), recipients("original_to", "original_cc"))
+    actual = days_late("last_file_date", day_of("created_at"))
+    return salted_join(notices, contacts, "partner_id", "inner", heavy).select(
+        "notice_id",
+        "partner_id",
+        F.sort_array(missing).alias("missing_contacts"),
+        "last_file_date",
+        actual.alias("actual_days"),
+        F.col("days_late").alias("claimed_days"),
+        (F.col("days_late").cast("long") - actual).alias("days_off"),
+    )
+
+
+def late_cases(
+    deliveries: DataFrame, registry: DataFrame, exemptions: DataFrame, first: date, last: date, sla_days: int
+) -> DataFrame:
+    """Each monitored partner on each weekday of a period that began with it late, and its `next_load_day`.
+
+    What is known of a partner changes only after a day with a load, so the days are unrolled from the stretches
+    between those, and only from the part of a stretch in which the partner was late.
+    """
+    loads = deliveries.groupBy("partner_id", day_of("loaded_at").alias("load_day")).agg(F.max("file_date").alias("day"))
+    in_order = Window.partitionBy("partner_id").orderBy("load_day")
+    stretches = only_monitored(loads, registry, exemptions).withColumns(
+        {"last_file_date": F.max("day").over(in_order), "next_load_day": F.lead("load_day").over(in_order)}
+    )
+    start = F.greatest(F.date_add("load_day", 1), add_weekdays("last_file_date", sla_days + 1), F.lit(first))
+    end = F.least("next_load_day", F.lit(last))
+    days = stretches.where(start <= end).withColumn("run_date", F.explode(F.sequence(start, end)))
+    late = days.where(is_business_day("run_date") & is_overdue(subtract_weekdays("run_date", sla_days)))
+    age = days_late("last_file_date", "run_date").alias("days_late")
+    return late.select("partner_id", "run_date", age, "next_load_day")
+
+
+def effect_of_chasing(cases: DataFrame, queue: DataFrame, responses: DataFrame, resume_days: int) -> DataFrame:
+    """By delay, how many `late_cases` with and without a notice that day saw a load within `resume_days` weekdays.
+
+    Only a notice that was not a test and that got through counts.
+    """
+    real = partner_notices(queue.where(~F.col("meta.send_mode").eqNullSafe(TEST_MODE)))
+    received = real.join(responses.where(succeeded()).select("notice_id").distinct(), "notice_id", "left_semi")
+    chased_on = received.withColumn("run_date", day_of("created_at"))
+    resumed = F.col("next_load_day") <= add_weekdays("run_date", resume_days)
+    figures = []
+    for name, kind in (("chased", F.col("is_chased")), ("unchased", ~F.col("is_chased"))):
+        total, hits = F.count_if(kind), F.count_if(kind & resumed)
+        figures += [total.alias(name), hits.alias(f"{name}_resumed"), F.try_divide(hits, total).alias(f"{name}_rate")]
+    return flag_listed(cases, chased_on, "is_chased", on=["partner_id", "run_date"]).groupBy("days_late").agg(*figures)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +19,9 @@ from duewatch.sources.workspace import materialize
 REPEATED_ROW = "repeated_row"
 QUARANTINED_DELIVERY = struct_of(DELIVERIES, broken_rules=T.ArrayType(TEXT), copies=BIGINT)
 
+# A tax id with more partners than this is a filler, whose partners are counted in groups and not one by one.
+FEW_HOLDERS = 4
+
 
 def _row_rules() -> dict[str, Column]:
     """What each rule's name stands for, on a delivery that carries the flag `is_registered`."""
@@ -42,11 +42,11 @@ def failing_deliveries(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
     The first of several equal rows is judged on its own; the others also break 'repeated_row'.
     """
 
-    def distinct_rows(rows: DataFrame, heavy: Sequence = ()) -> DataFrame:
+    def distinct_rows(rows: DataFrame) -> DataFrame:
         return flag_listed(rows.groupBy(*DELIVERIES.names).count(), registry, "is_registered", heavy=heavy)
 
     heavy = heavy_keys("partner_id", deliveries)
-    flagged = with_one_shuffle(deliveries, "partner_id", heavy, distinct_rows, partial(distinct_rows, heavy=heavy))
+    flagged = with_one_shuffle(deliveries, "partner_id", heavy, distinct_rows)
     judged = flagged.withColumn("rules", all_labels(_row_rules()))
     first = F.struct(F.col("rules").alias("broken_rules"), F.lit(1).cast("long").alias("copies"))
     repeats = F.struct(
@@ -135,26 +135,40 @@ def _candidates(registry: DataFrame, key: str) -> DataFrame:
 def _candidates_by_tax_id(unknown: DataFrame, registry: DataFrame) -> DataFrame:
     """For each sender, the partners that are registered under any of its tax ids.
 
-    A filler tax id may be shared by very many senders and partners. So the partners of a sender's most
-    common tax id are only counted; those of its other tax ids are listed, to count each of them once.
+    Filler tax ids may be shared by very many senders and partners, who must not be paired. Both sides are grouped
+    by their set of fillers, and only those groups meet. The few partners of each other tax id are then listed,
+    and counted unless a filler has brought them in already.
     """
     holders = registry.where(is_tax_id("registry_tax_id")).withColumnRenamed("registry_tax_id", "tax_id")
-    heavy_tax_ids, heavy_senders = heavy_keys("tax_id", unknown), heavy_keys("sender_id", unknown)
-    matches = salted_join(unknown, _candidates(holders, "tax_id"), "tax_id", "inner", heavy_tax_ids)
-    best = matches.groupBy("sender_id").agg(
+    tax_ids = materialize(_candidates(holders, "tax_id").withColumn("is_filler", F.col("candidates") > FEW_HOLDERS))
+
+    def joined(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        return salted_join(rows, lookup, keys, how, heavy_keys(keys[0], rows))
+
+    sent = materialize(joined(unknown, tax_ids, "tax_id"))
+    held = materialize(joined(holders.select("tax_id", "partner_id"), tax_ids, "tax_id").distinct())
+    senders, sender_sets = _filler_sets(sent, "sender_id", "sender_set")
+    partners, partner_sets = _filler_sets(held, "partner_id", "partner_set")
+    meetings = materialize(sender_sets.drop("members").join(partner_sets, "tax_id").drop("tax_id").distinct())
+    by_filler = meetings.groupBy("sender_set").agg(F.sum("members").alias("by_filler"))
+
+    few = joined(held.where("not is_filler").select("partner_id", "tax_id"), partners, "partner_id")
+    own = joined(sent.where("not is_filler").select("sender_id", "tax_id"), senders, "sender_id")
+    listed = materialize(joined(own, few.drop("suggested_id"), "tax_id"))
+    unmet = joined(listed, meetings, "sender_set", "partner_set", how="left_anti")
+    further = unmet.groupBy("sender_id").agg(F.count_distinct("partner_id").alias("further"))
+
+    counted = joined(senders, by_filler, "sender_set", how="left").join(further, "sender_id", "left")
+    candidates = (or_zero("by_filler") + or_zero("further")).alias("candidates")
+    return counted.select("sender_id", F.struct("suggested_id", candidates).alias("by_tax_id"))
+
+
+def _filler_sets(links: DataFrame, owner: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Each owner with a `name` for its set of fillers, and each such set's tax ids with its number of `members`."""
+    owners = links.groupBy(owner).agg(
+        F.sort_array(F.collect_list(F.when(F.col("is_filler"), F.col("tax_id")))).alias("fillers"),
         F.min_by("suggested_id", "first_pos").alias("suggested_id"),
-        F.max(F.struct("candidates", "tax_id")).alias("commonest"),
-    )
-    pairs = holders.select("tax_id", "partner_id").distinct()
-    further = (
-        salted_join(matches.select("sender_id", "tax_id"), best, "sender_id", "inner", heavy_senders)
-        .where(F.col("tax_id") != F.col("commonest.tax_id"))
-        .join(pairs, "tax_id")
-        .select("sender_id", "partner_id", "commonest.tax_id")
-        .join(pairs, ["tax_id", "partner_id"], "left_anti")
-        .groupBy("sender_id")
-        .agg(F.count_distinct("partner_id").alias("further"))
     )
-    candidates = (F.col("commonest.candidates") + or_zero("further")).alias("candidates")
-    found = F.struct("suggested_id", candidates).alias("by_tax_id")
-    return best.join(further, "sender_id", "left").select("sender_id", found)
+    owners = materialize(owners.withColumn(name, F.md5(F.array_join("fillers", ""))))
+    sets = owners.groupBy(name, "fillers").agg(F.count("*").alias("members"))
+    return owners.drop("fillers"), sets.select(name, "members", F.explode("fillers").alias("tax_id"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, Window
@@ -20,7 +21,7 @@ from duewatch.operators.runs import run_cutoff
 from duewatch.scale.joins import salted_join
 from duewatch.scale.skew import heavy_keys, with_one_shuffle
 from duewatch.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
-from duewatch.sources.small_frames import literal_frame
+from duewatch.sources.small_frames import distinct_days, literal_frame
 
 # Checks that one pass over the deliveries replays. It also bounds the schedule that the pass broadcasts.
 CHECKS_PER_PASS = 10_000
@@ -119,8 +120,9 @@ def _schedules(checks: DataFrame, size: int) -> Iterator[list[Row]]:
 
 def _with_first_check(deliveries: DataFrame, schedule: Sequence[Row]) -> DataFrame:
     """The dated deliveries that some check saw, each with the load period that it falls in."""
-    periods = literal_frame(deliveries.sparkSession, list(_load_periods(schedule)), _LOAD_PERIOD)
-    first_day = schedule[0].seen_until.date() if schedule else None
+    days = _load_days(deliveries, schedule)
+    periods = literal_frame(deliveries.sparkSession, list(_load_periods(schedule, days)), _LOAD_PERIOD)
+    first_day = days[0] if days else None
     loaded_at = F.col("loaded_at")
     return (
         deliveries.dropna(subset=["partner_id", "file_date"])
@@ -149,15 +151,24 @@ def _late_stretches(keys: Sequence[str], schedule: Sequence[Row], seen: DataFram
     return stretches.where(is_overdue("strictest_by_end")).drop("strictest_by_end")
 
 
-def _load_periods(schedule: Sequence[Row]) -> Iterator[tuple]:
-    """The time between each check and the one before, listed under every day that it touches.
+def _load_days(deliveries: DataFrame, schedule: Sequence[Row]) -> list[date]:
+    """The days from the first check to the last. If a stray time makes those many, only the days with a load."""
+    if not schedule:
+        return []
+    first, last = schedule[0].seen_until.date(), schedule[-1].seen_until.date()
+    if (last - first).days > CHECKS_PER_PASS:
+        return [first, *(day for day in distinct_days(deliveries, "loaded_at") if day > first)]
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def _load_periods(schedule: Sequence[Row], days: Sequence[date]) -> Iterator[tuple]:
+    """The time between each check and the one before, listed under each of the days that it touches.
 
     A period comes with the number of the check that ends it, and the latest cutoff of the checks before.
     """
     after = strictest = None
     for number, check in enumerate(schedule):
         until = check.seen_until
-        first_day = (after or until).date()
-        for offset in range((until.date() - first_day).days + 1):
-            yield first_day + timedelta(days=offset), after, until, number, strictest
+        for day in days[bisect_left(days, (after or until).date()) : bisect_right(days, until.date())]:
+            yield day, after, until, number, strictest
         after, strictest = until, max(strictest or check.cutoff, check.cutoff)

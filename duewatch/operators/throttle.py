@@ -83,6 +83,7 @@ def _kept_by_jumping(notices: DataFrame, rest: Column, heavy: Sequence) -> DataF
     while not jumps.isEmpty():
         with_targets = F.explode(F.array_compact(F.array("notice_id", "target"))).alias("notice_id")
         kept = kept.join(jumps, "notice_id", "left").select(with_targets)
-        twice = jumps.toDF("notice_id", "via").join(jumps.toDF("via", "target"), "via")
+        first_legs = jumps.toDF("notice_id", "via")
+        twice = salted_join(first_legs, jumps.toDF("via", "target"), "via", "inner", heavy_keys("via", first_legs))
         jumps = materialize(twice.select("notice_id", "target"))
     return notices.join(kept, "notice_id", "left_semi")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.operators import follow_up, notices, replay, throttle
-from duewatch.params import DEFAULT_RUN, RunParams
+from duewatch.params import DEFAULT_RUN, RunParams, cutoff_date
 from duewatch.sources.tables import Tables
 
 
 def notice_response_time(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Measure the time from each notice to the partner's next load."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return follow_up.response_times(tables.notices, tables.deliveries, params.sla_days)
 
 
@@ -23,7 +25,7 @@ def retroactive_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwarranted_notices(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """List the notices to partners that were exempt, skipped, on time or only waiting to be loaded."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return follow_up.undeserved(tables.notices, tables.deliveries, tables.exemptions, tables.skips, params.sla_days)
 
 
@@ -47,7 +49,7 @@ def leaked_test_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notice_coverage(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Give for each day with notices the share of the late partners that got one."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, params)
     return replay.coverage_by_day(
         tables.notices, tables.deliveries, tables.registry, tables.exemptions, tables.skips, params.sla_days
     )
@@ -56,3 +58,28 @@ def notice_coverage(spark: SparkSession, data_dir: str, params: RunParams = DEFA
 def notice_throttle(spark: SparkSession, data_dir: str, rest_hours: int = 72) -> DataFrame:
     """Show which notices would be held back if a partner were left in peace for a while after each one."""
     return throttle.throttled(Tables(spark, data_dir).notices, rest_hours)
+
+
+def notice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each notice the registered contacts that it left out, and how far its claimed delay was off."""
+    tables = Tables(spark, data_dir)
+    return follow_up.accuracy(tables.notices, tables.deliveries, tables.registry)
+
+
+def notice_effect(
+    spark: SparkSession,
+    data_dir: str,
+    params: RunParams = DEFAULT_RUN,
+    since: date = date(2026, 2, 2),
+    resume_days: int = 3,
+) -> DataFrame:
+    """Compare how often equally late partners deliver again within a few weekdays, with and without a notice.
+
+    The comparison runs from `since` through the last day whose `resume_days` are over by the run date. Staff
+    chose whom to chase, so a difference is a hint and no proof.
+    """
+    if resume_days < 1:
+        raise ValueError(f"resume_days must be at least 1, got {resume_days}")
+    tables, last = Tables(spark, data_dir, params), cutoff_date(params.run_date, resume_days)
+    cases = follow_up.late_cases(tables.deliveries, tables.registry, tables.exemptions, since, last, params.sla_days)
+    return follow_up.effect_of_chasing(cases, tables.notices, tables.responses, resume_days)

@@ -8,9 +8,13 @@ analysis", ICDE 2020).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.scale.joins import salted_join
+from duewatch.scale.skew import heavy_keys
 from duewatch.sources.workspace import materialize
 
 
@@ -18,18 +22,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph whose `edges` have the columns `node` and `other`.
 
     Returns `node` and `component`, which is some node of the same component. Nodes without an edge to
-    another node are left out. Every join reads two stored tables, so adaptive execution can split the
-    partition of a hub.
+    another node are left out. The rows of a hub are spread over many tasks in every join.
     """
     passes = []
     edges = materialize(_simple(edges))
     while not edges.isEmpty():
         passes.append(materialize(_representatives(edges, seed=len(passes))))
-        edges = materialize(_simple(_rename(_rename(edges, "node", passes[-1]), "other", passes[-1])))
+        hubs = {end: heavy_keys(end, edges) for end in edges.columns}
+        for end, heavy in hubs.items():
+            edges = _rename(edges, end, passes[-1], heavy)
+        edges = materialize(_simple(edges))
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for earlier in reversed(passes):
-        labels = _rename(earlier, "component", labels)
+        labels = _rename(earlier, "component", labels, heavy_keys("component", earlier))
     return labels
 
 
@@ -46,7 +52,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, labels: DataFrame, heavy: Sequence) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
-    renamed = rows.join(labels.toDF(column, "_label"), column, "left")
+    renamed = salted_join(rows, labels.toDF(column, "_label"), column, "left", heavy)
     return renamed.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

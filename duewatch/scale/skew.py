@@ -53,20 +53,10 @@ def is_heavy(key: str, heavy: Sequence) -> Column:
     return F.col(key).isNull() | listed if None in heavy else F.col(key).isNotNull() & listed
 
 
-def with_one_shuffle(
-    rows: DataFrame, key: str, heavy: Sequence, steps: Steps, heavy_steps: Steps | None = None
-) -> DataFrame:
-    """Apply `steps`, a chain of groupings and windows that all have `key` among their keys.
-
-    Left alone, Spark shuffles before each of them. Here ordinary keys are shuffled once, by the key. A
-    heavy key would swamp its task that way, so it takes the longer route, on which tasks aggregate their
-    own rows first; `heavy_steps` may replace `steps` for it. If the list of heavy keys is full, there
-    may be more of them, and all rows take that route.
+def with_one_shuffle(rows: DataFrame, key: str, heavy: Sequence, steps: Steps) -> DataFrame:
+    """Apply `steps`, a chain of groupings and windows that all have `key` among their keys, in one scan.
+
+    Without heavy keys, a single shuffle by the key serves all the steps. A heavy key would swamp its task that
+    way, so each step then shuffles by all its own keys, after the tasks have aggregated their own rows.
     """
-    if not heavy:
-        return steps(rows.repartition(key))
-    heavy_steps = heavy_steps or steps
-    if len(heavy) >= MAX_HEAVY_KEYS:
-        return heavy_steps(rows)
-    split = is_heavy(key, heavy)
-    return steps(rows.where(~split).repartition(key)).union(heavy_steps(rows.where(split)))
+    return steps(rows if heavy else rows.repartition(key))

@@ -2,7 +2,7 @@
 
 A window sends all rows of a key to one task. Here the timeline of a heavy key is cut into slices of a
 minute: each slice is a window of its own, and what it has to know of the others comes from a summary
-with one row per slice. Ordinary keys keep a single window, so their rows are shuffled once.
+with one row per slice. Ordinary keys have a single slice. Either way the input is read once.
 """
 
 from __future__ import annotations
@@ -13,9 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.functions.clock import minute_number
+from duewatch.functions.clock import minute_number, minute_start
 from duewatch.functions.columns import ColumnLike, as_column, or_zero
 from duewatch.scale.skew import is_heavy
+from duewatch.sources.workspace import materialize
+
+# The probes of a heavy key that share one date are dealt into so many slices.
+_SLICES_PER_DATE = 64
 
 
 class Running(NamedTuple):
@@ -59,18 +63,38 @@ def with_running(
     """
     if not heavy:
         return rows.withColumns({name: run.over(run.value, keys, order) for name, run in totals.items()})
+    return _in_slices(rows, keys, order, heavy, minute_number(order[0]), F.lit(True), totals)
 
-    split = is_heavy(keys[0], heavy)
-    slice_keys = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", F.when(split, minute_number(order[0])).otherwise(0))
-    inside = sliced.withColumns({name: run.over(run.value, slice_keys, order) for name, run in totals.items()})
 
-    per_slice = [run.aggregate(run.value).alias(name) for name, run in totals.items()]
-    beyond = {f"_beyond_{name}": run.over(F.col(name), keys, ["_slice"]) for name, run in totals.items()}
-    outside = sliced.where(split).groupBy(*slice_keys).agg(*per_slice).withColumns(beyond).drop(*totals)
+def _in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    heavy: Sequence,
+    slice_number: Column,
+    is_wanted: Column,
+    totals: dict[str, Running],
+) -> DataFrame:
+    """The wanted rows with their running aggregates, where `slice_number` cuts up the heavy keys in their order.
 
-    merged = {name: run.merge(F.col(name), F.col(f"_beyond_{name}")) for name, run in totals.items()}
-    return inside.join(outside, slice_keys, "left").withColumns(merged).select(*rows.columns, *totals)
+    The first row of each slice also carries the slice's totals. Only such rows and the wanted ones are stored,
+    and then meet the totals of the slices on their side.
+    """
+    slice_keys = [*keys, "_slice"]
+    whole = Window.partitionBy(*slice_keys)
+    opens_slice = F.col("_slice").isNotNull() & (F.row_number().over(whole.orderBy(*order)) == 1)
+    inside = {name: run.over(run.value, slice_keys, order) for name, run in totals.items()}
+    of_slice = {f"_all_{name}": run.aggregate(run.value).over(whole) for name, run in totals.items()}
+    sliced = rows.withColumn("_slice", F.when(is_heavy(keys[0], heavy), slice_number))
+    summed = sliced.withColumns({**inside, **of_slice, "_opens": opens_slice})
+    stored = materialize(summed.where(is_wanted | F.col("_opens")))
+
+    beyond = [run.over(F.col(f"_all_{name}"), keys, ["_slice"]).alias(f"_far_{name}") for name, run in totals.items()]
+    outside = stored.where("_opens").select(*slice_keys, *beyond)
+    merged = {name: run.merge(F.col(name), F.col(f"_far_{name}")) for name, run in totals.items()}
+    wanted, columns = stored.where(is_wanted), [*rows.columns, *totals]
+    completed = wanted.dropna(subset=["_slice"]).join(outside, slice_keys, "left").withColumns(merged)
+    return wanted.where(F.col("_slice").isNull()).select(*columns).union(completed.select(*columns))
 
 
 def as_of(
@@ -99,17 +123,23 @@ def as_of(
     over_events = {name: run._replace(value=F.col(f"_event_{name}")) for name, run in totals.items()}
     is_probe = F.col("_probe").isNotNull()
 
-    def answer(asking: DataFrame, known: DataFrame, heavy: Sequence) -> DataFrame:
-        timeline = known.unionByName(asking, allowMissingColumns=True)
-        timeline = timeline.withColumn("_comes_last", is_probe if ties_are_earlier else ~is_probe)
-        answered = with_running(timeline, [key], ["_time", "_comes_last"], heavy, **over_events)
-        return answered.where(is_probe).select("_probe.*", *totals)
-
-    if not heavy:
-        return answer(asking, known, ())
-    # Slices cannot part the events of one instant, so a heavy key's are collapsed first.
-    split = is_heavy(key, heavy)
-    per_instant = (run.aggregate(run.value).alias(f"_event_{name}") for name, run in over_events.items())
-    instants = known.where(split).groupBy(key, "_time").agg(*per_instant)
-    ordinary = answer(asking.where(~split), known.where(~split), ())
-    return ordinary.union(answer(asking.where(split), instants, heavy))
+    if heavy:
+        # Slices cannot part the events of one instant, so these are collapsed first.
+        per_instant = (run.aggregate(run.value).alias(f"_event_{name}") for name, run in over_events.items())
+        known = known.groupBy(key, "_time").agg(*per_instant)
+    timeline = known.unionByName(asking, allowMissingColumns=True)
+    timeline = timeline.withColumn("_comes_last", is_probe if ties_are_earlier else ~is_probe)
+    order = ["_time", "_comes_last"]
+    if heavy:
+        answered = _in_slices(timeline, [key], order, heavy, _slice_of_timeline(), is_probe, over_events)
+    else:
+        answered = with_running(timeline, [key], order, heavy, **over_events).where(is_probe)
+    return answered.select("_probe.*", *totals)
+
+
+def _slice_of_timeline() -> Column:
+    """A slice for each minute. Its very first instant, on which all dates fall, has slices of its own before that."""
+    minute = minute_number("_time")
+    is_later = F.col("_time").cast("timestamp_ntz") > minute_start(minute)
+    part = F.col("_comes_last").cast("int") * _SLICES_PER_DATE + F.pmod(F.hash("_probe"), _SLICES_PER_DATE)
+    return minute * (2 * _SLICES_PER_DATE + 1) + F.when(is_later, 2 * _SLICES_PER_DATE).otherwise(part)

@@ -9,7 +9,7 @@ from duewatch.jobs import JOBS
 from duewatch.operators.freshness import branch_freshness
 from duewatch.operators.partners import only_listed
 from duewatch.scale.skew import HEAVY_ROWS_SETTING
-from tests.support import plan_of
+from tests.support import plan_of, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,26 @@ def test_plan_has_one_scan_of_the_deliveries_and_leaves_out_the_file_names(large
     assert "file_name" not in columns
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("volume_anomalies", 1),
+        ("partner_monthly_scorecard", 1),
+        ("notice_response_time", 1),
+        ("unwarranted_notices", 1),
+        ("notice_accuracy", 1),
+        ("notice_effect", 1),
+        ("notice_coverage", 1),
+        ("retroactive_fulfilment", 2),
+    ],
+)
+def test_a_heavy_partner_adds_no_scan_of_the_deliveries(strained_spark, awkward_dir, name, scans):
+    strained_spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with written_plans() as plans:
+        plans.append(plan_of(JOBS[name](strained_spark, awkward_dir)))
+    assert "".join(plans).count("deliveries.parquet]") == scans
+
+
 def test_removing_repeats_summing_and_the_window_share_one_shuffle(large_spark, awkward_dir):
     assert plan_of(JOBS["volume_anomalies"](large_spark, awkward_dir)).count("Exchange") == 1
 

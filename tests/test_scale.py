@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch.operators import replay
+from duewatch.operators.quality import match_unknown_senders
 from duewatch.scale.components import connected_components
 from duewatch.scale.day_sets import day_spans
 from duewatch.scale.joins import lookup_join, salted_join
@@ -101,6 +102,26 @@ def test_as_of_spreads_a_heavy_key(strained_spark):
     assert largest_task_share(as_of(rows, rows, "key", ("at", "at"), ["hot"], next=least_after("at")).dropna()) < 0.5
 
 
+def test_as_of_spreads_the_probes_of_one_date(strained_spark):
+    probes = [("hot", START.date(), probe) for probe in range(400)]
+    rows = literal_frame(strained_spark, probes, struct_of(key=TEXT, day=DATE, probe=BIGINT))
+    answered = as_of(rows, rows, "key", ("day", "day"), ["hot"], last=greatest_before("probe")).where("last = 399")
+    assert answered.count() == 400 and largest_task_share(answered) < 0.5
+
+
+def test_two_filler_tax_ids_do_not_pair_their_senders_with_their_partners(spark):
+    """Pairing them would take 2.5 billion rows. Partners 25,000 to 49,999 have both fillers, and the last has none."""
+    count, number = 50_000, F.col("id")
+    filler = F.when(number < count, "0" * 14).when(number < 2 * count, "9" * 14).otherwise("1" * 14)
+    partner = F.concat(F.lit("P"), F.when(number < count, number).otherwise(number - count // 2))
+    rows = spark.range(2 * count + 1)
+    registry = rows.select(number.alias("registry_pos"), partner.alias("partner_id"), filler.alias("registry_tax_id"))
+    others = (F.lit(1).alias(name) for name in ("invoice_date", "file_date", "line_count"))
+    deliveries = rows.select((number % count).cast("string").alias("partner_id"), filler.alias("tax_id"), *others)
+    matches = match_unknown_senders(deliveries, registry).groupBy("suggested_id", "candidates").count()
+    assert_same_rows(matches, [("P0", 75_000, count - 1), ("P0", 75_001, 1)])
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_ranks_hold_across_ranges_that_cut_through_a_tie(strained_spark, descending):
     values = [5] * 120 + [None] * 10 + list(range(10)) * 4
