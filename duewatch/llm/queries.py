@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.llm import quality
+from duewatch.llm.fingerprints import build_lexicon, fingerprint
 from duewatch.llm.frames import stored, whole_text
 from duewatch.llm.jaccard import JaccardJoin
 from duewatch.llm.mixing import mix_to_targets, with_tokens_and_topic
@@ -64,6 +65,12 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(n=3, threshold=0.9).classes(read_table(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint under the lexicon of the whole corpus."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return fingerprint(docs, build_lexicon(docs))
+
+
 def key_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have if there were one more."""
     sized = read_table(spark, data_dir).select(
