@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from duewatch.llm.frames import packed_row, unpack, whole_text
+from duewatch.llm.hashing import offsets_of
 
 BLOCK_BYTES = 1 << 20
 
@@ -33,6 +34,11 @@ def text_bytes(block: pa.RecordBatch | pa.Table) -> list[bytes]:
     return block["text"].cast(pa.large_binary()).to_pylist()
 
 
+def list_column(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """A column with one of the arrays in each row."""
+    return pa.ListArray.from_arrays(offsets_of([len(array) for array in arrays]), np.concatenate(arrays))
+
+
 def map_texts(
     docs: DataFrame,
     start_task: Callable[[], TextFunction],

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from duewatch.llm.blocks import blocks, text_bytes
+from duewatch.llm.blocks import blocks, list_column, text_bytes
 from duewatch.llm.frames import stored, whole_text
-from duewatch.llm.hashing import offsets_of
 from duewatch.scale.skew import shuffle_partitions
 
 # Large blocks repeat more of their chunks.
@@ -110,8 +109,7 @@ def id_column(sequences: list[np.ndarray], packed: bool) -> pa.Array:
     """Id sequences as a column of `id_type(packed)`."""
     if packed:
         return pa.array([ids.astype("<u4").tobytes() for ids in sequences], pa.binary())
-    values = np.concatenate(sequences).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets_of([len(ids) for ids in sequences]), values)
+    return list_column(sequences).cast(pa.list_(pa.int32()))
 
 
 def _segmented(segmenter: Segmenter, chunks: pa.Array) -> pa.Table:

@@ -9,7 +9,8 @@
    of the links, never the pairs.
 4. A home that is too large for a task is cut into blocks. Each block is first joined with the home's own path.
    Blocks are then paired only for the paths that this left unconnected, so a group of near copies of any size
-   costs work in proportion to its size.
+   costs work in proportion to its size. So does a crowd that merely shares a passage or a template: exact counts
+   within the home first rule out the paths with too many n-grams of their own.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from math import floor
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from duewatch.llm.blocks import map_texts, text_bytes
+from duewatch.llm.blocks import list_column, map_texts, text_bytes
 from duewatch.llm.frames import TEXT_KEY, packed_row, spread_join, stored, text_key, unpack
-from duewatch.llm.hashing import mix, offsets_of
+from duewatch.llm.hashing import mix
 from duewatch.llm.prefix_tree import PrefixTree
 from duewatch.llm.shingles import frequency_levels, ordered_sets
 from duewatch.scale.components import connected_components
@@ -110,33 +112,58 @@ class JaccardJoin:
         forests, large_homes = self._join_tiles(seats.withColumn("open", own_path), tasks)
         if large_homes.isEmpty():
             return forests
-        loose = lookup_join(forests.where("not connected"), large_homes, "home", "semi")
-        loose = stored(loose.select("digest", "home", F.lit(True).alias("open")))
+        loose = forests.where("not connected").select("digest", "home", F.lit(True).alias("open"))
+        loose = stored(lookup_join(loose, large_homes, "home", "semi"))
         if loose.isEmpty():
             return forests
         again = lookup_join(seats, loose.select("home").distinct(), "home", "semi")
         again = stored(again.join(loose, ["digest", "home"], "left").fillna(False, "open"))
-        return forests.unionByName(self._join_tiles(again, tasks)[0])
+        return forests.unionByName(self._join_tiles(self._without_loners(again, tasks), tasks)[0])
 
-    def _join_tiles(self, seats: DataFrame, tasks: _Tasks) -> tuple[DataFrame, DataFrame]:
-        """Let each `open` set meet all sets of its home. Returns the forests, and the homes that had to be cut.
+    def _without_loners(self, seats: DataFrame, tasks: _Tasks) -> DataFrame:
+        """In homes with several blocks of open sets, unseat the sets that provably have no partner there.
 
-        A small home is one tile. In a large one, a tile is a block of open sets together with any one block.
+        N-grams that nobody else in the home holds add to every union and to no overlap, and any partner brings at
+        least as many of them as the member with the fewest.
         """
-        load = F.greatest(F.col("n_shingles") / self._block_ngrams, F.lit(1 / _SETS_PER_BLOCK))
-        load = F.least(load, F.lit(1))
-        homes = seats.groupBy("home").agg(
+        crowded = stored(self._loads(seats).where("open_blocks > 1").select("home"))
+        if crowded.isEmpty():
+            return seats
+        members = lookup_join(seats, crowded, "home", "semi").select("home", "digest", "n_shingles", "text")
+        listed = map_texts(members, lambda: tasks.list_items, "items array<long>", keep_text=False)
+        items = listed.select("home", _path().alias("path"), "items").withColumn("items", F.explode("items"))
+        holders = items.groupBy("home", "items").agg(F.count("*").alias("holders"), F.min("path").alias("path"))
+        unshared = holders.where("holders = 1").groupBy("home", "path").agg(F.count("*").alias("unshared"))
+        counted = members.drop("text").withColumn("path", _path()).join(unshared, ["home", "path"], "left")
+        counted = stored(counted.fillna(0, "unshared"))
+
+        fewest = counted.groupBy("home").agg(F.min("unshared").alias("fewest"))
+        overlap, union = F.col("n_shingles") - F.col("unshared"), F.col("n_shingles") + F.col("fewest")
+        falls_short = overlap * self._threshold.denominator < union * self._threshold.numerator
+        loners = lookup_join(counted, fewest, "home", "inner").where(falls_short)
+        return stored(seats.join(loners, ["digest", "home"], "anti"))
+
+    def _loads(self, seats: DataFrame) -> DataFrame:
+        """For each home, its `load` in blocks, and the blocks that its open and its other sets need."""
+        load = F.least(F.greatest(F.col("n_shingles") / self._block_ngrams, F.lit(1 / _SETS_PER_BLOCK)), F.lit(1))
+        return seats.groupBy("home").agg(
             F.sum(load).alias("load"),
             F.ceil(F.sum(F.when(F.col("open"), load).otherwise(0))).alias("open_blocks"),
             F.ceil(F.sum(F.when(F.col("open"), 0).otherwise(load))).alias("other_blocks"),
         )
-        large_homes = stored(homes.where("load > 2").drop("load"))
+
+    def _join_tiles(self, seats: DataFrame, tasks: _Tasks) -> tuple[DataFrame, DataFrame]:
+        """Let each `open` set meet all sets of its home. Returns the forests, and the homes that had to be cut.
+
+        A small home is one tile. In a large one, a tile is a block of open sets together with any one block.
+        """
+        large_homes = stored(self._loads(seats).where("load > 2").drop("load"))
         seated = lookup_join(seats, large_homes, "home", "left")
 
         is_open, open_blocks, other_blocks = F.col("open"), F.col("open_blocks"), F.col("other_blocks")
         block = F.when(is_open, F.pmod(_path(), open_blocks)).otherwise(open_blocks + F.pmod(_path(), other_blocks))
         n_partners = F.coalesce(F.when(is_open, open_blocks + other_blocks).otherwise(open_blocks), F.lit(1))
-        dealt = seated.withColumn("block", F.coalesce(block, F.lit(0)))
+        dealt = seated.where(n_partners > 0).withColumn("block", F.coalesce(block, F.lit(0)))
         dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         forest = "home long, digest binary, root binary, links long, connected boolean"
@@ -147,15 +174,18 @@ class JaccardJoin:
 class _Tasks:
     """What Python does with a block of texts, and with a tile."""
 
-    def __init__(self, n: int, threshold: Fraction, levels) -> None:
+    def __init__(self, n: int, threshold: Fraction, levels: Broadcast) -> None:
         self._n, self._threshold, self._levels = n, threshold, levels
 
     def describe(self, texts: list[bytes]) -> list:
         """The size, the digest and the early steps of each text's set."""
         sets = ordered_sets(texts, self._n, self._levels.value)
-        steps = [early_steps(items, self._threshold) for items in sets]
-        step_lists = pa.ListArray.from_arrays(offsets_of([len(own) for own in steps]), np.concatenate(steps))
-        return [[len(items) for items in sets], [xxh3_128_digest(items) for items in sets], step_lists]
+        steps = list_column([early_steps(items, self._threshold) for items in sets])
+        return [[len(items) for items in sets], [xxh3_128_digest(items) for items in sets], steps]
+
+    def list_items(self, texts: list[bytes]) -> list:
+        """Each text's whole set."""
+        return [list_column([items.view(np.int64) for items in ordered_sets(texts, self._n, self._levels.value)])]
 
     def join_tile(self, tile: pa.Table) -> pa.Table:
         """For each set of the tile: its tree's root, the rows it links with, and whether it reaches the home's own.
@@ -203,7 +233,7 @@ def early_steps(items: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def _path() -> Column:
-    """A short name for a set. It only routes the set, so a collision would merely add candidates."""
+    """A short name for a set, which has to tell it only from the sets that it shares a step with."""
     return F.xxhash64("digest")
 
 

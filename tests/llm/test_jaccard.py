@@ -7,6 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from duewatch.llm import jaccard
+from duewatch.llm.frames import stored
 from duewatch.llm.jaccard import JaccardJoin, early_steps
 from duewatch.llm.prefix_tree import PrefixTree
 from tests.llm.corpus import assert_clashing_columns_kept, documents, edited, odd_rows, prose, with_clashing_columns
@@ -54,6 +56,24 @@ def test_each_link_is_counted_once_across_homes_and_blocks(strained_spark):
     assert_same_rows(result, brute_force(corpus(), 5, 0.8))
 
 
+@pytest.mark.parametrize("own_words", [0, 8, 60], ids=["near copies", "just too different", "shared passage"])
+def test_a_large_home_is_joined_without_pairing_its_blocks(spark, monkeypatch, own_words):
+    """One counter hides which n-grams are common, as a corpus of far more n-grams than counters would."""
+    base, seats_taken = prose("base", 100), []
+    rows = [(at, " ".join([base, *(f"{at}.{word}" for word in range(own_words + 1))])) for at in range(300)]
+    rows += [(300 + at, f"{text} again") for at, text in rows[:3] if own_words == 60]
+
+    def counted(frame):
+        table = stored(frame)
+        seats_taken.append(table.count() if "connected" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    result = JaccardJoin(3, 0.9, block_ngrams=1000, counter_bits=0).classes(documents(spark, rows))
+    assert_same_rows(result, [row[:3] for row in brute_force(rows, 3, 0.9)])
+    assert len(rows) <= sum(seats_taken) < 8 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     ten = "a b c d e f g h i j"
     rows = [(3, ten), (2, ten[:-2]), (None, ten), (4, ten[:-6]), (5, "z"), (5, "z"), (6, None), (7, ""), (7, "")]
