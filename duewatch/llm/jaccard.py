@@ -7,10 +7,10 @@
    copies share most steps, those homes are few.
 3. Each home builds the prefix tree of its paths and joins them in one traversal. It returns a spanning forest
    of the links, never the pairs.
-4. A home that is too large for a task is cut into blocks. Each block is first joined with the home's own path.
-   Blocks are then paired only for the paths that this left unconnected, so a group of near copies of any size
-   costs work in proportion to its size. So does a crowd that merely shares a passage or a template: exact counts
-   within the home first rule out the paths with too many n-grams of their own.
+4. A home that is too large for a task is cut into blocks, and each block is joined with one pivot. Paths that reach
+   the pivot need not meet again, so a group of near copies costs work in proportion to its size. Only the paths
+   that stay open must meet all blocks. If those are many, the best-linked path is tried as a second pivot, and
+   exact counts rule out the paths that merely share a passage or a template.
 """
 
 from __future__ import annotations
@@ -105,31 +105,50 @@ class JaccardJoin:
 
     def _join_homes(self, seats: DataFrame, tasks: _Tasks, count_links: bool) -> DataFrame:
         """The spanning forests of all homes. Their `links` are complete only with `count_links`."""
-        own_path = _path() == F.col("home")
-        seats = seats.withColumn("own", own_path)
-        if count_links:
-            return self._join_tiles(seats.withColumn("open", F.lit(True)), tasks)[0]
-        forests, large_homes = self._join_tiles(seats.withColumn("open", own_path), tasks)
-        if large_homes.isEmpty():
+        is_own = _path() == F.col("home")
+        seats = seats.withColumns({"pivot": is_own, "open": is_own | F.lit(count_links)})
+        forests, large_homes = self._join_tiles(seats, tasks)
+        if count_links or large_homes.isEmpty():
             return forests
-        loose = forests.where("not connected").select("digest", "home", F.lit(True).alias("open"))
-        loose = stored(lookup_join(loose, large_homes, "home", "semi"))
-        if loose.isEmpty():
+
+        unsettled = stored(_reopened(lookup_join(seats, large_homes, "home", "semi"), forests))
+        unsettled, crowd = self._split_off_crowds(unsettled)
+        if crowd is not None:
+            around_hubs, _ = self._join_tiles(stored(self._with_hub_as_pivot(crowd)), tasks)
+            forests = forests.unionByName(around_hubs)
+            thinned, crowd = self._split_off_crowds(stored(_reopened(crowd, around_hubs)))
+            unsettled = unsettled.unionByName(thinned)
+        if crowd is not None:
+            unsettled = unsettled.unionByName(self._without_loners(crowd, tasks))
+        open_homes = stored(unsettled.where("open").select("home").distinct())
+        if open_homes.isEmpty():
             return forests
-        again = lookup_join(seats, loose.select("home").distinct(), "home", "semi")
-        again = stored(again.join(loose, ["digest", "home"], "left").fillna(False, "open"))
-        return forests.unionByName(self._join_tiles(self._without_loners(again, tasks), tasks)[0])
+        return forests.unionByName(self._join_tiles(lookup_join(unsettled, open_homes, "home", "semi"), tasks)[0])
+
+    def _split_off_crowds(self, seats: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The seats of the homes whose open sets fit in one block, and those of the other homes if there are any."""
+        crowded = stored(self._loads(seats).where("open_blocks > 1").select("home"))
+        if crowded.isEmpty():
+            return seats, None
+        return lookup_join(seats, crowded, "home", "anti"), lookup_join(seats, crowded, "home", "semi")
+
+    def _with_hub_as_pivot(self, seats: DataFrame) -> DataFrame:
+        """The seats of the homes in which some set linked with a quarter of its block, with the best such as pivot.
+
+        Edits of one original may all link with that and never with each other.
+        """
+        central = seats.where(F.col("partners") * self._load() >= 1 / 4)
+        hubs = central.groupBy("home").agg(F.max_by(_path(), F.struct("partners", "digest")).alias("hub"))
+        is_hub = _path() == F.col("hub")
+        return lookup_join(seats, hubs, "home", "inner").withColumns({"pivot": is_hub, "open": is_hub}).drop("hub")
 
     def _without_loners(self, seats: DataFrame, tasks: _Tasks) -> DataFrame:
-        """In homes with several blocks of open sets, unseat the sets that provably have no partner there.
+        """Unseat the sets that provably have no partner in their home.
 
         N-grams that nobody else in the home holds add to every union and to no overlap, and any partner brings at
         least as many of them as the member with the fewest.
         """
-        crowded = stored(self._loads(seats).where("open_blocks > 1").select("home"))
-        if crowded.isEmpty():
-            return seats
-        members = lookup_join(seats, crowded, "home", "semi").select("home", "digest", "n_shingles", "text")
+        members = seats.select("home", "digest", "n_shingles", "text")
         listed = map_texts(members, lambda: tasks.list_items, "items array<long>", keep_text=False)
         items = listed.select("home", _path().alias("path"), "items").withColumn("items", F.explode("items"))
         holders = items.groupBy("home", "items").agg(F.count("*").alias("holders"), F.min("path").alias("path"))
@@ -143,9 +162,13 @@ class JaccardJoin:
         loners = lookup_join(counted, fewest, "home", "inner").where(falls_short)
         return stored(seats.join(loners, ["digest", "home"], "anti"))
 
+    def _load(self) -> Column:
+        """The share of a block that a set fills."""
+        return F.least(F.greatest(F.col("n_shingles") / self._block_ngrams, F.lit(1 / _SETS_PER_BLOCK)), F.lit(1))
+
     def _loads(self, seats: DataFrame) -> DataFrame:
         """For each home, its `load` in blocks, and the blocks that its open and its other sets need."""
-        load = F.least(F.greatest(F.col("n_shingles") / self._block_ngrams, F.lit(1 / _SETS_PER_BLOCK)), F.lit(1))
+        load = self._load()
         return seats.groupBy("home").agg(
             F.sum(load).alias("load"),
             F.ceil(F.sum(F.when(F.col("open"), load).otherwise(0))).alias("open_blocks"),
@@ -166,7 +189,7 @@ class JaccardJoin:
         dealt = seated.where(n_partners > 0).withColumn("block", F.coalesce(block, F.lit(0)))
         dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        forest = "home long, digest binary, root binary, links long, connected boolean"
+        forest = "home long, digest binary, root binary, partners long, links long, connected boolean"
         forests = tiles.groupBy("home", "low", "high").applyInArrow(lambda tile: tasks.join_tile(tile), forest)
         return stored(forests), large_homes
 
@@ -188,9 +211,9 @@ class _Tasks:
         return [list_column([items.view(np.int64) for items in ordered_sets(texts, self._n, self._levels.value)])]
 
     def join_tile(self, tile: pa.Table) -> pa.Table:
-        """For each set of the tile: its tree's root, the rows it links with, and whether it reaches the home's own.
+        """For each set of the tile: its tree's `root`, its `partners`, and whether it is `connected` to the pivot.
 
-        A pair is counted only in the first home that both sets have, and there in one tile.
+        `links` counts the partners' rows, but a pair only in the first home that both have, and there in one tile.
         """
         home, between_blocks = tile["home"][0].as_py(), tile["low"][0] != tile["high"][0]
         blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
@@ -200,11 +223,13 @@ class _Tasks:
             for earlier in homes:
                 guests[earlier][member] = True
 
-        roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+        roots, (degrees, links) = np.arange(len(tile)), np.zeros((2, len(tile)), np.int64)
         tree = PrefixTree(ordered_sets(text_bytes(tile), self._n, self._levels.value))
         for member, partners in tree.similar(self._threshold):
             if (roots[partners] != roots[member]).any():
                 roots[np.isin(roots, roots[partners])] = roots[member]
+            degrees[member] += len(partners)
+            degrees[partners] += 1
             if between_blocks:
                 partners = partners[blocks[partners] != blocks[member]]
             for earlier in earlier_homes[member]:
@@ -212,9 +237,9 @@ class _Tasks:
             links[member] += copies[partners].sum()
             links[partners] += copies[member]
 
-        connected = np.isin(roots, roots[tile["own"].to_numpy()])
-        columns = [np.full(len(tile), home), tile["digest"], tile["digest"].take(roots), links, connected]
-        return pa.table(columns, names=["home", "digest", "root", "links", "connected"])
+        connected = np.isin(roots, roots[tile["pivot"].to_numpy()])
+        columns = [np.full(len(tile), home), tile["digest"], tile["digest"].take(roots), degrees, links, connected]
+        return pa.table(columns, names=["home", "digest", "root", "partners", "links", "connected"])
 
 
 def early_steps(items: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -256,6 +281,15 @@ def _seats(rows: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return seats.withColumn("earlier_homes", F.slice("homes", 1, F.col("place"))).drop("homes", "place")
 
 
+def _reopened(seats: DataFrame, forests: DataFrame) -> DataFrame:
+    """The seats after a join with pivots. One that took part has its `partners`, and is `open` unless it connected."""
+    outcomes = forests.groupBy("digest", "home").agg(
+        F.max("partners").alias("partners"), F.bool_or("connected").alias("connected")
+    )
+    joined = seats.drop("partners").join(outcomes, ["digest", "home"], "left")
+    return joined.withColumn("open", F.coalesce(~F.col("connected"), "open")).drop("connected")
+
+
 def _class_of_each_set(sets: DataFrame, forests: DataFrame) -> DataFrame:
     """For each distinct set, the first row of its class and the number of links that each of its rows has."""
     components = connected_components(forests.select(F.col("digest").alias("node"), F.col("root").alias("other")))

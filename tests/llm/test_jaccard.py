@@ -56,12 +56,17 @@ def test_each_link_is_counted_once_across_homes_and_blocks(strained_spark):
     assert_same_rows(result, brute_force(corpus(), 5, 0.8))
 
 
-@pytest.mark.parametrize("own_words", [0, 8, 60], ids=["near copies", "just too different", "shared passage"])
-def test_a_large_home_is_joined_without_pairing_its_blocks(spark, monkeypatch, own_words):
-    """One counter hides which n-grams are common, as a corpus of far more n-grams than counters would."""
+@pytest.mark.parametrize(
+    ("own_words", "with_original"),
+    [(1, False), (9, True), (9, False), (60, False)],
+    ids=["near copies", "linked only through the original", "just too different", "shared passage"],
+)
+def test_a_large_home_is_joined_without_pairing_its_blocks(spark, monkeypatch, own_words, with_original):
+    """One counter hides which n-grams are common, as a huge corpus would. Paired blocks would seat a row 30 times."""
     base, seats_taken = prose("base", 100), []
-    rows = [(at, " ".join([base, *(f"{at}.{word}" for word in range(own_words + 1))])) for at in range(300)]
-    rows += [(300 + at, f"{text} again") for at, text in rows[:3] if own_words == 60]
+    rows = [(at, " ".join([base, *(f"{at}.{word}" for word in range(own_words))])) for at in range(300)]
+    rows += [(300, base)] if with_original else []
+    rows += [(301 + at, f"{text} again") for at, text in rows[:3] if own_words == 60]
 
     def counted(frame):
         table = stored(frame)
