@@ -22,7 +22,8 @@ notified AS (
     WHERE meta.send_mode IS DISTINCT FROM 'Teste' AND http_status < 400 AND error_text IS NULL
 )
 SELECT
-    (len([d FOR d IN generate_series(last_file_date, run_date, INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT AS days_late,
+    (len([d FOR d IN generate_series(last_file_date, run_date, INTERVAL 1 DAY) IF isodow(d) < 6]) - 1)::INT
+        AS days_late,
     count(got_notice) AS chased, count(got_notice) FILTER (resumed) AS chased_resumed,
     chased_resumed / nullif(chased, 0) AS chased_rate,
     count(*) - chased AS unchased, count(*) FILTER (resumed) - chased_resumed AS unchased_resumed,

@@ -39,7 +39,7 @@ class FileLedger:
     """For each batch, the files that a result holds once it has applied that batch.
 
     An entry is stored before its batch is applied and counts only if the result then commits the batch's label, so
-    a stop between the two loses no row and doubles none. Entries name files, which Spark lists on the driver anyway.
+    a stop between the two loses no row and doubles none. Entries name files, which Spark has to list anyway.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
