@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from duewatch.sources.schemas import REGISTRY, TEXT, declared_names, struct_of
 from duewatch.sources.small_frames import no_rows
 from duewatch.sources.store import FileFormat
-from duewatch.sources.workspace import input_paths
+from duewatch.sources.workspace import input_paths, matching_paths
 
 # RFC 4180 with every character kept: quotes are doubled, nothing is trimmed, fields may span lines.
 # Such a file has to be read by one task, so the writer keeps each file small.
@@ -100,7 +100,7 @@ def _files_by_header(spark: SparkSession, path: str, separator: str) -> dict[tup
 
 def _header(spark: SparkSession, separator: str, file: str) -> tuple[str, ...]:
     java, hadoop, settings = spark._jvm.java.io, spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-    path = hadoop.fs.Path(file)
+    path = hadoop.fs.Path(*matching_paths(spark, file))
     stream = path.getFileSystem(settings).open(path)
     codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
     text = java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")

@@ -93,8 +93,8 @@ class ExportStore:
         return self._table.append_new(self._parsed(lines), ["line_id"])
 
     def load_batch(self, lines: DataFrame, label: str) -> DataFrame:
-        """Load a labelled batch of lines unless it is stored already; returns it as stored."""
-        return self._table.write_once(self._parsed(lines), label)
+        """Load the next batch of a stream unless it is stored already; returns it as stored."""
+        return self._table.write_in_turn(self._parsed(lines), label)
 
     def deliveries(self) -> DataFrame:
         """The typed rows of the accepted lines."""

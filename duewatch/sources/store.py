@@ -5,8 +5,8 @@ counts only once Spark has put `_SUCCESS` there. Nothing is overwritten or delet
 the table as it was before a write or as it is after it. Commits carry a label, such as a run id or
 the number of a stream's batch, by which a restarted job knows what it has already done.
 
-Commits are numbered without gaps and filed under their number, so a write finds the newest one without
-listing the others.
+Commits are filed under consecutive numbers. Each number leaves an empty mark, which stays when its commit is
+expired, so a write finds the newest commit without listing the others.
 
 A table takes one writer at a time.
 """
@@ -32,9 +32,9 @@ from duewatch.scale.joins import null_safe_join
 from duewatch.scale.skew import shuffle_partitions
 from duewatch.sources.schemas import INT, struct_of
 from duewatch.sources.small_frames import literal_frame, no_rows
-from duewatch.sources.workspace import matching_paths
+from duewatch.sources.workspace import matching_paths, touch
 
-_COMMIT, _ATTEMPT = "commit", "attempt"
+_COMMIT, _ATTEMPT, _NUMBERS = "commit", "attempt", "_numbers"
 _COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(?P<number>\d+)/{_ATTEMPT}=(?P<name>[0-9a-f]+-(?P<label>[^/]+))/_SUCCESS$")
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
@@ -97,6 +97,10 @@ class _CommittedTable(ABC):
         number = self._newest_number()
         return self._numbered(number).label if number else None
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the last finished write, with those of any earlier ones that it took in."""
+        return self._rows([self._numbered(self._newest_number())])
+
     def labels(self) -> set[str]:
         """The labels of all finished writes."""
         return {commit.label for commit in self.commits()}
@@ -121,14 +125,16 @@ class _CommittedTable(ABC):
         return next(iter(self._find(f"{number:010d}")), None)
 
     def _newest_number(self) -> int:
-        """Found by doubling and halving. A number's folder outlives the removal of its superseded commit."""
+        """Found by doubling and halving over the marks of the numbers in use."""
 
         def is_unused(number: int) -> bool:
-            return not matching_paths(self._spark, f"{self._path}/{_COMMIT}={number:010d}")
+            return not matching_paths(self._spark, self._mark(number))
 
         unused = 1
         while not is_unused(unused):
             unused *= 2
+        if unused == 1 and matching_paths(self._spark, f"{self._path}/{_COMMIT}=*"):
+            raise RuntimeError(f"{self._path} has commits but lacks the folder {_NUMBERS} that counts them")
         last_begun = bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
         return last_begun - 1 if last_begun and not self._numbered(last_begun) else last_begun
 
@@ -138,6 +144,7 @@ class _CommittedTable(ABC):
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
         commit = Commit(number, label, f"{attempt}-{label}")
+        touch(self._spark, self._mark(number))
         (
             self._clustered(rows.select(*self._schema.names))
             .write.format(self._format.name)
@@ -156,6 +163,9 @@ class _CommittedTable(ABC):
             return rows.repartitionByRange(tasks, *self._cluster_by)
         return rows.repartitionByRange(*self._cluster_by)
 
+    def _mark(self, number: int) -> str:
+        return f"{self._path}/{_NUMBERS}/{number}"
+
     def _folder(self, commit: Commit) -> str:
         return f"{self._path}/{_COMMIT}={commit.number:010d}/{_ATTEMPT}={commit.name}"
 
@@ -190,6 +200,10 @@ class BatchTable(_CommittedTable):
         """Store a batch unless its label is already there, and read the stored batch back."""
         return self.read(label) if label in self.labels() else self.write(rows, label)
 
+    def write_in_turn(self, rows: DataFrame, label: str) -> DataFrame:
+        """`write_once` for a stream, which can repeat only its last batch, so that no older label need be looked at."""
+        return self.read_newest() if label == self.newest_label() else self.write(rows, label)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
         """Store the rows whose keys the table lacks, and read them back.
 
@@ -304,10 +318,6 @@ class GrowingTable(_LayeredTable):
         commits = self._live_commits()
         return self._scan([folder for commit in commits for folder in self._partition_folders(commit, values)])
 
-    def read_newest(self) -> DataFrame:
-        """The rows of the last write, among those of the earlier ones that it took in."""
-        return self._rows([self._numbered(self._newest_number())])
-
     def _combine(self, layers: Sequence[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, layers).hint("rebalance", *self._partition_by)
 

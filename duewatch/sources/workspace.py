@@ -61,8 +61,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def input_paths(rows: DataFrame) -> list[str]:
-    """The files that a frame reads, as paths that Spark's readers take."""
-    return sorted(map(unquote, rows.inputFiles()))
+    """The files that a frame reads, as patterns that match just them when Spark's readers are given them."""
+    return sorted(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(address)) for address in rows.inputFiles())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists, on any file system that the session can write to."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(file)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

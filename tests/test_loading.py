@@ -92,7 +92,7 @@ def test_every_file_of_a_sheet_is_read_by_its_own_header(spark, tmp_path):
         (tmp_path / name).write_text(",".join(f'"{heading}"' for heading in headings) + "\n" + ",".join(cells))
 
     write("first.csv", 1, REGISTRY.names)
-    write("second.csv", 2, ["a heading\non two lines", *reversed(REGISTRY.names)])
+    write("second [100%], {new}.csv", 2, ["a heading\non two lines", *reversed(REGISTRY.names)])
     assert_same_rows(read_registry_sheet(spark, str(tmp_path)), [(place, *REGISTRY.names[1:]) for place in (1, 2)])
     write("third.csv", 3, [name.replace("email_partner", "phone") for name in REGISTRY.names])
     with pytest.raises(ValueError, match="third.csv lacks the required columns: email_partner$"):

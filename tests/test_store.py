@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -58,6 +59,13 @@ def test_folding_commits_together_changes_no_result(spark, tmp_path, rows):
     assert len({path.split("/")[-2] for path in keyed.read().inputFiles()}) == 3
     assert len(keyed.superseded_folders()) == 4
 
+    expired = [Path(folder).parent.name for folder in keyed.superseded_folders()]
+    shutil.copytree(tmp_path / "keyed", tmp_path / "expired", ignore=shutil.ignore_patterns(*expired))
+    remains = KeyedTable(spark, f"{tmp_path}/expired", SCHEMA, ["key"])
+    remains.FAN_IN = 2
+    remains.apply(rows(("b", 7)))
+    assert_same_rows(remains.read(), [("a", 2), ("b", 7), (None, 4), ("c", 6)])
+
 
 def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="label"):
