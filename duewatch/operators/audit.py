@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duewatch.functions.clock import iso_time
-from duewatch.functions.columns import all_labels, first_label, or_zero
+from duewatch.functions.columns import all_labels, first_label
 from duewatch.operators.dispatch import ERROR_WORD, SENT, SIMULATED, log_counters
 from duewatch.operators.runs import run_mode
 from duewatch.sources.schemas import BIGINT, TEXT, struct_of
@@ -28,10 +28,6 @@ DOCUMENT = struct_of(
 )
 DOCUMENT_PAGE = struct_of(DOCUMENT, page_no=BIGINT)
 
-# The document of a daily run, whose entries say when they were logged.
-RUN_ENTRY = struct_of(partner_id=TEXT, to_addr=TEXT, cc_addr=TEXT, subject=TEXT, status=TEXT, logged_text=TEXT)
-RUN_DOCUMENT = struct_of(DOCUMENT[1:-1], details=T.ArrayType(RUN_ENTRY))
-
 _COUNTERS = ("total_payloads", "sent_count", "error_count")
 
 
@@ -41,8 +37,9 @@ def documents(runs: DataFrame, log: DataFrame) -> DataFrame:
     Entries are sorted and counted in pages, and a run meets in one row only in the last step. A run beyond the
     two gigabytes that Spark allows a row fails the job; `document_pages` has no such limit.
     """
-    pages = document_pages(runs, log, IDS_PER_PAGE)
-    return pages.groupBy("run_id", "executed_at", "run_mode").agg(*_bound_together())
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "details")))
+    pages = document_pages(runs, log, IDS_PER_PAGE).groupBy("run_id", "executed_at", "run_mode")
+    return pages.agg(*(F.sum(name).alias(name) for name in _COUNTERS), F.flatten(in_order["details"]).alias("details"))
 
 
 def document_pages(runs: DataFrame, log: DataFrame, ids_per_page: int) -> DataFrame:
@@ -52,39 +49,24 @@ def document_pages(runs: DataFrame, log: DataFrame, ids_per_page: int) -> DataFr
     empty page, whose number is null.
     """
     entries = F.sort_array(F.collect_list(F.struct(*DOCUMENT_ENTRY.names))).alias("details")
-    bodies = log.groupBy("run_id", _page_of("notice_id", ids_per_page)).agg(*log_counters(), entries)
+    page_no = F.floor(F.col("notice_id").cast("decimal(20,0)") / ids_per_page).cast("long").alias("page_no")
+    bodies = log.groupBy("run_id", page_no).agg(*log_counters(), entries)
     heading = {"executed_at": iso_time("started_at"), "run_mode": run_mode()}
     pages = runs.join(bodies, "run_id", "left").fillna(0, _COUNTERS).withColumns(heading)
     return pages.withColumn("details", F.coalesce("details", F.array())).select(*DOCUMENT_PAGE.names)
 
 
-def run_document(log: DataFrame, mode: str) -> DataFrame:
-    """The one document of a daily run, also of an empty one, with the log's entries by their `registry_pos`."""
-    entry = F.struct("registry_pos", "notice_id", F.struct(*RUN_ENTRY.names).alias("entry"))
-    pages = (
-        log.withColumn("logged_text", iso_time("logged_at"))
-        .groupBy(_page_of("registry_pos", IDS_PER_PAGE))
-        .agg(*log_counters(), F.sort_array(F.collect_list(entry))["entry"].alias("details"))
-    )
+def run_heading(log: DataFrame, mode: str) -> dict:
+    """What the document of a daily run says before its entries: the present time, the mode and the counters."""
     heading = {"executed_at": iso_time(F.localtimestamp()), "run_mode": F.lit(mode)}
-    return pages.agg(*_bound_together()).withColumns(heading).select(*RUN_DOCUMENT.names)
-
+    return log.agg(*log_counters()).withColumns(heading).select(*heading, *_COUNTERS).first().asDict()
 
-def run_report(document: DataFrame) -> DataFrame:
-    """The entries of a `run_document`, numbered from 1 and flagged, each with the document's mode and counters."""
-    entries = document.select("run_mode", *_COUNTERS, F.posexplode("details").alias("place", "entry"))
-    numbered = entries.select((F.col("place").cast("long") + 1).alias("entry_pos"), "entry.*", "run_mode", *_COUNTERS)
-    return numbered.select("entry_pos", *RUN_ENTRY.names[:-1], report_flag(), "run_mode", *_COUNTERS)
 
-
-def _page_of(number: str, per_page: int) -> Column:
-    return F.floor(F.col(number).cast("decimal(20,0)") / per_page).cast("long").alias("page_no")
-
-
-def _bound_together() -> list[Column]:
-    """The aggregates that make one document of pages."""
-    in_order = F.sort_array(F.collect_list(F.struct("page_no", "details")))
-    return [*(or_zero(F.sum(name)).alias(name) for name in _COUNTERS), F.flatten(in_order["details"]).alias("details")]
+def run_report(heading: dict, entries: DataFrame) -> DataFrame:
+    """The numbered entries of a daily run's document, flagged, each with the document's mode and counters."""
+    counters = {name: F.lit(heading[name]).cast("long") for name in _COUNTERS}
+    flagged = entries.drop("logged_text").select("*", report_flag())
+    return flagged.withColumns({"run_mode": F.lit(heading["run_mode"]), **counters})
 
 
 def archived_entries(audit_logs: DataFrame) -> DataFrame:

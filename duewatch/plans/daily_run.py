@@ -11,7 +11,7 @@ from duewatch.operators import audit, dispatch, lateness, notices, outbox
 from duewatch.operators.freshness import branch_freshness
 from duewatch.operators.partners import partner_ids
 from duewatch.params import DEFAULT_PRODUCTION_RUN, DEFAULT_REPORTED_RUN, DEFAULT_RUN, RunParams
-from duewatch.sources.json_files import JsonFiles
+from duewatch.sources.json_files import JsonFiles, RunDocuments
 from duewatch.sources.schemas import TEXT
 from duewatch.sources.store import JSON_LINES, BatchTable
 from duewatch.sources.tables import Tables
@@ -69,12 +69,12 @@ def daily_run_report(
         raise ValueError(f"part must be 'report', 'failures' or 'preview', got {part!r}")
     run = _Run(spark, data_dir, params, work_dir)
     composed, log, _ = run.finish(use_skip_list, endpoint, redo=False)
-    document = run.document(composed, log, redo=False)
+    run.document(composed, log, redo=False)
     if part == "failures":
         return dispatch.logged_failures(log).select("partner_id", "subject", "error_text")
     if part == "preview":
         return composed.orderBy("registry_pos", "notice_id").select(*_MESSAGE).limit(1)
-    return audit.run_report(document)
+    return run.report()
 
 
 def late_notices_run(
@@ -115,7 +115,7 @@ class _Run:
         self._tables = Tables(spark, data_dir, params)
         self._params = params
         self._work_dir, self._folder = work_dir, work_folder(spark, work_dir)
-        self._documents = JsonFiles(spark, f"{self._folder}/run_documents", audit.RUN_DOCUMENT)
+        self._documents = RunDocuments(spark, f"{self._folder}/run_documents")
         self._dispatch_id = f"{params.run_id}.{params.run_mode}"
 
     def finish(self, use_skip_list: bool, endpoint: Endpoint | None, redo: bool) -> tuple[DataFrame, ...]:
@@ -124,7 +124,7 @@ class _Run:
         units = self.check(use_skip_list)
         composed = self.compose(units)
         log = self.dispatch(composed, endpoint, redo)
-        if redo and not self._documents.read(self._dispatch_id).isEmpty():
+        if redo and self._dispatch_id in self._documents:
             self.document(composed, log, redo)
         return composed, log, self.audit(units, composed, log, redo)
 
@@ -180,7 +180,13 @@ class _Run:
         write = records.write if redo else records.write_once
         return write(record, self._dispatch_id)
 
-    def document(self, composed: DataFrame, log: DataFrame, redo: bool) -> DataFrame:
+    def document(self, composed: DataFrame, log: DataFrame, redo: bool) -> None:
         """Save the counters and every log entry, in the registry's order, as one JSON document."""
-        placed = log.join(composed.select("notice_id", "registry_pos"), "notice_id")
-        return self._documents.save(audit.run_document(placed, self._params.run_mode), self._dispatch_id, replace=redo)
+        if redo or self._dispatch_id not in self._documents:
+            order = ("registry_pos", "notice_id")
+            placed = log.join(composed.select(*order), "notice_id")
+            self._documents.save(self._dispatch_id, audit.run_heading(log, self._params.run_mode), placed, order)
+
+    def report(self) -> DataFrame:
+        """The saved document as report lines."""
+        return audit.run_report(*self._documents.read(self._dispatch_id))

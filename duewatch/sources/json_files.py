@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duewatch.functions.clock import iso_time
 from duewatch.functions.columns import is_true
-from duewatch.sources.schemas import NOTICE_CONTENT, TEXT, struct_of
+from duewatch.scale.ranking import with_rank
+from duewatch.sources.schemas import INT, NOTICE_CONTENT, TEXT, struct_of
+from duewatch.sources.small_frames import literal_frame
 from duewatch.sources.store import JSON_LINES, BatchTable, FileFormat, RunTable
 
 # The JSON key of each column or nested field whose key differs from its name.
@@ -99,6 +103,47 @@ class AuditFiles:
         return _renamed(self._table.read(), self._file_schema, self._schema)
 
 
+class RunDocuments:
+    """The audit documents of daily runs. Each is one JSON object, with a line of its own for every entry.
+
+    Many tasks can therefore write and read a document. Its part files, joined in the order of their names, are the
+    document; a small run has only one.
+    """
+
+    _ENTRY = struct_of(partner_id=TEXT, to_addr=TEXT, cc_addr=TEXT, subject=TEXT, status=TEXT, logged_text=TEXT)
+    _HEADING = ("executed_at", "run_mode", "total_payloads", "sent_count", "error_count")
+    _END = "]}"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._table = BatchTable(spark, path, struct_of(value=TEXT), file_format=FileFormat("text", {}))
+
+    def __contains__(self, label: str) -> bool:
+        return label in self._table.labels()
+
+    def save(self, label: str, heading: dict, log: DataFrame, order: Sequence[str]) -> None:
+        """Save a document in place of any with this label. The columns in `order` sort and identify the log's rows."""
+        fields = {JSON_KEYS.get(name, name): value for name, value in {**heading, "details": []}.items()}
+        frame = [(0, json.dumps(fields).removesuffix(self._END)), (2, self._END)]
+        place = F.struct(*order)
+        (first,) = log.agg(F.to_json(F.min(place))).first()
+        entry = F.struct(*self._ENTRY.names[:-1], iso_time("logged_at")).cast(_with_json_keys(self._ENTRY))
+        text = F.concat(F.when(F.to_json(place) == first, " ").otherwise(","), F.to_json(entry, JSON_LINES.options))
+        entries = log.select(F.lit(1).alias("section"), *order, text.alias("value"))
+        ends = literal_frame(self._spark, frame, struct_of(section=INT, value=TEXT))
+        self._table.write(entries.unionByName(ends, allowMissingColumns=True).orderBy("section", *order), label)
+
+    def read(self, label: str) -> tuple[dict, DataFrame]:
+        """A document's heading, and its entries with their `entry_pos` from 1 on."""
+        lines, line = self._table.read(label), F.col("value")
+        fields = json.loads(lines.where(line.startswith("{")).first().value + self._END)
+        entry = F.from_json(F.substr(line, F.lit(2)), _with_json_keys(self._ENTRY)).cast(self._ENTRY).alias("entry")
+        place = ("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+        entries = lines.where(F.left(line, F.lit(1)).isin(" ", ",")).select(*place, entry)
+        numbered = with_rank(entries, "entry_pos", entries.columns[:-1]).select("entry_pos", "entry.*")
+        return {name: fields[JSON_KEYS.get(name, name)] for name in self._HEADING}, numbered
+
+
 def read_payload_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Saved notice files as the table `payload_files`; a file's id is a hash of its name and text.
 

@@ -175,13 +175,21 @@ def test_the_report_needs_no_exemption_table_and_saves_every_entry(spark, tmp_pa
     assert [row[:3] for row in daily_run_report(spark, tmp_path, part="preview").collect()] == [line[:3]]
     assert daily_run_report(spark, tmp_path, RunParams(date(2026, 7, 10), exempt_ids=()), tmp_path).isEmpty()
 
-    documents = (json.loads(line) for file in tmp_path.glob("run_documents/*/*/*.json") for line in file.open())
+    documents = (json.loads(file.read_bytes()) for file in tmp_path.glob("run_documents/*/*/part-*"))
     quiet, busy = sorted(documents, key=lambda document: document["total_payloads"])
     assert list(quiet) == list(busy) == ["data_execucao", "modo", "total_payloads", "enviados", "erros", "detalhes"]
     assert list(quiet.values())[1:] == ["SIMULACAO", 0, 0, 0, []]
     assert list(busy["detalhes"][1]) == ["distribuidor_id", "to", "cc", "subject", "status", "timestamp"]
 
 
+def test_many_tasks_write_one_document(strained_spark, awkward_dir, tmp_path):
+    report = sorted(daily_run_report(strained_spark, awkward_dir, work_dir=tmp_path).collect())
+    parts = sorted(tmp_path.glob("run_documents/*/*/part-*"))
+    document = json.loads(b"".join(part.read_bytes() for part in parts))
+    assert len(parts) > 1 and document["total_payloads"] == len(report) > 50
+    assert [tuple(entry.values())[:5] for entry in document["detalhes"]] == [row[1:6] for row in report]
+
+
 def test_a_partner_skipped_by_the_settings_is_skipped_in_the_reports_too(spark, two_late):
     params = replace(DEFAULT_RUN, skip_ids=("A",))
     hidden = {row.partner_id: row.reasons for row in skipped_past_cutoff(spark, two_late, params).collect()}
