@@ -6,16 +6,16 @@ conflicting labels counts as toxic.
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import chain, zip_longest
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.blocks import TextFunction, map_texts
+from duewatch.llm.blocks import TextFunction, blocks, map_texts, text_bytes
 from duewatch.llm.frames import TEXT_KEY, packed_row, spread_join, stored, text_key, unpack, whole_text
-from duewatch.llm.text_cnn import BUCKETS_PER_WORD, TextCnn, Training, hashed_words
-from duewatch.scale.joins import lookup_join
+from duewatch.llm.text_cnn import TextCnn, Training, hashed_words
+from duewatch.scale.joins import lookup_join, salted_join
+from duewatch.scale.skew import heavy_keys
 from duewatch.sources.small_frames import literal_frame
 
 DEFAULT_THRESHOLD = 0.7
@@ -28,7 +28,7 @@ def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 6000,
-    max_bytes: int = 20 << 20,
+    max_bytes: int = 16 << 20,
     training: Training = Training(),
 ) -> TextCnn:
     """Fit the classifier to a bounded sample of whole labelled texts, drawn by their hashes.
@@ -36,27 +36,26 @@ def train_classifier(
     Copies of a text count once. A fifth of the texts is never drawn, and is left for `calibrate_thresholds`.
 
     Args:
-        max_examples, max_bytes: the most texts and UTF-8 bytes in the sample. Each label may fill half of both.
+        max_examples, max_bytes: the most texts and UTF-8 bytes in the sample. The labels take turns in filling it.
     """
     sized = docs.where(~_calibrates()).select("doc_id", *text_key(), F.octet_length(whole_text()).alias("size"))
     candidates = stored(
-        spread_join(sized, _verdicts(labels), ["doc_id"], "inner")
+        salted_join(sized, _verdicts(labels), "doc_id", "inner", heavy_keys("doc_id", docs))
         .groupBy("text_key", "size")
         .agg(F.min("doc_key").alias("doc_key"), F.max("toxic").alias("toxic"))
     )
-    draws = (candidates.where(F.col("toxic") == label).orderBy("text_key").limit(max_examples // 2) for label in (0, 1))
-    chosen, room = [], [max_bytes // 2] * 2
-    for row in sorted(reduce(DataFrame.union, draws).collect()):
-        if row.size <= room[row.toxic]:
-            room[row.toxic] -= row.size
+    draws = (candidates.where(F.col("toxic") == label).orderBy("text_key").take(max_examples) for label in (0, 1))
+    chosen, room = [], max_bytes
+    for row in filter(None, chain.from_iterable(zip_longest(*draws))):
+        if row.size <= room and len(chosen) < max_examples:
+            room -= row.size
             chosen.append(row)
 
     sample = literal_frame(docs.sparkSession, chosen, candidates.schema)
-    texts = docs.select(*text_key(), "text").join(F.broadcast(sample), TEXT_KEY).dropDuplicates(["text_key"])
-    table = map_texts(texts, lambda: _serialized_words, "words binary", keep_text=False).toArrow()
-    order = np.argsort(table["text_key"].to_numpy())
-    examples = [np.frombuffer(words.as_buffer(), np.int32).reshape(-1, BUCKETS_PER_WORD) for words in table["words"]]
-    return TextCnn.fit([examples[at] for at in order], table["toxic"].to_numpy()[order], training)
+    texts = docs.select(*text_key(), whole_text().alias("text")).join(F.broadcast(sample), TEXT_KEY)
+    table = texts.dropDuplicates(["text_key"]).toArrow().sort_by("text_key")
+    examples = [words for block in blocks(table.to_batches()) for words in hashed_words(text_bytes(block))]
+    return TextCnn.fit(examples, table["toxic"].to_numpy(), training)
 
 
 def score_documents(docs: DataFrame, model: TextCnn, keep_text: bool = True) -> DataFrame:
@@ -120,7 +119,3 @@ def _calibrates() -> Column:
 def _verdicts(labels: DataFrame) -> DataFrame:
     given = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     return given.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-
-
-def _serialized_words(texts: list[bytes]) -> list:
-    return [[words.tobytes() for words in hashed_words(texts)]]
