@@ -108,8 +108,10 @@ def screen_toxicity(docs: DataFrame, labels: DataFrame, keep_text: bool = True)
 
     Without any toxic example nothing is rejected, and without any other example everything is.
     """
-    scored = stored(score_documents(docs, train_classifier(docs, labels), keep_text))
-    return apply_thresholds(scored, calibrate_thresholds(scored, labels))
+    model = train_classifier(docs, labels)
+    left_aside = docs.where(_calibrates()).select("doc_id", "lang", "text")
+    thresholds = calibrate_thresholds(stored(score_documents(left_aside, model, keep_text=False)), labels)
+    return apply_thresholds(score_documents(docs, model, keep_text), thresholds)
 
 
 def _calibrates() -> Column:
