@@ -8,30 +8,44 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from duewatch.llm.frames import packed_row, unpack, whole_text
+from duewatch.llm.frames import packed_row, unpack
 from duewatch.llm.hashing import offsets_of
 
 BLOCK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 # Takes the UTF-8 bytes of some texts and returns, for each result column, one value per text.
 TextFunction = Callable[[list[bytes]], Sequence]
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
+    """`mapInArrow` for rows with texts. Unless the session has a limit of its own, it gets one of 4 MB for a batch.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default allows each 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    return rows.mapInArrow(function, schema)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold at most `block_bytes` of `text`, plus one whole text."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         _, firsts, counts = np.unique((sizes.cumsum() - sizes) // block_bytes, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
             yield batch.slice(first, count)
 
 
 def text_bytes(block: pa.RecordBatch | pa.Table) -> list[bytes]:
-    """The block's texts in UTF-8."""
-    return block["text"].cast(pa.large_binary()).to_pylist()
+    """The block's texts in UTF-8; a null text is empty."""
+    return [text or b"" for text in block["text"].cast(pa.large_binary()).to_pylist()]
 
 
 def list_column(arrays: Sequence[np.ndarray]) -> pa.ListArray:
@@ -55,14 +69,15 @@ def map_texts(
     """
     added = T.StructType.fromDDL(results)
     types = [to_arrow_type(field.dataType) for field in added]
-    carried = packed_row() if keep_text else packed_row().dropFields("text").alias("row")
-    rows = docs.select(carried, whole_text().alias("text"))
+    others = packed_row().withField("text", F.lit("")) if keep_text else packed_row().dropFields("text")
+    rows = docs.select(others.alias("row"), F.col("text").cast("string").alias("text"))
+    carried = ["row", "text"] if keep_text else ["row"]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start_task()
         for block in blocks(batches, block_bytes):
             columns = [pa.array(values, kind) for values, kind in zip(compute(text_bytes(block)), types, strict=True)]
-            yield pa.record_batch([block["row"], *columns], names=["row", *added.names])
+            yield pa.record_batch([*block.select(carried).columns, *columns], names=[*carried, *added.names])
 
-    mapped = rows.mapInArrow(apply, T.StructType([rows.schema["row"], *added]))
-    return unpack(mapped, **{name: mapped[name] for name in added.names})
+    mapped = map_batches(rows, apply, T.StructType([*rows.select(carried).schema, *added]))
+    return unpack(mapped, **{name: mapped[name] for name in mapped.columns[1:]})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from duewatch.llm.blocks import blocks, list_column, text_bytes
+from duewatch.llm.blocks import blocks, list_column, map_batches, text_bytes
 from duewatch.llm.frames import stored, whole_text
 from duewatch.scale.skew import shuffle_partitions
 
@@ -81,7 +81,7 @@ def corpus_table(docs: DataFrame, load: Callable[[], Segmenter], max_bytes: int)
             yield from _segmented(segmenter, batch["chunk"]).to_batches()
 
     schema = T.StructType().add("chunk", T.StringType()).add("result", from_arrow_type(load().result_type))
-    counted = docs.select(whole_text().alias("text")).mapInArrow(count, "chunk string, uses long")
+    counted = map_batches(docs.select(whole_text().alias("text")), count, "chunk string, uses long")
     repeated = counted.groupBy("chunk").agg(F.sum("uses").alias("uses")).where("uses > 1")
     graded = stored(repeated.select("chunk", F.floor(8 * F.log2("uses")).alias("grade")))
     grades, room = [], max_bytes

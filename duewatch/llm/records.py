@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from duewatch.llm.blocks import blocks, text_bytes
+from duewatch.llm.blocks import blocks, map_batches, text_bytes
 from duewatch.llm.chunk_table import CHUNK_BLOCK_BYTES, id_column, id_type
 from duewatch.llm.frames import stored, whole_text
 from duewatch.scale.skew import shuffle_partitions
@@ -118,7 +118,7 @@ def write_records(
     order = ["doc_id", F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = rows.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
-    entries = stored(ordered.mapInArrow(write, from_arrow_schema(_ENTRY)))
+    entries = stored(map_batches(ordered, write, from_arrow_schema(_ENTRY)))
     _with_overall_start(entries).write.parquet(f"{folder}/index")
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from duewatch.llm.blocks import blocks, text_bytes
+from duewatch.llm.blocks import blocks, map_batches, text_bytes
 from duewatch.llm.frames import whole_text
 from duewatch.llm.hashing import Words, mix
 
@@ -66,7 +66,7 @@ def frequency_levels(docs: DataFrame, n: int, counter_bits: int) -> np.ndarray:
         graded = np.log2(np.maximum(totals / (np.median(totals) + 2), 1)).clip(max=(1 << _LEVEL_BITS) - 1)
         yield pa.record_batch({"first": [key[0].as_py()], "levels": [graded.astype(np.uint8).tobytes()]})
 
-    counted = docs.select(whole_text().alias("text")).mapInArrow(count, "first long, counts binary")
+    counted = map_batches(docs.select(whole_text().alias("text")), count, "first long, counts binary")
     levels = np.zeros(n_counters, np.uint8)
     for first, graded in counted.groupBy("first").applyInArrow(grade, "first long, levels binary").collect():
         levels[first : first + row_size] = np.frombuffer(graded, np.uint8)
