@@ -31,7 +31,7 @@ from duewatch.llm.suffix_array import GRAM_BYTES, repeated_windows
 from duewatch.scale.joins import lookup_join
 from duewatch.scale.skew import shuffle_partitions
 
-_SEGMENT_FIELDS = ("start", "end", "anchor", "bucket", "digest")
+_SEGMENT_FIELDS = ("start", "end", "anchor", "bucket", "digest", "settled")
 _RANGE = [*TEXT_KEY, "start", "end"]
 
 _WINDOWS_PER_PASS = 1 << 16
@@ -76,14 +76,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 8192
 
 def _repeated_ranges(texts: DataFrame, length: int, max_bucket: int) -> DataFrame:
     """Byte ranges, possibly overlapping, that together cover exactly the repeated windows."""
-    segments = stored(_segments(texts, length))
+    listed = stored(_segments(texts, length))
+    segments, settled = listed.where("settled = 0").drop("settled"), listed.where("settled = 1").select(*_RANGE)
     buckets = segments.groupBy("bucket").agg(
         F.count("*").alias("size"), (F.min("digest") != F.max("digest")).alias("mixed")
     )
     shared_buckets = stored(buckets.where("size > 1").drop("size"))
     shared = stored(spread_join(segments, shared_buckets, ["bucket"], "inner"))
     copies, distinct = _set_copies_aside(shared.where("mixed").drop("mixed"))
-    ranges, sortable = [shared.where("not mixed").select(*_RANGE), copies], []
+    ranges, sortable = [settled, shared.where("not mixed").select(*_RANGE), copies], []
 
     distinct, spread = stored(_with_bytes(distinct, texts)), length
     n_sorts = max(distinct.count() // _SEGMENTS_PER_SORT, 4 * shuffle_partitions(texts))
@@ -101,12 +102,15 @@ def _repeated_ranges(texts: DataFrame, length: int, max_bucket: int) -> DataFram
 
 
 def _segments(texts: DataFrame, length: int) -> DataFrame:
-    """One row for each run of windows with the same anchor: its place, its bucket and a digest of its bytes."""
+    """One row for each run of windows with the same anchor: its place, its bucket and a digest of its bytes.
+
+    A periodic text has a segment for every period. So a segment that recurs close by is listed once, and its
+    occurrences are merged into `settled` ranges.
+    """
 
     def segment_lists(block: list[bytes]) -> list[pa.Array]:
-        lists = [list(_text_segments(text, length)) for text in block]
-        table = np.array([segment for found in lists for segment in found], np.uint64).view(np.int64)
-        fields = pa.StructArray.from_arrays(list(table.reshape(-1, len(_SEGMENT_FIELDS)).T), _SEGMENT_FIELDS)
+        lists = [np.fromiter(_text_segments(text, length), (np.uint64, len(_SEGMENT_FIELDS))) for text in block]
+        fields = pa.StructArray.from_arrays(list(np.concatenate(lists).view(np.int64).T), _SEGMENT_FIELDS)
         return [pa.ListArray.from_arrays(offsets_of([len(found) for found in lists]), fields)]
 
     segment = ", ".join(f"{name}: long" for name in _SEGMENT_FIELDS)
@@ -123,10 +127,25 @@ def _text_segments(text: bytes, length: int) -> Iterator[tuple[int, ...]]:
         ranked = hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
         anchors = _slide(ranked, length - anchor_bytes + 1, np.minimum).astype(np.uint32)
         starts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
+        firsts, recurring = {}, []
         for start, after, anchor in zip(starts, [*starts[1:], len(anchors)], anchors[starts].tolist()):
             end = after + length - 1
-            bucket = xxh3_64_intdigest(part[anchor : anchor + anchor_bytes])
-            yield base + start, base + end, base + anchor, bucket, xxh3_64_intdigest(part[start:end])
+            place, digest = (base + start, base + end), xxh3_64_intdigest(part[start:end])
+            if digest in firsts:
+                recurring += [firsts[digest], place]
+            else:
+                firsts[digest] = place
+                yield *place, base + anchor, xxh3_64_intdigest(part[anchor : anchor + anchor_bytes]), digest, False
+        yield from ((*place, 0, 0, 0, True) for place in _united(recurring))
+
+
+def _united(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    united = []
+    for start, end in sorted(ranges):
+        if united and start <= united[-1][1]:
+            start = united.pop()[0]
+        united.append((start, end))
+    return united
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -60,6 +60,11 @@ def test_a_match_needs_the_full_length_within_one_document(spark):
     assert_clashing_columns_kept(result)
 
 
+def test_long_periodic_texts_make_few_segments(spark):
+    docs = documents(spark, [(1, f"<{'a' * 2_000_000}>"), (2, "word " * 1_000_000 + "!"), (3, f"({'a' * 400})")])
+    assert_same_rows(remove_repeats(docs).select("doc_id", "kept_text"), [(1, "<>"), (2, "!"), (3, "()")])
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
