@@ -115,9 +115,11 @@ def write_records(
                         entries = []
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
-    order = ["doc_id", F.xxhash64("text")]
+    order, tasks = ["doc_id", F.xxhash64("text")], shuffle_partitions(docs)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = rows.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
+    # The partition of origin lets even the copies of one row span several tasks.
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "origin")
+    ordered = ranged.drop("origin").sortWithinPartitions(*order)
     entries = stored(map_batches(ordered, write, from_arrow_schema(_ENTRY)))
     _with_overall_start(entries).write.parquet(f"{folder}/index")
 
