@@ -111,6 +111,12 @@ def judge(counted: DataFrame, fences: DataFrame, rules: Sequence[Rule] = RULES)
     return unpack(rows, failed_rules=failed, kept=~F.col("base_failed") & (F.size(failed) == 0))
 
 
+def drop_poor_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Count, fit and judge in one go, and return the rows that are kept, with their own columns."""
+    counted = stored(with_counts(docs.select(packed_row(), "lang", "source", "text")).drop("text"))
+    return unpack(judge(counted, fit_fences(counted, rules), rules).where("kept"))
+
+
 def _group_names() -> list[Column]:
     """The names of a row's groups, from the narrowest to the widest."""
     parts = [F.col(name).cast("string") for name in ("lang", "source")]

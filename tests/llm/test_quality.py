@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from duewatch.llm.quality import fit_fences, judge, with_counts
+from duewatch.llm.quality import drop_poor_documents, fit_fences, judge, with_counts
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of
 
@@ -58,5 +58,11 @@ def test_a_corpus_too_small_for_fences_has_only_the_base_rule(spark):
     assert_same_rows(result.select("doc_id", "kept"), [(1, True), (2, False)])
 
 
+def test_filtering_returns_the_kept_rows_as_they_were(spark):
+    rows = [(at, prose(at, 60), "en", None) for at in range(60)]
+    menu = (60, prose(60, 60).replace(" ", " | "), "en", None)
+    assert_same_rows(drop_poor_documents(documents(spark, [*rows, menu, (61, None)])), rows)
+
+
 def test_no_documents(spark):
     assert verdicts(documents(spark, [])).collect() == []
