@@ -47,15 +47,21 @@ def fingerprint(
     counts as empty, texts of any length count whole, and equal texts get equal fingerprints. Every row comes back,
     also with a null or repeated id.
     """
-    # Each row brings along one empty term, which keeps the row in the result and counts its copies.
-    opening = F.col("term") == F.xxhash64(F.lit(""))
-    hashed = docs.select(packed_row().dropFields("text").alias("row"), F.xxhash64(whole_text()).alias("whole"), "text")
-    terms = hashed.select("row", "whole", F.explode(F.array_prepend(_terms(), "")).alias("term"))
+    # Each row brings along one empty term, which alone carries the other columns and counts the row's copies.
+    row, opening = packed_row().dropFields("text"), F.col("row").isNotNull()
+    keys = [F.xxhash64(F.to_json(row), row.cast("string")).alias("others"), F.xxhash64(whole_text()).alias("whole")]
+    terms = docs.select(row.alias("row"), *keys, "text").withColumn("text", F.explode(F.array_prepend(_terms(), "")))
+    carried = F.when(F.col("text") == "", F.col("row")).alias("row")
+    hashed = terms.select("others", "whole", carried, F.xxhash64("text").alias("term"))
     listed = lexicon.union(docs.sparkSession.range(1).select(F.xxhash64(F.lit(""))))
-    kept = lookup_join(terms.withColumn("term", F.xxhash64("term")), listed, "term", "semi", _MAX_BROADCAST_TERMS)
-    texts = kept.groupBy("row", "whole").agg(
-        F.count_if(opening).alias("copies"),
-        F.sort_array(F.collect_set(F.when(~opening, F.hash("term")))).alias("terms"),
+    texts = (
+        lookup_join(hashed, listed, "term", "inner", _MAX_BROADCAST_TERMS)
+        .groupBy("others", "whole")
+        .agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            F.count_if(opening).alias("copies"),
+            F.sort_array(F.collect_set(F.when(~opening, F.hash("term")))).alias("terms"),
+        )
     )
 
     overall = F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.col("whole"))
