@@ -6,7 +6,7 @@ import warnings
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,8 +52,8 @@ def mix_to_targets(
     Targets that contradict each other give a warning and the compromise that the fitting reached.
 
     Every row comes back. Null is a value like any other, and a value that explicit weights leave out gets nothing.
-    A null or negative token count weighs nothing. The draw is a hash of the seed, the id and the text, so a rerun
-    selects the same rows, and repeated rows share their fate.
+    A null or negative token count weighs nothing. The draw is a hash of the seed, the id and the count, so a rerun
+    selects the same rows, and rows that agree in both share their fate. Texts are not looked at.
 
     Args:
         keep_share: the share of all tokens to select.
@@ -75,7 +75,7 @@ def mix_to_targets(
     ]
     chances = list(zip((cell["cell"] for cell in cells), rake(available, margins).tolist()))
     table = literal_frame(docs.sparkSession, chances, T.StructType.fromDDL("cell string, probability double"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 11) / 2.0**53
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "n_tokens"), 11) / 2.0**53
     rows = docs.select(packed_row(), F.to_json(values).alias("cell"), draw.alias("draw"))
     drawn = rows.join(F.broadcast(table), "cell", "left")
     return unpack(drawn, probability=F.col("probability"), selected=F.col("draw") < F.col("probability"))

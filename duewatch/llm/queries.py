@@ -119,4 +119,4 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance, and whether it is drawn, in a mixture that evens out sources, languages and topics."""
     docs = read_table(spark, data_dir).select("doc_id", "source", "lang", "text")
-    return mix_to_targets(with_tokens_and_topic(docs)).drop("text")
+    return mix_to_targets(stored(with_tokens_and_topic(docs).drop("text")))
