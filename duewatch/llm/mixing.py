@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from math import inf
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duewatch.llm.frames import WORD, packed_row, unpack, whole_text
+from duewatch.llm.frames import WORD, packed_row, stored, unpack, whole_text
+from duewatch.scale.joins import lookup_join
 from duewatch.sources.small_frames import literal_frame
 
 # The wanted token shares of a column's values: a weight for each value, or an exponent that is applied to their
@@ -23,6 +25,9 @@ BALANCED: Mapping[str, Target] = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 _TOLERANCE = 1e-6
 _MAX_SWEEPS = 5000
 
+# Under targets that contradict each other, weights would otherwise grow until they overflow.
+_MAX_WEIGHT = 1e100
+
 
 def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     """Add stand-ins for a corpus that has neither token counts nor topics yet.
@@ -52,32 +57,29 @@ def mix_to_targets(
     Targets that contradict each other give a warning and the compromise that the fitting reached.
 
     Every row comes back. Null is a value like any other, and a value that explicit weights leave out gets nothing.
-    A null or negative token count weighs nothing. The draw is a hash of the seed, the id and the count, so a rerun
-    selects the same rows, and rows that agree in both share their fate. Texts are not looked at.
+    A null or negative token count weighs nothing. The draw is a hash of the seed and the id, or without an id
+    the count. So a rerun selects the same rows, and repeated ids share their fate. Texts are not looked at.
 
     Args:
         keep_share: the share of all tokens to select.
-        max_cells: the most cells that may be collected and broadcast. More are an error.
+        max_cells: the most cells that are collected and raked in memory. More are raked by Spark, in the same steps.
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("give at least one target, and a keep_share above 0 and at most 1")
+    given = (target.values() if isinstance(target, Mapping) else [target] for target in targets.values())
+    if not all(0 <= number < inf for numbers in given for number in numbers):
+        raise ValueError("weights and exponents must be finite and not negative")
     values = F.struct(*(docs[name] for name in targets))
     tokens = F.sum(F.greatest(F.col("n_tokens"), F.lit(0)))
     sums = docs.groupBy(values.alias("values")).agg(tokens.alias("tokens"))
-    cells = sums.withColumn("cell", F.to_json("values")).take(max_cells + 1)
-    if len(cells) > max_cells:
-        raise ValueError(f"{', '.join(targets)} have over {max_cells} combinations; group their values or allow more")
-
-    available = np.array([cell["tokens"] for cell in cells], float)
-    margins = [
-        _margin([cell["values"][place] for cell in cells], available, target, keep_share * available.sum())
-        for place, target in enumerate(targets.values())
-    ]
-    chances = list(zip((cell["cell"] for cell in cells), rake(available, margins).tolist()))
-    table = literal_frame(docs.sparkSession, chances, T.StructType.fromDDL("cell string, probability double"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "n_tokens"), 11) / 2.0**53
+    cells = stored(sums.withColumn("cell", F.to_json("values")))
+    n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    fit = _fit_in_memory if n_cells <= max_cells else _fit_in_spark
+    chances = fit(cells, targets, keep_share * (total or 0))
+
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce("doc_id", "n_tokens")), 11) / 2.0**53
     rows = docs.select(packed_row(), F.to_json(values).alias("cell"), draw.alias("draw"))
-    drawn = rows.join(F.broadcast(table), "cell", "left")
+    drawn = lookup_join(rows, chances, "cell", "left", max_cells)
     return unpack(drawn, probability=F.col("probability"), selected=F.col("draw") < F.col("probability"))
 
 
@@ -87,36 +89,97 @@ def rake(available: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]]
     The margins take turns in scaling each value's cells by its target over its present tokens. A weight may pass
     1, but a cell never gives more than it has.
     """
-    log_weights, gap = np.zeros(len(available)), 0.0
+    weights = np.ones(len(available))
+
+    def scale(margin: int) -> float:
+        value_of_cell, wanted = margins[margin]
+        taken = np.bincount(value_of_cell, available * weights.clip(max=1), len(wanted))
+        factors = np.divide(wanted, taken, out=np.sign(wanted), where=taken > 0)
+        np.minimum(weights * factors[value_of_cell], _MAX_WEIGHT, out=weights)
+        return np.abs(taken - wanted).sum() / max(wanted.sum(), 1)
+
+    _sweep(scale, len(margins))
+    return weights.clip(max=1)
+
+
+def _sweep(scale: Callable[[int], float], n_margins: int) -> None:
+    """Scale by each margin in turn, until none of them reports a share of misplaced tokens any more."""
     for _ in range(_MAX_SWEEPS):
-        gap = 0.0
-        for value_of_cell, wanted in margins:
-            taken = np.bincount(value_of_cell, available * np.exp(log_weights.clip(max=0)), len(wanted))
-            gap = max(gap, np.abs(taken - wanted).sum() / max(wanted.sum(), 1))
-            with np.errstate(divide="ignore"):
-                log_weights += np.log(np.divide(wanted, taken, out=np.sign(wanted), where=taken > 0))[value_of_cell]
+        gap = max(map(scale, range(n_margins)))
         if gap < _TOLERANCE:
-            break
-    else:
-        warnings.warn(f"the targets cannot all be met; {gap:.2%} of the tokens stay misplaced", stacklevel=2)
-    return np.exp(log_weights.clip(max=0))
-
-
-def _margin(values: list, available: np.ndarray, target: Target, budget: float) -> tuple[np.ndarray, np.ndarray]:
-    """Number one column's values, and share the budget out among them without asking any for more than it has."""
-    numbers = {value: number for number, value in enumerate(dict.fromkeys(values))}
-    value_of_cell = np.array([numbers[value] for value in values], np.int64)
-    stock = np.bincount(value_of_cell, available).astype(float)
-    if isinstance(target, Mapping):
-        weights = np.array([target.get(value, 0) for value in numbers], float)
-    else:
-        weights = np.power(stock, target, out=np.zeros_like(stock), where=stock > 0)
-    if not (np.isfinite(weights) & (weights >= 0)).all():
-        raise ValueError("weights must be finite and not negative")
-
-    wanted, takers = np.zeros_like(stock), np.flatnonzero(weights)
-    takers = takers[np.argsort(stock[takers] / weights[takers])]
-    for taker, weight_left in zip(takers, weights[takers][::-1].cumsum()[::-1]):
-        wanted[taker] = min(stock[taker], budget * weights[taker] / weight_left)
-        budget -= wanted[taker]
-    return value_of_cell, wanted
+            return
+    warnings.warn(f"the targets cannot all be met; {gap:.2%} of the tokens stay misplaced", stacklevel=2)
+
+
+def _tokens_per_weight(budget: float, totals_at: Callable[[float], Sequence[float | None]]) -> float:
+    """The rate at which the values' weights use up the budget, if no value is asked for more than it has.
+
+    For a rate, `totals_at` gives the tokens of the values that it exhausts and the weight of the others.
+    """
+    rate = 0.0
+    while True:
+        exhausted, weight_left = totals_at(rate)
+        raised = (budget - (exhausted or 0)) / weight_left if weight_left else rate
+        if raised <= rate:
+            return rate
+        rate = raised
+
+
+def _fit_in_memory(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
+    rows = sorted(cells.collect(), key=lambda row: row["cell"])
+    available = np.array([row["tokens"] for row in rows], float)
+
+    def margin(place: int, target: Target) -> tuple[np.ndarray, np.ndarray]:
+        numbers = {}
+        value_of_cell = np.array([numbers.setdefault(row["values"][place], len(numbers)) for row in rows], np.int64)
+        stock = np.bincount(value_of_cell, available).astype(float)
+        if isinstance(target, Mapping):
+            weights = np.array([target.get(value, 0) for value in numbers], float)
+        else:
+            weights = np.where(stock > 0, stock**target, 0)
+
+        def totals_at(rate: float) -> Sequence[float]:
+            exhausted = stock <= rate * weights
+            return stock[exhausted].sum(), weights[~exhausted].sum()
+
+        return value_of_cell, np.minimum(stock, _tokens_per_weight(budget, totals_at) * weights)
+
+    shares = rake(available, [margin(place, target) for place, target in enumerate(targets.values())])
+    chances = list(zip((row["cell"] for row in rows), shares.tolist()))
+    return literal_frame(cells.sparkSession, chances, T.StructType.fromDDL("cell string, probability double"))
+
+
+def _fit_in_spark(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
+    stock, taken, wanted, share = F.col("stock"), F.col("taken"), F.col("wanted"), F.least("weight", F.lit(1.0))
+
+    def margin(name: str, target: Target) -> tuple[Column, DataFrame]:
+        value = F.col("values")[name]
+        stocks = stored(cells.groupBy(value.alias("value")).agg(F.sum("tokens").alias("stock")))
+        if isinstance(target, Mapping):
+            listed = (F.when(F.col("value").eqNullSafe(known), float(given)) for known, given in target.items())
+            weight = F.coalesce(*listed, F.lit(0.0))
+        else:
+            weight = F.when(stock > 0, F.pow(stock, float(target))).otherwise(0.0)
+
+        def totals_at(rate: float) -> Sequence[float | None]:
+            exhausted = stock <= rate * weight
+            return stocks.agg(F.sum(F.when(exhausted, stock)), F.sum(F.when(~exhausted, weight))).first()
+
+        goal = F.least(stock, _tokens_per_weight(budget, totals_at) * weight).alias("wanted")
+        return F.to_json(F.array(value)), stocks.select(F.to_json(F.array("value")).alias("key"), goal)
+
+    margins = [margin(name, target) for name, target in targets.items()]
+    weighted = cells.withColumn("weight", F.lit(1.0))
+
+    def scale(number: int) -> float:
+        nonlocal weighted
+        key, goals = margins[number]
+        keyed = weighted.withColumn("key", key)
+        sums = stored(keyed.groupBy("key").agg(F.sum(F.col("tokens") * share).alias("taken")).join(goals, "key"))
+        factor = F.coalesce(F.try_divide(wanted, taken), F.signum(wanted))
+        scaled = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
+        weighted = stored(lookup_join(keyed, sums, "key", "inner").select(*cells.columns, scaled.alias("weight")))
+        return sums.agg(F.sum(F.abs(taken - wanted)) / F.greatest(F.sum(wanted), F.lit(1))).first()[0]
+
+    _sweep(scale, len(margins))
+    return weighted.select("cell", share.alias("probability"))

@@ -61,9 +61,18 @@ def test_contradicting_targets_warn():
         rake(np.array([10.0, 10]), [(np.arange(2), np.array([1.0, 5])), (np.arange(2), np.array([5.0, 1]))])
 
 
-def test_too_many_cells_are_refused(docs):
-    with pytest.raises(ValueError, match="combinations"):
-        mix_to_targets(docs, max_cells=5)
+def test_cells_too_many_for_memory_are_raked_to_the_same_probabilities(docs):
+    targets = {"source": {"web": 2, None: 1}, "topic": 0.5}
+    in_memory, in_spark = (
+        mix_to_targets(docs, targets, 0.3, max_cells=bound).select("source", "topic", "probability").distinct()
+        for bound in (6, 5)
+    )
+    assert_same_rows(in_spark, in_memory)
+
+
+def test_negative_weights_are_refused(docs):
+    with pytest.raises(ValueError, match="negative"):
+        mix_to_targets(docs, {"lang": {"en": -1}})
 
 
 @pytest.mark.filterwarnings("ignore:the targets cannot")
