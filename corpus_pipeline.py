@@ -18,7 +18,7 @@ from duewatch.llm.queries import PIECE_MODEL, read_table, tokenizer_path
 from duewatch.llm.repeats import remove_repeats
 from duewatch.llm.toxicity import screen_toxicity
 
-# Fifty words, even of short ones, fill this many bytes; a stock phrase or a licence line does not.
+# Fifty words of prose fill this many bytes with room to spare; a stock phrase or a licence line does not.
 REPEAT_BYTES = 200
 
 
