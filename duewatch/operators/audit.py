@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duewatch.functions.clock import iso_time
-from duewatch.functions.columns import all_labels, first_label
+from duewatch.functions.columns import all_labels, first_label, or_zero
 from duewatch.operators.dispatch import ERROR_WORD, SENT, SIMULATED, log_counters
 from duewatch.operators.runs import run_mode
+from duewatch.scale.skew import shuffle_partitions
 from duewatch.sources.schemas import BIGINT, TEXT, struct_of
 
 IDS_PER_PAGE = 1000
@@ -37,9 +38,15 @@ def documents(runs: DataFrame, log: DataFrame) -> DataFrame:
     Entries are sorted and counted in pages, and a run meets in one row only in the last step. A run beyond the
     two gigabytes that Spark allows a row fails the job; `document_pages` has no such limit.
     """
+    parts = _headings(runs).unionByName(_pages(log, IDS_PER_PAGE), allowMissingColumns=True)
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "details")))
-    pages = document_pages(runs, log, IDS_PER_PAGE).groupBy("run_id", "executed_at", "run_mode")
-    return pages.agg(*(F.sum(name).alias(name) for name in _COUNTERS), F.flatten(in_order["details"]).alias("details"))
+    # A fixed number of tasks, or Spark would leave the files of many small runs to one.
+    bound = parts.repartition(shuffle_partitions(log), "run_id").groupBy("run_id").agg(
+        *(F.max(name).alias(name) for name in ("executed_at", "run_mode")),
+        *(or_zero(F.sum(name)).alias(name) for name in _COUNTERS),
+        F.flatten(F.array_compact(in_order["details"])).alias("details"),
+    )
+    return bound.where(F.col("run_mode").isNotNull())
 
 
 def document_pages(runs: DataFrame, log: DataFrame, ids_per_page: int) -> DataFrame:
@@ -48,14 +55,20 @@ def document_pages(runs: DataFrame, log: DataFrame, ids_per_page: int) -> DataFr
     A page covers a fixed range of notice ids, so it needs no sort of the run. A run without notices has one
     empty page, whose number is null.
     """
-    entries = F.sort_array(F.collect_list(F.struct(*DOCUMENT_ENTRY.names))).alias("details")
-    page_no = F.floor(F.col("notice_id").cast("decimal(20,0)") / ids_per_page).cast("long").alias("page_no")
-    bodies = log.groupBy("run_id", page_no).agg(*log_counters(), entries)
-    heading = {"executed_at": iso_time("started_at"), "run_mode": run_mode()}
-    pages = runs.join(bodies, "run_id", "left").fillna(0, _COUNTERS).withColumns(heading)
+    pages = _headings(runs).join(_pages(log, ids_per_page), "run_id", "left").fillna(0, _COUNTERS)
     return pages.withColumn("details", F.coalesce("details", F.array())).select(*DOCUMENT_PAGE.names)
 
 
+def _headings(runs: DataFrame) -> DataFrame:
+    return runs.select("run_id", iso_time("started_at").alias("executed_at"), run_mode().alias("run_mode"))
+
+
+def _pages(log: DataFrame, ids_per_page: int) -> DataFrame:
+    page_no = F.floor(F.col("notice_id").cast("decimal(20,0)") / ids_per_page).cast("long").alias("page_no")
+    entries = F.sort_array(F.collect_list(F.struct(*DOCUMENT_ENTRY.names))).alias("details")
+    return log.groupBy("run_id", page_no).agg(*log_counters(), entries)
+
+
 def run_heading(log: DataFrame, mode: str) -> dict:
     """What the document of a daily run says before its entries: the present time, the mode and the counters."""
     heading = {"executed_at": iso_time(F.localtimestamp()), "run_mode": F.lit(mode)}

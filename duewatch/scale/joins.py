@@ -29,7 +29,8 @@ def salted_join(
     salts = max(shuffle_partitions(rows), _MIN_SALTS)
     split = is_heavy(keys[0], heavy)
     # The partition id parts exact copies, and unlike a random number it is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
     dealt = rows.withColumn("_salt", F.when(split, salt).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(split, salts - 1).otherwise(0))
     return dealt.join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
