@@ -8,6 +8,7 @@ strongest response in the whole text, and a logistic layer weighs those.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from io import BytesIO
 from string import punctuation
 from typing import NamedTuple
 
@@ -44,7 +45,7 @@ def hashed_words(texts: Sequence[bytes]) -> list[np.ndarray]:
 
 
 class TextCnn:
-    """The network. `weights` holds plain arrays, so it can be broadcast, or saved with `numpy.savez`.
+    """The network. `weights` holds plain arrays, so it can be broadcast.
 
     Only the hash buckets that training saw have an embedding. All others share the last one, which stays zero
     and also pads the end of a text.
@@ -55,6 +56,17 @@ class TextCnn:
         self._buckets = pd.Index(weights["buckets"])
         self._width = len(weights["filters"])
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> TextCnn:
+        """The network that `to_bytes` saved."""
+        return cls(dict(np.load(BytesIO(saved))))
+
+    def to_bytes(self) -> bytes:
+        """The weights as a NumPy archive."""
+        archive = BytesIO()
+        np.savez(archive, **self.weights)
+        return archive.getvalue()
+
     def score(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, the probability of label 1. A text without words is scored as one unknown word."""
         pooled = np.array([self._pool(self._rows(words))[0] for words in hashed_words(texts)])

@@ -6,12 +6,15 @@ conflicting labels counts as toxic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain, zip_longest
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.blocks import TextFunction, blocks, map_texts, text_bytes
+from duewatch.llm.blocks import TextFunction, blocks, map_batches, map_texts, text_bytes
 from duewatch.llm.frames import TEXT_KEY, packed_row, spread_join, stored, text_key, unpack, whole_text
 from duewatch.llm.text_cnn import TextCnn, Training, hashed_words
 from duewatch.scale.joins import lookup_join, salted_join
@@ -31,7 +34,7 @@ def train_classifier(
     max_bytes: int = 16 << 20,
     training: Training = Training(),
 ) -> TextCnn:
-    """Fit the classifier to a bounded sample of whole labelled texts, drawn by their hashes.
+    """Fit the classifier to a bounded sample of whole labelled texts, drawn by their hashes, in one task.
 
     Copies of a text count once. A fifth of the texts is never drawn, and is left for `calibrate_thresholds`.
 
@@ -50,12 +53,20 @@ def train_classifier(
         if row.size <= room and len(chosen) < max_examples:
             room -= row.size
             chosen.append(row)
+    if not chosen:
+        return TextCnn.fit([], np.empty(0), training)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = {}
+        for block in blocks(batches):
+            words.update(zip(block["text_key"].to_pylist(), hashed_words(text_bytes(block))))
+        model = TextCnn.fit([words[row.text_key] for row in chosen], np.array([row.toxic for row in chosen]), training)
+        yield pa.record_batch({"model": [model.to_bytes()]})
 
     sample = literal_frame(docs.sparkSession, chosen, candidates.schema)
-    texts = docs.select(*text_key(), whole_text().alias("text")).join(F.broadcast(sample), TEXT_KEY)
-    table = texts.dropDuplicates(["text_key"]).toArrow().sort_by("text_key")
-    examples = [words for block in blocks(table.to_batches()) for words in hashed_words(text_bytes(block))]
-    return TextCnn.fit(examples, table["toxic"].to_numpy(), training)
+    texts = docs.select(*text_key(), "text").join(F.broadcast(sample), TEXT_KEY, "semi").dropDuplicates(["text_key"])
+    (fitted,) = map_batches(texts.repartition(1), fit, "model binary").collect()
+    return TextCnn.from_bytes(fitted.model)
 
 
 def score_documents(docs: DataFrame, model: TextCnn, keep_text: bool = True) -> DataFrame:
