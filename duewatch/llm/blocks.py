@@ -29,9 +29,15 @@ def map_batches(rows: DataFrame, function: Callable, schema: T.StructType | str)
 
     A task holds several copies of a batch outside the JVM's heap, and Spark's default allows each 64 MB.
     """
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # The worker lives on for other tasks, and Arrow's allocator would keep what this one needed.
+        pa.default_memory_pool().release_unused()
+
     settings = rows.sparkSession.conf
     settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run_task, schema)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
