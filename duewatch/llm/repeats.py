@@ -97,7 +97,7 @@ def _repeated_ranges(texts: DataFrame, length: int, max_bucket: int) -> DataFram
         narrower = _split(lookup_join(distinct, crowded, "bucket", "semi"), length, spread)
         copies, distinct = _set_copies_aside(stored(narrower))
         ranges.append(copies)
-    ranges.append(_sorted_repeats(reduce(DataFrame.unionByName, sortable, distinct), length, n_sorts))
+    ranges.append(stored(_sorted_repeats(reduce(DataFrame.unionByName, sortable, distinct), length, n_sorts)))
     return stored(reduce(DataFrame.unionByName, ranges))
 
 
