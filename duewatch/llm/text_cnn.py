@@ -76,12 +76,12 @@ class TextCnn:
     def fit(cls, examples: Sequence[np.ndarray], labels: np.ndarray, training: Training) -> TextCnn:
         """Learn from the `hashed_words` of some texts, in batches that hold both labels equally often.
 
-        Without examples of both labels, all scores are 0 or all are 1.
+        Without any example of label 1 all scores are 0, and with only such examples they are one half.
         """
         random = np.random.default_rng(training.seed)
         model = cls(_initial_weights(examples, labels, training, random))
         if len(np.unique(labels)) < 2:
-            model.weights["offset"][:] = np.inf if labels.any() else -np.inf
+            model.weights["output"][:], model.weights["offset"][:] = 0, 0 if labels.any() else -np.inf
             return model
         taps = model.weights["filters"] != 0
         optimizer = _Adam(training.learning_rate)

@@ -117,7 +117,7 @@ def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 def screen_toxicity(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
     """Train, score and calibrate in one go: every row with `score`, `calibrates`, `threshold` and `rejected`.
 
-    Without any toxic example nothing is rejected, and without any other example everything is.
+    Unless there are examples of both labels to learn from, no score reaches the default threshold.
     """
     model = train_classifier(docs, labels)
     left_aside = docs.where(_calibrates()).select("doc_id", "lang", "text")

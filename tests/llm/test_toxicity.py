@@ -37,6 +37,12 @@ def test_without_toxic_examples_nothing_is_rejected(spark):
     assert [(row.score, row.rejected) for row in result] == [(0.0, False)] * len(odd_rows())
 
 
+def test_with_only_toxic_examples_the_corpus_is_not_thrown_away(spark):
+    given = labels(spark, [(doc_id, 1) for doc_id in range(901, 906)])
+    result = screen_toxicity(documents(spark, odd_rows()), given).collect()
+    assert [(row.score, row.rejected) for row in result] == [(0.5, False)] * len(odd_rows())
+
+
 def test_no_documents(spark):
     assert screen_toxicity(documents(spark, []), labels(spark, [(1, 1)])).collect() == []
 
