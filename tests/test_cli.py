@@ -24,6 +24,13 @@ def test_the_daily_run_is_a_simulated_test_of_today_unless_told_otherwise():
     assert chosen["use_skip_list"] is True
 
 
+def test_exemptions_and_column_names_are_settings_and_no_job_sends_unasked():
+    chosen = arguments_of("daily_run_report", "--exempt", "D07", "--delivery-columns", '{"cnpj": "tax_id"}')["params"]
+    assert (chosen.exempt_ids, chosen.delivery_columns, chosen.simulate) == (("D07",), {"cnpj": "tax_id"}, True)
+    assert arguments_of("daily_run_report")["params"].exempt_ids is None
+    assert not any(arguments_of(name)["send"] for name in ("webhook_dispatch", "saved_notice_send"))
+
+
 def test_bad_settings_end_the_program_with_a_message(capsys):
     with pytest.raises(SystemExit):
         main(["daily_sla_run", "--data-dir", "tables", "--sla-days", "999"])
