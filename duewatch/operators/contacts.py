@@ -13,7 +13,6 @@ from duewatch.scale.joins import salted_join
 from duewatch.scale.skew import heavy_keys
 from duewatch.scale.timeline import greatest_before, least_after, sum_before, with_running
 from duewatch.sources.schemas import CONTACT_FIELDS, REGISTRY
-from duewatch.sources.workspace import materialize
 
 
 def registry_problems(registry: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def sister_groups(registry: DataFrame) -> DataFrame:
     hubs = links.groupBy("link").agg(F.min("node").alias("other"))
     edges = salted_join(links, hubs, "link", "inner", heavy_keys("link", links)).select("node", "other")
 
-    members = materialize(connected_components(edges)).withColumnRenamed("node", "partner_id")
+    members = connected_components(edges).withColumnRenamed("node", "partner_id")
     groups = members.groupBy("component").agg(
         F.min("partner_id").alias("group_id"), F.count("*").alias("group_size")
     )

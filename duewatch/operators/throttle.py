@@ -16,7 +16,7 @@ from duewatch.operators.notices import partner_notices, with_partner_id
 from duewatch.scale.joins import salted_join
 from duewatch.scale.skew import MAX_HEAVY_KEYS, heavy_keys, is_heavy
 from duewatch.scale.timeline import as_of, least_after
-from duewatch.sources.workspace import materialize
+from duewatch.sources.workspace import materialize, materialized
 
 
 def _place() -> Column:
@@ -62,6 +62,7 @@ def _kept_by_walking(notices: Column, rest: Column) -> Column:
     return F.aggregate(notices, F.slice(notices, 1, 1), step)
 
 
+@materialized
 def _kept_by_jumping(notices: DataFrame, rest: Column, heavy: Sequence) -> DataFrame:
     """The kept notices, found without gathering a partner's notices in one place.
 

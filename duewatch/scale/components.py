@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from duewatch.scale.joins import salted_join
 from duewatch.scale.skew import heavy_keys
-from duewatch.sources.workspace import materialize
+from duewatch.sources.workspace import materialize, materialized
 
 
+@materialized
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph whose `edges` have the columns `node` and `other`.
 

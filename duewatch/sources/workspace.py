@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -13,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
+# The tables that `materialize` has created for the innermost running `materialized` function.
+_intermediate_tables: ContextVar[list[str]] = ContextVar("intermediate_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them.
@@ -42,14 +50,40 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
     return str(work_dir).rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, by way of a table in the shared folder."""
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage, by way of a new table in the shared folder."""
     spark = rows.sparkSession
     path = work_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists", compression=compression)
+    _intermediate_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialized(
+    build: Callable[Arguments, DataFrame], store: Callable[[DataFrame], DataFrame] = materialize
+) -> Callable[Arguments, DataFrame]:
+    """Make a function store the rows that it returns, and then free the tables that it materialized on the way.
+
+    Only folders that the same call created are removed, so its inputs stay. A call that fails removes nothing.
+    """
+
+    @wraps(build)
+    def build_and_store(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        created = []
+        outer = _intermediate_tables.set(created)
+        try:
+            rows = build(*args, **kwargs)
+        finally:
+            _intermediate_tables.reset(outer)
+        result = store(rows)
+        for path in created:
+            files, folder = _hadoop_path(result.sparkSession, path)
+            files.delete(folder, True)
+        return result
+
+    return build_and_store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need on the executors; lost blocks are recomputed."""
@@ -67,12 +101,17 @@ def input_paths(rows: DataFrame) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists, on any file system that the session can write to."""
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(file)
+    files, file = _hadoop_path(spark, path)
+    files.createNewFile(file)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that the session can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [match.getPath().toString() for match in matches or ()]
+    files, glob = _hadoop_path(spark, pattern)
+    return [match.getPath().toString() for match in files.globStatus(glob) or ()]
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system on which the session looks for a path, and the path in the form that it takes."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

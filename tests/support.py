@@ -16,11 +16,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from duewatch.jobs import Job, equivalent_sql
 from duewatch.sources.schemas import NOTICE_META, TABLES
+from duewatch.sources.workspace import matching_paths, shared_folder
 
 _STDOUT_LOCK = Lock()
 
@@ -127,6 +129,21 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def new_intermediate_tables(spark: SparkSession) -> Iterator[set[str]]:
+    """Gather the tables that the enclosed code leaves behind in the shared folder."""
+    pattern = f"{shared_folder(spark)}/duewatch/*"
+    before, left = matching_paths(spark, pattern), set()
+    yield left
+    left.update(set(matching_paths(spark, pattern)).difference(before))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest of their partitions holds."""
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table."""
     connection = duckdb.connect()

@@ -17,16 +17,11 @@ from duewatch.scale.timeline import as_of, greatest_before, least_after, sum_bef
 from duewatch.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, struct_of
 from duewatch.sources.small_frames import literal_frame
 from duewatch.sources.tables import Tables
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, largest_task_share, plan_of
 
 START = datetime(2026, 7, 1, 23, 55)
 
 
-def largest_task_share(rows):
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_heavy_keys_are_found_from_a_sample(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 1000).alias("key")
     assert set(heavy_keys("key", spark.range(1_000_000).select(key))) == {-1, None}
