@@ -13,6 +13,7 @@ from duewatch.operators.runs import run_mode
 from duewatch.scale.joins import lookup_join, salted_join
 from duewatch.scale.skew import heavy_keys
 from duewatch.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct_of
+from duewatch.sources.workspace import materialize
 
 # The statuses of the dispatch log. A failure is the prefix followed by what went wrong.
 SIMULATED, SENT, PENDING = "simulado", "enviado", "pendente"
@@ -252,8 +253,7 @@ def outages(
     slots = attempts.groupBy("slot").agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))
     bad_slots = slots.where(F.col("failures") * 100 >= F.col("responses") * failed_percent)
 
-    # The clock, not the traffic, limits the slots: a year has 52,560 of ten minutes. So one task can
-    # number them all, and they can be broadcast.
+    # The clock, not the traffic, limits the slots: a year has 52,560 of ten minutes. So one task can number them all.
     numbered = bad_slots.withColumn("series", F.col("slot") - F.row_number().over(Window.orderBy("slot")))
     series = Window.partitionBy("series")
     outage = {
@@ -262,6 +262,6 @@ def outages(
         "responses": F.sum("responses").over(series),
         "failures": F.sum("failures").over(series),
     }
-    outage_slots = numbered.withColumns(outage).where(F.col("failures") >= min_failures)
-    hit = responses.where(~succeeded()).select("notice_id", slot).join(F.broadcast(outage_slots), "slot")
+    outage_slots = materialize(numbered.withColumns(outage).where(F.col("failures") >= min_failures))
+    hit = lookup_join(responses.where(~succeeded()).select("notice_id", slot), outage_slots, "slot", "inner")
     return hit.groupBy(*outage).agg(F.count_distinct("notice_id").alias("notices_hit"))
