@@ -26,6 +26,8 @@ _HALF_LIFE_DAYS = 10
 _PRIOR_DAYS = 6
 # The largest residuals, in natural logarithms, before and after the shared weekday effect is taken out.
 _RAW_CLIP, _ADJUSTED_CLIP = 1.5, 0.5
+# Sizes that differ only in their lowest bits form a band. A day has at most 32,768 bands, of 65,536 sizes each.
+_BAND_BITS = 16
 
 
 def forecast_file_sizes(deliveries: DataFrame, as_of: date) -> DataFrame:
@@ -48,7 +50,7 @@ def forecast_file_sizes(deliveries: DataFrame, as_of: date) -> DataFrame:
         "partner_id", "forecast_date", F.round(F.exp(log_size), 3).alias("expected_lines")
     )
     arrived = usable.where(F.col("file_date").between(as_of, last_day))
-    actual = with_one_shuffle(arrived, "partner_id", heavy, _median_sizes)
+    actual = _median_sizes(materialize(with_one_shuffle(arrived, "partner_id", heavy, _size_counts)))
     return forecast.join(actual, ["partner_id", "forecast_date"], "left")
 
 
@@ -106,20 +108,25 @@ def _partner_parts(days: DataFrame, shared: Column, as_of: date) -> DataFrame:
     return partners.where(F.col("age") <= ACTIVE_DAYS)
 
 
-def _median_sizes(files: DataFrame) -> DataFrame:
-    """The exact median size of each partner's files of a day.
+def _size_counts(files: DataFrame) -> DataFrame:
+    """How many files of each size a partner sent on a day, with the size's `band`."""
+    counts = files.distinct().groupBy("partner_id", F.col("file_date").alias("forecast_date"), "line_count").count()
+    return counts.withColumn("band", F.shiftright("line_count", _BAND_BITS))
 
-    It is read off the sorted counts of each size, which can spill to disk; Spark's own median would hold
-    all sizes of a busy partner's day in memory.
+
+def _median_sizes(sizes: DataFrame) -> DataFrame:
+    """The exact median size of each partner's files of a day, from their `_size_counts`.
+
+    The totals of a day's bands tell in which of them the middle file lies, and only that band's sizes are sorted.
+    Spark's own median would hold all sizes of a busy partner's day in one task's memory.
     """
-    day = Window.partitionBy("partner_id", "forecast_date")
-    sizes = (
-        files.distinct()
-        .groupBy("partner_id", F.col("file_date").alias("forecast_date"), "line_count")
-        .count()
-        .withColumns(
-            {"through": F.sum("count").over(day.orderBy("line_count")), "half": F.sum("count").over(day) / 2}
-        )
-    )
-    middle = sizes.where(F.col("half").between(F.col("through") - F.col("count"), F.col("through")))
-    return middle.groupBy("partner_id", "forecast_date").agg(F.avg("line_count").alias("actual_lines"))
+    keys, count, half = ["partner_id", "forecast_date"], F.col("count"), F.col("half")
+    day = Window.partitionBy(*keys)
+    bands = sizes.groupBy(*keys, "band").agg(F.sum(count).alias("count"))
+    before_band = F.sum(count).over(day.orderBy("band")) - count
+    middle_bands = bands.withColumn("half", F.sum(count).over(day) / 2 - before_band).where(half.between(0, count))
+
+    through = F.sum(count).over(Window.partitionBy(*keys, "band").orderBy("line_count"))
+    placed = sizes.join(middle_bands.drop("count"), [*keys, "band"]).withColumn("through", through)
+    middle = placed.where(half.between(F.col("through") - count, F.col("through")))
+    return middle.groupBy(*keys).agg(F.avg("line_count").alias("actual_lines"))

@@ -137,6 +137,21 @@ def test_forecast_covers_the_active_partners_with_exact_actuals(case):
     assert all(0 < row.expected_lines < float("inf") for row in forecast)
 
 
+def test_actual_sizes_are_exact_medians_however_far_the_sizes_lie_apart(strained_spark, tmp_path):
+    sizes = {
+        1: [65_535, 65_536],
+        2: [1, 2, 70_000, 2**31 - 1],
+        3: [5, 70_000, 70_001, 70_001, 900_000],
+        4: [size**3 for size in range(1, 301)],
+    }
+    files = [delivery("A", date(2026, 6, 30), line_count=10)]
+    for day, own in sizes.items():
+        files += [delivery("A", date(2026, 7, day), line_count=size, file_name=str(at)) for at, size in enumerate(own)]
+    forecast = estimates.line_count_forecast(strained_spark, write_tables(tmp_path, deliveries=files))
+    actual = forecast.select(F.day("forecast_date"), "actual_lines").dropna()
+    assert_same_rows(actual, [(1, 65_535.5), (2, 35_001.0), (3, 70_001.0), (4, (150**3 + 151**3) / 2)])
+
+
 def test_forecast_is_accurate_and_never_sees_the_future(spark, tmp_path):
     forecast = estimates.line_count_forecast(spark, sample_dir("sf0.01")).collect()
     assert median(abs(row.expected_lines / row.actual_lines - 1) for row in forecast if row.actual_lines) <= 0.125
