@@ -49,7 +49,9 @@ def fingerprint(
     """
     # Each row brings along one empty term, which alone carries the other columns and counts the row's copies.
     row, opening = packed_row().dropFields("text"), F.col("row").isNotNull()
-    keys = [F.xxhash64(F.to_json(row), row.cast("string")).alias("others"), F.xxhash64(whole_text()).alias("whole")]
+    # Copies meet only if they come from one partition, which bounds the group of a much repeated row.
+    others = F.xxhash64(F.to_json(row), row.cast("string"), F.spark_partition_id())
+    keys = [others.alias("others"), F.xxhash64(whole_text()).alias("whole")]
     terms = docs.select(row.alias("row"), *keys, "text").withColumn("text", F.explode(F.array_prepend(_terms(), "")))
     carried = F.when(F.col("text") == "", F.col("row")).alias("row")
     hashed = terms.select("others", "whole", carried, F.xxhash64("text").alias("term"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.scale.joins import salted_join
-from duewatch.scale.skew import heavy_keys
+from duewatch.scale.skew import heavy_keys, is_heavy
 from duewatch.sources.workspace import work_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,3 +66,17 @@ def stored(rows: DataFrame) -> DataFrame:
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join two tables that both grow with the corpus, salting the values of the first key that are hot in `rows`."""
     return salted_join(rows, lookup, keys, how, heavy_keys(keys[0], rows))
+
+
+def join_by_text(docs: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents with a table that has one row for each `TEXT_KEY`, spreading the copies of a much repeated row.
+
+    Such copies share their id, so texts are sampled only if some id is hot. An id alone is never salted: the many
+    different texts that lack one would each be sent to every task.
+    """
+    hot_ids = heavy_keys("doc_key", docs)
+    if not hot_ids:
+        return docs.join(lookup, TEXT_KEY, how)
+    docs, lookup = (side.withColumn("row_key", F.xxhash64(*TEXT_KEY)) for side in (docs, lookup))
+    hot_rows = heavy_keys("row_key", docs.where(is_heavy("doc_key", hot_ids)))
+    return salted_join(docs, lookup, ["row_key", *TEXT_KEY], how, hot_rows).drop("row_key")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from duewatch.llm.blocks import list_column, map_texts, text_bytes
-from duewatch.llm.frames import TEXT_KEY, packed_row, spread_join, stored, text_key, unpack
+from duewatch.llm.frames import TEXT_KEY, join_by_text, packed_row, spread_join, stored, text_key, unpack
 from duewatch.llm.hashing import mix
 from duewatch.llm.prefix_tree import PrefixTree
 from duewatch.llm.shingles import frequency_levels, ordered_sets
@@ -82,9 +82,11 @@ class JaccardJoin:
         keepers = self._classify(docs, count_links=False).where(F.col("keeper").eqNullSafe(_precedence()))
         kept = keepers.groupBy(*TEXT_KEY).agg((F.max("n_shingles") == 0).alias("wordless"))
         tie = F.xxhash64(F.to_json(packed_row().dropFields("text"))).alias("tie")
-        rows = docs.select(packed_row(), *text_key(), tie).join(kept, TEXT_KEY)
-        numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy(*TEXT_KEY).orderBy("tie")))
-        return unpack(numbered.where("wordless or copy = 1"))
+        place = F.monotonically_increasing_id().alias("place")
+        rows = join_by_text(docs.select(packed_row(), *text_key(), tie, place), kept)
+        # A row without words is a group of its own. Each task passes on only its first row of a group.
+        copies = Window.partitionBy(*TEXT_KEY, F.when(F.col("wordless"), F.col("place"))).orderBy("tie")
+        return unpack(rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
 
     def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """For each input row, its keys, its number of links and `keeper`, the first row of its class."""
@@ -276,7 +278,7 @@ def _seats(rows: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     candidates = sets.withColumn("path", _path()).join(homes, "path")
     keys = [F.col("keeper")[name].alias(name) for name in TEXT_KEY]
     wanted = stored(candidates.select("digest", "n_shingles", "copies", "homes", *keys))
-    members = stored(texts.drop("doc_id").join(wanted, TEXT_KEY).dropDuplicates(TEXT_KEY).drop(*TEXT_KEY))
+    members = stored(join_by_text(texts.drop("doc_id"), wanted).dropDuplicates(TEXT_KEY).drop(*TEXT_KEY))
     seats = members.select("*", F.posexplode("homes").alias("place", "home"))
     return seats.withColumn("earlier_homes", F.slice("homes", 1, F.col("place"))).drop("homes", "place")
 

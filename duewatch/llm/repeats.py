@@ -25,7 +25,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from duewatch.llm.blocks import map_texts
-from duewatch.llm.frames import TEXT_KEY, bind, packed_row, spread_join, stored, text_key, unpack, whole_text
+from duewatch.llm.frames import (
+    TEXT_KEY,
+    bind,
+    join_by_text,
+    packed_row,
+    spread_join,
+    stored,
+    text_key,
+    unpack,
+    whole_text,
+)
 from duewatch.llm.hashing import offsets_of
 from duewatch.llm.suffix_array import GRAM_BYTES, repeated_windows
 from duewatch.scale.joins import lookup_join
@@ -61,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 8192
     ranges = _repeated_ranges(docs.select(*text_key(), "text"), min_bytes, max_bucket)
     by_text = ranges.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     spans = by_text.select(*TEXT_KEY, _merged(F.col("ranges")).alias("spans"))
-    marked = docs.select(packed_row(), *text_key()).join(spans, TEXT_KEY, "left")
+    marked = join_by_text(docs.select(packed_row(), *text_key()), spans, "left")
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     data = whole_text().cast("binary")
     return unpack(marked, spans=F.coalesce("spans", no_spans)).withColumns(
@@ -179,7 +189,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = segments.groupBy(*TEXT_KEY).agg(
         F.collect_list(F.struct("start", "end", "anchor", "bucket")).alias("wanted")
     )
-    once = texts.join(wanted, TEXT_KEY).dropDuplicates(TEXT_KEY)
+    once = join_by_text(texts, wanted).dropDuplicates(TEXT_KEY)
     return once.select(*TEXT_KEY, F.inline(bind(F.col("text").cast("binary"), filled)))
 
 
