@@ -40,6 +40,12 @@ def test_one_copy_stays_and_so_does_every_row_without_words(docs):
     assert "row_number(), 1, Partial" in plan_of(kept)
 
 
+def test_without_a_hot_id_only_the_two_sides_of_the_join_are_shuffled(strained_spark):
+    kept = JaccardJoin(counter_bits=8).keep_one_per_class(documents(strained_spark, [(1, HOT), *OTHERS[:2]]))
+    assert plan_of(kept).count("Exchange") == 2
+    assert_same_rows(kept.select("doc_id"), [(1,), (3,)])
+
+
 def test_every_copy_loses_its_text_in_a_task_of_many(docs):
     cut = remove_repeats(docs, min_bytes=64).select("doc_id", "n_bytes", "n_removed")
     assert_same_rows(cut, [row[:3] for row in test_repeats.brute_force(ROWS, 64)])
