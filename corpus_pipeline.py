@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.llm.frames import packed_row, stored, unpack
+from duewatch.llm.frames import packed_row, stores_only_result, unpack
 from duewatch.llm.jaccard import JaccardJoin
 from duewatch.llm.mixing import mix_to_targets, with_tokens_and_topic
 from duewatch.llm.pieces import encode_pieces
@@ -64,10 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet in the shared folder and read again."""
+    """Apply all stages to `documents`. Each result is written as Parquet in the shared folder and read again.
+
+    A stage's working tables are freed before the next stage begins.
+    """
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stores_only_result(stage)(spark, docs, sf_dir)
     return docs
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duewatch.scale.joins import salted_join
 from duewatch.scale.skew import heavy_keys, is_heavy
-from duewatch.sources.workspace import work_folder
+from duewatch.sources.workspace import Arguments, materialize, materialized
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -53,14 +53,18 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Nothing needs the shuffles that led to the table afterwards, so Spark is told to release them at once.
     """
-    spark = rows.sparkSession
-    path, setting = work_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        return materialize(rows, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def stores_only_result(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function return its rows `stored`, and free the tables that it stored on the way."""
+    return materialized(build, stored)
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

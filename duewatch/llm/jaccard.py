@@ -27,7 +27,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from duewatch.llm.blocks import list_column, map_texts, text_bytes
-from duewatch.llm.frames import TEXT_KEY, join_by_text, packed_row, spread_join, stored, text_key, unpack
+from duewatch.llm.frames import (
+    TEXT_KEY,
+    join_by_text,
+    packed_row,
+    spread_join,
+    stored,
+    stores_only_result,
+    text_key,
+    unpack,
+)
 from duewatch.llm.hashing import mix
 from duewatch.llm.prefix_tree import PrefixTree
 from duewatch.llm.shingles import frequency_levels, ordered_sets
@@ -88,6 +97,7 @@ class JaccardJoin:
         copies = Window.partitionBy(*TEXT_KEY, F.when(F.col("wordless"), F.col("place"))).orderBy("tie")
         return unpack(rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
 
+    @stores_only_result
     def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """For each input row, its keys, its number of links and `keeper`, the first row of its class."""
         texts = docs.select("doc_id", *text_key(), "text")
@@ -102,7 +112,7 @@ class JaccardJoin:
         )
         forests = self._join_homes(_seats(rows, sets, texts), tasks, count_links)
         classes = _class_of_each_set(sets, forests)
-        classified = spread_join(rows.drop("steps"), classes, ["digest"], "left")
+        classified = spread_join(rows.drop("steps"), classes, ["digest"], "left").drop("digest")
         return classified.withColumn("keeper", F.coalesce("keeper", _precedence())).fillna(0, "n_links")
 
     def _join_homes(self, seats: DataFrame, tasks: _Tasks, count_links: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duewatch.llm.frames import WORD, packed_row, stored, unpack, whole_text
+from duewatch.llm.frames import WORD, packed_row, stored, stores_only_result, unpack, whole_text
 from duewatch.scale.joins import lookup_join
 from duewatch.sources.small_frames import literal_frame
 
@@ -149,6 +149,7 @@ def _fit_in_memory(cells: DataFrame, targets: Mapping[str, Target], budget: floa
     return literal_frame(cells.sparkSession, chances, T.StructType.fromDDL("cell string, probability double"))
 
 
+@stores_only_result
 def _fit_in_spark(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
     stock, taken, wanted, share = F.col("stock"), F.col("taken"), F.col("wanted"), F.least("weight", F.lit(1.0))
 

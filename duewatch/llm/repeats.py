@@ -32,6 +32,7 @@ from duewatch.llm.frames import (
     packed_row,
     spread_join,
     stored,
+    stores_only_result,
     text_key,
     unpack,
     whole_text,
@@ -84,6 +85,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 8192
     )
 
 
+@stores_only_result
 def _repeated_ranges(texts: DataFrame, length: int, max_bucket: int) -> DataFrame:
     """Byte ranges, possibly overlapping, that together cover exactly the repeated windows."""
     listed = stored(_segments(texts, length))
@@ -108,7 +110,7 @@ def _repeated_ranges(texts: DataFrame, length: int, max_bucket: int) -> DataFram
         copies, distinct = _set_copies_aside(stored(narrower))
         ranges.append(copies)
     ranges.append(stored(_sorted_repeats(reduce(DataFrame.unionByName, sortable, distinct), length, n_sorts)))
-    return stored(reduce(DataFrame.unionByName, ranges))
+    return reduce(DataFrame.unionByName, ranges)
 
 
 def _segments(texts: DataFrame, length: int) -> DataFrame:

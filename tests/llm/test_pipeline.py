@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from duewatch.llm.frames import stored
 from tests.llm.corpus import assert_clashing_columns_kept, documents, edited, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, bag
+from tests.support import assert_same_rows, bag, new_intermediate_tables, sample_dir
 
 pytestmark = pytest.mark.filterwarnings("ignore:the targets cannot")
 
@@ -51,6 +51,13 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert all(row[name] == name for row in encoded for name in EXTRA)
 
 
+def test_a_run_leaves_one_table_for_each_stage(spark):
+    with new_intermediate_tables(spark) as left:
+        encoded = corpus_pipeline.run(spark, sample_dir("sf0.001"))
+    assert len(left) == len(corpus_pipeline.STAGES)
+    assert encoded.collect()
+
+
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [], set())
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
