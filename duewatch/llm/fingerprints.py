@@ -13,10 +13,10 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.llm.frames import bind, packed_row, stored, unpack, whole_text
+from duewatch.llm.frames import bind, packed_row, stored, stores_only_result, unpack, whole_text
 from duewatch.scale.joins import lookup_join
 
-# Terms that stand in at most one of 5 documents, and in at least one of 2,000.
+# Terms that stand in at most one of 5 distinct texts, and in at least one of 2,000.
 IDF_BAND = (log(5), log(2000))
 
 # The share of the lexicon in each random subset: two halves, three quarters, and so on to ten 512ths. The small
@@ -26,15 +26,32 @@ SUBSET_SHARES = tuple(0.5**halvings for halvings in range(1, 10) for _ in range(
 _TERM = r"[\p{L}\p{N}]+"
 _MAX_BROADCAST_TERMS = 1_000_000
 
+# A text with at least this share of its terms above the band's frequency may be one of a crowd of near copies.
+_CROWD_SHARE = 0.8
 
+
+@stores_only_result
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The `term`s, as 64-bit hashes, whose inverse document frequency ln(rows / rows with the term) is in the band.
+    """The `term`s, as 64-bit hashes, whose inverse document frequency ln(texts / texts with the term) is in the band.
 
-    A term is a run of letters and digits, in lower case. Every row counts, also an empty or a repeated one. The
-    lexicon has at most exp(top of the band) times as many terms as an average document, however large the corpus.
+    A term is a run of letters and digits, in lower case. Texts with the same terms count once, and a term that only
+    a crowd of near copies makes too common stays in. The lexicon has at most exp(top of the band) times as many
+    terms as an average text, however large the corpus.
     """
-    counts = docs.select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
-    return stored(counts.where(F.log(docs.count() / F.col("count")).between(*idf_band)).select("term"))
+    sets = docs.select(F.sort_array(F.transform(_terms(), lambda term: F.xxhash64(term))).alias("terms")).distinct()
+    texts = stored(sets.select(F.xxhash64("terms").alias("key"), F.size("terms").alias("n_terms"), "terms"))
+    n_texts = texts.count()
+    counts = _uses(texts).groupBy("term").count().withColumn("idf", F.log(n_texts / F.col("count")))
+    counts = stored(counts.where(F.col("idf") <= idf_band[1]))
+    common = counts.where(F.col("idf") < idf_band[0])
+
+    shares = lookup_join(_uses(texts), common.select("term"), "term", "semi").groupBy("key", "n_terms").count()
+    crowd = stored(shares.where(F.col("count") >= _CROWD_SHARE * F.col("n_terms")).select("key"))
+    in_crowd = _uses(texts.join(crowd, "key", "semi")).groupBy("term").agg(F.count("*").alias("in_crowd"))
+    elsewhere = F.col("count") - F.col("in_crowd")
+    idf_elsewhere = F.log(F.try_divide(F.lit(n_texts - crowd.count()), elsewhere))
+    restored = common.join(in_crowd, "term").where((elsewhere == 0) | (idf_elsewhere >= idf_band[0]))
+    return counts.where(F.col("idf") >= idf_band[0]).select("term").union(restored.select("term"))
 
 
 def fingerprint(
@@ -43,9 +60,10 @@ def fingerprint(
     """Replace `text` by `fingerprint`: hexadecimal signatures joined by "-", the first for the whole lexicon.
 
     A subset that holds none of the text's terms has an empty signature. A text with fewer than `min_terms` terms
-    in the lexicon could match unrelated ones, so its first signature is a hash of the text itself. A null text
-    counts as empty, texts of any length count whole, and equal texts get equal fingerprints. Every row comes back,
-    also with a null or repeated id.
+    in the lexicon could match unrelated ones, so its other terms serve as a secondary lexicon, with the same subsets.
+    If it has fewer than that in all, its first signature is a hash of the text itself. A null text counts as empty,
+    texts of any length count whole, and equal texts get equal fingerprints. Every row comes back, also with a null
+    or repeated id.
     """
     # Each row brings along one empty term, which alone carries the other columns and counts the row's copies.
     row, opening = packed_row().dropFields("text"), F.col("row").isNotNull()
@@ -55,16 +73,19 @@ def fingerprint(
     terms = docs.select(row.alias("row"), *keys, "text").withColumn("text", F.explode(F.array_prepend(_terms(), "")))
     carried = F.when(F.col("text") == "", F.col("row")).alias("row")
     hashed = terms.select("others", "whole", carried, F.xxhash64("text").alias("term"))
-    listed = lexicon.union(docs.sparkSession.range(1).select(F.xxhash64(F.lit(""))))
+    listed = lexicon.select("term", F.lit(True).alias("listed"))
     texts = (
-        lookup_join(hashed, listed, "term", "inner", _MAX_BROADCAST_TERMS)
+        lookup_join(hashed, listed, "term", "left", _MAX_BROADCAST_TERMS)
         .groupBy("others", "whole")
         .agg(
             F.first("row", ignorenulls=True).alias("row"),
             F.count_if(opening).alias("copies"),
-            F.sort_array(F.collect_set(F.when(~opening, F.hash("term")))).alias("terms"),
+            F.collect_set(F.when(F.col("listed"), F.hash("term"))).alias("primary"),
+            F.collect_set(F.when(~opening & F.col("listed").isNull(), F.hash("term"))).alias("secondary"),
         )
     )
+    chosen = F.when(F.size("primary") >= min_terms, F.col("primary")).otherwise(F.concat("primary", "secondary"))
+    texts = texts.withColumn("terms", F.sort_array(chosen))
 
     overall = F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.col("whole"))
     subsets = F.transform(F.array(*(F.lit(int(share * 2**32) - 2**31) for share in shares)), _subset_signature)
@@ -85,6 +106,10 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0))
 
 
+def _uses(texts: DataFrame) -> DataFrame:
+    return texts.select("key", "n_terms", F.explode("terms").alias("term"))
+
+
 def _subset_signature(limit: Column, seed: Column) -> Column:
     """The hash of the sorted `terms` that the seed's subset holds: those whose 32-bit hash is below the limit."""
     members = F.filter("terms", lambda term: F.hash(term, seed) < limit)

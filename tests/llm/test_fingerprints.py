@@ -35,6 +35,28 @@ def test_likeness_falls_with_the_edits(spark, lexicon):
     assert 1 == likes[0] == likes[1] > likes[2] > likes[3] > likes[4] and likes[2] > 0.4 and likes[4] < 0.05
 
 
+def likeness_to_first(spark, texts, others):
+    docs = documents(spark, enumerate([*texts, *others]))
+    prints = fingerprint(docs, build_lexicon(docs)).where(F.col("doc_id") < len(texts)).orderBy("doc_id")
+    return [row[0] for row in prints.select(likeness("fingerprint", F.lit(prints.first().fingerprint))).collect()]
+
+
+@pytest.mark.parametrize("n_edits", [0, 8])
+def test_near_copies_match_when_their_group_holds_a_third_of_the_rows(spark, n_edits):
+    half = f"{' '.join(BASE.split()[:150])} {prose('tail', 150)}"
+    texts = [BASE, BASE.upper(), BASE.replace(" ", ", ", 1), edited(BASE, 1, 20), half, prose("other", 300)]
+    group = [edited(BASE, at, n_edits) for at in range(75)]
+    likes = likeness_to_first(spark, texts, [*group, *(text for _, text in CORPUS)])
+    assert 1 == likes[1] == likes[2] > likes[3] > 0.4 > likes[4] > 0.05 > likes[5], likes
+
+
+def test_a_text_without_terms_in_the_band_matches_its_near_copies(spark):
+    rare = " ".join(f"rare{at}" for at in range(200))
+    texts = [rare, f"{rare.upper()},", rare.replace("rare7 ", ""), rare.replace("rare", "other")]
+    likes = likeness_to_first(spark, texts, [f"filler {at}" for at in range(4100)])
+    assert 1 == likes[1] > likes[2] > 0.7 and likes[3] == 0, likes
+
+
 def test_odd_rows_come_back_and_match_only_their_equals(spark, lexicon):
     prints = fingerprint(with_clashing_columns(documents(spark, odd_rows()), "term", "Fingerprint"), lexicon)
     result = prints.withColumn("own", likeness("fingerprint", "fingerprint")).collect()

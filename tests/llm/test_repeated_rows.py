@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.llm.fingerprints import build_lexicon, fingerprint
+from duewatch.llm.fingerprints import IDF_BAND, build_lexicon, fingerprint
 from duewatch.llm.frames import TEXT_KEY, join_by_text, text_key
 from duewatch.llm.jaccard import JaccardJoin
 from duewatch.llm.repeats import remove_repeats
@@ -52,8 +52,9 @@ def test_every_copy_loses_its_text_in_a_task_of_many(docs):
     assert largest_task_share(cut.where("n_removed > 0")) < 0.6
 
 
-def test_every_copy_gets_the_same_fingerprint_in_a_task_of_many(docs):
-    signed = fingerprint(docs, build_lexicon(docs, idf_band=(0, 10)))
+@pytest.mark.parametrize("idf_band", [(0, 10), IDF_BAND])
+def test_every_copy_gets_the_same_fingerprint_in_a_task_of_many(docs, idf_band):
+    signed = fingerprint(docs, build_lexicon(docs, idf_band))
     rows = signed.collect()
     assert_same_rows([row[:1] for row in rows], [row[:1] for row in ROWS])
     assert len({row.fingerprint for row in rows if row.doc_id == 1}) == 1
