@@ -6,19 +6,21 @@ conflicting labels counts as toxic.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from duewatch.functions.columns import one_of
 from duewatch.llm.blocks import TextFunction, blocks, map_batches, map_texts, text_bytes
 from duewatch.llm.frames import TEXT_KEY, packed_row, spread_join, stored, text_key, unpack, whole_text
 from duewatch.llm.text_cnn import TextCnn, Training, hashed_words
 from duewatch.scale.joins import lookup_join, salted_join
 from duewatch.scale.skew import heavy_keys
+from duewatch.sources.schemas import BIGINT, struct_of
 from duewatch.sources.small_frames import literal_frame
 
 DEFAULT_THRESHOLD = 0.7
@@ -26,22 +28,30 @@ DEFAULT_THRESHOLD = 0.7
 # Thresholds are chosen in steps of one over this.
 _STEPS = 100
 
+_MAX_EXAMPLES, _MAX_BYTES = 6000, 16 << 20
+
 
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 6000,
-    max_bytes: int = 16 << 20,
+    max_examples: int = _MAX_EXAMPLES,
+    max_bytes: int = _MAX_BYTES,
     training: Training = Training(),
 ) -> TextCnn:
     """Fit the classifier to a bounded sample of whole labelled texts, drawn by their hashes, in one task.
 
-    Copies of a text count once. A fifth of the texts is never drawn, and is left for `calibrate_thresholds`.
+    Copies of a text count once. A fifth of the texts is never drawn, so that few labels still leave some to calibrate.
 
     Args:
         max_examples, max_bytes: the most texts and UTF-8 bytes in the sample. The labels take turns in filling it.
     """
-    sized = docs.where(~_calibrates()).select("doc_id", *text_key(), F.octet_length(whole_text()).alias("size"))
+    return _fit(docs, _draw(docs, labels, max_examples, max_bytes), training)
+
+
+def _draw(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> list[Row]:
+    """The keys, sizes and labels of the texts to train on."""
+    reserved = F.pmod(F.xxhash64(whole_text()), 5) == 0
+    sized = docs.where(~reserved).select("doc_id", *text_key(), F.octet_length(whole_text()).alias("size"))
     candidates = stored(
         salted_join(sized, _verdicts(labels), "doc_id", "inner", heavy_keys("doc_id", docs))
         .groupBy("text_key", "size")
@@ -53,6 +63,10 @@ def train_classifier(
         if row.size <= room and len(chosen) < max_examples:
             room -= row.size
             chosen.append(row)
+    return chosen
+
+
+def _fit(docs: DataFrame, chosen: Sequence[Row], training: Training) -> TextCnn:
     if not chosen:
         return TextCnn.fit([], np.empty(0), training)
 
@@ -63,14 +77,15 @@ def train_classifier(
         model = TextCnn.fit([words[row.text_key] for row in chosen], np.array([row.toxic for row in chosen]), training)
         yield pa.record_batch({"model": [model.to_bytes()]})
 
-    sample = literal_frame(docs.sparkSession, chosen, candidates.schema)
+    keys = [(row.doc_key, row.text_key) for row in chosen]
+    sample = literal_frame(docs.sparkSession, keys, struct_of(doc_key=BIGINT, text_key=BIGINT))
     texts = docs.select(*text_key(), "text").join(F.broadcast(sample), TEXT_KEY, "semi").dropDuplicates(["text_key"])
     (fitted,) = map_batches(texts.repartition(1), fit, "model binary").collect()
     return TextCnn.from_bytes(fitted.model)
 
 
 def score_documents(docs: DataFrame, model: TextCnn, keep_text: bool = True) -> DataFrame:
-    """Add `score`, from 0 to 1, which depends on the text alone, and `calibrates`, true for texts that training skips.
+    """Add `score`, from 0 to 1, which depends on the text alone.
 
     Every row comes back, and every word of a text of any length is looked at. A null text is scored as an empty one.
     """
@@ -80,7 +95,7 @@ def score_documents(docs: DataFrame, model: TextCnn, keep_text: bool = True) ->
         network = TextCnn(weights.value)
         return lambda texts: [network.score(texts)]
 
-    return map_texts(docs.withColumn("calibrates", _calibrates()), start_task, "score double", keep_text)
+    return map_texts(docs, start_task, "score double", keep_text)
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 10) -> DataFrame:
@@ -117,16 +132,14 @@ def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 def screen_toxicity(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
     """Train, score and calibrate in one go: every row with `score`, `calibrates`, `threshold` and `rejected`.
 
-    Unless there are examples of both labels to learn from, no score reaches the default threshold.
+    `calibrates` is true for every text that was not drawn for training, and all such rows with a label set the
+    thresholds. Unless there are examples of both labels to learn from, no score reaches the default threshold.
     """
-    model = train_classifier(docs, labels)
-    left_aside = docs.where(_calibrates()).select("doc_id", "lang", "text")
-    thresholds = calibrate_thresholds(stored(score_documents(left_aside, model, keep_text=False)), labels)
-    return apply_thresholds(score_documents(docs, model, keep_text), thresholds)
-
-
-def _calibrates() -> Column:
-    return F.pmod(F.xxhash64(whole_text()), 5) == 0
+    chosen = _draw(docs, labels, _MAX_EXAMPLES, _MAX_BYTES)
+    drawn = one_of("text_key", (row.text_key for row in chosen))
+    marked = unpack(docs.select(packed_row(), *text_key()), calibrates=~drawn)
+    scored = stored(score_documents(marked, _fit(docs, chosen, Training()), keep_text))
+    return apply_thresholds(scored, calibrate_thresholds(scored, labels))
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from duewatch.llm import text_cnn
+from duewatch.llm import text_cnn, toxicity
 from duewatch.llm.text_cnn import TextCnn, Training, hashed_words
 from duewatch.llm.toxicity import apply_thresholds, calibrate_thresholds, screen_toxicity, train_classifier
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, prose, with_clashing_columns
@@ -67,6 +67,15 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     assert all(row.rejected == bool(row.toxic) for row in judged if row.lang != "rare")
 
 
+def test_every_label_that_training_leaves_over_calibrates(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_MAX_EXAMPLES", 1)
+    rows = [(at, prose(at, 20), "es") for at in range(24)]
+    given = labels(spark, [(at, at % 2) for at in range(24)])
+    result = screen_toxicity(documents(spark, rows), given)
+    assert result.where("calibrates").count() == 23
+    assert [row.lang for row in calibrate_thresholds(result, given).collect()] == ["es"]
+
+
 def test_wide_filters_learn_the_order_of_words():
     texts = [f"{prose(at, 3)} {'you fool' if at % 2 else 'fool you'} {prose(-at, 3)}".encode() for at in range(700)]
     truth = np.arange(len(texts)) % 2
