@@ -21,6 +21,9 @@ from duewatch.llm.toxicity import screen_toxicity
 # Fifty words of prose fill this many bytes with room to spare; a stock phrase or a licence line does not.
 REPEAT_BYTES = 200
 
+# A passage of over fifty words counts even if it is shorter than that, as a list of numbers may be.
+REPEAT_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches their language's threshold. A null text is judged as an empty one."""
@@ -38,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows a text that was cut. Other rows, those with a null or empty text too, stay as they are.
     """
-    cut = remove_repeats(_narrowed(docs), REPEAT_BYTES).where("n_removed = 0 or kept_text != ''")
+    searched = remove_repeats(_narrowed(docs), REPEAT_BYTES, min_words=REPEAT_WORDS)
+    cut = searched.where("n_removed = 0 or kept_text != ''")
     n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))
     return _restored(cut.withColumns({"text": F.col("kept_text"), "row": cut.row.withField("n_chars", n_chars)}), docs)
 

@@ -11,12 +11,16 @@ are first dealt into buckets that keep equal windows together:
 3. The other segments fetch their bytes. A bucket that is too large is split by longer and longer parts of
    its windows.
 4. Each task sorts the suffixes of some buckets by bucket-pointer refinement and reads off the repeats.
+
+A passage that counts by its words but is shorter than a window gets a bucket of its own, so step 2 settles it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +41,7 @@ from duewatch.llm.frames import (
     unpack,
     whole_text,
 )
-from duewatch.llm.hashing import offsets_of
+from duewatch.llm.hashing import WHITESPACE, offsets_of
 from duewatch.llm.suffix_array import GRAM_BYTES, repeated_windows
 from duewatch.scale.joins import lookup_join
 from duewatch.scale.skew import shuffle_partitions
@@ -49,8 +53,13 @@ _WINDOWS_PER_PASS = 1 << 16
 _SEGMENTS_PER_SORT = 1024
 _SPLIT_WAYS = 8
 
+_IN_WORD = bytes(byte not in WHITESPACE for byte in range(256))
+_IN_TERM = bytes(byte not in WHITESPACE + punctuation.encode() for byte in range(256))
+
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 8192) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_bucket: int = 8192, min_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` UTF-8 bytes which also starts somewhere else.
 
     All occurrences go, overlapping ones and those within one document too. No match crosses the end of a
@@ -66,10 +75,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 8192
 
     Args:
         max_bucket: the most segments of one bucket that a task sorts. It does not affect the result.
+        min_words: a repeated run of this many words goes too, however few its bytes. Words are runs of anything
+            but ASCII white space, and a run may also start and end at punctuation within its outer words.
     """
     if min_bytes < 2 * GRAM_BYTES or max_bucket < 1:
         raise ValueError(f"min_bytes must be at least {2 * GRAM_BYTES} and max_bucket at least 1")
-    ranges = _repeated_ranges(docs.select(*text_key(), "text"), min_bytes, max_bucket)
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    ranges = _repeated_ranges(docs.select(*text_key(), "text"), min_bytes, max_bucket, min_words)
     by_text = ranges.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     spans = by_text.select(*TEXT_KEY, _merged(F.col("ranges")).alias("spans"))
     marked = join_by_text(docs.select(packed_row(), *text_key()), spans, "left")
@@ -86,9 +99,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 8192
 
 
 @stores_only_result
-def _repeated_ranges(texts: DataFrame, length: int, max_bucket: int) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, length: int, max_bucket: int, min_words: int | None) -> DataFrame:
     """Byte ranges, possibly overlapping, that together cover exactly the repeated windows."""
-    listed = stored(_segments(texts, length))
+    listed = stored(_segments(texts, length, min_words))
     segments, settled = listed.where("settled = 0").drop("settled"), listed.where("settled = 1").select(*_RANGE)
     buckets = segments.groupBy("bucket").agg(
         F.count("*").alias("size"), (F.min("digest") != F.max("digest")).alias("mixed")
@@ -113,15 +126,18 @@ def _repeated_ranges(texts: DataFrame, length: int, max_bucket: int) -> DataFram
     return reduce(DataFrame.unionByName, ranges)
 
 
-def _segments(texts: DataFrame, length: int) -> DataFrame:
+def _segments(texts: DataFrame, length: int, min_words: int | None) -> DataFrame:
     """One row for each run of windows with the same anchor: its place, its bucket and a digest of its bytes.
 
     A periodic text has a segment for every period. So a segment that recurs close by is listed once, and its
     occurrences are merged into `settled` ranges.
     """
 
+    def segments(text: bytes) -> Iterator[tuple[int, ...]]:
+        return chain(_text_segments(text, length), _passage_segments(text, length, min_words) if min_words else ())
+
     def segment_lists(block: list[bytes]) -> list[pa.Array]:
-        lists = [np.fromiter(_text_segments(text, length), (np.uint64, len(_SEGMENT_FIELDS))) for text in block]
+        lists = [np.fromiter(segments(text), (np.uint64, len(_SEGMENT_FIELDS))) for text in block]
         fields = pa.StructArray.from_arrays(list(np.concatenate(lists).view(np.int64).T), _SEGMENT_FIELDS)
         return [pa.ListArray.from_arrays(offsets_of([len(found) for found in lists]), fields)]
 
@@ -151,11 +167,49 @@ def _text_segments(text: bytes, length: int) -> Iterator[tuple[int, ...]]:
         yield from ((*place, 0, 0, 0, True) for place in _united(recurring))
 
 
+def _passage_segments(text: bytes, length: int, n_words: int) -> Iterator[tuple[int, ...]]:
+    """A segment for each run of `n_words` words that is shorter than a window, in the bucket of its digest."""
+    places = _short_passages(text, length, n_words)
+    for base in range(0, len(places), _WINDOWS_PER_PASS):
+        firsts, recurring = {}, []
+        for start, end in places[base : base + _WINDOWS_PER_PASS].tolist():
+            # The seed keeps these buckets apart from those of the anchors.
+            digest = xxh3_64_intdigest(text[start:end], seed=1)
+            if digest in firsts:
+                recurring += [firsts[digest], (start, end)]
+            else:
+                firsts[digest] = start, end
+                yield start, end, start, digest, digest, False
+        yield from ((*place, 0, 0, 0, True) for place in _united(recurring))
+
+
+def _short_passages(text: bytes, length: int, n_words: int) -> np.ndarray:
+    """The (start, end) of the runs of words under `length` bytes, whole and from punctuation in their outer words."""
+    words = _runs(text, _IN_WORD)
+    firsts, lasts = words[: 1 - n_words], words[n_words - 1 :]
+    close = lasts[:, 0] - firsts[:, 1] < length
+    if not close.any():
+        return words[:0]
+    firsts, lasts = firsts[close], lasts[close]
+    term_starts, term_ends = np.vstack([(0, 0), _runs(text, _IN_TERM), (len(text), len(text))]).T
+    starts = np.maximum(firsts[:, 0], term_starts[np.searchsorted(term_starts, firsts[:, 1]) - 1])
+    ends = np.minimum(lasts[:, 1], term_ends[np.searchsorted(term_ends, lasts[:, 0], "right")])
+    places = np.unique(np.column_stack([firsts[:, 0], lasts[:, 1], starts, ends]).reshape(-1, 2), axis=0)
+    return places[places[:, 1] - places[:, 0] < length]
+
+
+def _runs(text: bytes, members: bytes) -> np.ndarray:
+    """The (start, end) of each run of the bytes that are marked in `members`."""
+    inside = np.frombuffer(b"\0" + text.translate(members) + b"\0", bool)
+    return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+
+
 def _united(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     united = []
     for start, end in sorted(ranges):
         if united and start <= united[-1][1]:
-            start = united.pop()[0]
+            start, reached = united.pop()
+            end = max(end, reached)
         united.append((start, end))
     return united
 

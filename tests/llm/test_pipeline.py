@@ -1,5 +1,7 @@
 """The pipeline's stages on a corpus with planted cases. "grumbo" is a made-up insult."""
 
+from string import ascii_letters
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -51,6 +53,22 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert all(row[name] == name for row in encoded for name in EXTRA)
 
 
+def test_a_passage_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    over, fifty, twice = (" ".join(map(str, numbers)) for numbers in (range(51), range(50, 100), range(51, 0, -1)))
+    letters = " ".join(ascii_letters[:51])
+    texts = {
+        f"Before:{over}!after": "Before:!after",
+        f"{over}\nmore": "\nmore",
+        f"é {letters}": "é ",
+        f"({letters})": "()",
+        f"{twice} and {twice}": " and ",
+        **{text: text for text in (f"one {fifty} two", f"three {fifty} four")},
+    }
+    docs = documents(spark, enumerate(texts)).withColumn("n_chars", F.length("text"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert_same_rows(cut.select("doc_id", "text"), list(enumerate(texts.values())))
+
+
 def test_a_run_leaves_one_table_for_each_stage(spark):
     with new_intermediate_tables(spark) as left:
         encoded = corpus_pipeline.run(spark, sample_dir("sf0.001"))
