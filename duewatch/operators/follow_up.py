@@ -27,7 +27,7 @@ from duewatch.operators.notices import partner_notices, with_partner_id
 from duewatch.operators.partners import first_registry_rows, flag_listed, only_monitored
 from duewatch.params import TEST_MODE
 from duewatch.scale.joins import salted_join
-from duewatch.scale.skew import heavy_keys, with_one_shuffle
+from duewatch.scale.skew import daily_totals, heavy_keys, tasks_needed, with_one_shuffle
 from duewatch.scale.timeline import as_of, greatest_before, least_after
 from duewatch.sources.schemas import CONTACT_FIELDS
 
@@ -208,10 +208,13 @@ def late_cases(
     What is known of a partner changes only after a day with a load, so the days are unrolled from the stretches
     between those, and only from the part of a stretch in which the partner was late.
     """
-    loads = deliveries.groupBy("partner_id", day_of("loaded_at").alias("load_day")).agg(F.max("file_date").alias("day"))
+    named = deliveries.dropna(subset=["partner_id"])
+    files = named.select("partner_id", day_of("loaded_at").alias("load_day"), "file_date")
+    heavy, tasks = heavy_keys("partner_id", files), tasks_needed(deliveries)
+    loads = daily_totals(files, "partner_id", "load_day", heavy, tasks, file_date=F.max)
     in_order = Window.partitionBy("partner_id").orderBy("load_day")
     stretches = only_monitored(loads, registry, exemptions).withColumns(
-        {"last_file_date": F.max("day").over(in_order), "next_load_day": F.lead("load_day").over(in_order)}
+        {"last_file_date": F.max("file_date").over(in_order), "next_load_day": F.lead("load_day").over(in_order)}
     )
     start = F.greatest(F.date_add("load_day", 1), add_weekdays("last_file_date", sla_days + 1), F.lit(first))
     end = F.least("next_load_day", F.lit(last))

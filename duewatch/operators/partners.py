@@ -2,6 +2,9 @@
 
 These lists grow with the partners, so none is hinted for broadcast: Spark broadcasts one only if its
 size is under the session's limit, and shuffles it otherwise.
+
+No semi or anti join is used. Spark moves those beneath a grouping, and may then shuffle and sort every
+delivery by its partner where a few totals would have done.
 """
 
 from __future__ import annotations
@@ -29,12 +32,12 @@ def partner_ids(listing: DataFrame) -> DataFrame:
 
 def only_listed(rows: DataFrame, listing: DataFrame, heavy: Sequence = ()) -> DataFrame:
     """The rows whose partner is in the listing."""
-    return salted_join(rows, partner_ids(listing), "partner_id", "left_semi", heavy)
+    return salted_join(rows, partner_ids(listing), "partner_id", "inner", heavy)
 
 
 def without_listed(rows: DataFrame, listing: DataFrame, heavy: Sequence = ()) -> DataFrame:
     """The rows whose partner is null or not in the listing."""
-    return salted_join(rows, partner_ids(listing), "partner_id", "left_anti", heavy)
+    return flag_listed(rows, listing, "_is_listed", heavy=heavy).where(~F.col("_is_listed")).drop("_is_listed")
 
 
 def only_monitored(rows: DataFrame, registry: DataFrame, exemptions: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Finding the keys that are too heavy for one task, and giving them a route of their own."""
+"""Keeping tasks small: enough of them for the rows, and a route of their own for keys too heavy for one."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 HEAVY_ROWS_SETTING = "spark.duewatch.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 
+# About how many rows one task groups or sorts.
+TASK_ROWS_SETTING = "spark.duewatch.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 # Only so many keys are split. Any other holds less than a thousandth of the rows.
 MAX_HEAVY_KEYS = 1000
 
@@ -19,6 +24,7 @@ _SAMPLED_ROWS_OF_HEAVY_KEY = 100
 _LEAST_BYTES_PER_KEY = 2
 
 Steps = Callable[[DataFrame], DataFrame]
+Aggregate = Callable[[Column], Column]
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -26,6 +32,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_needed(rows: DataFrame) -> int:
+    """How many tasks the rows fill. Unless the frame is plainly small it is counted, which for Parquet is cheap."""
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if _estimated_bytes(rows) < task_rows * _LEAST_BYTES_PER_KEY:
+        return 1
+    return max(ceil(rows.count() / task_rows), 1)
+
+
+def in_tasks(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle the rows by the keys into at least so many tasks.
+
+    Left alone, Spark never exceeds the session's number of tasks, and merges them by their compressed bytes.
+    Narrow rows take many times those bytes once they are grouped or sorted.
+    """
+    return rows.repartition(max(tasks, shuffle_partitions(rows)), *keys) if tasks > 1 else rows.repartition(*keys)
+
+
 def heavy_keys(key: str, *frames: DataFrame) -> list:
     """The values of `key` that have too many rows in the frames for one task; None stands for null.
 
@@ -60,3 +83,23 @@ def with_one_shuffle(rows: DataFrame, key: str, heavy: Sequence, steps: Steps) -
     way, so each step then shuffles by all its own keys, after the tasks have aggregated their own rows.
     """
     return steps(rows if heavy else rows.repartition(key))
+
+
+def condensed(rows: DataFrame, key: str, time: str, heavy: Sequence, tasks: int, **totals: Aggregate) -> DataFrame:
+    """Aggregate a heavy key's rows of one `time` down to one row for each partition that they come from.
+
+    `totals` gives each further column its aggregate, which must also merge its own results, as a maximum does.
+    """
+    if not heavy:
+        return rows
+    salted = rows.withColumn("_salt", F.when(is_heavy(key, heavy), F.hash(F.spark_partition_id(), time)))
+    return _aggregated(in_tasks(salted, tasks, key, "_salt"), [key, time, "_salt"], totals).drop("_salt")
+
+
+def daily_totals(rows: DataFrame, key: str, day: str, heavy: Sequence, tasks: int, **totals: Aggregate) -> DataFrame:
+    """One row for each key and day, partitioned by the key into at least `tasks`. `totals` is as for `condensed`."""
+    return _aggregated(in_tasks(condensed(rows, key, day, heavy, tasks, **totals), tasks, key), [key, day], totals)
+
+
+def _aggregated(rows: DataFrame, keys: Sequence[str], totals: dict[str, Aggregate]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(total(F.col(name)).alias(name) for name, total in totals.items()))
