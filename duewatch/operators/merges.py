@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.columns import first_label, or_zero
 from duewatch.operators.freshness import BRANCH_KEYS, branch_freshness
-from duewatch.scale.joins import null_safe_join
+from duewatch.scale.joins import null_safe_join, split_by_keys
+from duewatch.scale.skew import heavy_keys, in_tasks, tasks_needed
 from duewatch.sources.export_lines import SKIPPED
 from duewatch.sources.new_files import BATCH_PREFIX, Batch, FileLedger
 from duewatch.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, struct_of
@@ -106,13 +107,14 @@ class CurrentFiles:
         if batch.starts_over:
             compared, newest = incoming.join(self._table.read(), list(FILE_KEYS), "full"), F.col("version")
         else:
-            compared, newest = self._beside_stored(incoming), F.greatest("version", "delivered")
+            compared, newest = self._beside_stored(incoming, batch.rows), F.greatest("version", "delivered")
         changed = compared.where(~newest.eqNullSafe(F.col("delivered")))
         self._table.apply(changed.withColumn("delivered", newest), batch.label)
 
     def merge_exports(self, parsed_lines: DataFrame) -> None:
         """Upsert the last valid line of each file, where it differs from the stored one."""
-        compared, values = self._beside_stored(newest_versions(parsed_lines, "line_id")), F.col("version.values")
+        incoming = newest_versions(parsed_lines, "line_id")
+        compared, values = self._beside_stored(incoming, parsed_lines), F.col("version.values")
         self._table.apply(compared.where(~values.eqNullSafe(F.col("exported"))).withColumn("exported", values))
 
     def read(self) -> DataFrame:
@@ -123,9 +125,9 @@ class CurrentFiles:
         columns = (values[name].alias(name) for name in reversed(_VALUES.names))
         return self._table.read().where(values.isNotNull()).select(*FILE_KEYS, *columns, action.alias("merge_action"))
 
-    def _beside_stored(self, incoming: DataFrame) -> DataFrame:
-        # Unlike the outer join, the semi join can broadcast a small batch and leave the table unshuffled.
-        touched = self._table.read().join(incoming, list(FILE_KEYS), "left_semi")
+    def _beside_stored(self, incoming: DataFrame, source: DataFrame) -> DataFrame:
+        # The keys are taken from the `source` of the incoming rows, where they can be read without a shuffle.
+        touched, _ = split_by_keys(self._table.read(), source, FILE_KEYS)
         return incoming.join(touched, list(FILE_KEYS), "left")
 
 
@@ -141,7 +143,11 @@ def grouped_by_file(files: DataFrame) -> GroupedData:
 def newest_versions(files: DataFrame, order: str) -> DataFrame:
     """One row per partner and file name, with the `version` that is greatest by `order`, then by its `values`."""
     version = F.max(F.struct(order, F.struct(*_VALUES.names).alias("values"))).alias("version")
-    return grouped_by_file(files.dropna(subset=FILE_KEYS)).agg(version).select(*FILE_KEYS, "version")
+    keyed = files.dropna(subset=FILE_KEYS)
+    # Most files have one version, so sorting them before the shuffle pays only if one is repeated very often.
+    if not heavy_keys("file", keyed.select(F.hash(*FILE_KEYS).alias("file"))):
+        keyed = in_tasks(keyed, tasks_needed(files), *FILE_KEYS)
+    return grouped_by_file(keyed).agg(version).select(*FILE_KEYS, "version")
 
 
 def unmergeable_lines(parsed_lines: DataFrame) -> DataFrame:

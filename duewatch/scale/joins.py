@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.scale.skew import heavy_keys, is_heavy, shuffle_partitions
+from duewatch.scale.day_sets import single_bit
+from duewatch.scale.skew import heavy_keys, is_heavy, shuffle_partitions, tasks_needed
 
 MAX_BROADCAST_ROWS = 100_000
 
 _MIN_SALTS = 64
 
+# A Bloom filter in 64-bit words. It lets through about 3% of the other keys, and more once it has all its words.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
+_MAX_FILTER_WORDS = 1 << 21
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, heavy: Sequence
@@ -53,3 +60,24 @@ def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def split_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in `other`, and the rest, whose keys are certainly not. Null is a key value.
+
+    Only the first part has to be shuffled for a join. The rows are told apart where they lie, by a broadcast
+    filter of bounded size.
+    """
+    if tasks_needed(rows) == 1:
+        return rows, rows.limit(0)
+    words = min(other.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(digest, 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, map(single_bit, places))
+    # Equal values have equal hashes only if they are of one type.
+    typed = other.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    seen = typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_seen"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(seen), "_word", "left")
+    may_match = F.coalesce("_seen", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)

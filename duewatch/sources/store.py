@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duewatch.functions.columns import one_of
-from duewatch.scale.joins import null_safe_join
+from duewatch.scale.joins import null_safe_join, split_by_keys
 from duewatch.scale.skew import shuffle_partitions
 from duewatch.sources.schemas import INT, struct_of
 from duewatch.sources.small_frames import literal_frame, no_rows
@@ -288,7 +288,9 @@ class KeyedTable(_LayeredTable):
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_layer"))
             ranked = reduce(DataFrame.unionByName, aged).withColumn("_age", F.row_number().over(newest_first))
             newest = ranked.where(F.col("_age") == 1).drop("_layer", "_age")
-        return null_safe_join(base, newest.select(*self._keys), self._keys, "left_anti").unionByName(newest)
+        touched, untouched = split_by_keys(base, reduce(DataFrame.unionByName, changes), self._keys)
+        kept = null_safe_join(touched, newest.select(*self._keys), self._keys, "left_anti")
+        return kept.unionByName(untouched).unionByName(newest)
 
 
 class TotalsTable(_LayeredTable):

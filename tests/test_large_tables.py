@@ -4,15 +4,18 @@ import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from duewatch.jobs import JOBS
 from duewatch.operators.follow_up import late_cases
 from duewatch.operators.freshness import branch_freshness
 from duewatch.operators.partners import only_listed, without_listed
+from duewatch.scale import joins
 from duewatch.scale.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING
 from duewatch.sources.tables import Tables
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     at,
     delivery,
     july,
@@ -21,6 +24,7 @@ from tests.support import (
     plan_of,
     registry_of,
     write_tables,
+    written_plans,
 )
 
 TASKS = 20
@@ -76,3 +80,23 @@ def test_a_listing_meets_the_totals_and_not_every_delivery(spark, data_dir, choo
     plan = plan_of(choose(branch_freshness(tables.deliveries), tables.registry))
     (steps,) = steps_before(plan, "partial_max", "file_date")
     assert "Join" not in steps
+
+
+def test_export_merge_shuffles_stored_files_only_after_filtering_them(small_tasks, data_dir):
+    with written_plans() as plans:
+        merged = JOBS["delivery_export_merge"](small_tasks, data_dir)
+    first_commit = "current_files/commit=0000000001"
+    reads = [steps for plan in (*plans, plan_of(merged)) for steps in steps_before(plan, " Exchange", first_commit)]
+    assert reads and all("BroadcastHashJoin" in steps for steps in reads)
+    assert_matches_sql(merged, JOBS["delivery_export_merge"], data_dir)
+
+
+@pytest.mark.parametrize(("max_words", "most_touched"), [(1000, 1000), (1, 10_001)])
+def test_splitting_by_keys_misses_no_match_even_with_a_full_filter(small_tasks, monkeypatch, max_words, most_touched):
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", max_words)
+    rows = small_tasks.range(-1, 10_000).select(F.nullif("id", F.lit(-1)).alias("key"))
+    wanted = F.col("key").isNull() | (F.col("key") % 25 == 0)
+    touched, untouched = joins.split_by_keys(rows, rows.where(wanted).select(F.col("key").cast("int")), ["key"])
+    assert untouched.where(wanted).isEmpty()
+    assert touched.count() <= most_touched
+    assert_same_rows(touched.union(untouched), rows)
