@@ -20,6 +20,7 @@ from duewatch.functions.business_days import weekdays_between
 from duewatch.functions.clock import day_of
 from duewatch.params import cutoff_date
 from duewatch.scale.day_sets import lowest_bit, single_bit
+from duewatch.scale.skew import daily_totals, heavy_keys, tasks_needed
 from duewatch.sources.workspace import materialize
 
 HORIZON_DAYS = 16
@@ -54,10 +55,12 @@ def _cases(deliveries: DataFrame, as_of: date, sla_days: int, habit_weekdays: in
 
     Bit n of the history is set if a file was known for the weekday that lies n + 1 before that date.
     """
+    files = deliveries.select("partner_id", "file_date", "loaded_at").dropna(subset=["partner_id", "file_date"])
+    heavy, tasks = heavy_keys("partner_id", files), tasks_needed(deliveries)
+    # With all days of a partner in one task, its weeks are summed up there and need no further shuffle.
     file_days = (
-        deliveries.dropna(subset=["partner_id", "file_date"])
-        .groupBy("partner_id", "file_date")
-        .agg(F.datediff(day_of(F.min("loaded_at")), F.lit(as_of)).alias("load_day"))
+        daily_totals(files, "partner_id", "file_date", heavy, tasks, loaded_at=F.min)
+        .withColumn("load_day", F.datediff(day_of("loaded_at"), F.lit(as_of)))
         .withColumns({"day": F.datediff("file_date", F.lit(as_of)), "ago": weekdays_between("file_date", as_of)})
     )
     # A file bears on the dates from the last that remembers it back to the first whose horizon reaches it.

@@ -100,3 +100,11 @@ def test_splitting_by_keys_misses_no_match_even_with_a_full_filter(small_tasks,
     assert untouched.where(wanted).isEmpty()
     assert touched.count() <= most_touched
     assert_same_rows(touched.union(untouched), rows)
+
+
+def test_late_risk_sums_up_the_weeks_in_small_tasks_without_shuffling_them(spark, small_tasks, data_dir):
+    with written_plans() as plans:
+        risks = JOBS["late_risk_model"](small_tasks, data_dir)
+    last_shuffle = re.search(r"Exchange hashpartitioning\((.*?)\)", plans[0])[1]
+    assert re.fullmatch(rf"partner_id#\d+, {TASKS}", last_shuffle)
+    assert_same_rows(risks, JOBS["late_risk_model"](spark, data_dir))
