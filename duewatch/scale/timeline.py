@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.clock import minute_number, minute_start
 from duewatch.functions.columns import ColumnLike, as_column, or_zero
-from duewatch.scale.skew import is_heavy
+from duewatch.scale.skew import condensed, in_tasks, is_heavy, tasks_needed
 from duewatch.sources.workspace import materialize
 
 # The probes of a heavy key that share one date are dealt into so many slices.
@@ -74,6 +74,7 @@ def _in_slices(
     slice_number: Column,
     is_wanted: Column,
     totals: dict[str, Running],
+    tasks: int = 1,
 ) -> DataFrame:
     """The wanted rows with their running aggregates, where `slice_number` cuts up the heavy keys in their order.
 
@@ -86,7 +87,7 @@ def _in_slices(
     inside = {name: run.over(run.value, slice_keys, order) for name, run in totals.items()}
     of_slice = {f"_all_{name}": run.aggregate(run.value).over(whole) for name, run in totals.items()}
     sliced = rows.withColumn("_slice", F.when(is_heavy(keys[0], heavy), slice_number))
-    summed = sliced.withColumns({**inside, **of_slice, "_opens": opens_slice})
+    summed = in_tasks(sliced, tasks, *slice_keys).withColumns({**inside, **of_slice, "_opens": opens_slice})
     stored = materialize(summed.where(is_wanted | F.col("_opens")))
 
     beyond = [run.over(F.col(f"_all_{name}"), keys, ["_slice"]).alias(f"_far_{name}") for name, run in totals.items()]
@@ -122,18 +123,18 @@ def as_of(
     asking = probes.select(key, F.col(probe_time).alias("_time"), F.struct(*probes.columns).alias("_probe"))
     over_events = {name: run._replace(value=F.col(f"_event_{name}")) for name, run in totals.items()}
     is_probe = F.col("_probe").isNotNull()
+    tasks = tasks_needed(events)
 
-    if heavy:
-        # Slices cannot part the events of one instant, so these are collapsed first.
-        per_instant = (run.aggregate(run.value).alias(f"_event_{name}") for name, run in over_events.items())
-        known = known.groupBy(key, "_time").agg(*per_instant)
+    # Slices cannot part the events of one instant, so these are collapsed first.
+    per_instant = {f"_event_{name}": run.aggregate for name, run in totals.items()}
+    known = condensed(known, key, "_time", heavy, tasks, **per_instant)
     timeline = known.unionByName(asking, allowMissingColumns=True)
     timeline = timeline.withColumn("_comes_last", is_probe if ties_are_earlier else ~is_probe)
     order = ["_time", "_comes_last"]
     if heavy:
-        answered = _in_slices(timeline, [key], order, heavy, _slice_of_timeline(), is_probe, over_events)
+        answered = _in_slices(timeline, [key], order, heavy, _slice_of_timeline(), is_probe, over_events, tasks)
     else:
-        answered = with_running(timeline, [key], order, heavy, **over_events).where(is_probe)
+        answered = with_running(in_tasks(timeline, tasks, key), [key], order, heavy, **over_events).where(is_probe)
     return answered.select("_probe.*", *totals)
 
 

@@ -108,3 +108,11 @@ def test_late_risk_sums_up_the_weeks_in_small_tasks_without_shuffling_them(spark
     last_shuffle = re.search(r"Exchange hashpartitioning\((.*?)\)", plans[0])[1]
     assert re.fullmatch(rf"partner_id#\d+, {TASKS}", last_shuffle)
     assert_same_rows(risks, JOBS["late_risk_model"](spark, data_dir))
+
+
+def test_a_timeline_is_sorted_in_as_many_tasks_as_its_events_fill(small_tasks, data_dir):
+    with written_plans() as plans:
+        unwarranted = JOBS["unwarranted_notices"](small_tasks, data_dir)
+    (steps,) = steps_before("".join([*plans, plan_of(unwarranted)]), "Window", r"deliveries\.parquet")
+    assert re.search(r"Exchange hashpartitioning\(.*?(\d+)\)", steps)[1] == str(TASKS)
+    assert_matches_sql(unwarranted, JOBS["unwarranted_notices"], data_dir)
