@@ -86,9 +86,10 @@ def foreign_tax_ids(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
     or 'other'.
     """
     forms = {"number": normal_tax_id("tax_id"), "company": tax_root(normal_tax_id("tax_id"))}
-    known = registry.select("partner_id", F.col("registry_tax_id").alias("tax_id")).distinct()
-    branches = only_listed(branch_freshness(deliveries).join(known, list(BRANCH_KEYS), "left_anti"), registry)
-    branches = branches.withColumns(forms)
+    known = registry.select("partner_id", F.col("registry_tax_id").alias("tax_id"))
+    # A flag and not an anti join, which Spark may move beneath the grouping and apply to every delivery.
+    branches = flag_listed(branch_freshness(deliveries), known, "is_known", on=BRANCH_KEYS)
+    branches = only_listed(branches.where(~F.col("is_known")), registry).withColumns(forms)
     for form in forms:
         branches = flag_listed(branches, known.withColumns(forms), f"same_{form}", on=["partner_id", form])
     kinds = {"missing": F.col("tax_id").isNull(), "format": F.col("same_number"), "branch": F.col("same_company")}

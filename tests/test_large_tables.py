@@ -116,3 +116,8 @@ def test_a_timeline_is_sorted_in_as_many_tasks_as_its_events_fill(small_tasks, d
     (steps,) = steps_before("".join([*plans, plan_of(unwarranted)]), "Window", r"deliveries\.parquet")
     assert re.search(r"Exchange hashpartitioning\(.*?(\d+)\)", steps)[1] == str(TASKS)
     assert_matches_sql(unwarranted, JOBS["unwarranted_notices"], data_dir)
+
+
+def test_tax_ids_are_compared_for_each_branch_and_not_for_each_delivery(spark, data_dir):
+    (steps,) = steps_before(plan_of(JOBS["tax_id_mismatches"](spark, data_dir)), "partial_max", "file_date")
+    assert "Join" not in steps
