@@ -14,7 +14,7 @@ from duewatch.llm.jaccard import JaccardJoin
 from duewatch.llm.mixing import mix_to_targets, with_tokens_and_topic
 from duewatch.llm.pieces import encode_pieces
 from duewatch.llm.records import read_records, write_records
-from duewatch.llm.repeats import remove_repeats
+from duewatch.llm.repeats import covered_bytes, remove_repeats
 from duewatch.llm.sharding import assign_shards, shard_of
 from duewatch.llm.token_counts import count_tokens
 from duewatch.llm.token_ids import TextEncoder
@@ -92,13 +92,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, with a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir).select("doc_id", "text"), min_bytes=400).select(
+    """How much of each document lies in strings of 400 bytes that occur twice, with a digest of the rest.
+
+    A repeated passage of over fifty words may be shorter than that. The last two columns count those of any size.
+    """
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return remove_repeats(docs, min_bytes=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered_bytes("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

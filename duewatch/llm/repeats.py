@@ -53,12 +53,19 @@ _WINDOWS_PER_PASS = 1 << 16
 _SEGMENTS_PER_SORT = 1024
 _SPLIT_WAYS = 8
 
+# Words of prose take more than this with their spaces, so few passages are shorter than a window sized by it.
+_LEAST_WORD_BYTES = 5
+
 _IN_WORD = bytes(byte not in WHITESPACE for byte in range(256))
 _IN_TERM = bytes(byte not in WHITESPACE + punctuation.encode() for byte in range(256))
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, max_bucket: int = 8192, min_words: int | None = None
+    docs: DataFrame,
+    min_bytes: int = 400,
+    max_bucket: int = 8192,
+    min_words: int | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` UTF-8 bytes which also starts somewhere else.
 
@@ -77,25 +84,61 @@ def remove_repeats(
         max_bucket: the most segments of one bucket that a task sorts. It does not affect the result.
         min_words: a repeated run of this many words goes too, however few its bytes. Words are runs of anything
             but ASCII white space, and a run may also start and end at punctuation within its outer words.
+        passage_words: also add `passages`, spans that cover every repeated run of this many words, cut or not.
+            Repeats that long, or of five bytes for each word after the first, are joined where they meet, and
+            listed if they then hold so many words. A word split by a span's edge counts. The cut stays the same.
     """
     if min_bytes < 2 * GRAM_BYTES or max_bucket < 1:
         raise ValueError(f"min_bytes must be at least {2 * GRAM_BYTES} and max_bucket at least 1")
     if min_words is not None and min_words < 2:
         raise ValueError("min_words must be at least 2")
-    ranges = _repeated_ranges(docs.select(*text_key(), "text"), min_bytes, max_bucket, min_words)
-    by_text = ranges.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    spans = by_text.select(*TEXT_KEY, _merged(F.col("ranges")).alias("spans"))
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("passage_words must be at least 2")
+    texts = docs.select(*text_key(), "text")
+    if passage_words:
+        spans = _spans_and_passages(texts, min_bytes, max_bucket, min_words, passage_words)
+    else:
+        spans = _repeated_spans(texts, min_bytes, max_bucket, min_words)
     marked = join_by_text(docs.select(packed_row(), *text_key()), spans, "left")
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     data = whole_text().cast("binary")
-    return unpack(marked, spans=F.coalesce("spans", no_spans)).withColumns(
+    found = {name: F.coalesce(name, no_spans) for name in spans.columns if name not in TEXT_KEY}
+    cut = unpack(marked, **found).withColumns(
         {
             "n_bytes": F.octet_length(whole_text()).cast("long"),
-            "n_removed": F.aggregate("spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start),
+            "n_removed": covered_bytes("spans"),
             "kept_bytes": bind(data, _bytes_between_spans).cast("binary"),
             "kept_text": F.when(F.size("spans") > 0, bind(data, _text_between_spans)).otherwise(F.col("text")),
         }
     )
+    return cut.withColumn("passages", _with_words(F.col("passages"), data, passage_words)) if passage_words else cut
+
+
+def covered_bytes(spans: str) -> Column:
+    """The number of bytes in a column of spans that do not overlap."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+
+
+@stores_only_result
+def _spans_and_passages(
+    texts: DataFrame, length: int, max_bucket: int, min_words: int | None, passage_words: int
+) -> DataFrame:
+    """The `spans` to cut, and as `passages` those of a finer search, whose words are yet to be counted.
+
+    The finer search covers every occurrence of all that is cut, so only the texts that it marks are searched again.
+    """
+    shorter = min(length, max(_LEAST_WORD_BYTES * (passage_words - 1), 2 * GRAM_BYTES))
+    finer = stored(_repeated_spans(texts, shorter, max_bucket, min(passage_words, min_words or passage_words)))
+    repeating = stored(join_by_text(texts, finer.select(*TEXT_KEY), "semi"))
+    spans = _repeated_spans(repeating, length, max_bucket, min_words)
+    return finer.withColumnRenamed("spans", "passages").join(spans, TEXT_KEY, "left")
+
+
+def _repeated_spans(texts: DataFrame, length: int, max_bucket: int, min_words: int | None) -> DataFrame:
+    """One row for each text with a repeat, holding its maximal repeated runs as `spans`."""
+    ranges = _repeated_ranges(texts, length, max_bucket, min_words)
+    by_text = ranges.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    return by_text.select(*TEXT_KEY, _merged(F.col("ranges")).alias("spans"))
 
 
 @stores_only_result
@@ -305,6 +348,16 @@ def _slice(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
 
 
+def _with_words(spans: Column, data: Column, n_words: int) -> Column:
+    """The spans that hold at least so many words."""
+
+    def long_enough(text: Column, span: Column) -> Column:
+        parts = F.split(_slice(text, span.start, span.end).cast("string"), r"\s+", n_words + 1)
+        return F.size(F.array_remove(parts, "")) >= n_words
+
+    return bind(data, lambda text: F.filter(spans, lambda span: long_enough(text, span)))
+
+
 def _gaps(data: Column) -> Column:
     spans = F.col("spans")
     return F.zip_with(F.concat(F.array(F.lit(0)), spans.end), F.concat(spans.start, F.array(F.length(data))), _span)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from duewatch.llm import queries
 from tests.llm import test_jaccard, test_quality, test_repeats
-from tests.llm.corpus import tokenizer_file
+from tests.llm.corpus import documents, prose, tokenizer_file
 from tests.support import assert_same_rows, sample_dir
 
 
@@ -68,11 +68,24 @@ def test_quality_verdicts(spark, folder, rows):
 
 
 def test_repeated_passages(spark, folder, rows):
-    cut = test_repeats.brute_force(rows, 400)
-    expected = [(*sizes, len(spans), sha256(kept).hexdigest()) for *sizes, spans, kept, _ in cut]
+    found = zip(test_repeats.brute_force(rows, 400), test_repeats.brute_force_passages(rows, 250, 51))
+    expected = [
+        (*sizes, len(spans), sha256(kept).hexdigest(), sum(end - start for start, end in passages), len(passages))
+        for (*sizes, spans, kept, _), passages in found
+    ]
     assert_same_rows(queries.repeated_passages(spark, folder), expected)
 
 
+def test_a_shared_passage_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    over, dense, fifty = (" ".join(map(str, words)) for words in (range(10_000, 10_051), range(51), range(2000, 2050)))
+    texts = [text for passage in (over, dense, fifty) for text in (f"one <{passage}> two", f"three ({passage}) four")]
+    documents(spark, enumerate([*texts, prose("clean", 200), "", None])).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in result] == [0] * 9
+    assert [row.n_passage_bytes for row in result] == [len(over)] * 2 + [len(dense)] * 2 + [0] * 5
+    assert [row.n_passages for row in result] == [1] * 4 + [0] * 5
+
+
 def test_piece_round_trip(spark, folder, rows):
     library, expected = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL)), []
     for doc_id, text in rows:

@@ -29,6 +29,23 @@ def brute_force(rows, length):
         yield row[0], len(data), marks.count(b"x"), spans, b"".join(kept), text
 
 
+def brute_force_passages(rows, length, n_words):
+    def places(data):
+        words = [word.span() for word in re.finditer(rb"\S+", data)]
+        runs = {(first[0], last[1]) for first, last in zip(words, words[n_words - 1 :])}
+        return runs | {(at, at + length) for at in range(len(data) - length + 1)}
+
+    texts = [(row[1] or "").encode() for row in rows]
+    strings = Counter(data[start:end] for data in texts for start, end in places(data))
+    for data in texts:
+        marks = bytearray(b"." * len(data))
+        for start, end in places(data):
+            if strings[data[start:end]] > 1:
+                marks[start:end] = b"x" * (end - start)
+        runs = [run.span() for run in re.finditer(b"x+", marks)]
+        yield [(start, end) for start, end in runs if len(data[start:end].split()) >= n_words]
+
+
 def corpus():
     passage, base, chance = prose("passage", 70), prose("base", 400), random.Random(1)
     rows = [(at, f"{prose(at, at % 50)} {passage} {prose(-at, at % 30)}") for at in range(40)]
@@ -48,6 +65,19 @@ def test_hot_passages_take_the_salted_plan(strained_spark):
     assert_same_rows(result.select(*RESULTS), brute_force(corpus(), 100))
 
 
+def test_passages_are_listed_without_changing_the_cut(strained_spark):
+    rows = [*corpus(), *[(400, prose("hot row", 80))] * 20]
+    rows += [(500 + at, f"{prose(500 + at, 9)} {prose(at // 2, 45 + at // 2)} {at}") for at in range(20)]
+    expected = [(*cut, passages) for cut, passages in zip(brute_force(rows, 400), brute_force_passages(rows, 250, 51))]
+    assert any(passages and not n_removed for _, _, n_removed, *_, passages in expected)
+    result = remove_repeats(documents(strained_spark, rows), 400, passage_words=51)
+    assert_same_rows(result.select(*RESULTS, "passages"), expected)
+
+
+def test_no_documents_have_no_passages(spark):
+    assert remove_repeats(documents(spark, []), passage_words=51).collect() == []
+
+
 def test_a_match_needs_the_full_length_within_one_document(spark):
     twenty = "0123456789abcdefghij"
     rows = [(1, f"<{twenty}>"), (2, f"({twenty})"), (3, twenty[:19]), (4, twenty[19:]), (5, f"é{twenty.upper()}é")]
